@@ -18,14 +18,16 @@ MONTH_NAMES = (
     "December",
 )
 
-_MONTH_FIRST = r"\A(\d{1,2})/(\d{1,2})/(?!0000)(\d{4})\z"
+_MONTH_FIRST = r"\A\d{1,2}/\d{1,2}/(?!0000)\d{4}\z"
 _YEAR_FIRST = r"\A(?!0000)\d{4}-\d{2}-\d{2}\z"
 
 
 def parse_date(text: Column) -> Column:
     """The day written exactly as M/D/YYYY (padding optional) or YYYY-MM-DD, else null."""
-    year_first = F.when(text.rlike(_MONTH_FIRST), F.regexp_replace(text, _MONTH_FIRST, "$3-$1-$2"))
-    return year_first.when(text.rlike(_YEAR_FIRST), text).try_cast("date")
+    month_day = F.replace(F.substring_index(text, "/", 2), F.lit("/"), F.lit("-"))
+    reordered = F.concat_ws("-", F.substring(text, -4, 4), month_day)
+    year_first = F.when(text.rlike(_MONTH_FIRST), reordered).when(text.rlike(_YEAR_FIRST), text)
+    return year_first.try_cast("date")
 
 
 def is_unreadable_date(text: Column) -> Column:

@@ -30,7 +30,9 @@ def any_too_long(columns: Iterable[str]) -> Column:
 
 def format_row_id(number: Column, min_digits: int) -> Column:
     """A fact key such as ``ROW_00042``. Longer numbers widen the key and are never cut."""
-    return F.format_string(f"{ROW_ID_PREFIX}%0{min_digits}d", number)
+    digits = number.cast("string")
+    padded = F.when(number < 10**min_digits, F.lpad(digits, min_digits, "0")).otherwise(digits)
+    return F.concat(F.lit(ROW_ID_PREFIX), padded)
 
 
 def row_id_number(row_id: Column) -> Column:

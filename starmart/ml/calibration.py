@@ -1,19 +1,17 @@
 """Turning a classifier's margins into probabilities of profit with a sigmoid (Platt, 1999)."""
 
 import math
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 
 import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.errors import StarmartError
 from starmart.ml.features import LABEL
+from starmart.ml.newton import Derivatives, minimize
 from starmart.runtime import materialize
 
-MAX_PASSES = 200
-# Once a Newton step promises less gain in mean loss than this, it lands on the minimum.
-CONVERGED_GAIN = 1e-12
+TOLERANCE = 1e-12
 
 
 @dataclass(frozen=True)
@@ -43,14 +41,17 @@ class Calibration:
                 F.count_if(F.col(LABEL) == 0).alias("n_loss"),
             )
         )
-        counts = self._margins.agg(F.count("*"), *self._label_counts()).first()
-        n_margins, n_profit, n_loss = counts
-        self._n_rows = F.col("n_profit") + F.col("n_loss")
-        self._target = (
-            F.col("n_profit") * ((n_profit + 1) / (n_profit + 2)) + F.col("n_loss") / (n_loss + 2)
-        ) / self._n_rows
+        n_margins, n_profit, n_loss = self._margins.agg(F.count("*"), *_label_counts()).first()
+        profit_target, loss_target = (n_profit + 1) / (n_profit + 2), 1 / (n_loss + 2)
+        n_rows = F.col("n_profit") + F.col("n_loss")
+        self._target = (F.col("n_profit") * profit_target + F.col("n_loss") * loss_target) / n_rows
+        self._share = n_rows / (n_profit + n_loss)
+
         self.flat = Sigmoid(0.0, math.log((n_profit + 1) / (n_loss + 1)))
-        self.fitted: Sigmoid | None = self._minimize_loss() if n_margins > 1 else None
+        self.fitted: Sigmoid | None = None
+        if n_margins > 1:
+            start = np.array([self.flat.slope, self.flat.intercept])
+            self.fitted = Sigmoid(*minimize(self._derivatives, start, TOLERANCE).tolist())
 
     def rising(self) -> Sigmoid:
         """The best sigmoid under which probability never falls as the margin rises."""
@@ -60,42 +61,24 @@ class Calibration:
         """One row with the label counts and the fit, which is null below two distinct margins."""
         fit = dict.fromkeys(("slope", "intercept", "log_loss"))
         if self.fitted:
-            fit = vars(self.fitted) | {"log_loss": self._loss(self.fitted)}
+            fit = asdict(self.fitted) | {"log_loss": F.sum(self._share * self._loss(self.fitted))}
         columns = (F.lit(value).cast("double").alias(name) for name, value in fit.items())
-        return self._margins.agg(*self._label_counts(), *columns)
-
-    def _minimize_loss(self) -> Sigmoid:
-        """Newton's method with one aggregation per step; a step that does not help is halved."""
-        best, best_loss = np.array([self.flat.slope, self.flat.intercept]), math.inf
-        step = np.zeros(2)
-        for _ in range(MAX_PASSES):
-            loss, gradient, hessian = self._derivatives(Sigmoid(*(best - step).tolist()))
-            if not loss <= best_loss:
-                step /= 2
-                continue
-            best, best_loss = best - step, loss
-            step = np.linalg.solve(hessian, gradient)
-            if gradient @ step < CONVERGED_GAIN:
-                return Sigmoid(*(best - step).tolist())
-        raise StarmartError(f"the calibration did not converge in {MAX_PASSES} passes")
-
-    def _derivatives(self, sigmoid: Sigmoid) -> tuple[float, np.ndarray, np.ndarray]:
+        return self._margins.agg(*_label_counts(), *columns)
+
+    def _derivatives(self, parameters: np.ndarray) -> Derivatives:
+        sigmoid = Sigmoid(*parameters.tolist())
         margin, probability = F.col("margin"), sigmoid.probability()
         error, bend = probability - self._target, probability * (1 - probability)
-        terms = (error * margin, error, bend * margin * margin, bend * margin, bend)
-        means = self._margins.agg(self._loss(sigmoid), *map(self._mean, terms))
+        terms = (self._loss(sigmoid), error * margin, error, bend * margin**2, bend * margin, bend)
+        means = self._margins.agg(*(F.sum(self._share * term) for term in terms))
         loss, by_slope, by_intercept, slope_bend, mixed_bend, intercept_bend = means.first()
         hessian = [[slope_bend, mixed_bend], [mixed_bend, intercept_bend]]
-        return loss, np.array([by_slope, by_intercept]), np.array(hessian)
+        return Derivatives(loss, np.array([by_slope, by_intercept]), np.array(hessian))
 
     def _loss(self, sigmoid: Sigmoid) -> Column:
         z = sigmoid.log_odds()
-        softplus = F.greatest(z, F.lit(0.0)) + F.log1p(F.exp(-F.abs(z)))
-        return self._mean(softplus - self._target * z)
+        return F.greatest(z, F.lit(0.0)) + F.log1p(F.exp(-F.abs(z))) - self._target * z
 
-    def _mean(self, term: Column) -> Column:
-        return F.sum(term * self._n_rows) / F.sum(self._n_rows)
 
-    @staticmethod
-    def _label_counts() -> list[Column]:
-        return [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("n_profit", "n_loss")]
+def _label_counts() -> list[Column]:
+    return [F.coalesce(F.sum(name), F.lit(0)).alias(name) for name in ("n_profit", "n_loss")]

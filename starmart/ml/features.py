@@ -2,6 +2,8 @@
 
 import json
 from dataclasses import asdict, dataclass
+from functools import reduce
+from operator import and_
 
 from pyspark.ml.feature import OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import vector_to_array
@@ -10,7 +12,7 @@ from pyspark.sql import functions as F
 
 from starmart.errors import InputError
 from starmart.operators.numbering import with_position
-from starmart.operators.shaping import row_array
+from starmart.operators.shaping import constant_rows, row_array, sum_by
 from starmart.sources.files import Folder
 
 NUMERIC = ("discount", "quantity", "sales")
@@ -26,7 +28,7 @@ FEATURES_FILE = "features.json"
 
 
 def has_all_inputs() -> Column:
-    return F.forall(F.array(*(F.isnotnull(name) for name in INPUTS)), lambda present: present)
+    return reduce(and_, map(F.isnotnull, INPUTS))
 
 
 def model_rows(lines: DataFrame) -> DataFrame:
@@ -92,16 +94,9 @@ def vocabulary(rows: DataFrame) -> DataFrame:
     The three numbers are listed even if there are no rows.
     """
     found = feature_statistics(rows).select(*FEATURE_ORDER, "name", "n_rows")
-    numbers = row_array(
-        {"input_no": number, "name": name, "n_rows": 0} for number, name in enumerate(NUMERIC)
-    )
-    always = rows.sparkSession.range(1, numPartitions=1).select(F.inline(numbers))
-    listed = (
-        found.unionByName(always, allowMissingColumns=True)
-        .groupBy(*FEATURE_ORDER, F.col("name").alias("feature_name"))
-        .agg(F.sum("n_rows").alias("n_rows"))
-    )
-    numbered = with_position(listed, FEATURE_ORDER, start=0)
+    numbers = ({"input_no": no, "name": name, "n_rows": 0} for no, name in enumerate(NUMERIC))
+    listed = sum_by([found, constant_rows(rows.sparkSession, numbers)], *FEATURE_ORDER, "name")
+    numbered = with_position(listed, FEATURE_ORDER, start=0).withColumnRenamed("name", "feature_name")
     return numbered.select(F.col("position").cast("int"), "feature_name", "n_rows")
 
 

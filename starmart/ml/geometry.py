@@ -47,10 +47,10 @@ def sort_key() -> dict[str, Column]:
     return {"cell": cell, "curve": curve}
 
 
-def box_edges() -> list[Column]:
+def box_edges(*columns: str) -> list[Column]:
     """The aggregates that enclose a group of points in a box."""
-    lows = [F.min(name).alias(f"lo_{name}") for name in COORDINATES]
-    return lows + [F.max(name).alias(f"hi_{name}") for name in COORDINATES]
+    lows = [F.min(name).alias(f"lo_{name}") for name in columns]
+    return lows + [F.max(name).alias(f"hi_{name}") for name in columns]
 
 
 def distance() -> Column:

@@ -35,6 +35,8 @@ FAN_OUT = 64
 DISTANCE_DECIMALS = 9
 # The share of the search radius that an approximate search explores.
 APPROXIMATE_REACH = 0.7
+# A search turns each row into hundreds of pairs, so it runs as more tasks than its input suggests.
+TASKS_PER_PARTITION = 2
 INDEX_FILE = "index.json"
 
 _QUERY = ("query", *(f"q_{name}" for name in COORDINATES))
@@ -84,16 +86,16 @@ class NeighbourIndex:
         return cls(space, points.drop("position", *SORT_KEY), levels, min(k, n_points), sizes[-1])
 
     def nearest(self, rows: DataFrame, reach: float = 1.0) -> DataFrame:
-        """Each row's neighbours as (key, position, row_id, is_profit, distance).
+        """Each row's neighbours as (query, position, row_id, is_profit, distance).
 
-        The first column of ``rows`` is their key and must be unique. A ``reach`` below 1 skips
+        ``query`` is the first column of ``rows``, which must be unique. A ``reach`` below 1 skips
         boxes that touch only the outer part of the radius. That may miss a neighbour, but no
-        returned distance exceeds the true one for its position by more than ``1 / reach``.
+        returned distance exceeds the true one for its position by more than a factor ``1 / reach``.
         """
-        key = rows.columns[0]
-        located = rows.select(F.col(key).alias("query"), *named(geometry.coordinates(self.space)))
+        point = geometry.coordinates(self.space)
         queries = (
-            located.repartition(shuffle_partitions(rows.sparkSession), "query")
+            rows.select(F.col(rows.columns[0]).alias("query"), *named(point))
+            .repartition(TASKS_PER_PARTITION * shuffle_partitions(rows.sparkSession), "query")
             .withColumns(geometry.sort_key())
             .withColumnsRenamed({name: f"q_{name}" for name in COORDINATES + SORT_KEY})
         )
@@ -101,19 +103,18 @@ class NeighbourIndex:
         candidates = self._measure(leaves).where(_within(F.col("distance"), F.col("radius")))
         order = [F.round("distance", DISTANCE_DECIMALS), F.col("row_id")]
         best = top_rows(candidates, order, self.k, per=["query"])
-        return best.select(F.col("query").alias(key), "position", "row_id", LABEL, "distance")
+        return best.select("query", "position", "row_id", LABEL, "distance")
 
     def vote(self, rows: DataFrame) -> DataFrame:
-        """Per key: the majority ``prediction``, and the votes and neighbours behind it."""
-        key = rows.columns[0]
-        neighbours = self.nearest(rows.withColumnRenamed(key, "_key"))
-        votes = neighbours.groupBy("_key").agg(
+        """Per key of ``rows``: the majority ``prediction``, and the neighbours behind it."""
+        neighbours = self.nearest(rows).groupBy("query")
+        votes = neighbours.agg(
             (F.sum(LABEL) * 2 > self.k).cast("int").alias("prediction"),
             F.sum(LABEL).cast("int").alias("profit_votes"),
             F.min_by("row_id", "position").alias("nearest_row_id"),
             F.max_by("distance", "position").alias("last_distance"),
         )
-        return votes.withColumnRenamed("_key", key)
+        return votes.withColumnRenamed("query", rows.columns[0])
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add the ``prediction`` and, as ``probability``, the share of votes for a profit."""
@@ -136,41 +137,44 @@ class NeighbourIndex:
         return cls(FeatureSpace.load(spark, folder), points, tuple(levels), **shape)
 
     def _with_first_radius(self, queries: DataFrame) -> DataFrame:
-        """Add as ``radius`` the distance to the k-th nearest point of the query's own leaf."""
+        """Add the query's ``home`` leaf and, as ``radius``, how far its k-th nearest point is."""
         own_key = [f"q_{name}" for name in SORT_KEY]
+        covers = (F.col("is_first") | _not_before("start")) & ~_not_before("next")
         for level in reversed(range(len(self.levels))):
-            covers = (F.col("is_first") | _not_before("start")) & ~_not_before("next")
             queries = self._open(queries, level).where(covers).select(*_QUERY, *own_key, "box")
         nearest = top_rows(self._measure(queries), [F.col("distance")], self.k, per=["query"])
         last = nearest.where(F.col("position") == self.k)
-        return last.select(*_QUERY, F.col("distance").alias("radius"))
+        return last.select(*_QUERY, F.col("leaf").alias("home"), F.col("distance").alias("radius"))
 
     def _leaves_within_radius(self, queries: DataFrame, reach: float) -> DataFrame:
         """One row per query and leaf that may hold one of its neighbours."""
-        bounds = {"least": geometry.least_distance(), "greatest": geometry.greatest_distance()}
-        least, greatest, radius = F.col("least"), F.col("greatest"), F.col("radius")
+        bounds = named({"least": geometry.least_distance(), "most": geometry.greatest_distance()})
+        least, most, radius = F.col("least"), F.col("most"), F.col("radius")
         per_query = Window.partitionBy("query")
         shrunk = {
-            "radius": F.least(radius, F.min(greatest).over(per_query)),
+            "radius": F.least(radius, F.min(most).over(per_query)),
             "floor": F.min(least).over(per_query),
         }
+        in_reach = _within(least, radius * reach + F.col("floor") * (1 - reach))
         for level in reversed(range(len(self.levels))):
+            # The box that the radius came from stays, so that k points within it are always found.
+            is_source = (most <= radius) | F.col("home").between(F.col("lo_leaf"), F.col("hi_leaf"))
             queries = (
                 self._open(queries, level)
-                .select(*_QUERY, "radius", "box", *named(bounds))
+                .select(*_QUERY, "home", "radius", "box", "lo_leaf", "hi_leaf", *bounds)
                 .where(_within(least, radius))
                 .withColumns(shrunk)
-                .where(_within(least, radius))
+                .where(in_reach | is_source)
+                .select(*_QUERY, "home", "radius", "box")
             )
-        explored = radius * reach + F.col("floor") * (1 - reach)
-        return queries.where(_within(least, explored))
+        return queries
 
     def _open(self, queries: DataFrame, level: int) -> DataFrame:
         """Replace each row's ``box`` by the boxes of ``level`` inside it, or by the topmost."""
         if level == len(self.levels) - 1:
             every_box = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(self.top_boxes - 1)))
             return queries.withColumn("box", every_box).join(self.levels[level], "box")
-        opened = queries.drop("parent").withColumnRenamed("box", "parent")
+        opened = queries.withColumnRenamed("box", "parent")
         return opened.join(self.levels[level], "parent")
 
     def _measure(self, leaves: DataFrame) -> DataFrame:
@@ -194,7 +198,7 @@ def _boxes(points: DataFrame, n_levels: int, leaf_size: int, fan_out: int) -> Da
     return (
         points.select("*", F.inline(memberships))
         .groupBy("level", "box")
-        .agg(*geometry.box_edges(), *named(starts))
+        .agg(*geometry.box_edges(*COORDINATES, "leaf"), *named(starts))
         .withColumns({"parent": _quotient("box", fan_out), "is_first": F.col("box") % fan_out == 0})
         .withColumns({f"next_{name}": F.lead(f"start_{name}").over(siblings) for name in SORT_KEY})
     )

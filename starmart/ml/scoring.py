@@ -5,10 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.ml.features import INPUTS, has_all_inputs
+from starmart.ml.features import CATEGORICAL, INPUTS, NUMERIC, has_all_inputs
 from starmart.ml.models import Classifier
 from starmart.runtime import shuffle_partitions
+from starmart.schema import BOOLEAN, DOUBLE, INT, LONG, TEXT, Table
 
+ANSWERS = Table.of(
+    "answers", request_id=LONG, scored=BOOLEAN, prediction=INT, verdict=TEXT, confidence_pct=DOUBLE
+)
 # The discounts, in percent, that a planned line may have.
 DISCOUNT_STEPS = range(0, 91, 5)
 
@@ -28,18 +32,17 @@ def answer(model: Classifier, requests: DataFrame) -> DataFrame:
 
     A request that lacks an input is returned as not ``scored``.
     """
-    requests = distinct_requests(requests)
-    profitable = F.col("prediction") == 1
-    confidence = F.when(profitable, F.col("probability")).otherwise(1 - F.col("probability"))
-    answered = model.predict(requests.where(has_all_inputs())).select(
-        "request_id",
-        F.lit(True).alias("scored"),
-        "prediction",
-        F.when(profitable, "PROFITABLE").otherwise("LOSS").alias("verdict"),
-        (confidence * 100).alias("confidence_pct"),
-    )
-    unanswered = requests.where(~has_all_inputs()).select("request_id", F.lit(False).alias("scored"))
-    return answered.unionByName(unanswered, allowMissingColumns=True)
+    flagged = distinct_requests(requests).withColumn("scored", has_all_inputs())
+    # Placeholders carry incomplete requests through the model, so one pass serves all rows.
+    predicted = model.predict(flagged.fillna(0, NUMERIC).fillna("", CATEGORICAL))
+    profitable, probability = F.col("prediction") == 1, F.col("probability")
+    outcome = {
+        "prediction": F.col("prediction"),
+        "verdict": F.when(profitable, "PROFITABLE").otherwise("LOSS"),
+        "confidence_pct": F.when(profitable, probability).otherwise(1 - probability) * 100,
+    }
+    shown = {name: F.when(F.col("scored"), value) for name, value in outcome.items()}
+    return predicted.withColumns(shown).select(*ANSWERS.columns)
 
 
 def sweep_discounts(

@@ -1,34 +1,40 @@
 """A class-balanced support vector machine with a radial kernel.
 
-An exact kernel machine compares all pairs of rows. Here every row is described by its kernel
-similarity to a fixed number of landmark rows (the Nyström method; Williams and Seeger, 2001), and
-MLlib's linear machine is trained on that description of all training rows.
+An exact kernel machine compares all pairs of rows. This one expresses its margin through the
+kernel similarities to a fixed number of landmark rows (the Nyström method; Williams and Seeger,
+2001) and fits their weights to all training rows.
+
+The hinge loss has its corner smoothed so that Newton's method applies (Chapelle, 2007). That takes
+about five passes over the rows and keeps nothing between them, where MLlib's linear machine would
+take a hundred over a cached copy with one column per landmark.
 """
 
 import json
-from dataclasses import asdict, dataclass
+from collections.abc import Callable, Iterator
+from dataclasses import asdict, dataclass, replace
 from typing import Self
 
 import numpy as np
 import pyarrow as pa
-from pyspark.ml.classification import LinearSVC
-from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.ml.calibration import Calibration, Sigmoid
-from starmart.ml.features import LABEL, VECTOR, FeatureSpace, with_balanced_weight
+from starmart.ml.features import CATEGORICAL, LABEL, NUMERIC, FeatureSpace, with_balanced_weight
+from starmart.ml.newton import Derivatives, minimize
 from starmart.ml.split import SEED
 from starmart.sources.files import Folder
 
 LANDMARKS = 256
 PENALTY = 1.0
-MAX_ITERATIONS = 100
-TOLERANCE = 1e-4
+# Training ends once a step promises to lower the mean loss by less than this.
+TOLERANCE = 1e-3
 # Directions in which the landmarks vary less than this, as equal ones do, are left out.
 SMALLEST_EIGENVALUE = 1e-8
 MACHINE_FILE = "machine.json"
 
+Kernel = Callable[[pa.ListArray], np.ndarray]
+
 
 @dataclass(frozen=True)
 class KernelSvm:
@@ -38,7 +44,7 @@ class KernelSvm:
     landmarks: list[list[float]]
     weights: list[float]
     intercept: float
-    sigmoid: Sigmoid
+    sigmoid: Sigmoid = Sigmoid(1.0, 0.0)
 
     @classmethod
     def fit(
@@ -50,41 +56,39 @@ class KernelSvm:
         seed: int = SEED,
     ) -> Self:
         """Train on the rows, with ``penalty`` as the constant C, and calibrate on them too."""
+        point = _point(space).alias("point")
         drawn = train.orderBy(F.xxhash64("row_id", F.lit(seed)), "row_id").limit(n_landmarks)
-        picked = space.with_vector(drawn).select(VECTOR).collect()
-        landmarks = np.array([vector.toArray() for (vector,) in picked])
-        spread, directions = np.linalg.eigh(_kernel(space, landmarks)(landmarks))
-        kept = spread > SMALLEST_EIGENVALUE
-        basis = directions[:, kept] / np.sqrt(spread[kept])
-
-        examples = space.with_vector(with_balanced_weight(train)).select(
-            LABEL, "weight", array_to_vector(_projected(space, landmarks, basis)).alias(VECTOR)
-        )
-        linear = LinearSVC(
-            featuresCol=VECTOR,
-            labelCol=LABEL,
-            weightCol="weight",
-            regParam=1 / (penalty * train.count()),
-            standardization=False,
-            maxIter=MAX_ITERATIONS,
-            tol=TOLERANCE,
-        ).fit(examples)
-
-        weights = basis @ linear.coefficients.toArray()
-        machine = (space, landmarks.tolist(), weights.tolist(), linear.intercept)
-        margins = cls(*machine, Sigmoid(1.0, 0.0)).predict(train)
-        return cls(*machine, Calibration(margins).rising())
+        landmarks = [row.point for row in drawn.select(point).collect()]
+        kernel = _kernel(space, landmarks)
+        basis = _orthonormal_basis(kernel(pa.array(landmarks)))
+        # The last parameter is the intercept. It is not penalized beyond keeping steps finite.
+        ridge = np.append(np.ones(basis.shape[1] - 1), 1e-6) / penalty
+        examples = with_balanced_weight(train).select(point, LABEL, "weight")
+
+        def objective(parameters: np.ndarray) -> Derivatives:
+            n_rows, summed = _summed_loss(examples, kernel, basis @ parameters)
+            return Derivatives(
+                (summed.loss + ridge @ parameters**2 / 2) / n_rows,
+                (basis.T @ summed.gradient + ridge * parameters) / n_rows,
+                (basis.T @ summed.hessian @ basis + np.diag(ridge)) / n_rows,
+            )
+
+        *weights, intercept = (basis @ minimize(objective, np.zeros_like(ridge), TOLERANCE)).tolist()
+        machine = cls(space, landmarks, weights, intercept)
+        return replace(machine, sigmoid=Calibration(machine.predict(train)).rising())
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add the signed ``margin``, the ``prediction`` by its sign and a ``probability``."""
-        weights = np.array(self.weights)[:, np.newaxis]
-        margin = _projected(self.space, np.array(self.landmarks), weights)[0] + self.intercept
+        kernel, weights = _kernel(self.space, self.landmarks), np.array(self.weights)
+
+        @F.arrow_udf("double")
+        def weighted_similarity(points: pa.Array) -> pa.Array:
+            return pa.array(kernel(points) @ weights)
+
         return (
-            self.space.with_vector(rows)
-            .withColumn("margin", margin)
+            rows.withColumn("margin", weighted_similarity(_point(self.space)) + self.intercept)
             .withColumn("prediction", (F.col("margin") > 0).cast("int"))
             .withColumn("probability", self.sigmoid.probability())
-            .drop(VECTOR)
         )
 
     def save(self, spark: SparkSession, folder: str) -> None:
@@ -99,29 +103,65 @@ class KernelSvm:
         return cls(FeatureSpace.load(spark, folder), sigmoid=sigmoid, **machine)
 
 
-def _kernel(space: FeatureSpace, landmarks: np.ndarray):
-    """The function from unscaled vectors to their similarities to the landmarks."""
+def _point(space: FeatureSpace) -> Column:
+    """A row in short: its numbers, then the places of its indicators, -1 for an unseen level."""
+    places = (F.coalesce(space.position(name), F.lit(-1)) for name in CATEGORICAL)
+    return F.array(*NUMERIC, *places).cast("array<double>")
+
+
+def _kernel(space: FeatureSpace, landmarks: list[list[float]]) -> Kernel:
+    """The function from a batch of points to their similarities to the landmarks."""
     gamma = 1 / max(1, sum(not feature.constant for feature in space.features))
     mean = np.array([feature.mean for feature in space.features])
     scale = np.array([feature.scale for feature in space.features])
-    centres = (landmarks - mean) / scale
+    n_numbers, n_inputs = len(NUMERIC), len(NUMERIC) + len(CATEGORICAL)
 
-    def similarities(vectors: np.ndarray) -> np.ndarray:
-        points = (vectors - mean) / scale
-        lengths = np.square(points).sum(axis=1, keepdims=True) + np.square(centres).sum(axis=1)
-        return np.exp(-gamma * np.maximum(lengths - 2 * points @ centres.T, 0))
+    def standardize(points: np.ndarray) -> np.ndarray:
+        # The spare last column takes the indicators of unseen levels.
+        vectors = np.zeros((len(points), len(mean) + 1))
+        vectors[:, :n_numbers] = points[:, :n_numbers]
+        np.put_along_axis(vectors, points[:, n_numbers:].astype(int), 1.0, axis=1)
+        return (vectors[:, :-1] - mean) / scale
 
-    return similarities
+    centres = standardize(np.array(landmarks))
 
+    def similarities(points: pa.ListArray) -> np.ndarray:
+        vectors = standardize(points.flatten().to_numpy().reshape(-1, n_inputs))
+        lengths = np.square(vectors).sum(axis=1, keepdims=True) + np.square(centres).sum(axis=1)
+        return np.exp(-gamma * np.maximum(lengths - 2 * vectors @ centres.T, 0))
 
-def _projected(space: FeatureSpace, landmarks: np.ndarray, matrix: np.ndarray) -> Column:
-    """The row's similarities to the landmarks multiplied by ``matrix``, a batch at a time."""
-    similarities, width = _kernel(space, landmarks), len(space.features)
+    return similarities
 
-    @F.arrow_udf("array<double>")
-    def project(vectors: pa.Array) -> pa.Array:
-        result = similarities(vectors.flatten().to_numpy().reshape(-1, width)) @ matrix
-        offsets = np.arange(len(result) + 1, dtype=np.int32) * matrix.shape[1]
-        return pa.ListArray.from_arrays(offsets, result.ravel())
 
-    return project(vector_to_array(VECTOR))
+def _orthonormal_basis(among_landmarks: np.ndarray) -> np.ndarray:
+    """Maps parameters whose squared length is the kernel's penalty to weights and intercept."""
+    spread, directions = np.linalg.eigh(among_landmarks)
+    kept = spread > SMALLEST_EIGENVALUE
+    basis = np.pad(directions[:, kept] / np.sqrt(spread[kept]), (0, 1))
+    basis[-1, -1] = 1.0
+    return basis
+
+
+def _summed_loss(examples: DataFrame, kernel: Kernel, weights: np.ndarray) -> tuple[int, Derivatives]:
+    """One pass: the number of examples, and their summed loss with its derivatives by weight."""
+    size = len(weights)
+
+    def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(2 + size + size * size)
+        for batch in batches:
+            design = np.column_stack([kernel(batch["point"]), np.ones(len(batch))])
+            sign, weight = batch[LABEL].to_numpy() * 2.0 - 1, batch["weight"].to_numpy()
+            shortfall = 1 - sign * (design @ weights)
+            # The hinge max(0, shortfall), with a parabola in place of its corner from -1 to 1.
+            slope = np.clip((shortfall + 1) / 2, 0, 1)
+            loss = weight @ np.where(shortfall > 1, shortfall, slope**2)
+            curved = (design * np.sqrt(weight / 2)[:, np.newaxis])[np.abs(shortfall) <= 1]
+            gradient, hessian = -(weight * slope * sign) @ design, curved.T @ curved
+            sums += np.concatenate([[len(batch), loss], gradient, hessian.ravel()])
+        yield pa.record_batch({"entry": np.arange(len(sums)), "value": sums})
+
+    partials = examples.mapInArrow(partial_sums, "entry long, value double")
+    summed = partials.groupBy("entry").agg(F.sum("value").alias("value")).toArrow()
+    sums = summed.sort_by("entry")["value"].to_numpy()
+    (n_rows, loss), gradient, hessian = np.split(sums, [2, 2 + size])
+    return int(n_rows), Derivatives(loss, gradient, hessian.reshape(size, size))

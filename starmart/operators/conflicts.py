@@ -1,21 +1,22 @@
 """Product and order ids that an order file describes in more than one way, and what that costs.
 
-The functions take lines whose ``order_date`` is parsed, so two spellings of a day do not conflict.
+Dates are parsed beforehand, so two spellings of a day do not conflict.
 """
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators.shaping import row_array
+from starmart.operators.shaping import union_all
+from starmart.operators.star import Members, members_of
 from starmart.runtime import materialize
 from starmart.schema import ORDERS, PRODUCTS
 
-DESCRIBED = {"product": PRODUCTS, "order": ORDERS}
+DESCRIBED = {PRODUCTS: "product", ORDERS: "order"}
 
 
-def conflicting_descriptions(lines: DataFrame) -> DataFrame:
+def conflicting_descriptions(members: Members) -> DataFrame:
     """One row per description of each id that has several, with its lines."""
-    descriptions = _descriptions(lines)
+    descriptions = _descriptions(members)
     return descriptions.join(_contested_ids(descriptions), ["dimension", "id"], "left_semi")
 
 
@@ -23,12 +24,11 @@ def reconcile(lines: DataFrame) -> DataFrame:
     """The lines and sales that the line view of an unchecked star would lose, keep or multiply.
 
     A line appears once per combination of its order's and its product's descriptions. Those are
-    counted, never joined out. Only contested ids are looked up, so that a large file with few
-    conflicts is not shuffled for the lookup.
+    counted, never joined out.
     """
-    contested = materialize(_contested_ids(_descriptions(lines)))
+    contested = _contested_ids(_descriptions({t: members_of(lines, t) for t in DESCRIBED}))
     copies = F.lit(1)
-    for dimension, table in DESCRIBED.items():
+    for table, dimension in DESCRIBED.items():
         counts = contested.where(F.col("dimension") == dimension).select(
             F.col("id").alias(table.key), F.col("n_descriptions").alias(dimension)
         )
@@ -45,24 +45,22 @@ def reconcile(lines: DataFrame) -> DataFrame:
     )
 
 
-def _descriptions(lines: DataFrame) -> DataFrame:
-    entries = row_array(
-        {
-            "dimension": dimension,
-            "id": F.col(table.key),
-            "value_1": F.col(table.attributes[0]),
-            "value_2": F.col(table.attributes[1]).cast("string"),
-        }
-        for dimension, table in DESCRIBED.items()
-    )
-    return (
-        lines.select("line_id", F.inline(entries))
-        .where(F.col("id").isNotNull())
-        .groupBy("dimension", "id", "value_1", "value_2")
-        .agg(F.count("*").alias("n_lines"), F.min("line_id").alias("first_line_id"))
+def _descriptions(members: Members) -> DataFrame:
+    stacked = union_all(
+        members[table].select(
+            F.lit(dimension).alias("dimension"),
+            F.col(table.key).alias("id"),
+            F.col(table.attributes[0]).alias("value_1"),
+            F.col(table.attributes[1]).cast("string").alias("value_2"),
+            "n_lines",
+            "first_line_id",
+        )
+        for table, dimension in DESCRIBED.items()
     )
+    return stacked.dropna(subset="id")
 
 
 def _contested_ids(descriptions: DataFrame) -> DataFrame:
+    """Stored, so that Spark sees when they are few and then looks them up without a shuffle."""
     counted = descriptions.groupBy("dimension", "id").agg(F.count("*").alias("n_descriptions"))
-    return counted.where(F.col("n_descriptions") > 1)
+    return materialize(counted.where(F.col("n_descriptions") > 1))

@@ -1,134 +1,132 @@
 """The warehouse's key, foreign-key and length rules as checks, since Parquet enforces none.
 
-Keys are checked by counting: all uses of all keys go through one aggregation, which combines
-them before the shuffle. A key that a third of the facts share costs no more than any other.
+Keys are checked without joins. Every row that holds a key and every fact that points to one is
+counted in a single aggregation, which combines equal keys before the shuffle. A key that a third
+of the facts share therefore costs no more than any other.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.errors import LoadRefused
 from starmart.functions.text import any_too_long, limited_columns, stored_length
-from starmart.operators.shaping import aggregate_rows, named, row_array, union_all
-from starmart.schema import DIMENSIONS, FACTS, NATURAL_KEYS, STAR_TABLES, TEXT_LIMITS, Star
+from starmart.operators.shaping import constant_rows, named, row_array, sum_by
+from starmart.schema import DIMENSIONS, NATURAL_KEYS, STAR_TABLES, TEXT_LIMITS, Star, Table
 
 
 def key_violations(star: Star) -> DataFrame:
-    """Per table and rule, how often a primary key or a uniqueness rule is broken.
+    """Per table and rule, how often a primary key or a uniqueness rule is broken, zeros included.
 
     'null_key' counts rows. 'repeated_key' and 'unique' count values that several rows hold; a
     date or place with a missing part is exempt.
     """
-    uses = []
-    for table, df in star.tables().items():
-        values = {True: F.col(table.key).cast("string")}
-        if table in NATURAL_KEYS:
-            parts = F.array(*NATURAL_KEYS[table])
-            values[False] = F.when(F.forall(parts, F.isnotnull), F.to_json(parts))
-        entries = ({"table": table.name, "primary": p, "value": v} for p, v in values.items())
-        uses.append(df.select(F.inline(row_array(entries))))
-    counted = union_all(uses).groupBy("table", "primary", "value").count()
-
-    primary, missing = F.col("primary"), F.col("value").isNull()
-    repeated = ~missing & (F.col("count") > 1)
-    rows = []
-    for table in STAR_TABLES:
-        own = F.col("table") == table.name
-        rules = {
-            "null_key": _sum_where(own & primary & missing, "count"),
-            "repeated_key": F.count_if(own & primary & repeated),
-        }
-        if table in NATURAL_KEYS:
-            rules["unique"] = F.count_if(own & ~primary & repeated)
-        rows += [{"table_name": table.name, "rule": rule, "n": n} for rule, n in rules.items()]
-    return aggregate_rows(counted, rows)
+    tally = _tally(_held_keys(table, df) for table, df in star.tables().items())
+    rules = [(table, rule) for table in STAR_TABLES for rule in ("null_key", "repeated_key")]
+    rules += [(table, "unique") for table in NATURAL_KEYS]
+    zeros = ({"table_name": table.name, "rule": rule, "n": 0} for table, rule in rules)
+    findings = _findings(tally, _key_rules())
+    return sum_by([findings, constant_rows(tally.sparkSession, zeros)], "table_name", "rule")
 
 
 def orphan_counts(star: Star, fact_tables: Mapping[str, DataFrame]) -> DataFrame:
     """Per fact table and foreign key, the rows and distinct ids that their dimension lacks."""
-
-    def ids(df: DataFrame, source: str | None, keys: list[str]) -> DataFrame:
-        entries = row_array({"fk": key, "id": F.col(key).cast("string")} for key in keys)
-        return df.select(F.lit(source).cast("string").alias("source"), F.inline(entries))
-
-    keys = [table.key for table in DIMENSIONS]
-    defined = [ids(df, None, [table.key]) for table, df in star.dimensions().items()]
-    used = [ids(df, name, keys) for name, df in fact_tables.items()]
-    uses = {name: F.count_if(F.col("source") == name) for name in fact_tables}
+    held = [_held_keys(table, df) for table, df in star.dimensions().items()]
+    tally = _tally(held + [_used_keys(df, name) for name, df in fact_tables.items()])
     orphans = (
-        union_all(defined + used)
-        .where(F.col("id").isNotNull())
-        .groupBy("fk", "id")
-        .agg(F.bool_or(F.isnull("source")).alias("defined"), *named(uses))
-        .where(~F.col("defined"))
+        tally.where(F.isnull("held"))
+        .unpivot(F.col("key").alias("fk"), list(fact_tables), "table_name", "n")
+        .dropna()
+        .withColumn("n_values", F.lit(1))
     )
-    rows = (
-        {
-            "table_name": name,
-            "fk": key,
-            "n": _sum_where(F.col("fk") == key, name),
-            "n_values": F.count_if((F.col("fk") == key) & (F.col(name) > 0)),
-        }
+    zeros = (
+        {"table_name": name, "fk": table.key, "n": 0, "n_values": 0}
         for name in fact_tables
-        for key in keys
+        for table in DIMENSIONS
     )
-    return aggregate_rows(orphans, rows)
+    return sum_by([orphans, constant_rows(tally.sparkSession, zeros)], "table_name", "fk")
 
 
 def length_violations(df: DataFrame) -> DataFrame:
     """Per text column with a limit: the rows and distinct values over it, and the longest."""
-    columns = limited_columns(df.columns)
-    entries = row_array(
-        {
-            "name": name,
-            "length": stored_length(name),
-            "excess": F.when(stored_length(name) > TEXT_LIMITS[name], F.col(name)),
-        }
-        for name in columns
-    )
+    limits = {name: TEXT_LIMITS[name] for name in limited_columns(df.columns)}
+    columns = [{"column_name": name, "max_allowed": limit} for name, limit in limits.items()]
+    texts = df.select(F.inline(row_array(c | {"text": F.col(c["column_name"])} for c in columns)))
+    texts = texts.unionByName(constant_rows(df.sparkSession, columns), allowMissingColumns=True)
     # All values that fit share the group with a null excess.
-    groups = (
-        df.select(F.inline(entries))
-        .groupBy("name", "excess")
-        .agg(F.count("excess").alias("n"), F.max("length").alias("length"))
+    excess = F.when(F.col("length") > F.col("max_allowed"), F.col("text"))
+    return (
+        texts.withColumn("length", stored_length("text"))
+        .withColumn("excess", excess)
+        .groupBy("column_name", "max_allowed", "excess")
+        .agg(F.count("excess").alias("n_lines"), F.max("length").alias("longest"))
+        .groupBy("column_name", F.col("max_allowed").cast("int").alias("max_allowed"))
+        .agg(
+            F.sum("n_lines").alias("n_lines"),
+            F.count("excess").alias("n_values"),
+            F.max("longest").alias("longest"),
+        )
     )
-    rows = (
-        {
-            "column_name": name,
-            "max_allowed": TEXT_LIMITS[name],
-            "n_lines": _sum_where(F.col("name") == name, "n"),
-            "n_values": F.count_if((F.col("name") == name) & (F.col("n") > 0)),
-            "longest": F.max(F.when(F.col("name") == name, F.col("length"))),
-        }
-        for name in columns
-    )
-    return aggregate_rows(groups, rows)
 
 
 def violations(star: Star) -> DataFrame:
-    """Every rule of the warehouse with the number of times that ``star`` breaks it."""
-    orphans = orphan_counts(star, {FACTS.name: star.facts}).select(
-        "table_name", F.concat(F.lit("unknown_"), "fk").alias("rule"), "n"
-    )
-    too_long = union_all(
-        df.where(any_too_long(table.columns)).select(F.lit(table.name).alias("table"))
+    """The rules that ``star`` breaks, as (table_name, rule, n).
+
+    Besides the key rules these are 'missing_key', the facts that point to an id which the table
+    lacks, and 'too_long', its rows with over-long text.
+    """
+    held = [_held_keys(table, df) for table, df in star.tables().items()]
+    tally = _tally([*held, _used_keys(star.facts, "used")])
+    rules = _key_rules() | {"missing_key": F.when(F.isnull("held"), F.col("used"))}
+    too_long = (
+        df.where(any_too_long(table.columns)).select(
+            *named({"table_name": table.name, "rule": "too_long", "n": 1})
+        )
         for table, df in star.tables().items()
     )
-    lengths = (
-        {"table_name": t.name, "rule": "too_long", "n": F.count_if(F.col("table") == t.name)}
-        for t in STAR_TABLES
-    )
-    return union_all([key_violations(star), orphans, aggregate_rows(too_long, lengths)])
+    return sum_by([_findings(tally, rules), *too_long], "table_name", "rule")
 
 
 def require_valid(star: Star) -> None:
     """Raise ``LoadRefused`` if the star breaks any rule of the warehouse."""
-    broken = violations(star).where(F.col("n") > 0).collect()
-    if broken:
+    if broken := violations(star).collect():
         raise LoadRefused({f"{table}.{rule}": n for table, rule, n in broken})
 
 
-def _sum_where(condition: Column, column: str) -> Column:
-    return F.coalesce(F.sum(F.when(condition, F.col(column))), F.lit(0))
+def _held_keys(table: Table, df: DataFrame) -> DataFrame:
+    """Each row's primary key and, under a null ``key`` name, its complete date or place."""
+    keys = [_primary_key(table)]
+    if table in NATURAL_KEYS:
+        parts = F.array(*NATURAL_KEYS[table])
+        complete = F.when(F.forall(parts, F.isnotnull), F.to_json(parts))
+        keys.append({"table_name": table.name, "key": None, "value": complete})
+    return df.select(F.inline(row_array(keys)), F.lit(1).alias("held"))
+
+
+def _used_keys(facts: DataFrame, counter: str) -> DataFrame:
+    keys = F.inline(row_array(map(_primary_key, DIMENSIONS)))
+    return facts.select(keys, F.lit(1).alias(counter)).dropna()
+
+
+def _primary_key(table: Table) -> dict[str, object]:
+    return {"table_name": table.name, "key": table.key, "value": F.col(table.key).cast("string")}
+
+
+def _tally(keys: Iterable[DataFrame]) -> DataFrame:
+    return sum_by(keys, "table_name", "key", "value")
+
+
+def _key_rules() -> dict[str, Column]:
+    primary, missing = F.isnotnull("key"), F.isnull("value")
+    repeated = ~missing & (F.col("held") > 1)
+    return {
+        "null_key": F.when(primary & missing, F.col("held")),
+        "repeated_key": F.when(primary & repeated, 1),
+        "unique": F.when(~primary & repeated, 1),
+    }
+
+
+def _findings(tally: DataFrame, rules: Mapping[str, Column]) -> DataFrame:
+    judged = tally.select("table_name", *named(rules))
+    return judged.unpivot("table_name", list(rules), "rule", "n").dropna()

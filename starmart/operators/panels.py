@@ -7,10 +7,11 @@ broken down by at least the columns that the panel shows.
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.functions.dates import MONTH_NAMES
+from starmart.functions.dates import month_name
 from starmart.functions.measures import rounded_percentage
 from starmart.operators import reports, slices, totals
-from starmart.operators.shaping import row_array, union_all
+from starmart.operators.shaping import aggregate_grains, at_grain, union_all
+from starmart.runtime import materialize
 
 # The inputs of a prediction for which the form offers the values found in the slice.
 FORM_FIELDS = ("category", "ship_mode", "region")
@@ -54,22 +55,16 @@ def monthly_trend(sliced: DataFrame) -> DataFrame:
     listed = F.get(F.array_compact("years"), 0).alias("listed")
     months = _per_filter(sliced.select("*", listed), "listed", "year", "month")
     shown = F.coalesce("listed", F.min("year").over(Window.partitionBy("filter_id")))
-
-    def entry(number: int, name: str) -> dict[str, object]:
-        in_month = (F.col("year") == F.col("shown")) & (F.col("month") == number)
-        return {
-            "month_start": F.make_date("shown", F.lit(number), F.lit(1)),
-            "month_name": name,
-            "sales": F.coalesce(F.sum(F.when(in_month, F.col("total_sales"))), F.lit(0.0)),
-        }
-
-    twelve = row_array(entry(*month) for month in enumerate(MONTH_NAMES, start=1))
+    start = F.make_date("shown", "number", F.lit(1))
+    in_month = (F.col("year") == F.col("shown")) & (F.col("month") == F.col("number"))
+    sales = F.coalesce(F.sum(F.when(in_month, F.col("total_sales"))), F.lit(0.0))
     return (
         months.withColumn("shown", shown)
         .where(F.col("shown").between(1, 9999))
-        .groupBy("filter_id", "shown")
-        .agg(twelve.alias("months"))
-        .select("filter_id", F.inline("months"))
+        .withColumn("number", F.explode(F.sequence(F.lit(1), F.lit(12))))
+        .withColumns({"month_start": start, "month_name": month_name(F.col("number"))})
+        .groupBy("filter_id", "month_start", "month_name")
+        .agg(sales.alias("sales"))
     )
 
 
@@ -109,10 +104,9 @@ def all_panels(lines: DataFrame, filters: DataFrame) -> DataFrame:
         "city": slices.cell_keys("city", "state"),
         "discount": slices.cell_keys("discount"),
     }
-    months, cities, discounts = (
-        slices.match_filters(cells, filters)
-        for cells in totals.summarize_grains(lines, grains).values()
-    )
+    cells = aggregate_grains(lines, grains, totals.line_totals())
+    sliced = materialize(slices.match_filters(cells, filters).drop("categories", "regions"))
+    months, cities, discounts = (at_grain(sliced, grain) for grain in grains)
     figures = headlines(months).unpivot("filter_id", list(HEADLINES), "figure", "amount")
     categories = by_category(months)
     trend = monthly_trend(months).withColumns(

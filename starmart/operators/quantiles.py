@@ -12,10 +12,10 @@ from functools import reduce
 from operator import or_
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starmart.operators.shaping import named, row_array
+from starmart.operators.shaping import constant_rows
 
 FIRST_BUCKETS_PER_DOUBLING = 256
 BUCKETS_PER_SPLIT = 65_536
@@ -56,52 +56,39 @@ def exact_quantiles(
 
 def values_around(df: DataFrame, columns: Sequence[str], fractions: Sequence[float]) -> list[Span]:
     """Spans of one value each that cover the ranks on both sides of every ``p * (n - 1)``."""
-    found: list[Span] = []
-    buckets = {name: _logarithmic_bucket(name) for name in columns}
-    while buckets:
-        spans = _wanted_buckets(df, buckets, fractions)
-        found += [span for span in spans if span.low == span.high]
-        wide = [span for span in spans if span.low < span.high]
-        buckets = {
-            name: F.coalesce(*(_even_bucket(span) for span in wide if span.column == name))
-            for name in sorted({span.column for span in wide})
-        }
-    return found
+    spans = _wanted_buckets(_split_by_magnitude(df, columns), fractions)
+    while wide := [span for span in spans if span.low < span.high]:
+        settled = [span for span in spans if span.low == span.high]
+        spans = settled + _wanted_buckets(_split_evenly(df, wide), fractions)
+    return spans
 
 
-def _logarithmic_bucket(column: str) -> Column:
-    """Buckets of equal relative width, which need no knowledge of the column's range."""
-    value = F.col(column).cast("double")
-    doublings = F.log2(F.abs(value)) - LOWEST_EXPONENT
-    step = F.signum(value) * F.rint(doublings * FIRST_BUCKETS_PER_DOUBLING)
-    return _bucket(F.coalesce(step, F.lit(0.0)), before=0, total=None)
+def _values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    doubles = df.select(*(F.col(name).cast("double") for name in columns))
+    return doubles.unpivot([], list(columns), "column", "value").dropna()
 
 
-def _even_bucket(span: Span) -> Column:
-    """Buckets of equal width inside a span; null for values outside it."""
-    value = F.col(span.column)
-    step = F.rint((value - span.low) / (span.high - span.low) * BUCKETS_PER_SPLIT)
-    return F.when(value.between(span.low, span.high), _bucket(step, span.below, span.total))
+def _split_by_magnitude(df: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Buckets of equal relative width, which need no knowledge of the columns' ranges."""
+    doublings = F.log2(F.abs("value")) - LOWEST_EXPONENT
+    bucket = F.signum("value") * F.rint(doublings * FIRST_BUCKETS_PER_DOUBLING)
+    unknown = F.lit(None).cast("long")
+    return _values(df, columns).withColumns({"bucket": bucket, "below": F.lit(0), "total": unknown})
 
 
-def _bucket(step: Column, before: int, total: int | None) -> Column:
-    counts = {"before": F.lit(before).cast("long"), "total": F.lit(total).cast("long")}
-    return F.struct(*named({"step": step, **counts}))
+def _split_evenly(df: DataFrame, spans: Sequence[Span]) -> DataFrame:
+    """Buckets of equal width for the values inside the spans."""
+    values = _values(df, sorted({span.column for span in spans}))
+    ranges = constant_rows(df.sparkSession, (span._asdict() for span in spans))
+    value, low, high = F.col("value"), F.col("low"), F.col("high")
+    inside = values.join(F.broadcast(ranges), "column").where(value.between(low, high))
+    return inside.withColumn("bucket", F.rint((value - low) / (high - low) * BUCKETS_PER_SPLIT))
 
 
-def _wanted_buckets(
-    df: DataFrame, buckets: dict[str, Column], fractions: Sequence[float]
-) -> list[Span]:
-    """One pass over ``df``. It returns at most three spans per column and fraction."""
-    entries = row_array(
-        {"column": name, "value": F.col(name).cast("double"), "bucket": bucket}
-        for name, bucket in buckets.items()
-    )
-    histogram = (
-        df.select(F.inline(entries))
-        .where(F.col("value").isNotNull() & F.col("bucket").isNotNull())
-        .groupBy("column", "bucket.before", "bucket.total", "bucket.step")
-        .agg(F.min("value").alias("low"), F.max("value").alias("high"), F.count("*").alias("size"))
+def _wanted_buckets(bucketed: DataFrame, fractions: Sequence[float]) -> list[Span]:
+    """One pass over the values. It returns at most three spans per column and fraction."""
+    histogram = bucketed.groupBy("column", F.col("below").alias("before"), "total", "bucket").agg(
+        F.min("value").alias("low"), F.max("value").alias("high"), F.count("*").alias("size")
     )
     siblings = Window.partitionBy("column", "before").orderBy("low")
     all_siblings = siblings.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

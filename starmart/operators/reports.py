@@ -10,7 +10,16 @@ from pyspark.sql import functions as F
 
 from starmart.functions.measures import line_margin, percentage
 from starmart.operators import totals, views
-from starmart.operators.shaping import aggregate_rows, ascending, highest_first, top_rows, union_all
+from starmart.operators.shaping import (
+    aggregate_grains,
+    aggregate_rows,
+    ascending,
+    at_grain,
+    highest_first,
+    sum_by,
+    top_rows,
+    union_all,
+)
 from starmart.runtime import materialize
 from starmart.schema import STAR_TABLES, Star
 
@@ -88,7 +97,7 @@ def order_profitability(star: Star) -> DataFrame:
     facts = facts.join(star.locations, "location_id", "left_semi")
     items = totals.summarize(facts, ["order_id", "product_id"])
     items = items.join(star.products, "product_id", "left_semi").withColumn("n_products", F.lit(1))
-    orders = totals.combine(items, ["order_id"], also=["n_products"])
+    orders = sum_by([items.drop("product_id")], "order_id")
     return star.orders.join(orders, "order_id").select(
         *star.orders.columns, "n_lines", "n_products", "loss_lines", "total_sales", "total_profit"
     )
@@ -122,19 +131,27 @@ def standard_reports(star: Star) -> DataFrame:
         "city": ["has_order", "city", "state"],
         "month": ["year", "month"],
     }
-    by = totals.summarize_grains(facts, grains)
-    categories, cities = by["category"].where("has_order"), by["city"].where("has_order")
+    stored = materialize(aggregate_grains(facts, grains, totals.line_totals()))
+    categories, cities, months = (at_grain(stored, grain) for grain in grains)
+    categories, cities = categories.where("has_order"), cities.where("has_order")
     return union_all(
         [
             _entries("sales_by_category", categories, F.col("total_sales"), "category"),
             _entries("margin_by_category", categories, totals.avg_profit_margin(), "category"),
             _entries("top_cities", rank_cities(cities), F.col("total_sales"), "city", "state"),
-            _entries("monthly_trend", by["month"], F.col("total_sales"), "year", "month"),
+            _entries("monthly_trend", months, F.col("total_sales"), "year", "month"),
             _entries("row_count", row_counts(star), F.col("row_count"), "table_name"),
         ]
     )
 
 
+def in_reading_order(entries: DataFrame) -> DataFrame:
+    """Sort stacked reports or panels: by month or discount if they have one, else by value."""
+    axes = [F.col(name) for name in ("label", "detail", "discount") if name in entries.columns]
+    numeric = (axis.try_cast("double").asc_nulls_last() for axis in axes)
+    return entries.orderBy(entries.columns[0], *numeric, *highest_first("value", "label"))
+
+
 def refusal_report(spark: SparkSession) -> DataFrame:
     """What stands in for ``standard_reports`` after a refused load."""
     nothing = spark.range(1).select(F.lit(None).alias("nothing"))

@@ -1,10 +1,11 @@
 """Small building blocks that several reports share."""
 
 from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
+from functools import partial, reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, Window
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 
@@ -22,6 +23,36 @@ def row_array(rows: Iterable[Mapping[str, object]]) -> Column:
     return F.array(*(F.struct(*named(row)) for row in rows))
 
 
+def constant_rows(spark: SparkSession, rows: Iterable[Mapping[str, object]]) -> DataFrame:
+    """A table of a few known rows, such as the lines that a report shows even when they are 0."""
+    return spark.createDataFrame(pa.Table.from_pylist(list(rows)))
+
+
+def sum_by(frames: Iterable[DataFrame], *keys: str) -> DataFrame:
+    """Stack the frames and sum all their other columns per group. A frame may lack some."""
+    stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), frames)
+    counters = (name for name in stacked.columns if name not in keys)
+    return stacked.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in counters))
+
+
+def aggregate_grains(
+    df: DataFrame, grains: Mapping[str, Sequence[str]], aggregates: Sequence[Column]
+) -> DataFrame:
+    """Aggregate under several groupings in one pass. ``grain`` names the grouping of each row."""
+    columns = list(dict.fromkeys(name for keys in grains.values() for name in keys))
+
+    def grouping_id(keys: Sequence[str]) -> int:
+        return sum(1 << bit for bit, name in enumerate(reversed(columns)) if name not in keys)
+
+    names = (F.when(F.grouping_id() == grouping_id(keys), grain) for grain, keys in grains.items())
+    grouped = df.groupingSets([list(keys) for keys in grains.values()], *columns)
+    return grouped.agg(F.coalesce(*names).alias("grain"), *aggregates)
+
+
+def at_grain(aggregated: DataFrame, grain: str) -> DataFrame:
+    return aggregated.where(F.col("grain") == grain)
+
+
 def aggregate_rows(df: DataFrame, rows: Iterable[Mapping[str, object]]) -> DataFrame:
     """One row per mapping of aggregates, from a single pass and even if ``df`` is empty."""
     return df.agg(row_array(rows).alias("rows")).select(F.inline("rows"))

@@ -1,62 +1,76 @@
 """Splitting flat order lines into dimensions and facts.
 
-The functions take lines whose ``order_date`` is parsed and whose ``line_id`` gives file order.
+Lines come with their ``order_date`` parsed and a ``line_id`` that gives file order. Dimensions are
+built in two steps: the lines are first condensed to their distinct *members*, the only step that
+reads them, and keys or descriptions are then chosen among those.
 """
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.dates import calendar_parts
 from starmart.functions.text import format_row_id
 from starmart.operators.numbering import with_position
-from starmart.operators.shaping import join_null_safe
-from starmart.runtime import concurrently
+from starmart.operators.shaping import aggregate_grains, at_grain, join_null_safe
+from starmart.runtime import concurrently, materialize
 from starmart.schema import (
     DATES,
+    DIMENSIONS,
     FACTS,
     LOCATIONS,
     NATURAL_KEYS,
     ORDERS,
-    PLACE,
     PRODUCTS,
     Star,
     Table,
 )
 
+Members = dict[Table, DataFrame]
 
-def numbered_dimension(lines: DataFrame, table: Table, stored: DataFrame | None = None) -> DataFrame:
+
+def members_of(lines: DataFrame, table: Table) -> DataFrame:
+    """The distinct dates, places or descriptions, with ``n_lines`` and ``first_line_id``."""
+    return lines.groupBy(*_member_columns(table)).agg(*_sightings())
+
+
+def all_members(lines: DataFrame, tables: tuple[Table, ...] = DIMENSIONS) -> Members:
+    """``members_of`` for several dimensions, stored from one pass over the lines."""
+    grains = {table.name: _member_columns(table) for table in tables}
+    stored = materialize(aggregate_grains(lines, grains, _sightings()))
+    return {
+        table: at_grain(stored, table.name).select(*grains[table.name], "n_lines", "first_line_id")
+        for table in tables
+    }
+
+
+def numbered(members: DataFrame, table: Table, stored: DataFrame | None = None) -> DataFrame:
     """Rows of the date or location dimension, keyed 1..n in order of first appearance.
 
     Given the ``stored`` dimension, only the rows that it lacks, keyed after its highest key.
     A place may have missing parts, but a missing date gets no row.
     """
-    natural_key = NATURAL_KEYS[table]
-    members = lines.groupBy(*natural_key).agg(F.min("line_id").alias("first_line_id"))
     if table is DATES:
         members = members.dropna().withColumns(calendar_parts(F.col("order_date")))
     highest = None
     if stored is not None:
+        natural_key = NATURAL_KEYS[table]
         members = join_null_safe(members, stored.select(*natural_key), natural_key, "left_anti")
         highest = stored.agg(F.max(table.key)).first()[0]
     start = 1 if highest is None else highest + 1
     return with_position(members, ["first_line_id"], table.key, start).select(*table.columns)
 
 
-def all_descriptions(lines: DataFrame, table: Table) -> DataFrame:
-    """Every distinct product or order tuple. An id described in two ways appears twice."""
-    return lines.select(*table.columns).distinct()
+def first_descriptions(members: DataFrame, table: Table) -> DataFrame:
+    """Each product or order id once, as its first line describes it."""
+    return _one_per_id(members, table, [F.min_by(c, "first_line_id") for c in table.attributes])
 
 
-def one_description(lines: DataFrame, table: Table, latest: bool = False) -> DataFrame:
-    """Each product or order id once, as its first or latest line describes it."""
-    pick = F.max_by if latest else F.min_by
-    return (
-        lines.where(F.col(table.key).isNotNull())
-        .groupBy(table.key)
-        .agg(*(pick(name, "line_id").alias(name) for name in table.attributes))
-    )
+def latest_descriptions(lines: DataFrame, table: Table) -> DataFrame:
+    """Each product or order id once, as its last line describes it."""
+    members = lines.groupBy(*table.columns).agg(F.max("line_id").alias("last_line_id"))
+    return _one_per_id(members, table, [F.max_by(c, "last_line_id") for c in table.attributes])
 
 
 def with_warehouse_keys(lines: DataFrame, dates: DataFrame, locations: DataFrame) -> DataFrame:
@@ -64,9 +78,10 @@ def with_warehouse_keys(lines: DataFrame, dates: DataFrame, locations: DataFrame
 
     Where several rows of a dimension match, the lowest key wins, so no line is multiplied.
     """
-    date_ids = dates.groupBy("order_date").agg(F.min("date_id").alias("date_id"))
-    location_ids = locations.groupBy(*PLACE).agg(F.min("location_id").alias("location_id"))
-    return join_null_safe(lines.join(date_ids, "order_date", "left"), location_ids, PLACE, "left")
+    for table, dimension in ((DATES, dates.dropna(subset="order_date")), (LOCATIONS, locations)):
+        keys = dimension.groupBy(*NATURAL_KEYS[table]).agg(F.min(table.key).alias(table.key))
+        lines = join_null_safe(lines, keys, NATURAL_KEYS[table], "left")
+    return lines
 
 
 def resolved(keyed: DataFrame) -> DataFrame:
@@ -92,20 +107,32 @@ def facts_of(
     return keyed.withColumn("row_id", row_id).select(*FACTS.columns)
 
 
-def build_star(lines: DataFrame, unique_ids: bool = False, row_id_digits: int = 5) -> Star:
+def build_star(lines: DataFrame, members: Members | None = None, row_id_digits: int = 5) -> Star:
     """The star schema of the lines. Nothing is filtered, and repeated lines stay.
 
-    By default an id with several descriptions keeps them all, for a key check to find. With
-    ``unique_ids`` its first line decides.
+    An id with several descriptions keeps them all, for a key check to find. Pass ``members`` if
+    they are at hand already.
     """
+    members = members or all_members(lines)
     dates, locations = concurrently(
-        lines.sparkSession, (partial(numbered_dimension, lines, t) for t in (DATES, LOCATIONS))
+        lines.sparkSession, (partial(numbered, members[table], table) for table in NATURAL_KEYS)
     )
-    describe = one_description if unique_ids else all_descriptions
     return Star(
         dates=dates,
-        products=describe(lines, PRODUCTS),
+        products=members[PRODUCTS].select(*PRODUCTS.columns),
         locations=locations,
-        orders=describe(lines, ORDERS),
+        orders=members[ORDERS].select(*ORDERS.columns),
         facts=facts_of(lines, dates, locations, row_id_digits),
     )
+
+
+def _member_columns(table: Table) -> list[str]:
+    return list(NATURAL_KEYS.get(table, table.columns))
+
+
+def _sightings() -> list[Column]:
+    return [F.count("*").alias("n_lines"), F.min("line_id").alias("first_line_id")]
+
+
+def _one_per_id(members: DataFrame, table: Table, picks: list[Column]) -> DataFrame:
+    return members.dropna(subset=table.key).groupBy(table.key).agg(*picks).toDF(*table.columns)

@@ -4,14 +4,13 @@ Means are kept as a sum and a count until the very end. That lets a report aggre
 once, at a fine grain, and then regroup, filter or extend the totals without reading lines again.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.measures import is_loss, line_margin
 from starmart.operators.shaping import named
-from starmart.runtime import materialize
 
 TOTALS = (
     "n_lines",
@@ -28,15 +27,15 @@ TOTALS = (
 
 def line_totals() -> list[Column]:
     """The aggregates that compute ``TOTALS`` from lines."""
-    margin = line_margin()
+    margin, loss = line_margin(), is_loss()
     return named(
         {
             "n_lines": F.count("*"),
-            "loss_lines": F.count_if(is_loss()),
+            "loss_lines": F.count_if(loss),
             "total_sales": F.sum("sales"),
             "total_quantity": F.sum("quantity"),
             "total_profit": F.sum("profit"),
-            "total_loss": F.sum(F.when(is_loss(), F.col("profit"))),
+            "total_loss": F.sum(F.when(loss, F.col("profit"))),
             "n_profits": F.count("profit"),
             "margin_sum": F.sum(margin),
             "n_margins": F.count(margin),
@@ -49,24 +48,9 @@ def summarize(lines: DataFrame, keys: Sequence[str]) -> DataFrame:
     return lines.groupBy(*keys).agg(*line_totals())
 
 
-def summarize_grains(lines: DataFrame, grains: Mapping[str, Sequence[str]]) -> dict[str, DataFrame]:
-    """The totals under several named groupings, all stored from one pass over the lines."""
-    columns = list(dict.fromkeys(name for keys in grains.values() for name in keys))
-    grouped = lines.groupingSets([list(keys) for keys in grains.values()], *columns)
-    stored = materialize(grouped.agg(F.grouping_id().alias("_left_out"), *line_totals()))
-
-    def left_out(keys: Sequence[str]) -> int:
-        return sum(1 << bit for bit, name in enumerate(reversed(columns)) if name not in keys)
-
-    return {
-        grain: stored.where(F.col("_left_out") == left_out(keys)).select(*keys, *TOTALS)
-        for grain, keys in grains.items()
-    }
-
-
-def combine(totals: DataFrame, keys: Sequence[str], also: Sequence[str] = ()) -> DataFrame:
-    """Add up totals, and ``also`` other counters, per group."""
-    return totals.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in (*TOTALS, *also)))
+def combine(totals: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Add up totals into coarser groups."""
+    return totals.groupBy(*keys).agg(*(F.sum(name).alias(name) for name in TOTALS))
 
 
 def avg_profit() -> Column:

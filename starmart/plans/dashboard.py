@@ -4,8 +4,9 @@ import logging
 
 from pyspark.sql import DataFrame
 
-from starmart.operators import panels, views
+from starmart.operators import panels, reports, views
 from starmart.operators.slices import Selection
+from starmart.runtime import materialize
 from starmart.schema import Star
 from starmart.sources.store import TableStore
 
@@ -19,17 +20,18 @@ EXPORTED_LINES = "sales_data"
 def refresh_panels(star: Star, filters: DataFrame, output_dir: str) -> TableStore:
     """Publish the panels of all saved filters, and the filters that match no line."""
     store = TableStore(filters.sparkSession, output_dir)
-    store.replace(PANELS, panels.all_panels(views.sales_lines(star), filters).hint("rebalance"))
+    store.replace(PANELS, panels.all_panels(views.sales_lines(star), filters))
     store.replace(EMPTY_FILTERS, filters.join(store.read(PANELS), "filter_id", "left_anti"))
     store.publish()
     log.info("published the dashboard in %s", store.root)
     return store
 
 
-def panels_for(star: Star, selection: Selection) -> DataFrame:
-    """The panels of one selection, none if it matches no line. Only its lines are read."""
+def panels_for(star: Star, selection: Selection) -> DataFrame | None:
+    """The panels of one selection, or None if it matches no line. Only its lines are read."""
     lines = selection.apply(views.sales_lines(star))
-    return panels.all_panels(lines, selection.as_filter(lines.sparkSession)).drop("filter_id")
+    entries = materialize(panels.all_panels(lines, selection.as_filter(lines.sparkSession)))
+    return None if entries.isEmpty() else reports.in_reading_order(entries.drop("filter_id"))
 
 
 def export_lines(star: Star, selection: Selection, output_dir: str) -> TableStore:

@@ -12,14 +12,14 @@ from starmart.functions.text import any_too_long, row_id_number
 from starmart.operators import cleaning, staging, star
 from starmart.operators.numbering import with_rising_number
 from starmart.operators.shaping import fingerprint
+from starmart.plans.clean import QUARANTINED_LINES
 from starmart.runtime import concurrently, materialize
-from starmart.schema import DATES, DIMENSIONS, FACTS, LOCATIONS, NATURAL_KEYS, PRODUCTS, Table
+from starmart.schema import DATES, FACTS, LOCATIONS, NATURAL_KEYS, PRODUCTS, Table
 from starmart.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 QUARANTINED_FACTS = "quarantined_facts"
-QUARANTINED_LINES = "quarantined_lines"
 
 
 def append_facts(staged: DataFrame, warehouse: Warehouse, strict: bool = False) -> DataFrame:
@@ -55,16 +55,14 @@ def upsert_facts(staged: DataFrame, warehouse: Warehouse) -> DataFrame:
 
 def upsert_products(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Describe each product as its latest line does; return the new and the changed products."""
-    changes = _upsert(star.one_description(lines, PRODUCTS, latest=True), warehouse, PRODUCTS)
+    changes = _upsert(star.latest_descriptions(lines, PRODUCTS), warehouse, PRODUCTS)
     warehouse.publish()
     return changes
 
 
 def extend_dimension(lines: DataFrame, warehouse: Warehouse, table: Table) -> DataFrame:
     """Add the lines' new dates or places; return the whole dimension with ``is_new``."""
-    stored = warehouse.table(table)
-    added = star.numbered_dimension(cleaning.with_parsed_date(lines), table, stored)
-    warehouse.add_rows(table, added)
+    added = _add_members(star.members_of(cleaning.with_parsed_date(lines), table), warehouse, table)
     warehouse.publish()
     marks = added.select(table.key, F.lit(True).alias("is_new"))
     return warehouse.table(table).join(marks, table.key, "left").fillna({"is_new": False})
@@ -77,7 +75,7 @@ def append_lines(lines: DataFrame, warehouse: Warehouse) -> None:
     A new product or order is described by its first loaded line. The warehouse remembers the
     file by its content and ignores it the next time.
     """
-    mark = f"lines:{fingerprint(lines)}"
+    spark, mark = lines.sparkSession, f"lines:{fingerprint(lines)}"
     if mark in warehouse.marks:
         log.info("these lines were loaded in version %s already", warehouse.marks[mark])
         return
@@ -91,22 +89,27 @@ def append_lines(lines: DataFrame, warehouse: Warehouse) -> None:
         highest = warehouse.table(FACTS).agg(F.max(row_id_number(F.col("row_id")))).first()[0]
         return with_rising_number(loaded, "line_id", "line_id", start=(highest or 0) + 1)
 
-    steps = [number_lines, partial(warehouse.append, QUARANTINED_LINES, rejected)]
-    steps += [partial(_add_members, loaded, warehouse, table) for table in DIMENSIONS]
-    numbered, *_ = concurrently(warehouse.spark, steps)
+    def extend_dimensions() -> None:
+        members = star.all_members(loaded).items()
+        concurrently(spark, (partial(_add_members, df, warehouse, table) for table, df in members))
+
+    quarantine = partial(warehouse.append, QUARANTINED_LINES, rejected)
+    numbered, *_ = concurrently(spark, [number_lines, extend_dimensions, quarantine])
     facts = star.facts_of(numbered, warehouse.table(DATES), warehouse.table(LOCATIONS))
     warehouse.add_rows(FACTS, facts)
     warehouse.marks[mark] = warehouse.version + 1
     warehouse.publish()
 
 
-def _add_members(lines: DataFrame, warehouse: Warehouse, table: Table) -> None:
+def _add_members(members: DataFrame, warehouse: Warehouse, table: Table) -> DataFrame:
+    """Add to a dimension those members that it lacks, and return the added rows."""
     stored = warehouse.table(table)
     if table in NATURAL_KEYS:
-        added = star.numbered_dimension(lines, table, stored)
+        added = star.numbered(members, table, stored)
     else:
-        added = star.one_description(lines, table).join(stored, table.key, "left_anti")
+        added = star.first_descriptions(members, table).join(stored, table.key, "left_anti")
     warehouse.add_rows(table, added)
+    return added
 
 
 def _upsert(incoming: DataFrame, warehouse: Warehouse, table: Table) -> DataFrame:

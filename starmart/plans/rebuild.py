@@ -1,7 +1,7 @@
 """From raw order lines to a published warehouse, in stages that survive a stop."""
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -15,7 +15,7 @@ from starmart.operators.numbering import with_rising_number
 from starmart.operators.shaping import fingerprint
 from starmart.operators.views import register_views
 from starmart.runtime import concurrently
-from starmart.schema import DATES, FACTS, LOCATIONS, ORDERS, PRODUCTS, Table
+from starmart.schema import DATES, FACTS, LOCATIONS, NATURAL_KEYS, Table
 from starmart.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -40,25 +40,26 @@ def rebuild_warehouse(lines: DataFrame, warehouse_dir: str) -> Warehouse:
     too_long = any_too_long(lines.columns)
     kept = with_parsed_date(lines.where(~too_long))
 
-    def write_dimension(table: Table, build: Callable[[DataFrame, Table], DataFrame]) -> None:
-        draft.write_table(table, build(kept, table))
+    def write_dimensions() -> None:
+        members = star.all_members(kept)
+
+        def write(table: Table) -> None:
+            build = star.numbered if table in NATURAL_KEYS else star.first_descriptions
+            draft.write_table(table, build(members[table], table))
+
+        def write_conflicts() -> None:
+            draft.replace(CONFLICTS, conflicting_descriptions(members))
+
+        concurrently(spark, [write_conflicts, *(partial(write, table) for table in members)])
 
     def write_facts() -> None:
         numbered = with_rising_number(kept, "line_id", "line_id")
-        draft.write_table(FACTS, star.facts_of(numbered, draft.table(DATES), draft.table(LOCATIONS)))
-
-    _run_stage(
-        draft,
-        {
-            OVER_LONG_LINES: partial(draft.replace, OVER_LONG_LINES, lines.where(too_long)),
-            CONFLICTS: partial(draft.replace, CONFLICTS, conflicting_descriptions(kept)),
-            DATES.name: partial(write_dimension, DATES, star.numbered_dimension),
-            LOCATIONS.name: partial(write_dimension, LOCATIONS, star.numbered_dimension),
-            PRODUCTS.name: partial(write_dimension, PRODUCTS, star.one_description),
-            ORDERS.name: partial(write_dimension, ORDERS, star.one_description),
-        },
-    )
-    _run_stage(draft, {FACTS.name: write_facts})
+        facts = star.facts_of(numbered, draft.table(DATES), draft.table(LOCATIONS))
+        draft.write_table(FACTS, facts)
+
+    quarantine = partial(draft.replace, OVER_LONG_LINES, lines.where(too_long))
+    _run_stage(draft, "dimensions", write_dimensions, quarantine)
+    _run_stage(draft, "facts", write_facts)
     require_valid(draft.star())
 
     warehouse.entries, warehouse.marks = draft.entries, {}
@@ -67,10 +68,10 @@ def rebuild_warehouse(lines: DataFrame, warehouse_dir: str) -> Warehouse:
     return warehouse
 
 
-def _run_stage(draft: Warehouse, writes: Mapping[str, Callable[[], None]]) -> None:
-    """Write those of the named tables that an earlier attempt has not finished."""
-    pending = [name for name in writes if name not in draft]
-    if pending:
-        log.info("writing %s", ", ".join(pending))
-        concurrently(draft.spark, (writes[name] for name in pending))
-        draft.publish()
+def _run_stage(draft: Warehouse, stage: str, *writes: Callable[[], None]) -> None:
+    if stage in draft.marks:
+        log.info("an earlier run has finished the stage '%s'", stage)
+        return
+    concurrently(draft.spark, writes)
+    draft.marks[stage] = "done"
+    draft.publish()

@@ -5,7 +5,8 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.operators import totals, views
+from starmart.operators import views
+from starmart.operators.shaping import sum_by
 from starmart.runtime import concurrently, materialize
 from starmart.schema import Star
 from starmart.sources.store import TableStore
@@ -26,8 +27,7 @@ def add_facts(facts: DataFrame, star: Star, store: TableStore) -> None:
     monthly = views.monthly_totals(star._replace(facts=facts))
     monthly = monthly.withColumn("new_lines", F.col("n_lines"))
     if MONTHLY_TOTALS in store:
-        both = store.read(MONTHLY_TOTALS).unionByName(monthly)
-        monthly = totals.combine(both, views.MONTHLY_KEYS, also=["new_lines"])
+        monthly = sum_by([store.read(MONTHLY_TOTALS), monthly], *views.MONTHLY_KEYS)
     store.replace(MONTHLY_TOTALS, monthly)
 
 

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.operators import panels, slices, views
-from starmart.operators.shaping import ascending
+from starmart.operators.shaping import ascending, highest_first
 from starmart.plans import dashboard
 from starmart.queries.sql_fragments import IN_SLICE, SALES_LINES
 from starmart.runtime import scratch_folder
@@ -50,6 +50,17 @@ SELECT filter_id, sum(sales) AS total_sales, sum(profit) AS total_profit,
 FROM {_SLICES} GROUP BY filter_id"""
 
 
+def slice_sales_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each filter's sales and mean line margin per category, best-selling first."""
+    categories = panels.by_category(_sliced(spark, data_dir))
+    return categories.orderBy("filter_id", *highest_first("total_sales", "category"))
+
+
+SLICE_SALES_BY_CATEGORY_SQL = f"""
+SELECT filter_id, category, sum(sales) AS total_sales, avg(profit_margin_pct) AS avg_profit_margin
+FROM {_SLICES} GROUP BY ALL ORDER BY filter_id, total_sales DESC, category"""
+
+
 def slice_loss_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each filter's lines lose money, and which percentage."""
     figures = panels.headlines(_sliced(spark, data_dir)).withColumnRenamed("total_orders", "total_tx")

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.operators import cleaning, staging, star
+from starmart.operators.numbering import with_position
 from starmart.plans import clean, incremental
 from starmart.queries.sql_fragments import CALENDAR, DATED_LINES, PARSED_DATE
 from starmart.runtime import scratch_folder
@@ -31,7 +32,7 @@ FROM (SELECT *, {CALENDAR}
 
 def build_date_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """The dates of the order file, keyed in order of first appearance."""
-    return star.numbered_dimension(_dated_lines(spark, data_dir), DATES)
+    return star.numbered(_members(spark, data_dir, DATES), DATES)
 
 
 BUILD_DATE_DIMENSION_SQL = f"""
@@ -41,7 +42,7 @@ FROM {DATED_LINES} WHERE order_date IS NOT NULL GROUP BY order_date"""
 
 def build_location_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """The places of the order file, keyed in order of first appearance."""
-    return star.numbered_dimension(_dated_lines(spark, data_dir), LOCATIONS)
+    return star.numbered(_members(spark, data_dir, LOCATIONS), LOCATIONS)
 
 
 BUILD_LOCATION_DIMENSION_SQL = """
@@ -51,7 +52,7 @@ FROM order_lines GROUP BY country, city, state, region"""
 
 def build_product_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every description that the order file gives of a product."""
-    return star.all_descriptions(_dated_lines(spark, data_dir), PRODUCTS)
+    return _members(spark, data_dir, PRODUCTS).select(*PRODUCTS.columns)
 
 
 BUILD_PRODUCT_DIMENSION_SQL = "SELECT DISTINCT product_id, category, sub_category FROM order_lines"
@@ -59,12 +60,28 @@ BUILD_PRODUCT_DIMENSION_SQL = "SELECT DISTINCT product_id, category, sub_categor
 
 def build_order_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every description that the order file gives of an order."""
-    return star.all_descriptions(_dated_lines(spark, data_dir), ORDERS)
+    return _members(spark, data_dir, ORDERS).select(*ORDERS.columns)
 
 
 BUILD_ORDER_DIMENSION_SQL = f"SELECT DISTINCT order_id, ship_mode, order_date FROM {DATED_LINES}"
 
 
+def build_fact_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One fact per line of the order file, numbered in file order, with date and location keys."""
+    lines = cleaning.with_parsed_date(read_table(spark, data_dir, ORDER_LINES))
+    numbered = with_position(lines.drop("ship_mode", *PRODUCTS.attributes), ["line_id"], "line_id")
+    members = star.all_members(numbered, (DATES, LOCATIONS))
+    return star.facts_of(numbered, *(star.numbered(df, table) for table, df in members.items()))
+
+
+BUILD_FACT_TABLE_SQL = f"""
+SELECT printf('ROW_%05d', row_number() OVER (ORDER BY line_id)) AS row_id, customer_id, order_id,
+       product_id, date_id, location_id, sales, quantity, discount, profit
+FROM {DATED_LINES} l
+LEFT JOIN ({BUILD_DATE_DIMENSION_SQL}) USING (order_date)
+JOIN ({BUILD_LOCATION_DIMENSION_SQL}) p ON {_SAME_PLACE}"""
+
+
 def resolve_warehouse_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored date and location keys of the lines for which both exist."""
     tables = (read_table(spark, data_dir, table) for table in (ORDER_LINES, DATES, LOCATIONS))
@@ -133,8 +150,9 @@ UNION ALL
 SELECT *, 'unchanged' FROM dimension_product ANTI JOIN latest USING (product_id)"""
 
 
-def _dated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.with_parsed_date(read_table(spark, data_dir, ORDER_LINES))
+def _members(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
+    lines = cleaning.with_parsed_date(read_table(spark, data_dir, ORDER_LINES))
+    return star.members_of(lines, table)
 
 
 def _stored_copy(spark: SparkSession, data_dir: str, table: Table) -> Warehouse:

@@ -40,6 +40,13 @@ def rbf_svm_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
     return _predict_all_rows(spark, data_dir, "svm", "margin")
 
 
+def knn_holdout(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The vote of the five nearest training rows on every held-out row."""
+    holdout = Holdout.of(_lines(spark, data_dir))
+    predicted = NeighbourIndex.fit(holdout.train, holdout.space).predict(holdout.test)
+    return predicted.select("row_id", LABEL, "prediction", "probability")
+
+
 def knn_classify_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The vote of the five warehouse lines nearest to each complete request."""
     return _neighbour_index(spark, data_dir).vote(_complete_requests(spark, data_dir))
@@ -86,7 +93,8 @@ FROM votes"""
 def approx_nearest_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five warehouse lines like each complete request, from a search that visits fewer leaves."""
     requests = _complete_requests(spark, data_dir)
-    return _neighbour_index(spark, data_dir).nearest(requests, APPROXIMATE_REACH)
+    neighbours = _neighbour_index(spark, data_dir).nearest(requests, APPROXIMATE_REACH)
+    return neighbours.withColumnRenamed("query", "request_id")
 
 
 def score_prediction_requests(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,8 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.operators import cleaning, conflicts, constraints
+from starmart.operators.star import all_members
 from starmart.plans.clean import quarantine_invalid
-from starmart.queries.sql_fragments import DATED_LINES, HAS_IDS, IS_VALID
+from starmart.queries.sql_fragments import DATED_LINES, HAS_IDS, IS_VALID, PARSED_DATE
 from starmart.runtime import scratch_folder
 from starmart.schema import FACTS, ORDER_LINES, ORDERS, PRODUCTS, STAGED_FACTS
 from starmart.sources.parquet import read_star, read_table
@@ -19,6 +20,16 @@ def clean_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 CLEAN_ORDER_LINES_SQL = f"SELECT * FROM {DATED_LINES} WHERE {IS_VALID}"
 
 
+def unreadable_order_dates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The date texts that name no day, with how often and where each first occurs."""
+    return cleaning.unreadable_dates(read_table(spark, data_dir, ORDER_LINES))
+
+
+UNREADABLE_ORDER_DATES_SQL = f"""
+SELECT order_date, count(*) AS n_lines, min(line_id) AS first_line_id FROM order_lines
+WHERE order_date IS NOT NULL AND {PARSED_DATE} IS NULL GROUP BY order_date"""
+
+
 def load_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lines left after each cleaning rule and the rows that each star table would get."""
     return cleaning.audit(read_table(spark, data_dir, ORDER_LINES))
@@ -108,7 +119,7 @@ FROM texts GROUP BY ALL"""
 def dimension_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The competing descriptions of product and order ids, which would break a primary key."""
     lines = cleaning.with_parsed_date(read_table(spark, data_dir, ORDER_LINES))
-    return conflicts.conflicting_descriptions(lines)
+    return conflicts.conflicting_descriptions(all_members(lines, (PRODUCTS, ORDERS)))
 
 
 DIMENSION_CONFLICTS_SQL = f"""

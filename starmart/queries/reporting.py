@@ -118,6 +118,16 @@ def table_storage_sizes(spark: SparkSession, data_dir: str) -> DataFrame:
     return storage_sizes(spark, {t.name: [table_path(data_dir, t)] for t in STAR_TABLES})
 
 
+def order_file_sales_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sales per category in the raw order file, highest first."""
+    return reports.sales_by_category(read_table(spark, data_dir, ORDER_LINES))
+
+
+ORDER_FILE_SALES_BY_CATEGORY_SQL = f"""
+SELECT category, sum(sales) AS total_sales FROM {RAW_LINES}
+GROUP BY category ORDER BY total_sales DESC, category"""
+
+
 def profit_by_category(spark: SparkSession, data_dir: str) -> DataFrame:
     """Profit per category in the raw order file, highest first."""
     return reports.profit_by_category(read_table(spark, data_dir, ORDER_LINES))

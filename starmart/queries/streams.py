@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmart.ml.scoring import ANSWERS
 from starmart.plans.summary import read_summary
 from starmart.queries.prediction import publish_forest
 from starmart.queries.sql_fragments import (
@@ -22,9 +23,10 @@ from starmart.streaming.feed import Feed
 
 def stream_ingest_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The clean lines of all uploads, each upload taken in once."""
-    store = _new_store(spark)
-    jobs.ingest_uploads(_feed(data_dir, UPLOADS), store).awaitTermination()
-    return store.read(jobs.CLEAN_LINES)
+    output = scratch_folder(spark, "stream")
+    jobs.ingest_uploads(spark, _feed(data_dir, UPLOADS), output).awaitTermination()
+    clean, _ = jobs.read_ingested(spark, output)
+    return clean
 
 
 STREAM_INGEST_UPLOADS_SQL = f"""
@@ -34,16 +36,16 @@ FROM {UPLOAD_RECORDS} WHERE {IS_VALID}"""
 
 def stream_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly summary once all facts have arrived. It equals the monthly view."""
-    store, star = _new_store(spark), read_star(spark, data_dir)
-    jobs.summarize_facts(_feed(data_dir, FACTS), star, store).awaitTermination()
-    return read_summary(store).drop("new_lines")
+    output, star = scratch_folder(spark, "stream"), read_star(spark, data_dir)
+    jobs.summarize_facts(spark, _feed(data_dir, FACTS), star, output).awaitTermination()
+    return read_summary(TableStore(spark, output)).drop("new_lines")
 
 
 def stream_slice_kpis(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines, losses, sales and profit per saved filter once all order lines have arrived."""
-    store, filters = _new_store(spark), read_table(spark, data_dir, FILTERS)
-    jobs.track_slices(_feed(data_dir, ORDER_LINES), filters, store).awaitTermination()
-    figures = store.read(jobs.SLICE_FIGURES)
+    output, filters = scratch_folder(spark, "stream"), read_table(spark, data_dir, FILTERS)
+    jobs.track_slices(spark, _feed(data_dir, ORDER_LINES), filters, output).awaitTermination()
+    figures = TableStore(spark, output).read(jobs.SLICE_FIGURES)
     return figures.select("filter_id", "total_orders", "loss_tx", "total_sales", "total_profit")
 
 
@@ -57,9 +59,9 @@ GROUP BY filter_id"""
 
 def stream_daily_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines, invalid lines and repeats per order date once all order lines have arrived."""
-    store = _new_store(spark)
-    jobs.track_quality(_feed(data_dir, ORDER_LINES), store).awaitTermination()
-    return store.read(jobs.DAILY_QUALITY)
+    output = scratch_folder(spark, "stream")
+    jobs.track_quality(spark, _feed(data_dir, ORDER_LINES), output).awaitTermination()
+    return TableStore(spark, output).read(jobs.DAILY_QUALITY)
 
 
 STREAM_DAILY_QUALITY_SQL = f"""
@@ -71,15 +73,11 @@ GROUP BY 1"""
 
 def stream_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved forest's one answer to each request that arrived."""
-    store, model_dir = _new_store(spark), publish_forest(spark, data_dir)
-    jobs.answer_requests(_feed(data_dir, REQUESTS), model_dir, store).awaitTermination()
-    return store.read(jobs.ANSWERS)
+    output, model_dir = scratch_folder(spark, "stream"), publish_forest(spark, data_dir)
+    jobs.answer_requests(spark, _feed(data_dir, REQUESTS), model_dir, output).awaitTermination()
+    return read_table(spark, output, ANSWERS)
 
 
 def _feed(data_dir: str, table: Table) -> Feed:
     # A stream takes a plain path only if it is a folder; a pattern may also match a single file.
     return Feed(f"{data_dir}/{{{table.name}.parquet}}")
-
-
-def _new_store(spark: SparkSession) -> TableStore:
-    return TableStore(spark, scratch_folder(spark, "stream"))

@@ -6,6 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import DataFrame
 from pyspark.sql.types import (
     ArrayType,
+    BooleanType,
     DataType,
     DateType,
     DoubleType,
@@ -22,6 +23,7 @@ INT = IntegerType()
 LONG = LongType()
 DOUBLE = DoubleType()
 DATE = DateType()
+BOOLEAN = BooleanType()
 TIMESTAMP = TimestampType()
 
 

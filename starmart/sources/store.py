@@ -8,7 +8,7 @@ halfway therefore leaves the previous version in place, and nothing is ever over
 import json
 import uuid
 from collections.abc import Mapping, Sequence
-from dataclasses import asdict, dataclass, replace
+from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -18,6 +18,8 @@ from starmart.sources import csv_files
 from starmart.sources.files import Folder
 
 VERSIONS = "_versions"
+# Named like a partition, so that Spark can read the year folders of several writes as one table.
+WRITE_PREFIX = "write=v"
 
 
 @dataclass(frozen=True)
@@ -71,13 +73,20 @@ class TableStore:
             reader = reader.option("basePath", f"{self.root}/{name}")
         return reader.load(paths).select(*schema.names)
 
+    def clear(self) -> None:
+        """Start the next version without the tables and marks of this one."""
+        self.entries, self.marks = {}, {}
+
     def new_folder(self, name: str) -> str:
         """An unused folder for the next write of a table."""
-        return f"{self.root}/{name}/write=v{self.version + 1}-{uuid.uuid4().hex[:12]}"
+        return f"{self.root}/{name}/{WRITE_PREFIX}{self.version + 1}-{uuid.uuid4().hex[:12]}"
 
     def link(self, name: str, path: str, schema: StructType | None = None) -> None:
         """Take in files that exist already, such as a Parquet table or a model, without a copy."""
-        self.entries[name] = Entry([self._relative(path)], schema and schema.jsonValue())
+        folder = Folder(self.spark, path)
+        if not folder.exists():
+            raise InputError(f"{path} does not exist")
+        self.entries[name] = Entry([self._relative(folder.path)], schema and schema.jsonValue())
 
     def replace(
         self,
@@ -104,8 +113,7 @@ class TableStore:
         """Write the table as one folder of headered CSV files."""
         folder = self.new_folder(name)
         csv_files.write_csv(df, folder)
-        self.link(name, folder, df.schema)
-        self.entries[name] = replace(self.entries[name], format="csv")
+        self.entries[name] = Entry([self._relative(folder)], df.schema.jsonValue(), format="csv")
 
     def publish(self) -> None:
         """Make all changes visible to readers in one step."""
@@ -117,9 +125,18 @@ class TableStore:
             raise ConcurrentPublish(f"{self.root} has changed since it was opened") from error
         self.version += 1
 
+    def unused_folders(self) -> list[str]:
+        """Folders of older versions and of unfinished jobs. Removing them is up to the owner."""
+        used = {tuple(path.split("/")[:2]) for entry in self.entries.values() for path in entry.paths}
+        return [
+            f"{self.root}/{name}/{write}"
+            for name in Folder(self.spark, self.root).names()
+            for write in Folder(self.spark, f"{self.root}/{name}").names()
+            if write.startswith(WRITE_PREFIX) and (name, write) not in used
+        ]
+
     def _relative(self, path: str) -> str:
-        qualified = path if path.startswith(self.root) else Folder(self.spark, path).path
-        return qualified.removeprefix(f"{self.root}/")
+        return path.removeprefix(f"{self.root}/")
 
     def _absolute(self, path: str) -> str:
         return path if ":/" in path else f"{self.root}/{path}"

@@ -15,7 +15,7 @@ from starmart.operators.shaping import highest_first, named, top_rows, union_all
 from starmart.runtime import concurrently
 from starmart.schema import DATES, FACTS, LOCATIONS, ORDERS, PRODUCTS, STAR_TABLES, Star, Table
 from starmart.sources.parquet import table_path, without_nan
-from starmart.sources.store import TableStore
+from starmart.sources.store import Entry, TableStore
 
 # Each order ends in the table's key, which lets Spark split even a very frequent value evenly.
 SORT_ORDERS = {
@@ -49,11 +49,21 @@ class Warehouse(TableStore):
         Their files are shared, not copied, and no later load changes them.
         """
         warehouse = cls(spark, root)
+        warehouse.clear()
         for table in tables:
             warehouse.link(table.name, table_path(tables_dir, table), table.schema)
         warehouse.publish()
         return warehouse
 
+    @classmethod
+    def empty(cls, spark: SparkSession, root: str) -> "Warehouse":
+        """Publish five tables without rows as the warehouse at ``root``."""
+        warehouse = cls(spark, root)
+        warehouse.clear()
+        warehouse.entries = {t.name: Entry([], t.schema.jsonValue()) for t in STAR_TABLES}
+        warehouse.publish()
+        return warehouse
+
     def table(self, table: Table) -> DataFrame:
         return without_nan(self.read(table.name))
 
@@ -61,11 +71,10 @@ class Warehouse(TableStore):
         return Star(*map(self.table, STAR_TABLES))
 
     def write_star(self, star: Star) -> None:
-        """Replace all five tables, dimensions before the facts, and forget earlier loads."""
+        """Replace all five tables, dimensions before the facts."""
         writes = (partial(self.write_table, *pair) for pair in star.dimensions().items())
         concurrently(self.spark, writes)
         self.write_table(FACTS, star.facts)
-        self.marks.clear()
 
     def write_table(self, table: Table, df: DataFrame, keep: Sequence[str] = ()) -> None:
         """Store rows in the table's layout, in place of all its paths but those to ``keep``.
@@ -104,6 +113,11 @@ class Warehouse(TableStore):
         rows = others.select(*table.columns).unionByName(df.select(*table.columns))
         self.write_table(table, rows, keep=[path for path in paths if path not in affected])
 
+    def compact(self) -> None:
+        """Publish the same rows again, each table in one piece and in its proper layout."""
+        self.write_star(self.star())
+        self.publish()
+
     def storage_sizes(self) -> DataFrame:
         return storage_sizes(self.spark, {t.name: self.paths(t.name) for t in STAR_TABLES})
 

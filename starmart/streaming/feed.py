@@ -1,4 +1,4 @@
-"""Reading arriving Parquet files, and publishing each micro-batch exactly once."""
+"""Reading arriving Parquet files, and storing what comes of each micro-batch exactly once."""
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
@@ -6,11 +6,11 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from starmart.runtime import session_settings
 from starmart.schema import Table
-from starmart.sources.parquet import without_nan
+from starmart.sources.parquet import table_path, without_nan
 from starmart.sources.store import TableStore
 
 LAST_BATCH = "last_batch"
@@ -37,8 +37,16 @@ class Feed:
     files_per_batch: int = 10_000
 
     def read(self, spark: SparkSession, table: Table) -> DataFrame:
-        reader = spark.readStream.schema(table.schema)
-        return without_nan(reader.option("maxFilesPerTrigger", self.files_per_batch).parquet(self.path))
+        reader = spark.readStream.option("maxFilesPerTrigger", self.files_per_batch)
+        return without_nan(reader.schema(table.schema).parquet(self.path))
+
+    def append_rows(
+        self, stream: DataFrame, output_dir: str, table: Table, *partition_by: str
+    ) -> StreamingQuery:
+        """Start a query that appends to a Parquet table, which ``read_table`` reads."""
+        writer = stream.select(*table.columns).writeStream.partitionBy(*partition_by)
+        writer = writer.format("parquet").option("path", table_path(output_dir, table))
+        return self._start(stream.sparkSession, writer, output_dir)
 
     def publish_batches(
         self,
@@ -62,18 +70,20 @@ class Feed:
             store.marks[LAST_BATCH] = number
             store.publish()
 
+        writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle)
+        return self._start(store.spark, writer, store.root)
+
+    def _start(self, spark: SparkSession, writer: DataStreamWriter, folder: str) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        writer = stream.writeStream.outputMode(output_mode).foreachBatch(handle).trigger(**trigger)
-        with session_settings(store.spark, STATE_ON_DISK):
-            return writer.start(checkpointLocation=f"{store.root}/_stream")
+        with session_settings(spark, STATE_ON_DISK):
+            return writer.trigger(**trigger).start(checkpointLocation=f"{folder}/_stream")
 
 
-def first_copies(stream: DataFrame, key: str) -> DataFrame:
-    """The first row to arrive for each key.
+def thin_out(stream: DataFrame, key: str) -> DataFrame:
+    """Keep one row per key within each block of rows, ahead of ``dropDuplicates``.
 
-    Copies may come any time later, so there is no watermark and every key stays in the state.
-    Streaming deduplication shuffles all its input, so copies within a block of rows are dropped
-    beforehand; a key delivered a million times then reaches its task only a few times.
+    On a stream that operator shuffles all its input. After thinning, a key delivered a million
+    times reaches its task only once per block.
     """
 
     def thin(blocks: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -81,4 +91,4 @@ def first_copies(stream: DataFrame, key: str) -> DataFrame:
             codes = block[key].dictionary_encode(null_encoding="encode").indices.to_numpy()
             yield block.take(np.unique(codes, return_index=True)[1])
 
-    return stream.mapInArrow(thin, stream.schema).dropDuplicates([key])
+    return stream.mapInArrow(thin, stream.schema)

@@ -1,10 +1,12 @@
-"""The streaming jobs. Each returns its running query and resumes from its output folder."""
+"""The streaming jobs. Each returns its running query and resumes from its output folder.
+
+No job has a watermark: a late row still counts, and a copy is recognized however late it comes.
+The jobs that drop copies therefore remember one short key per upload, request or line.
+"""
 
-from collections.abc import Iterator
-from contextlib import contextmanager
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -12,99 +14,93 @@ from starmart.ml import scoring
 from starmart.ml.models import FOREST, load_model
 from starmart.operators import cleaning, panels, slices, totals
 from starmart.plans import summary
-from starmart.runtime import concurrently
-from starmart.schema import FACTS, ORDER_LINES, REQUESTS, UPLOADS, Star
+from starmart.schema import DATE, FACTS, INT, LONG, ORDER_LINES, REQUESTS, TEXT, UPLOADS, Star, Table
+from starmart.sources.parquet import read_table
 from starmart.sources.store import TableStore
 from starmart.sources.uploads import judge_uploads
-from starmart.streaming.feed import Feed, first_copies
+from starmart.streaming.feed import Feed, thin_out
 
-CLEAN_LINES = "clean_lines"
-REJECTED_RECORDS = "rejected_records"
 SLICE_FIGURES = "slice_figures"
 DAILY_QUALITY = "daily_quality"
-ANSWERS = "answers"
+UPLOADED_RECORDS = Table.of(
+    "uploaded_records",
+    upload_id=LONG,
+    record_no=INT,
+    **{field.name: field.dataType for field in ORDER_LINES.schema[1:]} | {"order_date": DATE},
+    reason=TEXT,
+)
 
 
-def ingest_uploads(uploads: Feed, store: TableStore) -> StreamingQuery:
-    """Append the clean lines of each upload once, and quarantine its other records."""
+def ingest_uploads(spark: SparkSession, uploads: Feed, output_dir: str) -> StreamingQuery:
+    """Append the records of each upload once, the clean ones apart from the quarantined."""
+    texts = uploads.read(spark, UPLOADS).select("upload_id", "csv_data")
+    records = cleaning.with_parsed_date(judge_uploads(thin_out(texts, "upload_id")))
+    return uploads.append_rows(records, output_dir, UPLOADED_RECORDS, "reason")
 
-    def write(batch: DataFrame) -> None:
-        with _cached(judge_uploads(batch)) as records:
-            clean, rejected = cleaning.split_by_reason(records)
-            tables = {CLEAN_LINES: cleaning.with_parsed_date(clean), REJECTED_RECORDS: rejected}
-            concurrently(store.spark, (partial(store.append, *pair) for pair in tables.items()))
 
-    texts = uploads.read(store.spark, UPLOADS).select("upload_id", "csv_data")
-    return uploads.publish_batches(first_copies(texts, "upload_id"), store, write)
+def read_ingested(spark: SparkSession, output_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The clean lines that ``ingest_uploads`` has stored, and the quarantined records."""
+    return cleaning.split_by_reason(read_table(spark, output_dir, UPLOADED_RECORDS))
 
 
-def summarize_facts(facts: Feed, star: Star, store: TableStore) -> StreamingQuery:
+def summarize_facts(spark: SparkSession, facts: Feed, star: Star, output_dir: str) -> StreamingQuery:
     """Keep the monthly summary of the arriving facts, described by the star's dimensions.
 
     Each batch is joined and summed as a batch query, in which Spark can split a hot product, and
-    is then added to the stored totals. No fact is too late.
+    is then added to the stored totals.
     """
+    store = TableStore(spark, output_dir)
     write = partial(summary.add_facts, star=star, store=store)
-    return facts.publish_batches(facts.read(store.spark, FACTS), store, write)
+    return facts.publish_batches(facts.read(spark, FACTS), store, write)
 
 
-def track_slices(lines: Feed, filters: DataFrame, store: TableStore) -> StreamingQuery:
+def track_slices(
+    spark: SparkSession, lines: Feed, filters: DataFrame, output_dir: str
+) -> StreamingQuery:
     """Keep the headline figures of the valid lines for every saved filter.
 
     The state holds one row per year, category and region, so a filter saved later gets its whole
     history when the job is started with it.
     """
+    store = TableStore(spark, output_dir)
 
     def write(cells: DataFrame) -> None:
-        with _cached(cells) as current:
-            store.replace(SLICE_FIGURES, panels.headlines(slices.match_filters(current, filters)))
-
-    valid = cleaning.with_parsed_date(cleaning.valid_lines(lines.read(store.spark, ORDER_LINES)))
+        # Counting runs all of the batch and saves its state, even if no filter needs it.
+        cells.persist().count()
+        try:
+            store.replace(SLICE_FIGURES, panels.headlines(slices.match_filters(cells, filters)))
+        finally:
+            cells.unpersist()
+
+    valid = cleaning.with_parsed_date(cleaning.valid_lines(lines.read(spark, ORDER_LINES)))
     cells = totals.summarize(valid.withColumn("year", F.year("order_date")), slices.cell_keys())
     return lines.publish_batches(cells, store, write, "complete")
 
 
-def track_quality(lines: Feed, store: TableStore) -> StreamingQuery:
-    """Keep the number of lines, invalid lines and repeated lines per order date.
-
-    A line is remembered by the SHA-256 digest of its data columns, which keeps the state small.
-    """
-    arriving = lines.read(store.spark, ORDER_LINES)
+def track_quality(spark: SparkSession, lines: Feed, output_dir: str) -> StreamingQuery:
+    """Keep the number of lines, invalid lines and repeated lines per order date."""
+    arriving = lines.read(spark, ORDER_LINES)
     counted = arriving.select(
         "order_date",
         F.lit(1).alias("lines"),
         cleaning.failed_rule().isNotNull().cast("int").alias("invalid"),
     )
-    digests = arriving.select("order_date", cleaning.line_digest().alias("digest"))
-    firsts = first_copies(digests, "digest").select("order_date", F.lit(1).alias("firsts"))
+    digests = thin_out(arriving.select("order_date", cleaning.line_digest().alias("digest")), "digest")
+    firsts = digests.dropDuplicates(["digest"]).select("order_date", F.lit(1).alias("firsts"))
     events = cleaning.with_parsed_date(counted.unionByName(firsts, allowMissingColumns=True))
     quality = events.groupBy("order_date").agg(
         F.count("lines").alias("n_lines"),
         F.sum("invalid").alias("n_invalid"),
         (F.count("lines") - F.count("firsts")).alias("n_duplicates"),
     )
+    store = TableStore(spark, output_dir)
     return lines.publish_batches(quality, store, partial(store.replace, DAILY_QUALITY), "complete")
 
 
 def answer_requests(
-    requests: Feed, model_dir: str, store: TableStore, model_name: str = FOREST
+    spark: SparkSession, requests: Feed, model_dir: str, output_dir: str
 ) -> StreamingQuery:
-    """Append one answer per request, from the model that was published when the job started."""
-    model = load_model(store.spark, model_dir, model_name)
-
-    def write(batch: DataFrame) -> None:
-        with _cached(batch) as fresh:
-            store.append(ANSWERS, scoring.answer(model, fresh))
-
-    arriving = requests.read(store.spark, REQUESTS).drop("requested_at")
-    return requests.publish_batches(first_copies(arriving, "request_id"), store, write)
-
-
-@contextmanager
-def _cached(df: DataFrame) -> Iterator[DataFrame]:
-    """Run all of a micro-batch once, however often or partly it is read afterwards."""
-    try:
-        df.persist().count()
-        yield df
-    finally:
-        df.unpersist()
+    """Append one answer per request, from the forest that was published when the job started."""
+    forest = load_model(spark, model_dir, FOREST)
+    arriving = thin_out(requests.read(spark, REQUESTS).drop("requested_at"), "request_id")
+    return requests.append_rows(scoring.answer(forest, arriving), output_dir, scoring.ANSWERS)
