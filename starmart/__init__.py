@@ -1,3 +1 @@
 """A retail sales warehouse on Spark: order files in; star schema, reports and models out."""
-
-__version__ = "0.1.0"

@@ -1,7 +1,10 @@
 """Comparing DataFrames with expected rows and with SQL run by DuckDB."""
 
+import io
 import math
+import re
 from collections.abc import Iterable
+from contextlib import redirect_stdout
 from pathlib import Path
 
 import duckdb
@@ -38,6 +41,17 @@ def assert_rows(df: DataFrame, expected: Iterable[tuple], ordered: bool = False)
     assert len(actual) == len(expected), f"{len(actual)} rows, expected {len(expected)}"
 
 
+def plan_of(df: DataFrame) -> str:
+    """The physical plan; once ``df`` has been collected, as adaptive execution left it."""
+    with redirect_stdout(io.StringIO()) as printed:
+        df.explain("formatted")
+    return printed.getvalue()
+
+
+def assert_no_cross_join(df: DataFrame) -> None:
+    assert not re.search("CartesianProduct|NestedLoopJoin", plan_of(df))
+
+
 def _close(got: object, wanted: object) -> bool:
     if isinstance(got, float) and isinstance(wanted, float):
         return math.isclose(got, wanted, rel_tol=1e-9, abs_tol=1e-9)
