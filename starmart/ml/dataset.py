@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from starmart.errors import InputError
 from starmart.ml.features import FeatureSpace, model_rows
 from starmart.ml.split import SEED, with_test_flag
-from starmart.runtime import materialize, shuffle_partitions
+from starmart.runtime import materialize, task_count
 
 
 def stored_model_rows(lines: DataFrame) -> DataFrame:
@@ -17,7 +17,7 @@ def stored_model_rows(lines: DataFrame) -> DataFrame:
     They are spread evenly and sorted, which keeps seeded sampling repeatable however the
     warehouse is laid out.
     """
-    spread = model_rows(lines).repartition(shuffle_partitions(lines.sparkSession), "row_id")
+    spread = model_rows(lines).repartition(task_count(lines.sparkSession), "row_id")
     return materialize(spread.sortWithinPartitions("row_id"))
 
 

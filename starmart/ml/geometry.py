@@ -26,7 +26,9 @@ _CURVE_DEVIATIONS = 32
 
 def coordinates(space: FeatureSpace) -> dict[str, Column]:
     """The point of a row. An unseen level has code 0, which no indicator has, and no cost."""
-    point = {f.column: (F.col(f.column) - f.mean) / f.scale for f in space.features[: len(NUMERIC)]}
+    point = {name: F.col(name).cast("double") for name in NUMERIC}
+    for number in space.features[: len(NUMERIC)]:
+        point[number.column] = (point[number.column] - number.mean) / number.scale
     for name, code, cost in zip(CATEGORICAL, CODES, COSTS):
         position = space.position(name)
         point[code] = F.coalesce(position, F.lit(0))

@@ -19,13 +19,12 @@ from typing import Self
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starmart.errors import InputError
 from starmart.ml import geometry
 from starmart.ml.features import INPUTS, LABEL, FeatureSpace
 from starmart.ml.geometry import COORDINATES, SORT_KEY
 from starmart.operators.numbering import with_position
 from starmart.operators.shaping import named, row_array, top_rows
-from starmart.runtime import concurrently, scratch_folder, shuffle_partitions
+from starmart.runtime import concurrently, scratch_folder, task_count
 from starmart.sources.files import Folder
 
 NEIGHBOURS = 5
@@ -62,8 +61,6 @@ class NeighbourIndex:
         fan_out: int = FAN_OUT,
     ) -> Self:
         """Index the rows for searches of ``k`` neighbours, or of all rows if there are fewer."""
-        if not space.features:
-            raise InputError("there is no line with all model inputs to compare with")
         # Equal rows always tie, so only their k lowest ids can ever be among the k nearest.
         eligible = top_rows(train, [F.col("row_id")], k, per=INPUTS)
         located = eligible.select("row_id", LABEL, *named(geometry.coordinates(space)))
@@ -82,7 +79,8 @@ class NeighbourIndex:
         boxes = _boxes(points, len(sizes), leaf_size, fan_out)
         boxes.write.partitionBy("level").parquet(folder)
         reader = train.sparkSession.read.schema(boxes.drop("level").schema)
-        levels = tuple(reader.parquet(f"{folder}/level={level}") for level in range(len(sizes)))
+        paths = ([f"{folder}/level={level}"] if n_points else [] for level in range(len(sizes)))
+        levels = tuple(reader.parquet(*level) for level in paths)
         return cls(space, points.drop("position", *SORT_KEY), levels, min(k, n_points), sizes[-1])
 
     def nearest(self, rows: DataFrame, reach: float = 1.0) -> DataFrame:
@@ -95,7 +93,7 @@ class NeighbourIndex:
         point = geometry.coordinates(self.space)
         queries = (
             rows.select(F.col(rows.columns[0]).alias("query"), *named(point))
-            .repartition(TASKS_PER_PARTITION * shuffle_partitions(rows.sparkSession), "query")
+            .repartition(TASKS_PER_PARTITION * task_count(rows.sparkSession), "query")
             .withColumns(geometry.sort_key())
             .withColumnsRenamed({name: f"q_{name}" for name in COORDINATES + SORT_KEY})
         )
@@ -107,10 +105,14 @@ class NeighbourIndex:
 
     def vote(self, rows: DataFrame) -> DataFrame:
         """Per key of ``rows``: the majority ``prediction``, and the neighbours behind it."""
-        neighbours = self.nearest(rows).groupBy("query")
-        votes = neighbours.agg(
-            (F.sum(LABEL) * 2 > self.k).cast("int").alias("prediction"),
-            F.sum(LABEL).cast("int").alias("profit_votes"),
+        neighbours = self.nearest(rows)
+        if self.k == 0:
+            alone = rows.select(F.col(rows.columns[0]).alias("query"))
+            neighbours = neighbours.unionByName(alone, allowMissingColumns=True)
+        profit_votes = F.count_if(F.col(LABEL) == 1).cast("int")
+        votes = neighbours.groupBy("query").agg(
+            (profit_votes * 2 > self.k).cast("int").alias("prediction"),
+            profit_votes.alias("profit_votes"),
             F.min_by("row_id", "position").alias("nearest_row_id"),
             F.max_by("distance", "position").alias("last_distance"),
         )
@@ -119,7 +121,7 @@ class NeighbourIndex:
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add the ``prediction`` and, as ``probability``, the share of votes for a profit."""
         key = rows.columns[0]
-        share = (F.col("profit_votes") / self.k).alias("probability")
+        share = F.try_divide("profit_votes", F.lit(self.k)).alias("probability")
         return rows.join(self.vote(rows).select(key, "prediction", share), key)
 
     def save(self, spark: SparkSession, folder: str) -> None:

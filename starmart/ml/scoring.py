@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starmart.ml.features import CATEGORICAL, INPUTS, NUMERIC, has_all_inputs
 from starmart.ml.models import Classifier
-from starmart.runtime import shuffle_partitions
+from starmart.runtime import task_count
 from starmart.schema import BOOLEAN, DOUBLE, INT, LONG, TEXT, Table
 
 ANSWERS = Table.of(
@@ -49,7 +49,7 @@ def sweep_discounts(
     model: Classifier, requests: DataFrame, percents: Sequence[int] = DISCOUNT_STEPS
 ) -> DataFrame:
     """Score each complete request at every discount, its other inputs unchanged."""
-    spread = complete_requests(requests).repartition(shuffle_partitions(requests.sparkSession))
+    spread = complete_requests(requests).repartition(task_count(requests.sparkSession))
     variants = spread.withColumn("discount_pct", F.explode(F.lit(list(percents)))).select(
         F.struct("request_id", "discount_pct").alias("variant"),
         (F.col("discount_pct") / 100).alias("discount"),

@@ -77,7 +77,7 @@ def _split_by_magnitude(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def _split_evenly(df: DataFrame, spans: Sequence[Span]) -> DataFrame:
-    """Buckets of equal width for the values inside the spans."""
+    """Buckets of equal width for the values inside the spans, of which there are only a few."""
     values = _values(df, sorted({span.column for span in spans}))
     ranges = constant_rows(df.sparkSession, (span._asdict() for span in spans))
     value, low, high = F.col("value"), F.col("low"), F.col("high")

@@ -79,15 +79,11 @@ def append_lines(lines: DataFrame, warehouse: Warehouse) -> None:
     if mark in warehouse.marks:
         log.info("these lines were loaded in version %s already", warehouse.marks[mark])
         return
-    unfit = F.when(parse_date(F.col("order_date")).isNull(), "date")
-    unfit = unfit.when(any_too_long(lines.columns), "too_long")
-    judged = lines.withColumn("reason", F.coalesce(cleaning.failed_rule(), unfit))
-    accepted, rejected = cleaning.split_by_reason(judged)
-    loaded = cleaning.with_parsed_date(accepted)
+    loaded, rejected = _screened(lines)
 
     def number_lines() -> DataFrame:
         highest = warehouse.table(FACTS).agg(F.max(row_id_number(F.col("row_id")))).first()[0]
-        return with_rising_number(loaded, "line_id", "line_id", start=(highest or 0) + 1)
+        return _screened(with_rising_number(lines, "line_id", "line_id", (highest or 0) + 1))[0]
 
     def extend_dimensions() -> None:
         members = star.all_members(loaded).items()
@@ -101,6 +97,15 @@ def append_lines(lines: DataFrame, warehouse: Warehouse) -> None:
     warehouse.publish()
 
 
+def _screened(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The lines that can become facts, dates parsed, and the others with a reason."""
+    unfit = F.when(parse_date(F.col("order_date")).isNull(), "date")
+    unfit = unfit.when(any_too_long(lines.columns), "too_long")
+    judged = lines.withColumn("reason", F.coalesce(cleaning.failed_rule(), unfit))
+    accepted, rejected = cleaning.split_by_reason(judged)
+    return cleaning.with_parsed_date(accepted), rejected
+
+
 def _add_members(members: DataFrame, warehouse: Warehouse, table: Table) -> DataFrame:
     """Add to a dimension those members that it lacks, and return the added rows."""
     stored = warehouse.table(table)

@@ -38,10 +38,12 @@ def rebuild_warehouse(lines: DataFrame, warehouse_dir: str) -> Warehouse:
     warehouse = Warehouse(spark, warehouse_dir)
     draft = Warehouse(spark, warehouse_dir, versions=f"_rebuilds/{fingerprint(lines)}")
     too_long = any_too_long(lines.columns)
-    kept = with_parsed_date(lines.where(~too_long))
+
+    def kept(df: DataFrame) -> DataFrame:
+        return with_parsed_date(df.where(~too_long))
 
     def write_dimensions() -> None:
-        members = star.all_members(kept)
+        members = star.all_members(kept(lines))
 
         def write(table: Table) -> None:
             build = star.numbered if table in NATURAL_KEYS else star.first_descriptions
@@ -53,7 +55,7 @@ def rebuild_warehouse(lines: DataFrame, warehouse_dir: str) -> Warehouse:
         concurrently(spark, [write_conflicts, *(partial(write, table) for table in members)])
 
     def write_facts() -> None:
-        numbered = with_rising_number(kept, "line_id", "line_id")
+        numbered = kept(with_rising_number(lines, "line_id", "line_id"))
         facts = star.facts_of(numbered, draft.table(DATES), draft.table(LOCATIONS))
         draft.write_table(FACTS, facts)
 

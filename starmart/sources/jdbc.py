@@ -1,7 +1,6 @@
 """Copies of the star schema in an outside SQL database."""
 
 import re
-import uuid
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from functools import partial
@@ -9,7 +8,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.errors import InputError
+from starmart.errors import InputError, StarmartError
 from starmart.runtime import concurrently
 from starmart.schema import FACTS, STAR_TABLES, Star, Table
 from starmart.sources.parquet import without_nan
@@ -17,6 +16,7 @@ from starmart.sources.parquet import without_nan
 SETTINGS_PREFIX = "spark.starmart.jdbc."
 URL_SETTING = f"{SETTINGS_PREFIX}url"
 DEFAULT_CONNECTIONS = 4
+WRITE_ATTEMPTS = 3
 
 # Spark splits a database read by ranges of a numeric column. The keys are text, and dates or
 # places may be skewed, so every table gets an evenly spread hash of its key for the purpose.
@@ -25,13 +25,15 @@ SHARDS = 4096
 
 
 def embedded_url(spark: SparkSession) -> str | None:
-    """The address of a new in-memory database, or None where executors could not reach it.
+    """The address of an in-memory database, or None where executors could not reach it.
 
     Spark ships with Derby, which runs inside the session's own process and opens no port.
     """
     if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
         return None
-    return f"jdbc:derby:memory:starmart_{uuid.uuid4().hex};create=true"
+    # Derby would otherwise leave a log file in the working directory.
+    spark.sparkContext.setSystemProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
+    return "jdbc:derby:memory:starmart;create=true"
 
 
 @dataclass(frozen=True)
@@ -66,21 +68,27 @@ class Database:
         self._write(FACTS, star.facts)
 
     def read_star(self, spark: SparkSession) -> Star:
-        """The five tables.
-
-        An executor lost just after it committed has its rows inserted a second time by the retry.
-        Keys are unique, so dropping equal rows undoes exactly that.
-        """
-        return Star(*(self._read(spark, table).distinct() for table in STAR_TABLES))
+        return Star(*(self._read(spark, table) for table in STAR_TABLES))
 
     def query(self, spark: SparkSession, sql: str) -> DataFrame:
         """The result of a query that the database runs itself, read over one connection."""
         return spark.read.format("jdbc").options(**self.options).load(query=sql)
 
     def _write(self, table: Table, df: DataFrame) -> None:
+        """Write a table until it has the right number of rows.
+
+        Each task inserts in one transaction, so a failed one leaves nothing. But if an executor is
+        lost just after it has committed, Spark's retry inserts its rows a second time.
+        """
         shard = F.pmod(F.hash(table.key), F.lit(SHARDS)).alias(SHARD)
         rows = df.select(*table.columns, shard).repartition(self.connections, SHARD)
-        rows.write.format("jdbc").options(**self.options).save(mode="overwrite", dbtable=table.name)
+        writer = rows.write.format("jdbc").options(**self.options, dbtable=table.name)
+        expected, counting = df.count(), f"SELECT count(*) AS n FROM {table.name}"
+        for _ in range(WRITE_ATTEMPTS):
+            writer.save(mode="overwrite")
+            if self.query(df.sparkSession, counting).first()[0] == expected:
+                return
+        raise StarmartError(f"the database's {table.name} does not have {expected} rows")
 
     def _read(self, spark: SparkSession, table: Table) -> DataFrame:
         reader = spark.read.format("jdbc").options(**self.options, dbtable=table.name)

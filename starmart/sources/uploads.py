@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.csv_fields import split_fields, typed_field
 from starmart.operators.cleaning import failed_rule
-from starmart.runtime import shuffle_partitions
+from starmart.runtime import task_count
 from starmart.schema import CSV_HEADERS, ORDER_LINES
 
 RECORD_KEY = ("upload_id", "record_no")
@@ -27,7 +27,7 @@ def parse_uploads(uploads: DataFrame) -> DataFrame:
         headed.withColumn("places", places.cast("array<tinyint>"))
         .select("upload_id", "places", F.posexplode("all").alias("record_no", "line"))
         .where(F.col("record_no") > 0)
-        .repartition(shuffle_partitions(uploads.sparkSession), *RECORD_KEY)
+        .repartition(task_count(uploads.sparkSession), *RECORD_KEY)
     )
     good_header = F.coalesce(F.array_min("places") > 0, F.lit(False))
     split = records.withColumn("fields", F.when(good_header, split_fields(F.col("line"), width)))

@@ -8,7 +8,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from starmart.runtime import session_settings
+from starmart.runtime import SHUFFLE_PARTITIONS, session_settings, task_count
 from starmart.schema import Table
 from starmart.sources.parquet import table_path, without_nan
 from starmart.sources.store import TableStore
@@ -75,7 +75,7 @@ class Feed:
 
     def _start(self, spark: SparkSession, writer: DataStreamWriter, folder: str) -> StreamingQuery:
         trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
-        with session_settings(spark, STATE_ON_DISK):
+        with session_settings(spark, STATE_ON_DISK | {SHUFFLE_PARTITIONS: str(task_count(spark))}):
             return writer.trigger(**trigger).start(checkpointLocation=f"{folder}/_stream")
 
 

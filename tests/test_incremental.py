@@ -79,7 +79,8 @@ def test_an_order_file_is_added_once_under_new_keys(spark, warehouse):
     current = reopened(warehouse)
     assert column(reports.growth(before, current.star()), "rows_added") == [1, 1, 1, 1, 3]
     assert column(current.table(PRODUCTS), "category", "product_id") == ["Hats", "Shoes", "First"]
-    assert "ROW_100001" in column(current.table(FACTS), "row_id")
+    added = current.table(FACTS).exceptAll(before.facts)
+    assert column(added, "row_id") == ["ROW_100031", "ROW_100041", "ROW_100051"]
     assert views.line_view(current.star()).count() == 6
     assert column(current.read(QUARANTINED_LINES), "reason") == ["date", "discount", "too_long"]
     constraints.require_valid(current.star())

@@ -97,3 +97,10 @@ def test_with_fewer_than_five_rows_all_vote_and_a_tie_is_a_loss(spark, requests)
         fit(spark, few).vote(spark.createDataFrame(requests[:3])),
         [(key, 0, 2, rows.row_id.iloc[0], float(rows.distance.iloc[-1])) for key, rows in expected],
     )
+
+
+def test_without_any_row_a_request_gets_no_votes(spark, requests):
+    asked = spark.createDataFrame(requests[:1])
+    nothing = asked.limit(0)
+    votes = NeighbourIndex.fit(nothing, FeatureSpace.fit(nothing)).vote(asked)
+    assert_rows(votes, [(requests.row_id[0], 0, 0, None, None)])
