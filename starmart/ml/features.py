@@ -1,6 +1,7 @@
 """The rows that the models learn from and the features that describe them."""
 
 import json
+from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from functools import reduce
 from operator import and_
@@ -152,15 +153,15 @@ class FeatureSpace:
         layout = "array<struct<name:string,mean:double,scale:double>>"
         return F.get(F.from_json(F.lit(self._json()), layout), position)
 
-    def with_vector(self, rows: DataFrame) -> DataFrame:
-        """Add the unscaled feature vector. An unseen level sets none of its text's indicators."""
+    def with_vector(self, rows: DataFrame, numbers: Sequence[str] = NUMERIC) -> DataFrame:
+        """Add the vector of the unscaled ``numbers`` and the indicators, none for unseen levels."""
         codes = {f"_{name}_code": self._level_code(name) for name in CATEGORICAL}
         indicators = [f"_{name}_indicators" for name in CATEGORICAL]
         coded = rows.select(
             "*", *(code.alias(name, metadata=nominal(n)) for name, (code, n) in codes.items())
         )
         encoder = OneHotEncoder(inputCols=list(codes), outputCols=indicators, dropLast=True)
-        assembler = VectorAssembler(inputCols=[*NUMERIC, *indicators], outputCol=VECTOR)
+        assembler = VectorAssembler(inputCols=[*numbers, *indicators], outputCol=VECTOR)
         return assembler.transform(encoder.fit(coded).transform(coded)).drop(*codes, *indicators)
 
     def standardized(self, rows: DataFrame, key: str) -> DataFrame:

@@ -30,7 +30,7 @@ from starmart.sources.files import Folder
 NEIGHBOURS = 5
 LEAF_SIZE = 32
 FAN_OUT = 64
-# Distances that agree to this many decimals are a tie, which the lower row_id wins.
+# In an exact search, distances that agree to this many decimals tie, and the lower row_id wins.
 DISTANCE_DECIMALS = 9
 # The share of the search radius that an approximate search explores.
 APPROXIMATE_REACH = 0.7
@@ -99,8 +99,8 @@ class NeighbourIndex:
         )
         leaves = self._leaves_within_radius(self._with_first_radius(queries), reach)
         candidates = self._measure(leaves).where(_within(F.col("distance"), F.col("radius")))
-        order = [F.round("distance", DISTANCE_DECIMALS), F.col("row_id")]
-        best = top_rows(candidates, order, self.k, per=["query"])
+        rank = F.round("distance", DISTANCE_DECIMALS) if reach == 1 else F.col("distance")
+        best = top_rows(candidates, [rank, F.col("row_id")], self.k, per=["query"])
         return best.select("query", "position", "row_id", LABEL, "distance")
 
     def vote(self, rows: DataFrame) -> DataFrame:

@@ -31,6 +31,10 @@ PENALTY = 1.0
 TOLERANCE = 1e-3
 # Directions in which the landmarks vary less than this, as equal ones do, are left out.
 SMALLEST_EIGENVALUE = 1e-8
+# Similarities are held above e**-100, because arithmetic on far smaller doubles is very slow.
+LOWEST_EXPONENT = -100.0
+# The similarities of this many rows fit a processor's cache.
+ROWS_PER_BLOCK = 256
 MACHINE_FILE = "machine.json"
 
 Kernel = Callable[[pa.ListArray], np.ndarray]
@@ -73,9 +77,12 @@ class KernelSvm:
                 (basis.T @ summed.hessian @ basis + np.diag(ridge)) / n_rows,
             )
 
-        *weights, intercept = (basis @ minimize(objective, np.zeros_like(ridge), TOLERANCE)).tolist()
+        best = minimize(objective, np.zeros_like(ridge), TOLERANCE)
+        *weights, intercept = (basis @ best).tolist()
         machine = cls(space, landmarks, weights, intercept)
-        return replace(machine, sigmoid=Calibration(machine.predict(train)).rising())
+        # To a hundredth, margins take so few values that the calibration's passes cost nothing.
+        margins = machine.predict(train).withColumn("margin", F.rint(F.col("margin") * 100) / 100)
+        return replace(machine, sigmoid=Calibration(margins).rising())
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add the signed ``margin``, the ``prediction`` by its sign and a ``probability``."""
@@ -112,23 +119,29 @@ def _point(space: FeatureSpace) -> Column:
 def _kernel(space: FeatureSpace, landmarks: list[list[float]]) -> Kernel:
     """The function from a batch of points to their similarities to the landmarks."""
     gamma = 1 / max(1, sum(not feature.constant for feature in space.features))
-    mean = np.array([feature.mean for feature in space.features])
-    scale = np.array([feature.scale for feature in space.features])
     n_numbers, n_inputs = len(NUMERIC), len(NUMERIC) + len(CATEGORICAL)
+    mean = np.array([feature.mean for feature in space.features[:n_numbers]])
+    # The extra last feature stands for unseen levels and has no length.
+    unit = np.array([1 / feature.scale for feature in space.features] + [0.0])
 
-    def standardize(points: np.ndarray) -> np.ndarray:
-        # The spare last column takes the indicators of unseen levels.
-        vectors = np.zeros((len(points), len(mean) + 1))
-        vectors[:, :n_numbers] = points[:, :n_numbers]
-        np.put_along_axis(vectors, points[:, n_numbers:].astype(int), 1.0, axis=1)
-        return (vectors[:, :-1] - mean) / scale
+    def parts(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        return (points[:, :n_numbers] - mean) * unit[:n_numbers], points[:, n_numbers:].astype(int)
 
-    centres = standardize(np.array(landmarks))
+    numbers, places = parts(np.array(landmarks))
+    centres = np.pad(numbers, [(0, 0), (0, len(unit) - n_numbers)])
+    np.put_along_axis(centres, places, unit[places], axis=1)
+    # The terms of -gamma * |point - centre|^2 that one number, one level or nothing brings.
+    per_number = 2 * gamma * numbers.T
+    per_level = np.ascontiguousarray((gamma * unit * (2 * centres - unit)).T)
+    constant = -gamma * np.square(centres).sum(axis=1)
 
     def similarities(points: pa.ListArray) -> np.ndarray:
-        vectors = standardize(points.flatten().to_numpy().reshape(-1, n_inputs))
-        lengths = np.square(vectors).sum(axis=1, keepdims=True) + np.square(centres).sum(axis=1)
-        return np.exp(-gamma * np.maximum(lengths - 2 * vectors @ centres.T, 0))
+        numbers, places = parts(points.flatten().to_numpy().reshape(-1, n_inputs))
+        exponents = numbers @ per_number + constant
+        exponents -= gamma * np.square(numbers).sum(axis=1, keepdims=True)
+        for place in places.T:
+            exponents += per_level[place]
+        return np.exp(exponents.clip(LOWEST_EXPONENT, 0))
 
     return similarities
 
@@ -148,7 +161,8 @@ def _summed_loss(examples: DataFrame, kernel: Kernel, weights: np.ndarray) -> tu
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros(2 + size + size * size)
-        for batch in batches:
+        blocks = (b[n : n + ROWS_PER_BLOCK] for b in batches for n in range(0, len(b), ROWS_PER_BLOCK))
+        for batch in blocks:
             design = np.column_stack([kernel(batch["point"]), np.ones(len(batch))])
             sign, weight = batch[LABEL].to_numpy() * 2.0 - 1, batch["weight"].to_numpy()
             shortfall = 1 - sign * (design @ weights)

@@ -1,57 +1,96 @@
-"""The random forest and the small decision tree, both on unscaled features."""
+"""The random forest and the small decision tree.
 
+A tree splits a number only at one of a few quantiles, so it cannot tell apart rows that agree in
+their levels and lie between the same quantiles. Such rows are counted first, and MLlib learns from
+one weighted example per group. The number of groups levels off as the table grows, and with it the
+cost of the many passes that trees need. The forest draws its bootstrap samples from the groups.
+"""
+
+import json
+import math
 from dataclasses import dataclass
-from typing import Self
+from typing import ClassVar, Self
 
+from pyspark.ml import Estimator, Model
 from pyspark.ml.classification import (
     DecisionTreeClassificationModel,
     DecisionTreeClassifier,
     RandomForestClassificationModel,
     RandomForestClassifier,
 )
+from pyspark.ml.feature import Bucketizer, QuantileDiscretizer
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.ml.features import LABEL, VECTOR, FeatureSpace, nominal
+from starmart.ml.features import CATEGORICAL, LABEL, NUMERIC, VECTOR, FeatureSpace, nominal
 from starmart.ml.split import SEED
+from starmart.runtime import task_count
+from starmart.sources.files import Folder
 
 FOREST_TREES = 100
-# Every level of depth is another pass over all training rows. Trying a third of the features at
-# each split, and not their square root, lets seven levels learn as much as ten otherwise would.
+# Every level of depth is another pass over the examples. Trying a third of the features at each
+# split, and not their square root, lets seven levels learn as much as ten otherwise would.
 FOREST_DEPTH = 7
 FOREST_FEATURES_PER_SPLIT = "onethird"
 TREE_DEPTH = 3
+BINS = 32
+EDGES_FILE = "edges.json"
 
-_COLUMNS = {
-    "featuresCol": VECTOR,
-    "labelCol": LABEL,
-    "probabilityCol": "_probabilities",
-    "rawPredictionCol": "",
-    "predictionCol": "",
-}
+_BIN_COLUMNS = [f"_{name}_bin" for name in NUMERIC]
 
 
 @dataclass(frozen=True)
 class _TreeClassifier:
+    """An MLlib tree ``model`` over the unscaled numbers, binned at ``edges``, and the indicators."""
+
+    MODEL_TYPE: ClassVar[type]
+
     space: FeatureSpace
-    model: RandomForestClassificationModel | DecisionTreeClassificationModel
+    edges: list[list[float]]
+    model: Model
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add the ``probability`` of a profit and the ``prediction``, 1 if that exceeds a half."""
+        vectors = self.space.with_vector(_with_bins(rows, self.edges), _BIN_COLUMNS)
         return (
-            self.model.transform(self.space.with_vector(rows))
+            self.model.transform(vectors)
             .withColumn("probability", vector_to_array("_probabilities")[1])
             .withColumn("prediction", (F.col("probability") > 0.5).cast("int"))
-            .drop(VECTOR, "_probabilities")
+            .drop(VECTOR, "_probabilities", *_BIN_COLUMNS)
         )
 
     def save(self, spark: SparkSession, folder: str) -> None:
         self.space.save(spark, folder)
+        Folder(spark, folder).create_text(EDGES_FILE, json.dumps(self.edges))
         self.model.save(f"{folder}/trees")
 
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> Self:
+        edges = json.loads(Folder(spark, folder).read_text(EDGES_FILE))
+        return cls(FeatureSpace.load(spark, folder), edges, cls.MODEL_TYPE.load(f"{folder}/trees"))
+
+    @classmethod
+    def _fit(cls, learner: Estimator, train: DataFrame, space: FeatureSpace) -> Self:
+        binning = QuantileDiscretizer(numBuckets=BINS, inputCols=NUMERIC, outputCols=_BIN_COLUMNS)
+        edges = [list(splits)[1:-1] for splits in binning.fit(train).getSplitsArray()]
+        groups = _with_bins(train, edges).groupBy(*_BIN_COLUMNS, *CATEGORICAL, LABEL).count()
+        examples = space.with_vector(groups.repartition(task_count(train.sparkSession)), _BIN_COLUMNS)
+        learner.setParams(
+            featuresCol=VECTOR,
+            labelCol=LABEL,
+            weightCol="count",
+            probabilityCol="_probabilities",
+            rawPredictionCol="",
+            predictionCol="",
+            maxBins=2 * BINS,
+        )
+        return cls(space, edges, learner.fit(examples.withMetadata(LABEL, nominal(2))))
+
 
 class Forest(_TreeClassifier):
+    MODEL_TYPE = RandomForestClassificationModel
+
     @classmethod
     def fit(
         cls,
@@ -66,33 +105,27 @@ class Forest(_TreeClassifier):
             maxDepth=depth,
             featureSubsetStrategy=FOREST_FEATURES_PER_SPLIT,
             seed=seed,
-            **_COLUMNS,
         )
-        return cls(space, learner.fit(_examples(train, space)))
-
-    @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> Self:
-        model = RandomForestClassificationModel.load(f"{folder}/trees")
-        return cls(FeatureSpace.load(spark, folder), model)
+        return cls._fit(learner, train, space)
 
 
 class DecisionTree(_TreeClassifier):
+    MODEL_TYPE = DecisionTreeClassificationModel
+
     @classmethod
     def fit(
         cls, train: DataFrame, space: FeatureSpace, depth: int = TREE_DEPTH, seed: int = SEED
     ) -> Self:
-        learner = DecisionTreeClassifier(maxDepth=depth, seed=seed, leafCol="leaf", **_COLUMNS)
-        return cls(space, learner.fit(_examples(train, space)))
-
-    @classmethod
-    def load(cls, spark: SparkSession, folder: str) -> Self:
-        model = DecisionTreeClassificationModel.load(f"{folder}/trees")
-        return cls(FeatureSpace.load(spark, folder), model)
+        learner = DecisionTreeClassifier(maxDepth=depth, seed=seed, leafCol="leaf")
+        return cls._fit(learner, train, space)
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Also add the number of the ``leaf`` in which the row ends."""
         return super().predict(rows).withColumn("leaf", F.col("leaf").cast("int"))
 
 
-def _examples(train: DataFrame, space: FeatureSpace) -> DataFrame:
-    return space.with_vector(train).select(VECTOR, F.col(LABEL).alias(LABEL, metadata=nominal(2)))
+def _with_bins(rows: DataFrame, edges: list[list[float]]) -> DataFrame:
+    splits = [[-math.inf, *(inner or [0.0]), math.inf] for inner in edges]
+    binned = Bucketizer(splitsArray=splits, inputCols=NUMERIC, outputCols=_BIN_COLUMNS).transform(rows)
+    # The cast sheds metadata that would make a tree treat the bins as unordered categories.
+    return binned.withColumns({name: F.col(name).cast("int") for name in _BIN_COLUMNS})

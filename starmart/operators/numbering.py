@@ -22,10 +22,13 @@ def with_position(
 ) -> DataFrame:
     """Number the rows from ``start`` in the order of ``order_by``, which must not have ties."""
     stored = _store_runs(df.orderBy(*order_by).withColumn("_run", F.spark_partition_id()))
-    shifts = dict(_run_shifts(stored, ["_run"], start))
-    listed = ", ".join(f"{shifts.get(run, 0)}L" for run in range(max(shifts, default=0) + 1))
-    shift = F.get(F.expr(f"array({listed})"), "_run")
-    return stored.withColumn(name, F.col("_local") + shift).drop("_run", "_local")
+    if len(stored.inputFiles()) <= 1:
+        position = F.col("_metadata.row_index") + start
+    else:
+        shifts = dict(_run_shifts(stored, ["_run"], start))
+        listed = ", ".join(f"{shifts.get(run, 0)}L" for run in range(max(shifts) + 1))
+        position = F.col("_local") + F.get(F.expr(f"array({listed})"), "_run")
+    return stored.withColumn(name, position).drop("_run", "_local")
 
 
 def with_file_position(scan: DataFrame, name: str = "position") -> DataFrame:

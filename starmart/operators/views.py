@@ -88,8 +88,6 @@ def monthly_view(star: Star) -> DataFrame:
 
 
 def register_views(star: Star) -> None:
-    """Make the five tables and both views available to SQL in this session."""
-    for table, df in star.tables().items():
-        df.createOrReplaceTempView(table.name)
+    """Make both views available to SQL in this session."""
     line_view(star).createOrReplaceTempView(LINE_VIEW)
     monthly_view(star).createOrReplaceTempView(MONTHLY_VIEW)

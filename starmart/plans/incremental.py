@@ -75,7 +75,7 @@ def append_lines(lines: DataFrame, warehouse: Warehouse) -> None:
     A new product or order is described by its first loaded line. The warehouse remembers the
     file by its content and ignores it the next time.
     """
-    spark, mark = lines.sparkSession, f"lines:{fingerprint(lines)}"
+    spark, mark = lines.sparkSession, order_file_mark(lines)
     if mark in warehouse.marks:
         log.info("these lines were loaded in version %s already", warehouse.marks[mark])
         return
@@ -97,6 +97,11 @@ def append_lines(lines: DataFrame, warehouse: Warehouse) -> None:
     warehouse.publish()
 
 
+def order_file_mark(lines: DataFrame) -> str:
+    """The mark by which a warehouse remembers that it holds these lines."""
+    return f"lines-{fingerprint(lines)}"
+
+
 def _screened(lines: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The lines that can become facts, dates parsed, and the others with a reason."""
     unfit = F.when(parse_date(F.col("order_date")).isNull(), "date")
@@ -130,7 +135,7 @@ def _accepted(verdicts: DataFrame) -> DataFrame:
 
 def _quarantine_facts(verdicts: DataFrame, warehouse: Warehouse, load: str) -> None:
     """Set the refused rows aside, unless an earlier load of the same file has done so."""
-    mark = f"{load}:{fingerprint(verdicts.drop('verdict'))}"
+    mark = f"{load}-{fingerprint(verdicts.drop('verdict'))}"
     if mark not in warehouse.marks:
         warehouse.append(QUARANTINED_FACTS, verdicts.where(F.col("verdict") != staging.ACCEPTED))
         warehouse.marks[mark] = warehouse.version + 1

@@ -12,8 +12,8 @@ from starmart.operators.cleaning import with_parsed_date
 from starmart.operators.conflicts import conflicting_descriptions
 from starmart.operators.constraints import require_valid
 from starmart.operators.numbering import with_rising_number
-from starmart.operators.shaping import fingerprint
 from starmart.operators.views import register_views
+from starmart.plans.incremental import order_file_mark
 from starmart.runtime import concurrently
 from starmart.schema import DATES, FACTS, LOCATIONS, NATURAL_KEYS, Table
 from starmart.sources.warehouse import Warehouse
@@ -36,7 +36,10 @@ def rebuild_warehouse(lines: DataFrame, warehouse_dir: str) -> Warehouse:
     """
     spark = lines.sparkSession
     warehouse = Warehouse(spark, warehouse_dir)
-    draft = Warehouse(spark, warehouse_dir, versions=f"_rebuilds/{fingerprint(lines)}")
+    mark = order_file_mark(lines)
+    draft = Warehouse(spark, warehouse_dir, versions=f"_rebuilds/{mark}")
+    if not draft.is_intact():
+        draft.clear()
     too_long = any_too_long(lines.columns)
 
     def kept(df: DataFrame) -> DataFrame:
@@ -64,7 +67,7 @@ def rebuild_warehouse(lines: DataFrame, warehouse_dir: str) -> Warehouse:
     _run_stage(draft, "facts", write_facts)
     require_valid(draft.star())
 
-    warehouse.entries, warehouse.marks = draft.entries, {}
+    warehouse.entries, warehouse.marks = draft.entries, {mark: warehouse.version + 1}
     warehouse.publish()
     register_views(warehouse.star())
     return warehouse

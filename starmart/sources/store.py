@@ -46,8 +46,8 @@ class TableStore:
         self.entries: dict[str, Entry] = {}
         self.marks: dict[str, object] = {}
         self._versions = Folder(spark, f"{self.root}/{versions}")
-        if published := self._versions.names():
-            state = json.loads(self._versions.read_text(published[-1]))
+        if latest := next(self._versions.names(descending=True), None):
+            state = json.loads(self._versions.read_text(latest))
             self.version = state["version"]
             self.entries = {name: Entry(**entry) for name, entry in state["entries"].items()}
             self.marks = state["marks"]
@@ -125,6 +125,11 @@ class TableStore:
             raise ConcurrentPublish(f"{self.root} has changed since it was opened") from error
         self.version += 1
 
+    def is_intact(self) -> bool:
+        """Whether every listed path still exists."""
+        paths = (path for name in self.entries for path in self.paths(name))
+        return all(Folder(self.spark, path).exists() for path in paths)
+
     def unused_folders(self) -> list[str]:
         """Folders of older versions and of unfinished jobs. Removing them is up to the owner."""
         used = {tuple(path.split("/")[:2]) for entry in self.entries.values() for path in entry.paths}
