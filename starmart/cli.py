@@ -20,7 +20,8 @@ REFUSED = 3
 
 # What each parameter of a command means. One with a default becomes an option.
 ARGUMENTS = {
-    "orders_csv": {"help": "a headered order CSV file, or a folder of them"},
+    "any_csv": {"help": "a headered CSV file, or a folder of them"},
+    "orders": {"help": "a headered order CSV file, or a folder of them"},
     "star_csv": {"help": "the output of 'prepare', or a folder with five <table>.csv"},
     "tables": {"help": "a folder with five <table>.parquet"},
     "lines": {"help": "order lines as Parquet, or as CSV with --csv"},

@@ -4,18 +4,20 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.ml.models import FOREST
-from starmart.ml.scoring import ANSWERS
+from starmart.ml.models import FOREST, load_model
+from starmart.ml.scoring import ANSWERS, sweep_discounts
 from starmart.operators import constraints, reports, views
+from starmart.operators.profile import overview
 from starmart.operators.slices import Selection
-from starmart.plans import incremental, modelling
+from starmart.plans import incremental, modelling, summary
 from starmart.plans.dashboard import EMPTY_FILTERS, export_lines, panels_for, refresh_panels
-from starmart.plans.load import load_star_files, load_uploaded_lines
+from starmart.plans.load import load_star, load_uploaded_lines, read_star_csv, read_star_database
 from starmart.plans.prepare import DATA_REPORTS, LINE_REPORTS, prepare_star_files
 from starmart.plans.rebuild import rebuild_warehouse
+from starmart.runtime import materialize
 from starmart.schema import FILTERS, ORDER_LINES, REQUESTS, STAGED_FACTS, UPLOADS
 from starmart.sources import catalog
-from starmart.sources.csv_files import read_order_csv
+from starmart.sources.csv_files import read_order_csv, read_unknown_csv
 from starmart.sources.jdbc import Database
 from starmart.sources.parquet import read_parquet
 from starmart.sources.store import TableStore
@@ -26,11 +28,17 @@ from starmart.streaming.feed import Feed
 PRINTED_ROWS = 200
 
 
+def profile(spark: SparkSession, any_csv: str) -> None:
+    """Print the shape, gaps, cardinalities, spread and outliers of a CSV of any layout."""
+    for name, df in overview(materialize(read_unknown_csv(spark, any_csv))).items():
+        _print(name, df)
+
+
 def prepare(
-    spark: SparkSession, orders_csv: str, output: str, strict: bool = False, single_line: bool = False
+    spark: SparkSession, orders: str, output: str, strict: bool = False, single_line: bool = False
 ) -> None:
     """Profile an order CSV and turn it into five star-schema CSV outputs."""
-    store = prepare_star_files(spark, orders_csv, output, strict, quoted_line_breaks=not single_line)
+    store = prepare_star_files(spark, orders, output, strict, quoted_line_breaks=not single_line)
     for name in (*LINE_REPORTS, *DATA_REPORTS):
         _print(name, store.read(name))
 
@@ -47,10 +55,15 @@ def attach(spark: SparkSession, tables: str, warehouse: str) -> None:
 
 def load(spark: SparkSession, star_csv: str, warehouse: str) -> None:
     """Check five star CSV files, publish them as the warehouse and print its reports."""
-    load_star_files(spark, star_csv, warehouse)
+    load_star(read_star_csv(spark, star_csv), warehouse)
     report(spark, warehouse)
 
 
+def load_database(spark: SparkSession, warehouse: str) -> None:
+    """Publish as the warehouse the five tables of the database in spark.starmart.jdbc.*."""
+    load_star(read_star_database(spark, Database.from_settings(spark)), warehouse)
+
+
 def load_uploads(spark: SparkSession, uploads: str, warehouse: str, strict: bool = False) -> None:
     """Publish the valid records of uploaded CSV texts as the warehouse."""
     load_uploaded_lines(read_parquet(spark, uploads, UPLOADS), warehouse, strict)
@@ -61,30 +74,32 @@ def rebuild(spark: SparkSession, lines: str, warehouse: str, csv: bool = False)
     rebuild_warehouse(_order_lines(spark, lines, csv), warehouse)
 
 
+def append_star(spark: SparkSession, star_csv: str, warehouse: str) -> None:
+    """Add the rows of five star CSV files to the warehouse, unless that would break a rule."""
+    incremental.append_star(read_star_csv(spark, star_csv), warehouse)
+
+
 def append_lines(spark: SparkSession, lines: str, warehouse: str, csv: bool = False) -> None:
     """Add an order file to the warehouse, once."""
-    target = Warehouse(spark, warehouse)
-    before = target.star()
-    incremental.append_lines(_order_lines(spark, lines, csv), target)
-    _print("growth", reports.growth(before, target.star()))
+    _print("growth", incremental.append_lines(_order_lines(spark, lines, csv), warehouse))
 
 
 def append_facts(spark: SparkSession, staged: str, warehouse: str, strict: bool = False) -> None:
     """Append the staged facts that break no rule and quarantine the others."""
     facts = read_parquet(spark, staged, STAGED_FACTS)
-    incremental.append_facts(facts, Warehouse(spark, warehouse), strict)
+    incremental.append_facts(facts, warehouse, strict)
 
 
 def upsert_facts(spark: SparkSession, staged: str, warehouse: str) -> None:
     """Merge late and corrected facts into the warehouse by row_id."""
     facts = read_parquet(spark, staged, STAGED_FACTS)
-    changes = incremental.upsert_facts(facts, Warehouse(spark, warehouse))
+    changes = incremental.upsert_facts(facts, warehouse)
     _print("changes", changes.groupBy("change").count())
 
 
 def upsert_products(spark: SparkSession, lines: str, warehouse: str, csv: bool = False) -> None:
     """Bring the product descriptions up to date from an order file."""
-    changes = incremental.upsert_products(_order_lines(spark, lines, csv), Warehouse(spark, warehouse))
+    changes = incremental.upsert_products(_order_lines(spark, lines, csv), warehouse)
     _print("changes", changes.groupBy("change").count())
 
 
@@ -105,6 +120,18 @@ def report(spark: SparkSession, warehouse: str) -> None:
     _print("storage", source.storage_sizes())
 
 
+def summarize(spark: SparkSession, warehouse: str, output: str) -> None:
+    """Store the monthly summary of the warehouse, for late facts to be merged into."""
+    summary.store_summary(Warehouse(spark, warehouse).star(), output)
+
+
+def merge_summary(spark: SparkSession, staged: str, warehouse: str, output: str) -> None:
+    """Fold the staged facts that the warehouse lacks into the stored monthly summary."""
+    facts = read_parquet(spark, staged, STAGED_FACTS)
+    summary.merge_late_facts(facts, Warehouse(spark, warehouse).star(), output)
+    _print("monthly summary", summary.read_summary(spark, output))
+
+
 def dashboard(
     spark: SparkSession,
     warehouse: str,
@@ -157,15 +184,23 @@ def train(spark: SparkSession, warehouse: str, models: str) -> None:
         _print(name, store.read(name))
 
 
-def score(spark: SparkSession, models: str, requests: str, output: str, model: str = FOREST) -> None:
+def score(
+    spark: SparkSession, models: str, requests: str, output: str, model: str = FOREST
+) -> None:
     """Tell for each planned line whether it will make a profit."""
     answers = modelling.score_requests(read_parquet(spark, requests, REQUESTS), models, model)
-    store = TableStore(spark, output)
-    store.replace(ANSWERS.name, answers)
-    store.publish()
+    _publish(output, ANSWERS.name, answers)
+
+
+def what_if(spark: SparkSession, models: str, requests: str, output: str) -> None:
+    """Score each planned line at every discount from 0 to 90 percent."""
+    swept = sweep_discounts(load_model(spark, models), read_parquet(spark, requests, REQUESTS))
+    _publish(output, "what_if", swept)
 
 
-def stream_uploads(spark: SparkSession, feed: str, output: str, interval: str | None = None) -> None:
+def stream_uploads(
+    spark: SparkSession, feed: str, output: str, interval: str | None = None
+) -> None:
     """Parse and validate arriving uploads."""
     jobs.ingest_uploads(spark, Feed(feed, interval), output).awaitTermination()
 
@@ -186,7 +221,9 @@ def stream_slices(
     jobs.track_slices(spark, Feed(feed, interval), saved, output).awaitTermination()
 
 
-def stream_quality(spark: SparkSession, feed: str, output: str, interval: str | None = None) -> None:
+def stream_quality(
+    spark: SparkSession, feed: str, output: str, interval: str | None = None
+) -> None:
     """Keep daily counts of the invalid and repeated lines among arriving order lines."""
     jobs.track_quality(spark, Feed(feed, interval), output).awaitTermination()
 
@@ -210,12 +247,15 @@ def show(spark: SparkSession, output: str, table: str | None = None) -> None:
 
 
 ALL = (
+    profile,
     prepare,
     create,
     attach,
     load,
+    load_database,
     load_uploads,
     rebuild,
+    append_star,
     append_lines,
     append_facts,
     upsert_facts,
@@ -223,6 +263,8 @@ ALL = (
     compact,
     check,
     report,
+    summarize,
+    merge_summary,
     dashboard,
     refresh_dashboard,
     export,
@@ -230,6 +272,7 @@ ALL = (
     copy_to_database,
     train,
     score,
+    what_if,
     stream_uploads,
     stream_summary,
     stream_slices,
@@ -243,6 +286,12 @@ def _order_lines(spark: SparkSession, path: str, csv: bool) -> DataFrame:
     return read_order_csv(spark, path) if csv else read_parquet(spark, path, ORDER_LINES)
 
 
+def _publish(output: str, name: str, df: DataFrame) -> None:
+    store = TableStore(df.sparkSession, output)
+    store.replace(name, df)
+    store.publish()
+
+
 def _print(title: str, df: DataFrame) -> None:
     print(title)
     df.show(PRINTED_ROWS, truncate=60)

@@ -97,8 +97,9 @@ def vocabulary(rows: DataFrame) -> DataFrame:
     found = feature_statistics(rows).select(*FEATURE_ORDER, "name", "n_rows")
     numbers = ({"input_no": no, "name": name, "n_rows": 0} for no, name in enumerate(NUMERIC))
     listed = sum_by([found, constant_rows(rows.sparkSession, numbers)], *FEATURE_ORDER, "name")
-    numbered = with_position(listed, FEATURE_ORDER, start=0).withColumnRenamed("name", "feature_name")
-    return numbered.select(F.col("position").cast("int"), "feature_name", "n_rows")
+    return with_position(listed, FEATURE_ORDER, start=0).select(
+        F.col("position").cast("int"), F.col("name").alias("feature_name"), "n_rows"
+    )
 
 
 @dataclass(frozen=True)
@@ -154,7 +155,7 @@ class FeatureSpace:
         return F.get(F.from_json(F.lit(self._json()), layout), position)
 
     def with_vector(self, rows: DataFrame, numbers: Sequence[str] = NUMERIC) -> DataFrame:
-        """Add the vector of the unscaled ``numbers`` and the indicators, none for unseen levels."""
+        """Add the vector of the unscaled ``numbers`` and the indicators of known levels."""
         codes = {f"_{name}_code": self._level_code(name) for name in CATEGORICAL}
         indicators = [f"_{name}_indicators" for name in CATEGORICAL]
         coded = rows.select(

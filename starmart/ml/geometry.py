@@ -44,7 +44,7 @@ def sort_key() -> dict[str, Column]:
     for name in NUMERIC:
         step = (F.col(name) / _CURVE_DEVIATIONS + 1) * (_CURVE_STEPS / 2)
         clipped = F.least(F.greatest(step, F.lit(0)), F.lit(_CURVE_STEPS - 1)).cast("long")
-        # Reading binary digits as octal ones leaves two free bits after each, for the other numbers.
+        # Read as octal, binary digits have two free bits between them for the other numbers.
         curve = curve * 2 + F.conv(F.bin(clipped), 8, 10).cast("long")
     return {"cell": cell, "curve": curve}
 

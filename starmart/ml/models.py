@@ -41,7 +41,7 @@ CLASSIFIERS: dict[str, type[Classifier]] = {
 }
 
 
-def fit_models(holdout: Holdout, names: Sequence[str] = tuple(CLASSIFIERS)) -> dict[str, Classifier]:
+def fit_models(holdout: Holdout, names: Sequence[str]) -> dict[str, Classifier]:
     """Train the named classifiers side by side on the same training rows."""
     fits = (partial(CLASSIFIERS[name].fit, holdout.train, holdout.space) for name in names)
     return dict(zip(names, concurrently(holdout.rows.sparkSession, fits)))

@@ -20,11 +20,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starmart.ml import geometry
-from starmart.ml.features import INPUTS, LABEL, FeatureSpace
+from starmart.ml.features import INPUTS, LABEL, NUMERIC, FeatureSpace
 from starmart.ml.geometry import COORDINATES, SORT_KEY
 from starmart.operators.numbering import with_position
 from starmart.operators.shaping import named, row_array, top_rows
-from starmart.runtime import concurrently, scratch_folder, task_count
+from starmart.runtime import concurrently, materialize, scratch_folder, task_count
 from starmart.sources.files import Folder
 
 NEIGHBOURS = 5
@@ -32,13 +32,14 @@ LEAF_SIZE = 32
 FAN_OUT = 64
 # In an exact search, distances that agree to this many decimals tie, and the lower row_id wins.
 DISTANCE_DECIMALS = 9
-# The share of the search radius that an approximate search explores.
-APPROXIMATE_REACH = 0.7
+# An approximate search is exact for this share of the rows and explores half the others' radius.
+EXACT_SHARE = 0.92
+SHORT_REACH = 0.5
 # A search turns each row into hundreds of pairs, so it runs as more tasks than its input suggests.
 TASKS_PER_PARTITION = 2
 INDEX_FILE = "index.json"
 
-_QUERY = ("query", *(f"q_{name}" for name in COORDINATES))
+_QUERY = ("query", *(f"q_{name}" for name in COORDINATES), "home", "radius", "reach")
 
 
 @dataclass(frozen=True)
@@ -64,44 +65,40 @@ class NeighbourIndex:
         # Equal rows always tie, so only their k lowest ids can ever be among the k nearest.
         eligible = top_rows(train, [F.col("row_id")], k, per=INPUTS)
         located = eligible.select("row_id", LABEL, *named(geometry.coordinates(space)))
-        order = [*SORT_KEY, *geometry.NUMERIC, "row_id"]
+        order = [*SORT_KEY, *NUMERIC, "row_id"]
         points = with_position(located.withColumns(geometry.sort_key()), order, start=0)
 
-        # The last leaf takes the remainder, so that every box holds at least k points.
         n_points, leaf_size = points.count(), max(leaf_size, k)
-        sizes = [max(1, n_points // leaf_size)]
-        while sizes[-1] > fan_out:
-            sizes.append(math.ceil(sizes[-1] / fan_out))
+        sizes = _level_sizes(max(1, n_points // leaf_size), fan_out)
+        # The last leaf takes the remainder, so that every box holds at least k points.
         leaf = F.least(_quotient("position", leaf_size), F.lit(sizes[0] - 1))
         points = points.withColumn("leaf", leaf)
-
-        folder = f"{scratch_folder(train.sparkSession, 'neighbours')}/boxes"
         boxes = _boxes(points, len(sizes), leaf_size, fan_out)
-        boxes.write.partitionBy("level").parquet(folder)
-        reader = train.sparkSession.read.schema(boxes.drop("level").schema)
-        paths = ([f"{folder}/level={level}"] if n_points else [] for level in range(len(sizes)))
-        levels = tuple(reader.parquet(*level) for level in paths)
+        levels = _stored_by_level(boxes, len(sizes)) if n_points else (boxes,)
         return cls(space, points.drop("position", *SORT_KEY), levels, min(k, n_points), sizes[-1])
 
-    def nearest(self, rows: DataFrame, reach: float = 1.0) -> DataFrame:
+    def nearest(self, rows: DataFrame) -> DataFrame:
         """Each row's neighbours as (query, position, row_id, is_profit, distance).
 
-        ``query`` is the first column of ``rows``, which must be unique. A ``reach`` below 1 skips
-        boxes that touch only the outer part of the radius. That may miss a neighbour, but no
-        returned distance exceeds the true one for its position by more than a factor ``1 / reach``.
+        ``query`` is the first column of ``rows``, which must be unique.
         """
-        point = geometry.coordinates(self.space)
-        queries = (
-            rows.select(F.col(rows.columns[0]).alias("query"), *named(point))
-            .repartition(TASKS_PER_PARTITION * task_count(rows.sparkSession), "query")
-            .withColumns(geometry.sort_key())
-            .withColumnsRenamed({name: f"q_{name}" for name in COORDINATES + SORT_KEY})
-        )
-        leaves = self._leaves_within_radius(self._with_first_radius(queries), reach)
-        candidates = self._measure(leaves).where(_within(F.col("distance"), F.col("radius")))
-        rank = F.round("distance", DISTANCE_DECIMALS) if reach == 1 else F.col("distance")
-        best = top_rows(candidates, [rank, F.col("row_id")], self.k, per=["query"])
-        return best.select("query", "position", "row_id", LABEL, "distance")
+        leaves = self._leaves_in_reach(self._seed(rows))
+        return self._best(leaves, F.round("distance", DISTANCE_DECIMALS))
+
+    def approximately_nearest(
+        self, rows: DataFrame, exact_share: float = EXACT_SHARE, reach: float = SHORT_REACH
+    ) -> DataFrame:
+        """Like ``nearest``, and equal to it for at least ``exact_share`` of the rows.
+
+        The few rows that lie far from all points cause most of the work of a search. Those with
+        the widest radius explore only ``reach`` of it here, so each of their distances may exceed
+        the true one by a factor of up to ``1 / reach``.
+        """
+        queries = materialize(self._seed(rows))
+        widest_exact = queries.agg(F.percentile_approx("radius", exact_share)).scalar()
+        shortened = F.when(F.col("radius") > widest_exact, reach).otherwise(1.0)
+        leaves = self._leaves_in_reach(_spread(queries.withColumn("reach", shortened)))
+        return self._best(leaves, F.col("distance"))
 
     def vote(self, rows: DataFrame) -> DataFrame:
         """Per key of ``rows``: the majority ``prediction``, and the neighbours behind it."""
@@ -127,7 +124,8 @@ class NeighbourIndex:
     def save(self, spark: SparkSession, folder: str) -> None:
         self.space.save(spark, folder)
         tables = {"points": self.points} | {f"boxes-{n}": df for n, df in enumerate(self.levels)}
-        concurrently(spark, (partial(df.write.parquet, f"{folder}/{n}") for n, df in tables.items()))
+        writes = (partial(df.write.parquet, f"{folder}/{name}") for name, df in tables.items())
+        concurrently(spark, writes)
         shape = {"k": self.k, "top_boxes": self.top_boxes, "levels": len(self.levels)}
         Folder(spark, folder).create_text(INDEX_FILE, json.dumps(shape))
 
@@ -138,39 +136,49 @@ class NeighbourIndex:
         points = spark.read.parquet(f"{folder}/points")
         return cls(FeatureSpace.load(spark, folder), points, tuple(levels), **shape)
 
-    def _with_first_radius(self, queries: DataFrame) -> DataFrame:
-        """Add the query's ``home`` leaf and, as ``radius``, how far its k-th nearest point is."""
-        own_key = [f"q_{name}" for name in SORT_KEY]
+    def _seed(self, rows: DataFrame) -> DataFrame:
+        """The rows as queries, with their ``home`` leaf and a ``radius`` that holds k points."""
+        point = named(geometry.coordinates(self.space))
+        queries = (
+            _spread(rows.select(F.col(rows.columns[0]).alias("query"), *point))
+            .withColumns(geometry.sort_key())
+            .withColumnsRenamed({name: f"q_{name}" for name in COORDINATES + SORT_KEY})
+        )
+        own_columns = queries.columns
         covers = (F.col("is_first") | _not_before("start")) & ~_not_before("next")
         for level in reversed(range(len(self.levels))):
-            queries = self._open(queries, level).where(covers).select(*_QUERY, *own_key, "box")
+            queries = self._open(queries, level).where(covers).select(*own_columns, "box")
         nearest = top_rows(self._measure(queries), [F.col("distance")], self.k, per=["query"])
-        last = nearest.where(F.col("position") == self.k)
-        return last.select(*_QUERY, F.col("leaf").alias("home"), F.col("distance").alias("radius"))
+        search = {"home": F.col("leaf"), "radius": F.col("distance"), "reach": F.lit(1.0)}
+        return nearest.where(F.col("position") == self.k).withColumns(search).select(*_QUERY)
 
-    def _leaves_within_radius(self, queries: DataFrame, reach: float) -> DataFrame:
+    def _leaves_in_reach(self, queries: DataFrame) -> DataFrame:
         """One row per query and leaf that may hold one of its neighbours."""
-        bounds = named({"least": geometry.least_distance(), "most": geometry.greatest_distance()})
         least, most, radius = F.col("least"), F.col("most"), F.col("radius")
-        per_query = Window.partitionBy("query")
-        shrunk = {
-            "radius": F.least(radius, F.min(most).over(per_query)),
-            "floor": F.min(least).over(per_query),
+        bounds = {
+            "least": geometry.least_distance(),
+            "most": geometry.greatest_distance(),
+            "has_home": F.col("home").between(F.col("lo_leaf"), F.col("hi_leaf")),
         }
-        in_reach = _within(least, radius * reach + F.col("floor") * (1 - reach))
+        shrunk = F.least(radius, F.min(most).over(Window.partitionBy("query")))
+        # The box that the radius came from stays, so that k points within it are always found.
+        kept = _within(least, radius * F.col("reach")) | (most <= radius) | F.col("has_home")
         for level in reversed(range(len(self.levels))):
-            # The box that the radius came from stays, so that k points within it are always found.
-            is_source = (most <= radius) | F.col("home").between(F.col("lo_leaf"), F.col("hi_leaf"))
             queries = (
                 self._open(queries, level)
-                .select(*_QUERY, "home", "radius", "box", "lo_leaf", "hi_leaf", *bounds)
+                .select(*_QUERY, "box", *named(bounds))
                 .where(_within(least, radius))
-                .withColumns(shrunk)
-                .where(in_reach | is_source)
-                .select(*_QUERY, "home", "radius", "box")
+                .withColumn("radius", shrunk)
+                .where(kept)
+                .select(*_QUERY, "box")
             )
         return queries
 
+    def _best(self, leaves: DataFrame, rank: Column) -> DataFrame:
+        candidates = self._measure(leaves).where(_within(F.col("distance"), F.col("radius")))
+        best = top_rows(candidates, [rank, F.col("row_id")], self.k, per=["query"])
+        return best.select("query", "position", "row_id", LABEL, "distance")
+
     def _open(self, queries: DataFrame, level: int) -> DataFrame:
         """Replace each row's ``box`` by the boxes of ``level`` inside it, or by the topmost."""
         if level == len(self.levels) - 1:
@@ -184,6 +192,25 @@ class NeighbourIndex:
         return paired.withColumn("distance", geometry.distance())
 
 
+def _spread(queries: DataFrame) -> DataFrame:
+    return queries.repartition(TASKS_PER_PARTITION * task_count(queries.sparkSession), "query")
+
+
+def _level_sizes(n_leaves: int, fan_out: int) -> list[int]:
+    sizes = [n_leaves]
+    while sizes[-1] > fan_out:
+        sizes.append(math.ceil(sizes[-1] / fan_out))
+    return sizes
+
+
+def _stored_by_level(boxes: DataFrame, n_levels: int) -> tuple[DataFrame, ...]:
+    """A table for each level, so that Spark sees which are small enough to broadcast."""
+    folder = f"{scratch_folder(boxes.sparkSession, 'neighbours')}/boxes"
+    boxes.write.partitionBy("level").parquet(folder)
+    reader = boxes.sparkSession.read.schema(boxes.drop("level").schema)
+    return tuple(reader.parquet(f"{folder}/level={level}") for level in range(n_levels))
+
+
 def _boxes(points: DataFrame, n_levels: int, leaf_size: int, fan_out: int) -> DataFrame:
     """The boxes of all levels, with the sort keys at which each and its next sibling start."""
     memberships = row_array(

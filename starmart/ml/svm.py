@@ -34,7 +34,7 @@ SMALLEST_EIGENVALUE = 1e-8
 # Similarities are held above e**-100, because arithmetic on far smaller doubles is very slow.
 LOWEST_EXPONENT = -100.0
 # The similarities of this many rows fit a processor's cache.
-ROWS_PER_BLOCK = 256
+BLOCK_ROWS = 256
 MACHINE_FILE = "machine.json"
 
 Kernel = Callable[[pa.ListArray], np.ndarray]
@@ -155,13 +155,15 @@ def _orthonormal_basis(among_landmarks: np.ndarray) -> np.ndarray:
     return basis
 
 
-def _summed_loss(examples: DataFrame, kernel: Kernel, weights: np.ndarray) -> tuple[int, Derivatives]:
+def _summed_loss(
+    examples: DataFrame, kernel: Kernel, weights: np.ndarray
+) -> tuple[int, Derivatives]:
     """One pass: the number of examples, and their summed loss with its derivatives by weight."""
     size = len(weights)
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         sums = np.zeros(2 + size + size * size)
-        blocks = (b[n : n + ROWS_PER_BLOCK] for b in batches for n in range(0, len(b), ROWS_PER_BLOCK))
+        blocks = (b[n : n + BLOCK_ROWS] for b in batches for n in range(0, len(b), BLOCK_ROWS))
         for batch in blocks:
             design = np.column_stack([kernel(batch["point"]), np.ones(len(batch))])
             sign, weight = batch[LABEL].to_numpy() * 2.0 - 1, batch["weight"].to_numpy()

@@ -42,7 +42,7 @@ _BIN_COLUMNS = [f"_{name}_bin" for name in NUMERIC]
 
 @dataclass(frozen=True)
 class _TreeClassifier:
-    """An MLlib tree ``model`` over the unscaled numbers, binned at ``edges``, and the indicators."""
+    """An MLlib ``model`` over the unscaled numbers, binned at ``edges``, and the indicators."""
 
     MODEL_TYPE: ClassVar[type]
 
@@ -75,7 +75,8 @@ class _TreeClassifier:
         binning = QuantileDiscretizer(numBuckets=BINS, inputCols=NUMERIC, outputCols=_BIN_COLUMNS)
         edges = [list(splits)[1:-1] for splits in binning.fit(train).getSplitsArray()]
         groups = _with_bins(train, edges).groupBy(*_BIN_COLUMNS, *CATEGORICAL, LABEL).count()
-        examples = space.with_vector(groups.repartition(task_count(train.sparkSession)), _BIN_COLUMNS)
+        spread = groups.repartition(task_count(train.sparkSession))
+        examples = space.with_vector(spread, _BIN_COLUMNS).withMetadata(LABEL, nominal(2))
         learner.setParams(
             featuresCol=VECTOR,
             labelCol=LABEL,
@@ -85,7 +86,7 @@ class _TreeClassifier:
             predictionCol="",
             maxBins=2 * BINS,
         )
-        return cls(space, edges, learner.fit(examples.withMetadata(LABEL, nominal(2))))
+        return cls(space, edges, learner.fit(examples))
 
 
 class Forest(_TreeClassifier):
@@ -125,7 +126,8 @@ class DecisionTree(_TreeClassifier):
 
 
 def _with_bins(rows: DataFrame, edges: list[list[float]]) -> DataFrame:
+    # The bucketizer insists on two bins, even for a constant number.
     splits = [[-math.inf, *(inner or [0.0]), math.inf] for inner in edges]
-    binned = Bucketizer(splitsArray=splits, inputCols=NUMERIC, outputCols=_BIN_COLUMNS).transform(rows)
+    binning = Bucketizer(splitsArray=splits, inputCols=NUMERIC, outputCols=_BIN_COLUMNS)
     # The cast sheds metadata that would make a tree treat the bins as unordered categories.
-    return binned.withColumns({name: F.col(name).cast("int") for name in _BIN_COLUMNS})
+    return binning.transform(rows).withColumns({c: F.col(c).cast("int") for c in _BIN_COLUMNS})

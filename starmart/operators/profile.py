@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import NumericType
 
 from starmart.operators.quantiles import exact_quantiles
 from starmart.operators.shaping import aggregate_rows, row_array
@@ -139,6 +140,17 @@ def outliers(
     return flagged.where(F.col("side").isNotNull())
 
 
+def overview(df: DataFrame) -> dict[str, DataFrame]:
+    """Every profile that applies to the columns of an unknown table, by name."""
+    profiles = {"shape": shape(df), "completeness": completeness(df)}
+    if _text_columns(df):
+        profiles["cardinalities"] = cardinalities(df)
+    if numbers := [field.name for field in df.schema if isinstance(field.dataType, NumericType)]:
+        profiles["numeric_summary"] = describe(df, numbers)
+        profiles["outlier_counts"] = outlier_counts(df, numbers)
+    return profiles
+
+
 def _text_columns(df: DataFrame) -> list[str]:
     return [field.name for field in df.schema if field.dataType == TEXT]
 

@@ -24,5 +24,6 @@ def quarantine_invalid(lines: DataFrame, quarantine_dir: str) -> DataFrame:
 def resolve_keys(lines: DataFrame, dates: DataFrame, locations: DataFrame) -> DataFrame:
     """The lines whose date and place are stored, with both keys. Misses are counted in the log."""
     keyed = star.with_warehouse_keys(cleaning.with_parsed_date(lines), dates, locations)
-    log.info("of %d lines, %d miss a stored date and %d a place", *star.lookup_misses(keyed).first())
+    misses = star.lookup_misses(keyed).first()
+    log.info("of %d lines, %d miss a stored date and %d a place", *misses)
     return star.resolved(keyed)

@@ -9,12 +9,13 @@ from pyspark.sql import functions as F
 from starmart.errors import LoadRefused
 from starmart.functions.dates import parse_date
 from starmart.functions.text import any_too_long, row_id_number
-from starmart.operators import cleaning, staging, star
+from starmart.operators import cleaning, reports, staging, star
+from starmart.operators.constraints import require_valid
 from starmart.operators.numbering import with_rising_number
 from starmart.operators.shaping import fingerprint
 from starmart.plans.clean import QUARANTINED_LINES
 from starmart.runtime import concurrently, materialize
-from starmart.schema import DATES, FACTS, LOCATIONS, NATURAL_KEYS, PRODUCTS, Table
+from starmart.schema import DATES, FACTS, LOCATIONS, NATURAL_KEYS, PRODUCTS, Star, Table
 from starmart.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -22,11 +23,22 @@ log = logging.getLogger(__name__)
 QUARANTINED_FACTS = "quarantined_facts"
 
 
-def append_facts(staged: DataFrame, warehouse: Warehouse, strict: bool = False) -> DataFrame:
+def append_star(added: Star, warehouse_dir: str) -> None:
+    """Append rows to all five tables, or raise ``LoadRefused`` if the result would break a rule."""
+    warehouse = Warehouse(added.facts.sparkSession, warehouse_dir)
+    stored = (df.select(*table.columns) for table, df in warehouse.star().tables().items())
+    require_valid(Star(*map(DataFrame.unionByName, stored, added)))
+    for table, df in added.tables().items():
+        warehouse.add_rows(table, df)
+    warehouse.publish()
+
+
+def append_facts(staged: DataFrame, warehouse_dir: str, strict: bool = False) -> DataFrame:
     """Append the staged facts that break no rule; return every staged row with its ``verdict``.
 
     The other rows are quarantined, or with ``strict`` make the whole file raise ``LoadRefused``.
     """
+    warehouse = Warehouse(staged.sparkSession, warehouse_dir)
     verdicts = materialize(staging.verdicts_for_append(staged, warehouse.star()))
     refused = dict(verdicts.groupBy("verdict").count().collect())
     n_accepted = refused.pop(staging.ACCEPTED, 0)
@@ -41,8 +53,9 @@ def append_facts(staged: DataFrame, warehouse: Warehouse, strict: bool = False)
     return verdicts
 
 
-def upsert_facts(staged: DataFrame, warehouse: Warehouse) -> DataFrame:
+def upsert_facts(staged: DataFrame, warehouse_dir: str) -> DataFrame:
     """Merge late and corrected facts by ``row_id``; return those that changed the table."""
+    warehouse = Warehouse(staged.sparkSession, warehouse_dir)
     verdicts = materialize(staging.verdicts_for_upsert(staged, warehouse.star()))
     writes = [
         partial(_upsert, _accepted(verdicts), warehouse, FACTS),
@@ -53,36 +66,40 @@ def upsert_facts(staged: DataFrame, warehouse: Warehouse) -> DataFrame:
     return changes
 
 
-def upsert_products(lines: DataFrame, warehouse: Warehouse) -> DataFrame:
+def upsert_products(lines: DataFrame, warehouse_dir: str) -> DataFrame:
     """Describe each product as its latest line does; return the new and the changed products."""
+    warehouse = Warehouse(lines.sparkSession, warehouse_dir)
     changes = _upsert(star.latest_descriptions(lines, PRODUCTS), warehouse, PRODUCTS)
     warehouse.publish()
     return changes
 
 
-def extend_dimension(lines: DataFrame, warehouse: Warehouse, table: Table) -> DataFrame:
+def extend_dimension(lines: DataFrame, warehouse_dir: str, table: Table) -> DataFrame:
     """Add the lines' new dates or places; return the whole dimension with ``is_new``."""
+    warehouse = Warehouse(lines.sparkSession, warehouse_dir)
     added = _add_members(star.members_of(cleaning.with_parsed_date(lines), table), warehouse, table)
     warehouse.publish()
     marks = added.select(table.key, F.lit(True).alias("is_new"))
     return warehouse.table(table).join(marks, table.key, "left").fillna({"is_new": False})
 
 
-def append_lines(lines: DataFrame, warehouse: Warehouse) -> None:
-    """Add an order file to the warehouse, leaving all stored rows and keys as they are.
+def append_lines(lines: DataFrame, warehouse_dir: str) -> DataFrame:
+    """Add an order file, leaving stored rows and keys as they are; return how each table grew.
 
     Valid lines that have a date and no over-long text become facts; the others are quarantined.
     A new product or order is described by its first loaded line. The warehouse remembers the
     file by its content and ignores it the next time.
     """
     spark, mark = lines.sparkSession, order_file_mark(lines)
+    warehouse = Warehouse(spark, warehouse_dir)
+    before = warehouse.star()
     if mark in warehouse.marks:
         log.info("these lines were loaded in version %s already", warehouse.marks[mark])
-        return
+        return reports.growth(before, before)
     loaded, rejected = _screened(lines)
 
     def number_lines() -> DataFrame:
-        highest = warehouse.table(FACTS).agg(F.max(row_id_number(F.col("row_id")))).first()[0]
+        highest = before.facts.agg(F.max(row_id_number(F.col("row_id")))).first()[0]
         return _screened(with_rising_number(lines, "line_id", "line_id", (highest or 0) + 1))[0]
 
     def extend_dimensions() -> None:
@@ -95,6 +112,7 @@ def append_lines(lines: DataFrame, warehouse: Warehouse) -> None:
     warehouse.add_rows(FACTS, facts)
     warehouse.marks[mark] = warehouse.version + 1
     warehouse.publish()
+    return reports.growth(before, warehouse.star())
 
 
 def order_file_mark(lines: DataFrame) -> str:

@@ -2,9 +2,10 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.errors import InputError
 from starmart.operators import views
 from starmart.operators.shaping import sum_by
 from starmart.runtime import concurrently, materialize
@@ -15,9 +16,11 @@ MONTHLY_TOTALS = "monthly_totals"
 MERGED_ROW_IDS = "merged_row_ids"
 
 
-def store_summary(star: Star, store: TableStore) -> None:
+def store_summary(star: Star, summary_dir: str) -> None:
     """Publish the summary of all the star's facts, with no late facts merged yet."""
-    store.replace(MONTHLY_TOTALS, views.monthly_totals(star).withColumn("new_lines", F.lit(0)))
+    store = TableStore(star.facts.sparkSession, summary_dir)
+    none_yet = F.lit(0).cast("long")
+    store.replace(MONTHLY_TOTALS, views.monthly_totals(star).withColumn("new_lines", none_yet))
     store.entries.pop(MERGED_ROW_IDS, None)
     store.publish()
 
@@ -31,12 +34,15 @@ def add_facts(facts: DataFrame, star: Star, store: TableStore) -> None:
     store.replace(MONTHLY_TOTALS, monthly)
 
 
-def merge_late_facts(staged: DataFrame, star: Star, store: TableStore) -> None:
+def merge_late_facts(staged: DataFrame, star: Star, summary_dir: str) -> None:
     """Fold in the distinct staged facts whose ``row_id`` the summary does not contain yet.
 
     ``star`` is the state from which the summary was stored. The ids of merged facts are published
     together with the totals, so the same file adds nothing the second time.
     """
+    store = TableStore(staged.sparkSession, summary_dir)
+    if MONTHLY_TOTALS not in store:
+        raise InputError(f"{summary_dir} holds no summary to merge into")
     known = star.facts.select("row_id")
     if MERGED_ROW_IDS in store:
         known = known.unionByName(store.read(MERGED_ROW_IDS))
@@ -49,6 +55,6 @@ def merge_late_facts(staged: DataFrame, star: Star, store: TableStore) -> None:
     store.publish()
 
 
-def read_summary(store: TableStore) -> DataFrame:
+def read_summary(spark: SparkSession, summary_dir: str) -> DataFrame:
     """The columns of the monthly view, plus ``new_lines``: the lines added since it was stored."""
-    return views.monthly_figures(store.read(MONTHLY_TOTALS), "new_lines")
+    return views.monthly_figures(TableStore(spark, summary_dir).read(MONTHLY_TOTALS), "new_lines")

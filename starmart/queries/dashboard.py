@@ -1,6 +1,7 @@
 """The dashboard's figures for every saved filter."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starmart.operators import panels, slices, views
 from starmart.operators.shaping import ascending, highest_first
@@ -63,8 +64,9 @@ FROM {_SLICES} GROUP BY ALL ORDER BY filter_id, total_sales DESC, category"""
 
 def slice_loss_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each filter's lines lose money, and which percentage."""
-    figures = panels.headlines(_sliced(spark, data_dir)).withColumnRenamed("total_orders", "total_tx")
-    return figures.select("filter_id", "total_tx", "loss_tx", "loss_pct")
+    return panels.headlines(_sliced(spark, data_dir)).select(
+        "filter_id", F.col("total_orders").alias("total_tx"), "loss_tx", "loss_pct"
+    )
 
 
 SLICE_LOSS_SHARE_SQL = f"""

@@ -85,8 +85,9 @@ JOIN ({BUILD_LOCATION_DIMENSION_SQL}) p ON {_SAME_PLACE}"""
 def resolve_warehouse_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The stored date and location keys of the lines for which both exist."""
     tables = (read_table(spark, data_dir, table) for table in (ORDER_LINES, DATES, LOCATIONS))
-    keyed = clean.resolve_keys(*tables)
-    return keyed.select("line_id", "date_id", "location_id", "order_id", "product_id", "customer_id")
+    return clean.resolve_keys(*tables).select(
+        "line_id", "date_id", "location_id", "order_id", "product_id", "customer_id"
+    )
 
 
 RESOLVE_WAREHOUSE_KEYS_SQL = f"""
@@ -132,9 +133,9 @@ GROUP BY l.country, l.city, l.state, l.region"""
 
 def upsert_product_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     """The product dimension after taking over the order file's latest descriptions."""
-    warehouse = _stored_copy(spark, data_dir, PRODUCTS)
-    changes = incremental.upsert_products(read_table(spark, data_dir, ORDER_LINES), warehouse)
-    return staging.with_change(warehouse.table(PRODUCTS), changes, PRODUCTS)
+    root = _stored_copy(spark, data_dir, PRODUCTS)
+    changes = incremental.upsert_products(read_table(spark, data_dir, ORDER_LINES), root)
+    return staging.with_change(Warehouse(spark, root).table(PRODUCTS), changes, PRODUCTS)
 
 
 UPSERT_PRODUCT_DIMENSION_SQL = """
@@ -155,5 +156,6 @@ def _members(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     return star.members_of(lines, table)
 
 
-def _stored_copy(spark: SparkSession, data_dir: str, table: Table) -> Warehouse:
-    return Warehouse.starting_from(spark, data_dir, scratch_folder(spark, "warehouse"), [table])
+def _stored_copy(spark: SparkSession, data_dir: str, table: Table) -> str:
+    root = scratch_folder(spark, "warehouse")
+    return Warehouse.starting_from(spark, data_dir, root, [table]).root

@@ -9,7 +9,7 @@ from starmart.ml import scoring
 from starmart.ml.dataset import Holdout, stored_model_rows
 from starmart.ml.features import LABEL, FeatureSpace
 from starmart.ml.models import FOREST, Classifier, load_model
-from starmart.ml.neighbours import APPROXIMATE_REACH, NeighbourIndex
+from starmart.ml.neighbours import NeighbourIndex
 from starmart.ml.trees import Forest
 from starmart.operators.shaping import union_all
 from starmart.operators.views import line_view
@@ -60,7 +60,8 @@ spread AS (
            coalesce(nullif(var_pop(sales), 0), 1) AS v_sales, count(*) AS n
     FROM model_rows),
 both_sides AS (
-    FROM model_rows UNION ALL BY NAME SELECT DISTINCT * FROM prediction_requests WHERE {HAS_INPUTS}),
+    FROM model_rows
+    UNION ALL BY NAME SELECT DISTINCT * FROM prediction_requests WHERE {HAS_INPUTS}),
 counted AS (
     SELECT *, [count(row_id) OVER (PARTITION BY category),
                count(row_id) OVER (PARTITION BY sub_category),
@@ -91,9 +92,9 @@ FROM votes"""
 
 
 def approx_nearest_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Five warehouse lines like each complete request, from a search that visits fewer leaves."""
+    """Five warehouse lines like each complete request, the truly nearest for 92% or more."""
     requests = _complete_requests(spark, data_dir)
-    neighbours = _neighbour_index(spark, data_dir).nearest(requests, APPROXIMATE_REACH)
+    neighbours = _neighbour_index(spark, data_dir).approximately_nearest(requests)
     return neighbours.withColumnRenamed("query", "request_id")
 
 

@@ -38,7 +38,7 @@ def stream_monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """The monthly summary once all facts have arrived. It equals the monthly view."""
     output, star = scratch_folder(spark, "stream"), read_star(spark, data_dir)
     jobs.summarize_facts(spark, _feed(data_dir, FACTS), star, output).awaitTermination()
-    return read_summary(TableStore(spark, output)).drop("new_lines")
+    return read_summary(spark, output).drop("new_lines")
 
 
 def stream_slice_kpis(spark: SparkSession, data_dir: str) -> DataFrame:

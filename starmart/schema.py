@@ -72,6 +72,13 @@ ORDER_LINES = Table.of(
     profit=DOUBLE,
 )
 UPLOADS = Table.of("csv_uploads", upload_id=LONG, received_at=TIMESTAMP, csv_data=TEXT)
+UPLOADED_RECORDS = Table.of(
+    "uploaded_records",
+    upload_id=LONG,
+    record_no=INT,
+    **{field.name: field.dataType for field in ORDER_LINES.schema[1:]} | {"order_date": DATE},
+    reason=TEXT,
+)
 
 DATES = Table.of(
     "dimension_date",

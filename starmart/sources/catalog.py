@@ -33,11 +33,9 @@ def publish_views(warehouse: Warehouse, database: str) -> None:
     version to the next in a single step.
     """
     tables = {table.name: _select_from_files(warehouse, table) for table in STAR_TABLES}
-    named_tables = ", ".join(f"{name} AS ({query})" for name, query in tables.items())
+    prelude = "WITH " + ", ".join(f"{name} AS ({query})" for name, query in tables.items())
     year = "f.year" if "year" in warehouse.table(FACTS).columns else "d.year"
-    analyses = {
-        name: f"WITH {named_tables} {query.format(year=year)}" for name, query in _DEFINITIONS.items()
-    }
+    analyses = {name: prelude + query.format(year=year) for name, query in _DEFINITIONS.items()}
     warehouse.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)}")
     for name, query in (tables | analyses).items():
         warehouse.spark.sql(f"CREATE OR REPLACE VIEW {_quoted(database)}.{name} AS {query}")

@@ -1,5 +1,6 @@
 """Headered CSV files, read by column name and written so that every value survives."""
 
+import re
 from collections.abc import Mapping
 
 from pyspark.errors import AnalysisException
@@ -41,16 +42,13 @@ def read_csv(
     """
     headers = headers or {name: name for name in table.columns}
     options = {**READ_OPTIONS, "multiLine": quoted_line_breaks}
-    try:
-        found = spark.read.options(**options).csv(path).columns
-    except AnalysisException as error:
-        raise InputError(f"no CSV input at {path}") from error
+    found = _open(spark, path, options).columns
     if missing := [header for header in headers.values() if header not in found]:
         raise InputError(f"the header of {path} lacks {', '.join(missing)}")
     types = {header: table.schema[name].dataType for name, header in headers.items()}
     schema = StructType([StructField(header, types.get(header, TEXT)) for header in found])
     scan = spark.read.options(**options).schema(schema).csv(path)
-    return without_nan(scan.select(*(F.col(header).alias(name) for name, header in headers.items())))
+    return without_nan(scan.select([F.col(header).alias(name) for name, header in headers.items()]))
 
 
 def read_order_csv(spark: SparkSession, path: str, quoted_line_breaks: bool = True) -> DataFrame:
@@ -59,6 +57,19 @@ def read_order_csv(spark: SparkSession, path: str, quoted_line_breaks: bool = Tr
     return with_file_position(records, ORDER_LINES.key)
 
 
+def read_unknown_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Any headered CSV, with snake_case names and types guessed in an extra pass."""
+    scan = _open(spark, path, {**READ_OPTIONS, "inferSchema": True})
+    return without_nan(scan.toDF(*(re.sub(r"\W+", "_", name).lower() for name in scan.columns)))
+
+
 def write_csv(df: DataFrame, path: str) -> None:
     """Write a new folder of headered UTF-8 CSV files. Null and empty text become empty fields."""
     df.write.options(**WRITE_OPTIONS).csv(path)
+
+
+def _open(spark: SparkSession, path: str, options: Mapping[str, object]) -> DataFrame:
+    try:
+        return spark.read.options(**options).csv(path)
+    except AnalysisException as error:
+        raise InputError(f"no CSV input at {path}") from error

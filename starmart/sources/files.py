@@ -1,7 +1,6 @@
 """Small file operations on whichever file system Spark is configured to reach."""
 
 import uuid
-from collections.abc import Iterator
 
 from pyspark.sql import SparkSession
 
@@ -10,8 +9,7 @@ class Folder:
     """A folder on a Hadoop-compatible file system. It need not exist yet."""
 
     def __init__(self, spark: SparkSession, path: str):
-        self._jvm = spark._jvm
-        self._hadoop_path = getattr(self._jvm, "org.apache.hadoop.fs.Path")
+        self._hadoop_path = spark._jvm.org.apache.hadoop.fs.Path
         location = self._hadoop_path(str(path))
         self._fs = location.getFileSystem(spark._jsc.hadoopConfiguration())
         self._location = self._fs.makeQualified(location)
@@ -23,16 +21,12 @@ class Folder:
     def has(self, name: str) -> bool:
         return self._fs.exists(self._child(name))
 
-    def names(self, descending: bool = False) -> Iterator[str]:
+    def names(self) -> list[str]:
         """The sorted entries of the folder, without hidden and marker files."""
         if not self.exists():
-            return
-        entries = self._fs.listStatus(self._location)
-        self._jvm.java.util.Arrays.sort(entries)
-        for entry in reversed(entries) if descending else entries:
-            name = entry.getPath().getName()
-            if not name.startswith((".", "_")):
-                yield name
+            return []
+        names = (entry.getPath().getName() for entry in self._fs.listStatus(self._location))
+        return sorted(name for name in names if not name.startswith((".", "_")))
 
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._child(name))

@@ -22,6 +22,7 @@ WRITE_ATTEMPTS = 3
 # places may be skewed, so every table gets an evenly spread hash of its key for the purpose.
 SHARD = "shard"
 SHARDS = 4096
+SPLIT_COLUMNS = (SHARD, "date_id", "location_id", "order_date")
 
 
 def embedded_url(spark: SparkSession) -> str | None:
@@ -93,7 +94,11 @@ class Database:
     def _read(self, spark: SparkSession, table: Table) -> DataFrame:
         reader = spark.read.format("jdbc").options(**self.options, dbtable=table.name)
         rows = reader.load()
-        if SHARD in rows.columns:
-            bounds = {"lowerBound": 0, "upperBound": SHARDS, "numPartitions": self.connections}
-            rows = reader.load(partitionColumn=SHARD, **bounds)
+        # A table written by another tool has no shard, but most have a numeric or date column.
+        if by := next((name for name in SPLIT_COLUMNS if name in rows.columns), None):
+            extremes = f'SELECT min("{by}") AS low, max("{by}") AS high FROM {table.name}'
+            low, high = (0, SHARDS) if by == SHARD else self.query(spark, extremes).first()
+            if low is not None:
+                bounds = {"lowerBound": low, "upperBound": high, "numPartitions": self.connections}
+                rows = reader.load(partitionColumn=by, **bounds)
         return without_nan(rows.select(*(F.col(f.name).cast(f.dataType) for f in table.schema)))

@@ -46,8 +46,8 @@ class TableStore:
         self.entries: dict[str, Entry] = {}
         self.marks: dict[str, object] = {}
         self._versions = Folder(spark, f"{self.root}/{versions}")
-        if latest := next(self._versions.names(descending=True), None):
-            state = json.loads(self._versions.read_text(latest))
+        if published := self._versions.names():
+            state = json.loads(self._versions.read_text(published[-1]))
             self.version = state["version"]
             self.entries = {name: Entry(**entry) for name, entry in state["entries"].items()}
             self.marks = state["marks"]
@@ -132,7 +132,8 @@ class TableStore:
 
     def unused_folders(self) -> list[str]:
         """Folders of older versions and of unfinished jobs. Removing them is up to the owner."""
-        used = {tuple(path.split("/")[:2]) for entry in self.entries.values() for path in entry.paths}
+        paths = (path for entry in self.entries.values() for path in entry.paths)
+        used = {tuple(path.split("/")[:2]) for path in paths}
         return [
             f"{self.root}/{name}/{write}"
             for name in Folder(self.spark, self.root).names()

@@ -5,42 +5,47 @@ from pyspark.sql import functions as F
 
 from starmart.functions.csv_fields import split_fields, typed_field
 from starmart.operators.cleaning import failed_rule
-from starmart.runtime import task_count
 from starmart.schema import CSV_HEADERS, ORDER_LINES
 
 RECORD_KEY = ("upload_id", "record_no")
 
 
 def parse_uploads(uploads: DataFrame) -> DataFrame:
-    """One row per record of each upload, with ``status`` 'ok', 'malformed' or 'bad_header'.
+    """The parsed records of each upload, once however often it was delivered.
 
-    An upload that was delivered several times counts once. Fields are bound by the upload's own
-    header, and only 'ok' rows have them. Records are spread over the cluster before they are
-    parsed, so one very large upload does not hold up a single task.
+    Copies are dropped record by record. The same shuffle then also spreads a very large upload
+    over many tasks before it is parsed.
     """
-    width = len(CSV_HEADERS)
-    texts = uploads.select("upload_id", "csv_data").dropDuplicates(["upload_id"])
-    lines = texts.select("upload_id", F.array_remove(F.split("csv_data", r"\r?\n"), "").alias("all"))
-    headed = lines.withColumn("header", split_fields(F.get("all", 0), width))
+    return parse_records(split_records(uploads).distinct())
+
+
+def split_records(uploads: DataFrame) -> DataFrame:
+    """The non-empty lines after each header, with the ``places`` that it gives the columns."""
+    texts = F.array_remove(F.split("csv_data", r"\r?\n"), "")
     places = F.array(*(F.array_position("header", name) for name in CSV_HEADERS.values()))
-    records = (
-        headed.withColumn("places", places.cast("array<tinyint>"))
-        .select("upload_id", "places", F.posexplode("all").alias("record_no", "line"))
+    return (
+        uploads.select("upload_id", texts.alias("texts"))
+        .withColumn("header", split_fields(F.get("texts", 0), len(CSV_HEADERS)))
+        .withColumn("places", places.cast("array<tinyint>"))
+        .select("upload_id", "places", F.posexplode("texts").alias("record_no", "text"))
         .where(F.col("record_no") > 0)
-        .repartition(task_count(uploads.sparkSession), *RECORD_KEY)
     )
-    good_header = F.coalesce(F.array_min("places") > 0, F.lit(False))
-    split = records.withColumn("fields", F.when(good_header, split_fields(F.col("line"), width)))
-    status = F.when(~good_header, "bad_header").when(F.isnull("fields"), "malformed").otherwise("ok")
+
+
+def parse_records(records: DataFrame) -> DataFrame:
+    """Give each record a ``status``: 'bad_header', 'malformed', or 'ok' with typed columns."""
+    bad_header = F.coalesce(F.array_min("places") == 0, F.lit(True))
+    fields = F.when(~bad_header, split_fields(F.col("text"), len(CSV_HEADERS)))
+    status = F.when(bad_header, "bad_header").when(F.isnull("fields"), "malformed").otherwise("ok")
     columns = (
         typed_field(F.get("fields", F.get("places", i) - 1), field.dataType).alias(field.name)
         for i, field in enumerate(ORDER_LINES.schema[name] for name in CSV_HEADERS)
     )
+    split = records.withColumn("fields", fields)
     return split.select(*RECORD_KEY, status.alias("status"), *columns)
 
 
-def judge_uploads(uploads: DataFrame) -> DataFrame:
-    """The parsed records with the ``reason`` to set each aside, null for a clean line."""
+def with_reason(parsed: DataFrame) -> DataFrame:
+    """Replace the status by the ``reason`` to set a record aside, null for a clean line."""
     unread = F.when(F.col("status") != "ok", F.col("status"))
-    judged = parse_uploads(uploads).withColumn("reason", F.coalesce(unread, failed_rule()))
-    return judged.drop("status")
+    return parsed.withColumn("reason", F.coalesce(unread, failed_rule())).drop("status")

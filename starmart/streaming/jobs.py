@@ -14,27 +14,22 @@ from starmart.ml import scoring
 from starmart.ml.models import FOREST, load_model
 from starmart.operators import cleaning, panels, slices, totals
 from starmart.plans import summary
-from starmart.schema import DATE, FACTS, INT, LONG, ORDER_LINES, REQUESTS, TEXT, UPLOADS, Star, Table
+from starmart.schema import FACTS, ORDER_LINES, REQUESTS, UPLOADED_RECORDS, UPLOADS, Star
 from starmart.sources.parquet import read_table
 from starmart.sources.store import TableStore
-from starmart.sources.uploads import judge_uploads
+from starmart.sources.uploads import RECORD_KEY, parse_records, split_records, with_reason
 from starmart.streaming.feed import Feed, thin_out
 
 SLICE_FIGURES = "slice_figures"
 DAILY_QUALITY = "daily_quality"
-UPLOADED_RECORDS = Table.of(
-    "uploaded_records",
-    upload_id=LONG,
-    record_no=INT,
-    **{field.name: field.dataType for field in ORDER_LINES.schema[1:]} | {"order_date": DATE},
-    reason=TEXT,
-)
 
 
 def ingest_uploads(spark: SparkSession, uploads: Feed, output_dir: str) -> StreamingQuery:
     """Append the records of each upload once, the clean ones apart from the quarantined."""
-    texts = uploads.read(spark, UPLOADS).select("upload_id", "csv_data")
-    records = cleaning.with_parsed_date(judge_uploads(thin_out(texts, "upload_id")))
+    texts = thin_out(uploads.read(spark, UPLOADS).select("upload_id", "csv_data"), "upload_id")
+    split = split_records(texts.dropDuplicates(["upload_id"]))
+    parsed = parse_records(split.repartition(*RECORD_KEY))
+    records = cleaning.with_parsed_date(with_reason(parsed))
     return uploads.append_rows(records, output_dir, UPLOADED_RECORDS, "reason")
 
 
@@ -43,7 +38,9 @@ def read_ingested(spark: SparkSession, output_dir: str) -> tuple[DataFrame, Data
     return cleaning.split_by_reason(read_table(spark, output_dir, UPLOADED_RECORDS))
 
 
-def summarize_facts(spark: SparkSession, facts: Feed, star: Star, output_dir: str) -> StreamingQuery:
+def summarize_facts(
+    spark: SparkSession, facts: Feed, star: Star, output_dir: str
+) -> StreamingQuery:
     """Keep the monthly summary of the arriving facts, described by the star's dimensions.
 
     Each batch is joined and summed as a batch query, in which Spark can split a hot product, and
@@ -85,8 +82,9 @@ def track_quality(spark: SparkSession, lines: Feed, output_dir: str) -> Streamin
         F.lit(1).alias("lines"),
         cleaning.failed_rule().isNotNull().cast("int").alias("invalid"),
     )
-    digests = thin_out(arriving.select("order_date", cleaning.line_digest().alias("digest")), "digest")
-    firsts = digests.dropDuplicates(["digest"]).select("order_date", F.lit(1).alias("firsts"))
+    digests = arriving.select("order_date", cleaning.line_digest().alias("digest"))
+    distinct = thin_out(digests, "digest").dropDuplicates(["digest"])
+    firsts = distinct.select("order_date", F.lit(1).alias("firsts"))
     events = cleaning.with_parsed_date(counted.unionByName(firsts, allowMissingColumns=True))
     quality = events.groupBy("order_date").agg(
         F.count("lines").alias("n_lines"),

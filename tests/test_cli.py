@@ -14,6 +14,14 @@ def test_every_command_explains_itself(command, capsys):
     assert command.__doc__.split()[0] in capsys.readouterr().out
 
 
+def test_any_csv_can_be_profiled(spark, tmp_path, capsys):
+    (tmp_path / "stock.csv").write_text("Shelf No.,Units\nA,1\nB,2\nB,3\n,10\n")
+    assert cli.main(["profile", str(tmp_path / "stock.csv")]) == 0
+    printed = capsys.readouterr().out.replace(" ", "")
+    assert "|shelf_no_|string|3|1|" in printed
+    assert "|units|1.75|4.75|-2.75|9.25|1|" in printed
+
+
 def test_commands_work_on_one_warehouse_and_signal_failure(spark, tmp_path, folder, capsys):
     warehouse = str(tmp_path / "warehouse")
     assert cli.main(["report", warehouse]) == cli.FAILED

@@ -52,7 +52,8 @@ def test_levels_come_from_all_rows_and_scaling_from_the_training_rows(spark, fol
     space.save(spark, folder)
     assert FeatureSpace.load(spark, folder) == space
 
-    encoded = space.with_vector(keyed_lines(spark, {"region": ""}, {"region": "B", "category": "x"}))
+    unseen = {"region": "B", "category": "Hats "}
+    encoded = space.with_vector(keyed_lines(spark, {"region": ""}, unseen))
     assert [list(vector) for vector in column(encoded, VECTOR, "line_id")] == [
         [0, 1, 100, 1, 1, 1, 1, 0, 0],
         [0, 1, 100, 0, 1, 1, 0, 0, 0],

@@ -79,7 +79,8 @@ def test_fields_split_as_python_splits_them_for_every_short_line(spark):
 
     lines = ["".join(chars) for n in range(1, 8) for chars in itertools.product('a,"', repeat=n)]
     lines += ['a\\,"b\\", é ', f'"{"x" * 50_000}","{"x" + chr(34) * 20_000}",']
-    assert evaluate(spark, split_fields(F.col("value"), 3), lines) == {t: python_fields(t) for t in lines}
+    expected = {text: python_fields(text) for text in lines}
+    assert evaluate(spark, split_fields(F.col("value"), 3), lines) == expected
 
 
 def test_numbers_must_be_decimal_numerals(spark):

@@ -3,11 +3,10 @@
 import pytest
 
 from starmart.errors import LoadRefused
-from starmart.operators import constraints, reports, views
+from starmart.operators import constraints, views
 from starmart.plans import incremental, summary
 from starmart.plans.clean import QUARANTINED_LINES
 from starmart.schema import DATES, FACTS, LOCATIONS, PLACE, PRODUCTS
-from starmart.sources.store import TableStore
 from starmart.sources.warehouse import Warehouse
 from tests.building import NAN, column, fact, frame, lines_frame, small_star, small_warehouse
 from tests.comparing import assert_rows
@@ -23,6 +22,15 @@ def reopened(warehouse):
     return Warehouse(warehouse.spark, warehouse.root)
 
 
+def test_five_tables_are_appended_together_or_not_at_all(spark, folder):
+    Warehouse.empty(spark, folder)
+    star = small_star(spark, fact("R1"))
+    incremental.append_star(star, folder)
+    with pytest.raises(LoadRefused, match="repeated_key"):
+        incremental.append_star(star, folder)
+    assert_rows(views.line_view(Warehouse(spark, folder).star()), views.line_view(star).collect())
+
+
 def test_appending_judges_every_row_and_adds_nothing_twice(spark, warehouse):
     judged = [
         (fact("A", order_id=None, customer_id="C" * 20 + " ", sales=NAN), "accepted"),
@@ -36,12 +44,12 @@ def test_appending_judges_every_row_and_adds_nothing_twice(spark, warehouse):
     ]
     staged = frame(spark, FACTS, (row for row, _ in judged))
     with pytest.raises(LoadRefused):
-        incremental.append_facts(staged, warehouse, strict=True)
+        incremental.append_facts(staged, warehouse.root, strict=True)
     assert (reopened(warehouse).version, warehouse.unused_folders()) == (1, [])
 
-    verdicts = incremental.append_facts(staged, warehouse)
+    verdicts = incremental.append_facts(staged, warehouse.root)
     assert_rows(verdicts.select("row_id", "verdict"), [(r["row_id"], v) for r, v in judged])
-    incremental.append_facts(staged, reopened(warehouse))
+    incremental.append_facts(staged, warehouse.root)
     current = reopened(warehouse)
     assert column(current.table(FACTS), "row_id") == ["A", "ROW_100000", "ROW_99999", "legacy"]
     assert current.read(incremental.QUARANTINED_FACTS).count() == 7
@@ -51,13 +59,14 @@ def test_an_upsert_is_all_or_nothing_and_can_be_repeated(spark, warehouse, monke
     rows = [fact("ROW_99999", sales=None), fact("ROW_100000", profit=NAN, discount=-0.0)]
     rows += [fact("A"), fact("A"), fact("legacy", sales=1.0), fact("legacy", date_id=99)]
     staged, before = frame(spark, FACTS, rows), warehouse.table(FACTS).collect()
-    monkeypatch.setattr(warehouse, "publish", lambda: None)
-    incremental.upsert_facts(staged, warehouse)
+    with monkeypatch.context() as stopped_before_publishing:
+        stopped_before_publishing.setattr(Warehouse, "publish", lambda self: None)
+        incremental.upsert_facts(staged, warehouse.root)
     assert_rows(reopened(warehouse).table(FACTS), before)
 
-    changes = incremental.upsert_facts(staged, reopened(warehouse))
+    changes = incremental.upsert_facts(staged, warehouse.root)
     assert_rows(changes.select("row_id", "change"), [("A", "inserted"), ("ROW_99999", "updated")])
-    assert incremental.upsert_facts(staged, reopened(warehouse)).isEmpty()
+    assert incremental.upsert_facts(staged, warehouse.root).isEmpty()
     current = reopened(warehouse)
     assert column(current.table(FACTS), "sales", "row_id") == [100.0, 100.0, None, 100.0]
     assert column(current.read(incremental.QUARANTINED_FACTS), "verdict") == ["repeated_key"] * 2
@@ -73,13 +82,12 @@ def test_an_order_file_is_added_once_under_new_keys(spark, warehouse):
         {"product_id": "P3", "category": "Second", "city": None},
         {"category": "Stored already"},
     )
-    before = warehouse.star()
-    incremental.append_lines(lines, warehouse)
-    incremental.append_lines(lines.repartition(3), reopened(warehouse))
+    assert column(incremental.append_lines(lines, warehouse.root), "rows_added") == [1, 1, 1, 1, 3]
+    again = incremental.append_lines(lines.repartition(3), warehouse.root)
+    assert column(again, "rows_added") == [0] * 5
     current = reopened(warehouse)
-    assert column(reports.growth(before, current.star()), "rows_added") == [1, 1, 1, 1, 3]
     assert column(current.table(PRODUCTS), "category", "product_id") == ["Hats", "Shoes", "First"]
-    added = current.table(FACTS).exceptAll(before.facts)
+    added = current.table(FACTS).exceptAll(warehouse.table(FACTS))
     assert column(added, "row_id") == ["ROW_100031", "ROW_100041", "ROW_100051"]
     assert views.line_view(current.star()).count() == 6
     assert column(current.read(QUARANTINED_LINES), "reason") == ["date", "discount", "too_long"]
@@ -88,26 +96,26 @@ def test_an_order_file_is_added_once_under_new_keys(spark, warehouse):
 
 def test_an_empty_warehouse_takes_its_first_file(spark, folder):
     warehouse = Warehouse.empty(spark, folder)
-    incremental.append_lines(lines_frame(spark, {}), warehouse)
-    keys = warehouse.table(FACTS).select("row_id", "date_id", "location_id", "year")
+    incremental.append_lines(lines_frame(spark, {}), warehouse.root)
+    keys = reopened(warehouse).table(FACTS).select("row_id", "date_id", "location_id", "year")
     assert_rows(keys, [("ROW_00001", 1, 1, 2024)])
 
 
 @pytest.mark.parametrize(("table", "new_keys"), [(DATES, [8, 9]), (LOCATIONS, [3])])
 def test_a_dimension_grows_after_its_highest_key_and_only_once(spark, warehouse, table, new_keys):
-    nowhere = dict.fromkeys(PLACE)
-    lines = lines_frame(spark, {}, {"order_date": "5/5/2025", **nowhere}, {"order_date": "1/1/2001"})
-    extended = incremental.extend_dimension(lines, warehouse, table)
+    later_and_nowhere = {"order_date": "5/5/2025", **dict.fromkeys(PLACE)}
+    lines = lines_frame(spark, {}, later_and_nowhere, {"order_date": "1/1/2001"})
+    extended = incremental.extend_dimension(lines, warehouse.root, table)
     assert column(extended.where("is_new"), table.key) == new_keys
-    again = incremental.extend_dimension(lines, reopened(warehouse), table)
+    again = incremental.extend_dimension(lines, warehouse.root, table)
     assert column(again, "is_new") == [False] * extended.count()
 
 
 def test_products_take_their_latest_description_once(spark, warehouse):
     lines = lines_frame(spark, {}, {"category": None}, {"product_id": "P3"})
-    changes = incremental.upsert_products(lines, warehouse)
+    changes = incremental.upsert_products(lines, warehouse.root)
     assert column(changes, "change", "product_id") == ["updated", "inserted"]
-    assert incremental.upsert_products(lines, reopened(warehouse)).isEmpty()
+    assert incremental.upsert_products(lines, warehouse.root).isEmpty()
     products = reopened(warehouse).table(PRODUCTS)
     assert column(products, "category", "product_id") == [None, "Shoes", "Hats"]
 
@@ -117,10 +125,10 @@ def test_a_merged_summary_equals_a_fresh_one_however_often_a_file_comes(spark, f
     late = [fact("L1", profit=-70.0), fact("L1", date_id=2), fact("L2", sales=0.0, order_id="O9")]
     ignored = [fact("R1", sales=5.0), fact(None), late[0]]
     star = small_star(spark, *stored)
-    summary.store_summary(star, TableStore(spark, folder))
+    summary.store_summary(star, folder)
     for _ in range(2):
-        summary.merge_late_facts(frame(spark, FACTS, late + ignored), star, TableStore(spark, folder))
-    merged = summary.read_summary(TableStore(spark, folder))
+        summary.merge_late_facts(frame(spark, FACTS, late + ignored), star, folder)
+    merged = summary.read_summary(spark, folder)
     fresh = views.monthly_view(small_star(spark, *stored, *late))
     assert_rows(merged.drop("new_lines"), fresh.collect())
     assert column(merged, "new_lines", "year") == [1, 2]

@@ -1,10 +1,13 @@
 """The jobs that replace a warehouse."""
 
+import shutil
+from urllib.parse import urlparse
+
 import pytest
 
 from starmart.errors import InputError, LoadRefused
-from starmart.operators import constraints, star, views
-from starmart.plans import load, prepare, rebuild
+from starmart.operators import star, views
+from starmart.plans import incremental, load, prepare, rebuild
 from starmart.schema import DATES, FACTS, LOCATIONS, PRODUCTS, STAR_TABLES, UPLOADS
 from starmart.sources.store import TableStore
 from starmart.sources.warehouse import Warehouse
@@ -49,7 +52,7 @@ def test_prepared_files_load_into_a_warehouse(spark, tmp_path, folder):
     assert_rows(prepared.read("unreadable_dates"), [("soon", 1, 3)])
     assert_rows(prepared.read("margin_by_category"), [("Hats", 10.0)])
 
-    warehouse = load.load_star_files(spark, folder, str(tmp_path / "warehouse"))
+    warehouse = load.load_star(load.read_star_csv(spark, folder), str(tmp_path / "warehouse"))
     assert column(warehouse.table(LOCATIONS), "country", "location_id") == ["Norland", "Norland "]
     assert column(warehouse.table(FACTS), "date_id", "row_id") == [1, 1, None]
     assert column(spark.table(views.LINE_VIEW), "row_id") == ["ROW_00001", "ROW_00002"]
@@ -58,7 +61,7 @@ def test_prepared_files_load_into_a_warehouse(spark, tmp_path, folder):
 def test_a_missing_input_or_a_broken_rule_leaves_the_warehouse_as_it_was(spark, tmp_path):
     root = small_warehouse(spark, tmp_path, fact("OLD")).root
     with pytest.raises(InputError):
-        load.load_star_files(spark, str(tmp_path / "absent"), root)
+        load.load_and_report(spark, str(tmp_path / "absent"), root)
     orphaned = write_star_csv(tmp_path / "csv", fact("R1", product_id="P9"))
     assert_rows(load.load_and_report(spark, orphaned, root), [("refused", None, None, None)])
     current = Warehouse(spark, root)
@@ -68,7 +71,8 @@ def test_a_missing_input_or_a_broken_rule_leaves_the_warehouse_as_it_was(spark,
 
 def test_uploads_are_numbered_before_undated_facts_are_dropped(spark, folder, caplog):
     # The short record and the over-long customer id are made up for this test.
-    first = [record(sales=-1), record(), "short", record(order_id="O2", order_date="soon", city="Y")]
+    undated = record(order_id="O2", order_date="soon", city="York")
+    first = [record(sales=-1), record(), "short", undated]
     second = [record(order_id="O3", order_date="1/1/2020", category="Caps", customer_id="C" * 21)]
     texts = [(9, None, "\n".join([HEADER, *second])), (2, None, "\n".join([HEADER, *first]))]
     uploads = frame(spark, UPLOADS, texts)
@@ -111,10 +115,13 @@ def test_a_stopped_rebuild_is_invisible_and_resumes(spark, tmp_path, monkeypatch
     assert column(resumed.read(rebuild.OVER_LONG_LINES), "line_id") == [10]
     assert column(resumed.read(rebuild.CONFLICTS), "first_line_id") == [20, 30]
     assert rebuild.rebuild_warehouse(lines, root).entries == resumed.entries
+    assert column(incremental.append_lines(lines, root), "rows_added") == [0] * 5
 
 
-def test_a_rebuild_from_other_lines_reuses_no_stage(spark, folder):
+def test_a_rebuild_reuses_no_stage_of_other_lines_and_none_that_was_cleaned_up(spark, folder):
     rebuild.rebuild_warehouse(lines_frame(spark, {}), folder)
     emptied = rebuild.rebuild_warehouse(lines_frame(spark), folder)
     assert emptied.table(FACTS).isEmpty() and emptied.table(DATES).isEmpty()
-    constraints.require_valid(emptied.star())
+    for unused in emptied.unused_folders():
+        shutil.rmtree(urlparse(unused).path)
+    assert rebuild.rebuild_warehouse(lines_frame(spark, {}), folder).table(FACTS).count() == 1

@@ -5,7 +5,7 @@ import pandas as pd
 import pytest
 
 from starmart.ml.features import CATEGORICAL, INPUTS, LABEL, FeatureSpace
-from starmart.ml.neighbours import APPROXIMATE_REACH, NeighbourIndex
+from starmart.ml.neighbours import EXACT_SHARE, SHORT_REACH, NeighbourIndex
 from tests.comparing import assert_no_cross_join, assert_rows
 
 
@@ -82,12 +82,12 @@ def test_only_five_of_many_equal_rows_are_stored(index, train):
 
 
 def test_the_approximate_search_keeps_its_bounds(spark, index, train, requests):
-    found = index.nearest(spark.createDataFrame(requests), APPROXIMATE_REACH).toPandas()
-    both = brute_force(train, requests).merge(found, on=["query", "position"], suffixes=("", "_found"))
+    found = index.approximately_nearest(spark.createDataFrame(requests)).toPandas()
+    truth = brute_force(train, requests)
+    both = found.merge(truth, on=["query", "position"], suffixes=("", "_true"))
     assert len(both) == len(found.drop_duplicates(["query", "row_id"])) == 5 * len(requests)
-    assert (both.distance_found <= both.distance / APPROXIMATE_REACH + 1e-6).all()
-    fifth = both.groupby("query").distance.transform("max")
-    assert (both.distance_found <= fifth + 1e-6).mean() >= 0.9
+    assert (both.distance <= both.distance_true / SHORT_REACH + 1e-6).all()
+    assert np.isclose(both.distance, both.distance_true).mean() >= EXACT_SHARE
 
 
 def test_with_fewer_than_five_rows_all_vote_and_a_tie_is_a_loss(spark, requests):

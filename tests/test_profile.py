@@ -107,5 +107,6 @@ def test_duplicates_equate_nan_with_null_and_both_zeros_but_not_date_spellings(s
 def test_an_empty_file_still_has_a_row_per_column(spark):
     nothing = lines_frame(spark).select("city", "sales")
     assert_rows(profile.shape(nothing), [(0, 2, 0)])
-    assert_rows(profile.completeness(nothing), [("city", "string", 0, 0), ("sales", "double", 0, 0)])
+    counts = [("city", "string", 0, 0), ("sales", "double", 0, 0)]
+    assert_rows(profile.completeness(nothing), counts)
     assert_rows(profile.cardinalities(nothing), [("city", 0)])

@@ -1,21 +1,15 @@
 """Every query that SQL can state, compared with DuckDB on the sample tables."""
 
+from importlib import import_module
+from pkgutil import iter_modules
+
 import pytest
 
-from starmart.queries import (
-    dashboard,
-    dimensions,
-    features,
-    loading,
-    prediction,
-    profiling,
-    quality,
-    reporting,
-    streams,
-)
+from starmart import queries
+from starmart.queries import dashboard, loading, profiling, reporting, streams
 from tests.comparing import assert_matches_sql, assert_no_cross_join
 
-MODULES = (profiling, quality, dimensions, loading, reporting, dashboard, features, prediction, streams)
+MODULES = [import_module(f"{queries.__name__}.{m.name}") for m in iter_modules(queries.__path__)]
 STATED = {
     getattr(module, name.removesuffix("_SQL").lower()): sql
     for module in MODULES

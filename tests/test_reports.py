@@ -74,7 +74,8 @@ def test_filter_lists_admit_everything_only_when_empty(spark, star):
         ],
     )
     sliced = slices.sliced_totals(views.sales_lines(star), filters)
-    assert_rows(panels.headlines(sliced).select("filter_id", "total_orders"), [(1, 3), (2, 1), (5, 2)])
+    sizes = panels.headlines(sliced).select("filter_id", "total_orders")
+    assert_rows(sizes, [(1, 3), (2, 1), (5, 2)])
     assert column(panels.emptiness(sliced, filters).where("is_empty"), "filter_id") == [3, 4, 6]
 
 
@@ -92,7 +93,7 @@ def test_the_trend_shows_twelve_months_of_the_first_listed_or_earliest_year(spar
 
 
 def test_years_are_offered_in_numeric_order_with_null_last(spark, star):
-    dates = frame(spark, DATES, ({"date_id": n, "year": y} for n, y in enumerate([1000, None, 999])))
+    dates = frame(spark, DATES, ({"year": year} for year in (1000, None, 999)))
     years = slices.filter_options(star._replace(dates=dates)).where("field = 'year'")
     assert column(years, "value", "position") == ["999", "1000", None]
 
@@ -112,5 +113,6 @@ def test_one_selection_gets_all_panels_or_none(star):
 
 
 def test_a_refresh_reports_the_filters_that_match_nothing(spark, star, folder):
-    published = dashboard.refresh_panels(star, frame(spark, FILTERS, [(1, [2024]), (2, [1999])]), folder)
+    filters = frame(spark, FILTERS, [(1, [2024]), (2, [1999])])
+    published = dashboard.refresh_panels(star, filters, folder)
     assert column(published.read(dashboard.EMPTY_FILTERS), "filter_id") == [2]

@@ -9,7 +9,7 @@ from starmart.operators import conflicts, reports, staging, star, views
 from starmart.operators.cleaning import with_parsed_date
 from starmart.operators.slices import Selection
 from starmart.runtime import materialize, session_settings
-from starmart.schema import ORDER_LINES
+from starmart.schema import ORDER_LINES, STAR_TABLES
 from starmart.sources.parquet import read_star, read_table
 from tests.comparing import plan_of
 
@@ -44,7 +44,7 @@ def split_joins(spark, build) -> int:
     with session_settings(spark, AS_IF_LARGE):
         df = build()
         df.collect()
-        return len(re.findall(r"Join\(skew=true\) \w+ \(\d+\)", plan_of(df)))
+        return len(re.findall(r"Join\(skew=true\) [\w ]+ \(\d+\)", plan_of(df)))
 
 
 def test_a_hot_product_and_a_hot_order_are_split_among_tasks(spark, sample):
@@ -58,7 +58,7 @@ def test_orders_are_rolled_up_without_gathering_a_hot_product(spark, sample):
 
 
 def test_every_join_of_a_much_repeated_staged_row_is_split(spark, sample):
-    staged = with_hot_values(sample.facts, "row_id", "order_id", "product_id", "date_id", "location_id")
+    staged = with_hot_values(sample.facts, *(table.key for table in STAR_TABLES))
     assert split_joins(spark, lambda: staging.verdicts_for_append(staged, sample)) == 6
 
 

@@ -11,7 +11,7 @@ from starmart.runtime import session_settings
 from starmart.schema import CSV_HEADERS, DOUBLE, PRODUCTS, TEXT, UPLOADS, Table
 from starmart.sources import csv_files, jdbc
 from starmart.sources.store import TableStore
-from starmart.sources.uploads import judge_uploads, parse_uploads
+from starmart.sources.uploads import parse_uploads, with_reason
 from tests.building import HEADER, column, fact, frame, record, small_star
 from tests.comparing import assert_rows
 
@@ -85,7 +85,7 @@ def test_uploads_are_parsed_once_each_by_their_own_header(spark):
             (4, 1, "bad_header", None, None),
         ],
     )
-    reasons = column(judge_uploads(uploads).where("upload_id = 1"), "reason", "record_no")
+    reasons = column(with_reason(parsed).where("upload_id = 1"), "reason", "record_no")
     assert reasons == ["sales", "malformed", "malformed", "malformed", None]
 
 
@@ -99,10 +99,24 @@ def test_a_second_export_replaces_the_first(spark, folder):
         assert_rows(exported.select("row_id", "order_date"), expected)
 
 
-def test_a_database_copy_is_exact_and_replaces_the_earlier_one(spark):
-    settings = {jdbc.URL_SETTING: jdbc.embedded_url(spark), f"{jdbc.SETTINGS_PREFIX}numPartitions": "2"}
-    with session_settings(spark, settings):
-        database = jdbc.Database.from_settings(spark)
+@pytest.fixture
+def database(spark):
+    with session_settings(spark, {jdbc.URL_SETTING: jdbc.embedded_url(spark)}):
+        return jdbc.Database.from_settings(spark)
+
+
+def test_tables_written_by_another_tool_are_read_in_parallel_and_converted(spark, database):
+    star = small_star(spark, fact("R1"), fact("R2", date_id=7), fact("R3", date_id=None))
+    textual = star._replace(dates=star.dates.withColumn("year", star.dates.year.cast("string")))
+    for table, df in textual.tables().items():
+        df.write.jdbc(database.options["url"], table.name, mode="overwrite")
+    copy = database.read_star(spark)
+    assert copy.facts.rdd.getNumPartitions() == database.connections
+    for read, original in zip(copy, star):
+        assert_rows(read, original.collect())
+
+
+def test_a_database_copy_is_exact_and_replaces_the_earlier_one(spark, database):
     database.write_star(small_star(spark, fact("OLD")))
     star = small_star(
         spark, fact("R1", customer_id=None, sales=0.1 + 0.2), fact("R1 ", customer_id="é😀 ")

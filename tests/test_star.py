@@ -26,7 +26,8 @@ def test_each_line_is_kept_or_quarantined_with_the_first_rule_it_fails(spark, fo
         {"discount": None},
         {"discount": -0.1},
     )
-    assert_rows(clean.quarantine_invalid(lines, folder).select("line_id", "order_date"), [(10, None)])
+    kept = clean.quarantine_invalid(lines, folder)
+    assert_rows(kept.select("line_id", "order_date"), [(10, None)])
     quarantined = TableStore(spark, folder).read(clean.QUARANTINED_LINES)
     assert column(quarantined, "reason", "line_id") == ["ids", "sales", "discount", "discount"]
 
@@ -83,7 +84,11 @@ def test_reconciling_predicts_the_size_of_an_unchecked_line_view(spark):
     )
     assert_rows(
         conflicts.reconcile(lines),
-        [("multiplied", 2, 12, 200.0, 1200.0), ("lost", 1, 0, 100.0, 0.0), ("once", 1, 1, 100.0, 100.0)],
+        [
+            ("multiplied", 2, 12, 200.0, 1200.0),
+            ("lost", 1, 0, 100.0, 0.0),
+            ("once", 1, 1, 100.0, 100.0),
+        ],
     )
     assert views.line_view(star.build_star(lines)).count() == 13
 

@@ -1,5 +1,5 @@
+import re
 import shutil
-from pathlib import Path
 from urllib.parse import urlparse
 
 import duckdb
@@ -58,7 +58,7 @@ def test_a_store_can_be_copied_elsewhere(spark, by_year, tmp_path):
 def test_a_year_filter_reads_one_folder_and_ids_have_bloom_filters(by_year):
     one_year = views.line_view(by_year.star()).where("year = 2023")
     assert column(one_year, "row_id") == ["R2"]
-    assert any("PartitionFilters" in row and "2023" in row for row in plan_of(one_year).splitlines())
+    assert re.search("PartitionFilters: .* = 2023", plan_of(one_year))
     file = urlparse(by_year.table(FACTS).inputFiles()[0]).path
     indexed = duckdb.sql(
         f"SELECT path_in_schema FROM parquet_metadata('{file}') WHERE bloom_filter_offset > 0"
@@ -74,17 +74,19 @@ def test_a_correction_rewrites_only_the_years_that_it_touches(spark, by_year):
 
 
 def test_storage_sizes_count_data_files_only(by_year, tmp_path):
-    files = {t.name: list((tmp_path / "warehouse" / t.name).rglob("*.parquet")) for t in STAR_TABLES}
+    root = tmp_path / "warehouse"
+    files = {table.name: list((root / table.name).rglob("*.parquet")) for table in STAR_TABLES}
     sizes = {name: sum(file.stat().st_size for file in found) for name, found in files.items()}
-    largest_first = sorted(sizes, key=lambda name: (-sizes[name], name))
-    expected = [(name, len(files[name]), sizes[name], n + 1) for n, name in enumerate(largest_first)]
+    ranked = enumerate(sorted(sizes, key=lambda name: (-sizes[name], name)), start=1)
+    expected = [(name, len(files[name]), sizes[name], position) for position, name in ranked]
     assert_rows(by_year.storage_sizes(), expected, ordered=True)
 
 
 def test_catalog_views_equal_the_dataframe_views_and_follow_a_new_version(spark, by_year):
     catalog.publish_views(by_year, "sales")
     other_session, star = spark.newSession(), by_year.star()
-    for name, view in ((views.LINE_VIEW, views.line_view), (views.MONTHLY_VIEW, views.monthly_view)):
+    definitions = {views.LINE_VIEW: views.line_view, views.MONTHLY_VIEW: views.monthly_view}
+    for name, view in definitions.items():
         published = other_session.table(f"sales.{name}")
         assert published.dtypes == view(star).dtypes
         assert_rows(published, view(star).collect())

@@ -36,9 +36,8 @@ def test_an_upload_is_ingested_once_however_late_it_comes_again(spark, folder, r
     # The short record is made up for this test.
     first = (1, None, "\n".join([HEADER, record(), "short", record(), record(discount=2)]))
     second = (2, None, "\n".join([HEADER, record(order_date="soon")]))
-    run_with_a_crash(
-        lambda feed: jobs.ingest_uploads(spark, feed, folder), UPLOADS, [first, first], [second, first]
-    )
+    files = [first, first], [second, first]
+    run_with_a_crash(lambda feed: jobs.ingest_uploads(spark, feed, folder), UPLOADS, *files)
     clean, quarantined = jobs.read_ingested(spark, folder)
     day = date(2024, 3, 4)
     kept = clean.select("upload_id", "record_no", "order_date")
@@ -50,8 +49,10 @@ def test_the_streamed_summary_equals_the_view(spark, folder, run_with_a_crash):
     early = [fact("R1"), fact("R2", profit=None), fact("R3", date_id=99)]
     late = [fact("R4", profit=-80.0), fact("R5", date_id=2, sales=NAN)]
     star = small_star(spark, *early, *late)
-    run_with_a_crash(lambda feed: jobs.summarize_facts(spark, feed, star, folder), FACTS, early, late)
-    streamed = read_summary(TableStore(spark, folder)).drop("new_lines")
+    run_with_a_crash(
+        lambda feed: jobs.summarize_facts(spark, feed, star, folder), FACTS, early, late
+    )
+    streamed = read_summary(spark, folder).drop("new_lines")
     assert_rows(streamed, views.monthly_view(star).collect())
 
 
