@@ -8,6 +8,8 @@ import inspect
 import logging
 from collections.abc import Callable, Sequence
 
+from pyspark.errors import PySparkException
+
 from starmart import commands
 from starmart.errors import LoadRefused, StarmartError
 from starmart.ml.models import CLASSIFIERS
@@ -57,7 +59,7 @@ def main(argv: Sequence[str] | None = None) -> int:
     settings = dict(setting.partition("=")[::2] for setting in arguments.pop("conf"))
     try:
         command(build_session(settings), **arguments)
-    except StarmartError as error:
+    except (StarmartError, PySparkException) as error:
         log.error("%s", error)
         return REFUSED if isinstance(error, LoadRefused) else FAILED
     return 0

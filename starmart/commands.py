@@ -4,6 +4,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starmart.errors import InputError
 from starmart.ml.models import FOREST, load_model
 from starmart.ml.scoring import ANSWERS, sweep_discounts
 from starmart.operators import constraints, reports, views
@@ -238,6 +239,8 @@ def stream_answers(
 def show(spark: SparkSession, output: str, table: str | None = None) -> None:
     """List where the current tables of a published folder lie, and which folders are unused."""
     store = TableStore(spark, output)
+    if not store.version:
+        raise InputError(f"nothing is published in {output}")
     if table:
         _print(table, store.read(table))
         return

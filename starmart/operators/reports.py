@@ -146,10 +146,12 @@ def standard_reports(star: Star) -> DataFrame:
 
 
 def in_reading_order(entries: DataFrame) -> DataFrame:
-    """Sort stacked reports or panels: by month or discount if they have one, else by value."""
+    """Sort stacked reports or panels by month or discount, else highest value or loss first."""
+    section, value = F.col(entries.columns[0]), F.col("value")
     axes = [F.col(name) for name in ("label", "detail", "discount") if name in entries.columns]
     numeric = (axis.try_cast("double").asc_nulls_last() for axis in axes)
-    return entries.orderBy(entries.columns[0], *numeric, *highest_first("value", "label"))
+    size = F.when(section.startswith("loss_"), -value).otherwise(value)
+    return entries.orderBy(section, *numeric, size.desc_nulls_last(), "label")
 
 
 def refusal_report(spark: SparkSession) -> DataFrame:

@@ -5,6 +5,7 @@ built in two steps: the lines are first condensed to their distinct *members*, t
 reads them, and keys or descriptions are then chosen among those.
 """
 
+from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -64,13 +65,13 @@ def numbered(members: DataFrame, table: Table, stored: DataFrame | None = None)
 
 def first_descriptions(members: DataFrame, table: Table) -> DataFrame:
     """Each product or order id once, as its first line describes it."""
-    return _one_per_id(members, table, [F.min_by(c, "first_line_id") for c in table.attributes])
+    return _one_per_id(members, table, F.min_by, "first_line_id")
 
 
 def latest_descriptions(lines: DataFrame, table: Table) -> DataFrame:
     """Each product or order id once, as its last line describes it."""
     members = lines.groupBy(*table.columns).agg(F.max("line_id").alias("last_line_id"))
-    return _one_per_id(members, table, [F.max_by(c, "last_line_id") for c in table.attributes])
+    return _one_per_id(members, table, F.max_by, "last_line_id")
 
 
 def with_warehouse_keys(lines: DataFrame, dates: DataFrame, locations: DataFrame) -> DataFrame:
@@ -134,5 +135,6 @@ def _sightings() -> list[Column]:
     return [F.count("*").alias("n_lines"), F.min("line_id").alias("first_line_id")]
 
 
-def _one_per_id(members: DataFrame, table: Table, picks: list[Column]) -> DataFrame:
-    return members.dropna(subset=table.key).groupBy(table.key).agg(*picks).toDF(*table.columns)
+def _one_per_id(members: DataFrame, table: Table, pick: Callable, by: str) -> DataFrame:
+    picked = (pick(name, by).alias(name) for name in table.attributes)
+    return members.dropna(subset=table.key).groupBy(table.key).agg(*picked)

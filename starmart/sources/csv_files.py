@@ -4,7 +4,7 @@ import re
 from collections.abc import Mapping
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
@@ -45,10 +45,9 @@ def read_csv(
     found = _open(spark, path, options).columns
     if missing := [header for header in headers.values() if header not in found]:
         raise InputError(f"the header of {path} lacks {', '.join(missing)}")
-    types = {header: table.schema[name].dataType for name, header in headers.items()}
-    schema = StructType([StructField(header, types.get(header, TEXT)) for header in found])
-    scan = spark.read.options(**options).schema(schema).csv(path)
-    return without_nan(scan.select([F.col(header).alias(name) for name, header in headers.items()]))
+    texts = StructType([StructField(header, TEXT) for header in found])
+    scan = spark.read.options(**options).schema(texts).csv(path)
+    return scan.select([_typed(header, table.schema[name]) for name, header in headers.items()])
 
 
 def read_order_csv(spark: SparkSession, path: str, quoted_line_breaks: bool = True) -> DataFrame:
@@ -68,6 +67,24 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.options(**WRITE_OPTIONS).csv(path)
 
 
+def _typed(header: str, field: StructField) -> Column:
+    """The column in its declared type; text that does not fit fails the job.
+
+    Unlike Spark's own CSV conversion, this takes what dataframe libraries write for a column with
+    gaps: NaN in any case, and whole numbers such as ``2.0``.
+    """
+    text = F.col(header)
+    if field.dataType == TEXT:
+        return text.alias(field.name)
+    complaint = F.lit(f"{header} must be of type {field.dataType.simpleString()} but holds ")
+    value = F.coalesce(
+        text.try_cast(field.dataType),
+        F.regexp_replace(text, r"\.0+\z", "").try_cast(field.dataType),
+        F.raise_error(F.concat(complaint, text)),
+    )
+    return F.when(F.lower(F.btrim(text, F.lit(" +-"))) != "nan", value).alias(field.name)
+
+
 def _open(spark: SparkSession, path: str, options: Mapping[str, object]) -> DataFrame:
     try:
         return spark.read.options(**options).csv(path)

@@ -9,6 +9,7 @@ from starmart.errors import InputError, LoadRefused
 from starmart.operators import star, views
 from starmart.plans import incremental, load, prepare, rebuild
 from starmart.schema import DATES, FACTS, LOCATIONS, PRODUCTS, STAR_TABLES, UPLOADS
+from starmart.sources import catalog
 from starmart.sources.store import TableStore
 from starmart.sources.warehouse import Warehouse
 from tests.building import (
@@ -124,4 +125,5 @@ def test_a_rebuild_reuses_no_stage_of_other_lines_and_none_that_was_cleaned_up(s
     assert emptied.table(FACTS).isEmpty() and emptied.table(DATES).isEmpty()
     for unused in emptied.unused_folders():
         shutil.rmtree(urlparse(unused).path)
-    assert rebuild.rebuild_warehouse(lines_frame(spark, {}), folder).table(FACTS).count() == 1
+    catalog.publish_views(rebuild.rebuild_warehouse(lines_frame(spark, {}), folder), "rebuilt")
+    assert spark.table(f"rebuilt.{views.LINE_VIEW}").count() == 1

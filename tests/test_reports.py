@@ -109,6 +109,8 @@ def test_one_selection_gets_all_panels_or_none(star):
         "loss_tx": 1,
         "loss_pct": 50,
     }
+    months = [row.detail for row in shown if row.panel == "monthly_sales"]
+    assert months == [str(month) for month in range(1, 13)]
     assert dashboard.panels_for(star, Selection(years=[1999])) is None
 
 

@@ -2,6 +2,7 @@ from datetime import date
 
 import pytest
 from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 
 from starmart.errors import InputError
 from starmart.operators import views
@@ -43,6 +44,17 @@ def test_csv_columns_bind_by_name(spark, tmp_path):
     assert_rows(csv_files.read_csv(spark, str(path), PRODUCTS), [("P1", "Hats", "Caps")])
 
 
+def test_numbers_may_be_nan_or_whole_with_a_point_but_not_words(spark, tmp_path):
+    path = tmp_path / "orders.csv"
+    records = [record(sales="nan", quantity="2.0"), record(sales="NaN", quantity="NAN")]
+    path.write_text("\n".join([HEADER, *records]))
+    lines = csv_files.read_order_csv(spark, str(path))
+    assert_rows(lines.select("sales", "quantity"), [(None, 2), (None, None)])
+    path.write_text(f"{HEADER}\n{record(quantity='two')}")
+    with pytest.raises(PySparkException, match="Quantity must be of type int but holds two"):
+        csv_files.read_order_csv(spark, str(path))
+
+
 def test_a_missing_input_or_column_is_an_error(spark, tmp_path):
     with pytest.raises(InputError, match="no CSV input"):
         csv_files.read_order_csv(spark, str(tmp_path / "absent"))
