@@ -1,7 +1,5 @@
 """The four classifiers under their names, and the folder in which they are published."""
 
-from collections.abc import Mapping, Sequence
-from functools import partial
 from typing import Protocol, Self
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +9,6 @@ from starmart.ml.features import FeatureSpace
 from starmart.ml.neighbours import NeighbourIndex
 from starmart.ml.svm import KernelSvm
 from starmart.ml.trees import DecisionTree, Forest
-from starmart.runtime import concurrently
 from starmart.sources.store import TableStore
 
 
@@ -41,21 +38,13 @@ CLASSIFIERS: dict[str, type[Classifier]] = {
 }
 
 
-def fit_models(holdout: Holdout, names: Sequence[str]) -> dict[str, Classifier]:
-    """Train the named classifiers side by side on the same training rows."""
-    fits = (partial(CLASSIFIERS[name].fit, holdout.train, holdout.space) for name in names)
-    return dict(zip(names, concurrently(holdout.rows.sparkSession, fits)))
-
-
-def save_models(models: Mapping[str, Classifier], store: TableStore) -> None:
-    """Write each model with its feature order and scaler. The caller publishes the store."""
-
-    def save(name: str, model: Classifier) -> None:
-        folder = store.new_folder(name)
-        model.save(store.spark, folder)
-        store.link(name, folder)
-
-    concurrently(store.spark, (partial(save, *pair) for pair in models.items()))
+def fit_and_save(name: str, holdout: Holdout, store: TableStore) -> Classifier:
+    """Train a model and write it with its feature order and scaler. The caller publishes."""
+    model = CLASSIFIERS[name].fit(holdout.train, holdout.space)
+    folder = store.new_folder(name)
+    model.save(store.spark, folder)
+    store.link(name, folder)
+    return model
 
 
 def load_model(spark: SparkSession, model_dir: str, name: str = FOREST) -> Classifier:

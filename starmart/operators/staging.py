@@ -28,7 +28,9 @@ def verdicts_for_upsert(staged: DataFrame, star: Star) -> DataFrame:
 def changed_rows(incoming: DataFrame, stored: DataFrame, table: Table) -> DataFrame:
     """The incoming rows that would alter the table, with ``change`` 'inserted' or 'updated'."""
     attributes = F.struct(*table.attributes)
-    before = stored.select(table.key, attributes.alias("_before"))
+    # An outer join would shuffle the whole stored table even for a handful of incoming rows.
+    concerned = stored.join(incoming.select(table.key), table.key, "left_semi")
+    before = concerned.select(table.key, attributes.alias("_before"))
     change = F.when(F.isnull("_before"), "inserted").when(F.col("_before") != attributes, "updated")
     compared = incoming.join(before, table.key, "left")
     return compared.select(*table.columns, change.alias("change")).dropna(subset="change")

@@ -9,10 +9,9 @@ from pyspark.sql import functions as F
 
 from starmart.ml import metrics, scoring
 from starmart.ml.dataset import Holdout
-from starmart.ml.features import LABEL
-from starmart.ml.models import CLASSIFIERS, FOREST, Classifier, fit_models, load_model, save_models
+from starmart.ml.models import CLASSIFIERS, FOREST, Classifier, fit_and_save, load_model
 from starmart.operators.shaping import union_all
-from starmart.runtime import concurrently
+from starmart.runtime import concurrently, materialize
 from starmart.sources.store import TableStore
 
 log = logging.getLogger(__name__)
@@ -27,12 +26,11 @@ REPORTS = {
 def publish_models(
     holdout: Holdout, model_dir: str, names: Sequence[str] = tuple(CLASSIFIERS)
 ) -> dict[str, Classifier]:
-    """Train the named models on the training rows and publish them without an evaluation."""
+    """Train the named models side by side and publish them without an evaluation."""
     store = TableStore(holdout.rows.sparkSession, model_dir)
-    models = fit_models(holdout, names)
-    save_models(models, store)
+    models = concurrently(store.spark, (partial(fit_and_save, n, holdout, store) for n in names))
     store.publish()
-    return models
+    return dict(zip(names, models))
 
 
 def train_and_evaluate(
@@ -45,25 +43,22 @@ def train_and_evaluate(
     """
     store = TableStore(lines.sparkSession, model_dir)
     holdout = Holdout.of(lines)
-    models = fit_models(holdout, names)
 
-    def evaluate() -> None:
-        predictions = union_all(
-            model.predict(holdout.test).select(F.lit(name).alias("model"), LABEL, "prediction")
-            for name, model in models.items()
-        )
-        comparison = metrics.outcome_counts(predictions, names).select(
-            "model",
-            F.lit(holdout.train.count()).cast("long").alias("n_train"),
-            metrics.n_predictions().alias("n_test"),
-            *metrics.OUTCOMES,
-            "accuracy",
-        )
-        store.replace(EVALUATION, comparison)
-        for name, report in REPORTS.items():
-            store.replace(name, report(store.read(EVALUATION)))
+    def train_and_test(name: str) -> DataFrame:
+        model = fit_and_save(name, holdout, store)
+        predicted = model.predict(holdout.test).withColumn("model", F.lit(name))
+        return materialize(metrics.outcome_counts(predicted, [name]))
 
-    concurrently(store.spark, [evaluate, partial(save_models, models, store)])
+    counts = union_all(concurrently(store.spark, (partial(train_and_test, n) for n in names)))
+    comparison = counts.select(
+        "model",
+        F.lit(holdout.train.count()).cast("long").alias("n_train"),
+        metrics.n_predictions().alias("n_test"),
+        *metrics.OUTCOMES,
+        "accuracy",
+    )
+    tables = {EVALUATION: comparison} | {name: report(counts) for name, report in REPORTS.items()}
+    concurrently(store.spark, (partial(store.replace, *pair) for pair in tables.items()))
     store.publish()
     log.info("published %s in %s", ", ".join(names), store.root)
     return store.read(EVALUATION)
