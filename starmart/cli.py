@@ -39,10 +39,6 @@ ARGUMENTS = {
     "table": {"help": "print rows of this table instead"},
     "strict": {"action": "store_true", "help": "refuse the whole input on any finding"},
     "csv": {"action": "store_true", "help": "the lines are headered CSV"},
-    "single_line": {
-        "action": "store_true",
-        "help": "no field holds a line break, so large files can be split among tasks",
-    },
     "years": {"type": int, "nargs": "+", "help": "only these years"},
     "categories": {"nargs": "+", "help": "only these categories"},
     "regions": {"nargs": "+", "help": "only these regions"},

@@ -35,11 +35,9 @@ def profile(spark: SparkSession, any_csv: str) -> None:
         _print(name, df)
 
 
-def prepare(
-    spark: SparkSession, orders: str, output: str, strict: bool = False, single_line: bool = False
-) -> None:
+def prepare(spark: SparkSession, orders: str, output: str, strict: bool = False) -> None:
     """Profile an order CSV and turn it into five star-schema CSV outputs."""
-    store = prepare_star_files(spark, orders, output, strict, quoted_line_breaks=not single_line)
+    store = prepare_star_files(spark, orders, output, strict)
     for name in (*LINE_REPORTS, *DATA_REPORTS):
         _print(name, store.read(name))
 

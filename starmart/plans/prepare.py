@@ -36,18 +36,14 @@ LINE_REPORTS: dict[str, Report] = {
 
 
 def prepare_star_files(
-    spark: SparkSession,
-    input_path: str,
-    output_dir: str,
-    strict: bool = False,
-    quoted_line_breaks: bool = True,
+    spark: SparkSession, input_path: str, output_dir: str, strict: bool = False
 ) -> TableStore:
     """Publish the star tables and all reports as CSV, in place of those of an earlier run.
 
     The CSV is parsed once. No line is dropped; with ``strict``, a date that cannot be read stops
     the job before it writes anything.
     """
-    lines = read_order_csv(spark, input_path, quoted_line_breaks)
+    lines = read_order_csv(spark, input_path)
     if strict:
         cleaning.require_readable_dates(lines)
     store = TableStore(spark, output_dir)

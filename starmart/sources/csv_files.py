@@ -6,24 +6,22 @@ from collections.abc import Mapping
 from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
+from pyspark.sql.types import StructField
 
 from starmart.errors import InputError
-from starmart.operators.numbering import with_file_position
+from starmart.operators.numbering import with_file_position, with_position
 from starmart.schema import CSV_HEADERS, ORDER_LINES, TEXT, Table
+from starmart.sources import csv_records
 from starmart.sources.parquet import without_nan
 
 # A quote inside a field is doubled, a backslash is plain text, and spaces belong to the value.
-_DIALECT = {
-    "header": True,
-    "encoding": "UTF-8",
-    "escape": '"',
-    "ignoreLeadingWhiteSpace": False,
-    "ignoreTrailingWhiteSpace": False,
-}
-READ_OPTIONS = {**_DIALECT, "multiLine": True, "enforceSchema": False, "mode": "FAILFAST"}
-# A file with quoted line breaks can only be read by one task, so files are kept small.
-WRITE_OPTIONS = {**_DIALECT, "emptyValue": "", "maxRecordsPerFile": 1_000_000}
+_DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
+_RECORD_OPTIONS = {**_DIALECT, "mode": "FAILFAST"}
+_FILE_OPTIONS = {"header": True, "encoding": "UTF-8"}
+READ_OPTIONS = {**_RECORD_OPTIONS, **_FILE_OPTIONS, "multiLine": True, "enforceSchema": False}
+WRITE_OPTIONS = {**_DIALECT, **_FILE_OPTIONS, "emptyValue": "", "maxRecordsPerFile": 1_000_000}
+# Reading each file in one task is cheapest. An input with a larger file is read in pieces.
+MAX_BYTES_PER_TASK = 256 * 2**20
 
 
 def read_csv(
@@ -31,29 +29,39 @@ def read_csv(
     path: str,
     table: Table,
     headers: Mapping[str, str] | None = None,
-    quoted_line_breaks: bool = True,
+    position: str | None = None,
 ) -> DataFrame:
     """Read a CSV file or folder with the types of ``table``, binding columns by their header.
 
     ``headers`` names the wanted columns and their headers; by default these are the table's own.
-    Columns may come in any order, the same in all files, and others are ignored. A missing input
-    or column raises ``InputError``; a record that does not fit fails the job. Spark can split a
-    large file among tasks only if ``quoted_line_breaks`` is false.
+    Columns may come in any order, the same in all files, and others are ignored. ``position`` adds
+    a first column of that name, which counts from 1 by file name and record order.
+
+    A missing input or column raises ``InputError``; a record that does not fit fails the job.
     """
     headers = headers or {name: name for name in table.columns}
-    options = {**READ_OPTIONS, "multiLine": quoted_line_breaks}
-    found = _open(spark, path, options).columns
-    if missing := [header for header in headers.values() if header not in found]:
+    found = _open(spark, path, READ_OPTIONS).schema
+    if missing := [header for header in headers.values() if header not in found.names]:
         raise InputError(f"the header of {path} lacks {', '.join(missing)}")
-    texts = StructType([StructField(header, TEXT) for header in found])
-    scan = spark.read.options(**options).schema(texts).csv(path)
-    return scan.select([_typed(header, table.schema[name]) for name, header in headers.items()])
-
-
-def read_order_csv(spark: SparkSession, path: str, quoted_line_breaks: bool = True) -> DataFrame:
-    """Order lines from CSV, with ``line_id`` counting from 1 by file name and record order."""
-    records = read_csv(spark, path, ORDER_LINES, CSV_HEADERS, quoted_line_breaks)
-    return with_file_position(records, ORDER_LINES.key)
+    columns = [_typed(header, table.schema[name]) for name, header in headers.items()]
+
+    largest = spark.read.format("binaryFile").load(path).agg(F.max("length")).first()[0]
+    in_pieces = largest > MAX_BYTES_PER_TASK
+    if in_pieces and csv_records.any_record_spans_lines(spark, path):
+        fields = F.from_csv("value", found.toDDL(), _RECORD_OPTIONS).alias("fields")
+        parsed = csv_records.whole_records(spark, path).select("line_no", fields)
+        rows = parsed.select("line_no", "fields.*").select("line_no", *columns)
+        if position:
+            return with_position(rows, ["line_no"], position).select(position, *headers)
+        return rows.drop("line_no")
+    reader = spark.read.options(**READ_OPTIONS).option("multiLine", not in_pieces)
+    rows = reader.schema(found).csv(path).select(columns)
+    return with_file_position(rows, position) if position else rows
+
+
+def read_order_csv(spark: SparkSession, path: str) -> DataFrame:
+    """Order lines from CSV, with their position in file order as ``line_id``."""
+    return read_csv(spark, path, ORDER_LINES, CSV_HEADERS, position=ORDER_LINES.key)
 
 
 def read_unknown_csv(spark: SparkSession, path: str) -> DataFrame:

@@ -9,7 +9,7 @@ from starmart.operators import views
 from starmart.operators.slices import Selection
 from starmart.plans import dashboard
 from starmart.runtime import session_settings
-from starmart.schema import CSV_HEADERS, DOUBLE, PRODUCTS, TEXT, UPLOADS, Table
+from starmart.schema import CSV_HEADERS, DOUBLE, ORDER_LINES, PRODUCTS, TEXT, UPLOADS, Table
 from starmart.sources import csv_files, jdbc
 from starmart.sources.store import TableStore
 from starmart.sources.uploads import parse_uploads, with_reason
@@ -17,7 +17,21 @@ from tests.building import HEADER, column, fact, frame, record, small_star
 from tests.comparing import assert_rows
 
 
-def test_csv_keeps_every_character_and_digit(spark, folder):
+@pytest.fixture
+def in_pieces(spark, monkeypatch):
+    """Every file counts as large and is cut up every few hundred bytes."""
+    monkeypatch.setattr(csv_files, "MAX_BYTES_PER_TASK", 0)
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
+        yield
+
+
+@pytest.fixture(params=["whole files", "in pieces"])
+def either_way(request):
+    if request.param == "in pieces":
+        request.getfixturevalue("in_pieces")
+
+
+def test_csv_keeps_every_character_and_digit(spark, folder, either_way):
     # Awkward text, made up for this test.
     texts = [" padded ", "a,b", '10" wide', '"', "back\\slash\\", '\\"', "#1", "é😀", "null"]
     texts += ["two\nlines", "two\r\nlines", "\r", "\n\n", " "]
@@ -27,20 +41,31 @@ def test_csv_keeps_every_character_and_digit(spark, folder):
     assert_rows(csv_files.read_csv(spark, folder, table), [*rows, (None, 1.0, None)])
 
 
-@pytest.mark.parametrize("quoted_line_breaks", [True, False])
-def test_positions_follow_file_names_whatever_the_file_sizes(spark, tmp_path, quoted_line_breaks):
-    numbers = iter(range(1, 1000))
-    for name, size in {"a b": 3, "a#": 0, "a$": 400, "a+": 2, "b": 150}.items():
-        records = [record(quantity=next(numbers)) for _ in range(size)]
-        (tmp_path / f"{name}.csv").write_text("\n".join([HEADER, *records]))
-    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
-        lines = csv_files.read_order_csv(spark, str(tmp_path), quoted_line_breaks)
-    assert_rows(lines.select("line_id", "quantity"), [(n, n) for n in range(1, 556)])
+@pytest.mark.parametrize("city", ["Ashby", "Ash\r\n\n" * 70 + 'b"y'], ids=["plain", "many lines"])
+def test_positions_follow_file_names_whatever_the_file_sizes(spark, tmp_path, either_way, city):
+    numbers, quoted = iter(range(1, 100)), '"' + city.replace('"', '""') + '"'
+    for name, size in {"a b": 1, "a#": 0, "a$": 9, "a+": 2, "b": 5}.items():
+        records = [record(city=quoted, quantity=next(numbers)) for _ in range(size)]
+        (tmp_path / f"{name}.csv").write_text("\n".join([HEADER, "", *records]))
+    lines = csv_files.read_order_csv(spark, str(tmp_path))
+    assert lines.columns == ORDER_LINES.columns
+    assert_rows(lines.select("line_id", "quantity", "city"), [(n, n, city) for n in range(1, 18)])
+
+
+def test_stray_quotes_in_a_large_file_fail_and_swallow_no_records(spark, tmp_path, in_pieces):
+    records = [record(sub_category='10" wide'), record(), record(sub_category='12" wide')]
+    (tmp_path / "a.csv").write_text("\n".join([HEADER, *records]))
+    with pytest.raises(PySparkException, match="see line 2"):
+        csv_files.read_order_csv(spark, str(tmp_path))
+    (tmp_path / "b.csv").write_text(HEADER.replace("City,State", "State,City"))
+    with pytest.raises(InputError, match="same header"):
+        csv_files.read_order_csv(spark, str(tmp_path))
 
 
-def test_csv_columns_bind_by_name(spark, tmp_path):
+def test_csv_columns_bind_by_name(spark, tmp_path, either_way):
     path = tmp_path / "products.csv"
-    path.write_bytes("\ufeffsub_category,note,product_id,category\r\nCaps,x,P1,Hats\r\n".encode())
+    text = 'sub_category,note,product_id,category\r\nCaps,"\n",P1,Hats\r\n'
+    path.write_bytes(text.encode("utf-8-sig"))
     assert_rows(csv_files.read_csv(spark, str(path), PRODUCTS), [("P1", "Hats", "Caps")])
 
 
