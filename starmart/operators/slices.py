@@ -6,14 +6,15 @@ and a null value is in no list.
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.operators import totals
-from starmart.operators.shaping import ascending, union_all
+from starmart.operators.numbering import with_position
+from starmart.operators.shaping import union_all
 from starmart.schema import FILTERS, Star
 
 # Each column that can be filtered, with the list of a saved filter that applies to it.
@@ -51,9 +52,12 @@ def filter_options(star: Star) -> DataFrame:
         df.select(F.lit(field).alias("field"), F.col(field).cast("string").alias("value"))
         for field, df in sources.items()
     )
-    as_number = F.when(F.col("field") == "year", F.col("value").try_cast("int"))
-    order = Window.partitionBy("field").orderBy(as_number.asc_nulls_last(), *ascending("value"))
-    return values.distinct().withColumn("position", F.row_number().over(order))
+    year = F.when(F.col("field") == "year", F.col("value").try_cast("int"))
+    options = values.distinct().withColumns({"is_null": F.isnull("value"), "year": year})
+    numbered = with_position(options, ["field", "is_null", "year", "value"])
+    firsts = numbered.groupBy("field").agg(F.min("position").alias("first"))
+    position = (F.col("position") - F.col("first") + 1).cast("int").alias("position")
+    return numbered.join(firsts, "field").select("field", "value", position)
 
 
 def cell_keys(*also: str) -> list[str]:
@@ -77,11 +81,11 @@ def match_filters(cells: DataFrame, filters: DataFrame) -> DataFrame:
     with everything.
     """
     first_lists = (
-        F.when(_restricts(list_name), F.transform(list_name, _tagger(column)))
+        F.when(_restricts(list_name), F.transform(list_name, partial(_tag, column)))
         for column, list_name in FILTER_LISTS.items()
     )
     filed_under = F.array_distinct(F.coalesce(*first_lists, F.array(F.lit(_ANY))))
-    looks_under = F.array(F.lit(_ANY), *(_tagger(name)(F.col(name)) for name in FILTER_LISTS))
+    looks_under = F.array(F.lit(_ANY), *(_tag(name, F.col(name)) for name in FILTER_LISTS))
     admitted = (
         ~_restricts(list_name) | F.array_contains(list_name, F.col(column))
         for column, list_name in FILTER_LISTS.items()
@@ -98,5 +102,5 @@ def _restricts(list_name: str) -> Column:
     return F.coalesce(F.array_size(list_name), F.lit(0)) > 0
 
 
-def _tagger(column: str):
-    return lambda value: F.concat(F.lit(f"{column}="), value.cast("string"))
+def _tag(column: str, value: Column) -> Column:
+    return F.concat(F.lit(f"{column}="), value.cast("string"))

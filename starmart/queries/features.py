@@ -1,7 +1,7 @@
 """The steps between the warehouse and the models: rows, features, scaling, weights and split."""
 
 from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.ml import features
@@ -46,11 +46,11 @@ FROM features"""
 
 def encode_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model row's feature vector: its length, its numbers and where its indicators are 1."""
-    rows = _stored_rows(spark, data_dir)
+    rows = stored_model_rows(sales_lines(read_star(spark, data_dir)))
     space = FeatureSpace.fit(rows)
     entries = F.col("entries")
 
-    def set_indicator(column: str):
+    def set_indicator(column: str) -> Column:
         places = space.places(column)
         own = F.slice(entries, places.start + 1, len(places))
         return (F.array_position(own, 1.0) - 1 + places.start).cast("int")
@@ -125,7 +125,3 @@ FROM {MODEL_ROWS}"""
 def train_test_split(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model rows with the fifth that training holds out marked as ``is_test``."""
     return with_test_flag(materialize(training_rows(spark, data_dir).select("row_id", LABEL)))
-
-
-def _stored_rows(spark: SparkSession, data_dir: str) -> DataFrame:
-    return stored_model_rows(sales_lines(read_star(spark, data_dir)))
