@@ -12,6 +12,7 @@ bounded number of partners, and the number of levels grows with the logarithm of
 
 import json
 import math
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial
 from typing import Self
@@ -22,6 +23,7 @@ from pyspark.sql import functions as F
 from starmart.ml import geometry
 from starmart.ml.features import INPUTS, LABEL, NUMERIC, FeatureSpace
 from starmart.ml.geometry import COORDINATES, SORT_KEY
+from starmart.operators.lookups import Lookups, fits_broadcast
 from starmart.operators.numbering import with_position
 from starmart.operators.shaping import named, row_array, top_rows
 from starmart.runtime import concurrently, materialize, scratch_folder, task_count
@@ -82,8 +84,12 @@ class NeighbourIndex:
 
         ``query`` is the first column of ``rows``, which must be unique.
         """
-        leaves = self._leaves_in_reach(self._seed(rows))
-        return self._best(leaves, F.round("distance", DISTANCE_DECIMALS))
+
+        def search(queries: DataFrame) -> DataFrame:
+            leaves = self._leaves_in_reach(self._seed(queries))
+            return self._best(leaves, F.round("distance", DISTANCE_DECIMALS))
+
+        return self._search_each(rows, search)
 
     def approximately_nearest(
         self, rows: DataFrame, exact_share: float = EXACT_SHARE, reach: float = SHORT_REACH
@@ -94,11 +100,15 @@ class NeighbourIndex:
         the widest radius explore only ``reach`` of it here, so each of their distances may exceed
         the true one by a factor of up to ``1 / reach``.
         """
-        queries = materialize(self._seed(rows))
-        widest_exact = queries.agg(F.percentile_approx("radius", exact_share)).scalar()
-        shortened = F.when(F.col("radius") > widest_exact, reach).otherwise(1.0)
-        leaves = self._leaves_in_reach(_spread(queries.withColumn("reach", shortened)))
-        return self._best(leaves, F.col("distance"))
+
+        def search(queries: DataFrame) -> DataFrame:
+            seeded = materialize(self._seed(queries))
+            widest_exact = seeded.agg(F.percentile_approx("radius", exact_share)).scalar()
+            shortened = F.when(F.col("radius") > widest_exact, reach).otherwise(1.0)
+            leaves = self._leaves_in_reach(_spread(seeded.withColumn("reach", shortened)))
+            return self._best(leaves, F.col("distance"))
+
+        return self._search_each(rows, search)
 
     def vote(self, rows: DataFrame) -> DataFrame:
         """Per key of ``rows``: the majority ``prediction``, and the neighbours behind it."""
@@ -136,11 +146,20 @@ class NeighbourIndex:
         points = spark.read.parquet(f"{folder}/points")
         return cls(FeatureSpace.load(spark, folder), points, tuple(levels), **shape)
 
+    def _search_each(self, rows: DataFrame, search: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Where points are shuffled, equal rows would crowd one task, so they share a search."""
+        queries = rows.select(F.col(rows.columns[0]).alias("query"), *INPUTS)
+        if fits_broadcast(self.points):
+            return search(queries)
+        firsts = materialize(queries.groupBy(*INPUTS).agg(F.min("query").alias("query")))
+        found = firsts.join(search(firsts), "query").drop("query")
+        return Lookups(queries, "query").join(queries, found, *INPUTS).drop(*INPUTS)
+
     def _seed(self, rows: DataFrame) -> DataFrame:
-        """The rows as queries, with their ``home`` leaf and a ``radius`` that holds k points."""
+        """The rows as points, with their ``home`` leaf and a ``radius`` that holds k points."""
         point = named(geometry.coordinates(self.space))
         queries = (
-            _spread(rows.select(F.col(rows.columns[0]).alias("query"), *point))
+            _spread(rows.select("query", *point))
             .withColumns(geometry.sort_key())
             .withColumnsRenamed({name: f"q_{name}" for name in COORDINATES + SORT_KEY})
         )

@@ -6,6 +6,7 @@ Dates are parsed beforehand, so two spellings of a day do not conflict.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from starmart.operators.lookups import Lookups
 from starmart.operators.shaping import union_all
 from starmart.operators.star import Members, members_of
 from starmart.runtime import materialize
@@ -27,12 +28,12 @@ def reconcile(lines: DataFrame) -> DataFrame:
     counted, never joined out.
     """
     contested = _contested_ids(_descriptions({t: members_of(lines, t) for t in DESCRIBED}))
-    copies = F.lit(1)
+    lookups, copies = Lookups(lines, "line_id"), F.lit(1)
     for table, dimension in DESCRIBED.items():
         counts = contested.where(F.col("dimension") == dimension).select(
             F.col("id").alias(table.key), F.col("n_descriptions").alias(dimension)
         )
-        lines = lines.join(counts, table.key, "left")
+        lines = lookups.join(lines, counts, table.key, how="left")
         copies = copies * F.coalesce(dimension, F.lit(1))
     unmatched = F.isnull("order_id") | F.isnull("product_id") | F.isnull("order_date")
     counted = lines.select("sales", F.when(unmatched, 0).otherwise(copies).alias("k"))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.measures import line_margin, percentage
 from starmart.operators import totals, views
+from starmart.operators.lookups import Lookups
 from starmart.operators.shaping import (
     aggregate_grains,
     aggregate_rows,
@@ -93,11 +94,12 @@ def order_profitability(star: Star) -> DataFrame:
     Facts are summed per order and product before they meet the two large dimensions, so a bulk
     order reaches the order dimension as a single row.
     """
-    facts = star.facts.join(star.dates, "date_id", "left_semi")
-    facts = facts.join(star.locations, "location_id", "left_semi")
-    items = totals.summarize(facts, ["order_id", "product_id"])
-    items = items.join(star.products, "product_id", "left_semi").withColumn("n_products", F.lit(1))
-    orders = sum_by([items.drop("product_id")], "order_id")
+    by_row, by_order = Lookups(star.facts, "row_id"), Lookups(star.facts, "order_id")
+    dated = by_row.join(star.facts, star.dates, "date_id", how="left_semi")
+    placed = by_row.join(dated, star.locations, "location_id", how="left_semi")
+    items = totals.summarize(placed, ["order_id", "product_id"]).withColumn("n_products", F.lit(1))
+    known = by_order.join(items, star.products, "product_id", how="left_semi")
+    orders = sum_by([known.drop("product_id")], "order_id")
     return star.orders.join(orders, "order_id").select(
         *star.orders.columns, "n_lines", "n_products", "loss_lines", "total_sales", "total_profit"
     )
@@ -125,7 +127,8 @@ def standard_reports(star: Star) -> DataFrame:
     also counts facts without one.
     """
     orders = star.orders.select("order_id", F.lit(True).alias("has_order"))
-    facts = views.described_facts(star).join(orders, "order_id", "left")
+    described = views.described_facts(star)
+    facts = Lookups(star.facts, "row_id").join(described, orders, "order_id", how="left")
     grains = {
         "category": ["has_order", "category"],
         "city": ["has_order", "city", "state"],

@@ -2,7 +2,6 @@
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import partial, reduce
-from operator import and_
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -78,13 +77,6 @@ def top_rows(df: DataFrame, order: Sequence[Column], k: int, per: Sequence[str]
     return df.withColumn("position", position).where(F.col("position") <= k)
 
 
-def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
-    """An equi-join in which null equals null. The result has the left side's join columns."""
-    theirs = {name: f"_right_{name}" for name in on}
-    condition = reduce(and_, (F.col(name).eqNullSafe(F.col(theirs[name])) for name in on))
-    return left.join(right.withColumnsRenamed(theirs), condition, how).drop(*theirs.values())
-
-
 def fingerprint(df: DataFrame) -> str:
     """A name for the rows of ``df`` that does not depend on their order or partitioning."""
     row_hash = F.xxhash64(*df.columns, *(F.isnull(name) for name in df.columns))

@@ -31,12 +31,16 @@ class Selection:
     categories: Sequence[str] = ()
     regions: Sequence[str] = ()
 
-    def apply(self, lines: DataFrame) -> DataFrame:
-        """The selected lines. The conditions are pushed down to the table scans."""
+    def narrow(self, star: Star) -> Star:
+        """The star whose line view holds just the selected lines. Filters reach the scans."""
+        return Star(*map(self.apply, star))
+
+    def apply(self, df: DataFrame) -> DataFrame:
+        """Filter on those of year, category and region that ``df`` has."""
         for column, list_name in FILTER_LISTS.items():
-            if chosen := getattr(self, list_name):
-                lines = lines.where(F.col(column).isin(list(chosen)))
-        return lines
+            if (chosen := getattr(self, list_name)) and column in df.columns:
+                df = df.where(F.col(column).isin(list(chosen)))
+        return df
 
     def as_filter(self, spark: SparkSession, filter_id: int = 1) -> DataFrame:
         """The choice as a table with one saved filter."""

@@ -1,10 +1,11 @@
 """Judging a file of staged facts against the warehouse, and comparing rows by key."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.text import any_too_long
-from starmart.operators.shaping import join_null_safe
+from starmart.operators.lookups import Lookups
+from starmart.runtime import materialize
 from starmart.schema import FACTS, Star, Table
 
 ACCEPTED = "accepted"
@@ -15,14 +16,15 @@ def verdicts_for_append(staged: DataFrame, star: Star) -> DataFrame:
 
     The reasons, in order: 'null_key', 'stored_key', 'repeated_key', 'too_long', 'orphan'.
     """
-    marked = _mark(_with_rule_marks(staged, star), star.facts, FACTS.key, "_stored")
-    return marked.select(*FACTS.columns, _verdict(F.col("_stored")))
+    # Equal rows get stored numbers, by which the lookups can tell them apart and spread them.
+    numbered = materialize(staged.withColumn("_row", F.monotonically_increasing_id()))
+    return _verdicts(numbered, star, refuse_stored_keys=True)
 
 
 def verdicts_for_upsert(staged: DataFrame, star: Star) -> DataFrame:
     """Like ``verdicts_for_append``, but equal rows count once and a stored key is welcome."""
-    marked = _with_rule_marks(staged.distinct(), star)
-    return marked.select(*FACTS.columns, _verdict(stored=F.lit(False)))
+    distinct = staged.distinct().withColumn("_row", F.xxhash64(*FACTS.columns))
+    return _verdicts(distinct, star, refuse_stored_keys=False)
 
 
 def changed_rows(incoming: DataFrame, stored: DataFrame, table: Table) -> DataFrame:
@@ -42,29 +44,26 @@ def with_change(merged: DataFrame, changes: DataFrame, table: Table) -> DataFram
     return labelled.select(*table.columns, F.coalesce("change", F.lit("unchanged")).alias("change"))
 
 
-def _with_rule_marks(staged: DataFrame, star: Star) -> DataFrame:
-    marked, orphan = staged, F.lit(False)
-    for table, dimension in star.dimensions().items():
-        marked = _mark(marked, dimension, table.key, f"_known_{table.key}")
-        orphan |= F.col(table.key).isNotNull() & F.isnull(f"_known_{table.key}")
-    counted = staged.groupBy(FACTS.key).agg((F.count("*") > 1).alias("_repeated"))
-    # The null-safe join shuffles the counts anew, without which Spark could not split a hot key.
-    marked = join_null_safe(marked, counted.where("_repeated"), [FACTS.key], "left")
-    return marked.withColumn("_orphan", orphan)
-
+def _verdicts(staged: DataFrame, star: Star, refuse_stored_keys: bool) -> DataFrame:
+    lookups = Lookups(staged, "_row")
 
-def _mark(df: DataFrame, keyed: DataFrame, key: str, flag: str) -> DataFrame:
-    """Add ``flag``: true where ``keyed``, in which keys are unique, has the row's key."""
-    return df.join(keyed.select(key, F.lit(True).alias(flag)), key, "left")
+    def mark(rows: DataFrame, keyed: DataFrame, key: str, flag: str) -> DataFrame:
+        return lookups.join(rows, keyed.select(key, F.lit(True).alias(flag)), key, how="left")
 
-
-def _verdict(stored: Column) -> Column:
-    return (
+    marked, orphan, stored = staged, F.lit(False), F.lit(False)
+    for table, dimension in star.dimensions().items():
+        marked = mark(marked, dimension, table.key, f"_known_{table.key}")
+        orphan |= F.isnotnull(table.key) & F.isnull(f"_known_{table.key}")
+    repeated = staged.groupBy(FACTS.key).count().where(F.col("count") > 1)
+    marked = mark(marked, repeated, FACTS.key, "_repeated")
+    if refuse_stored_keys:
+        marked, stored = mark(marked, star.facts, FACTS.key, "_stored"), F.col("_stored")
+    verdict = (
         F.when(F.isnull(FACTS.key), "null_key")
         .when(stored, "stored_key")
         .when(F.col("_repeated"), "repeated_key")
         .when(any_too_long(FACTS.columns), "too_long")
-        .when(F.col("_orphan"), "orphan")
+        .when(orphan, "orphan")
         .otherwise(ACCEPTED)
-        .alias("verdict")
     )
+    return marked.select(*FACTS.columns, verdict.alias("verdict"))

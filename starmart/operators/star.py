@@ -13,8 +13,9 @@ from pyspark.sql import functions as F
 
 from starmart.functions.dates import calendar_parts
 from starmart.functions.text import format_row_id
+from starmart.operators.lookups import Lookups, join_null_safe
 from starmart.operators.numbering import with_position
-from starmart.operators.shaping import aggregate_grains, at_grain, join_null_safe
+from starmart.operators.shaping import aggregate_grains, at_grain
 from starmart.runtime import concurrently, materialize
 from starmart.schema import (
     DATES,
@@ -79,9 +80,10 @@ def with_warehouse_keys(lines: DataFrame, dates: DataFrame, locations: DataFrame
 
     Where several rows of a dimension match, the lowest key wins, so no line is multiplied.
     """
+    lookups = Lookups(lines, "line_id")
     for table, dimension in ((DATES, dates.dropna(subset="order_date")), (LOCATIONS, locations)):
         keys = dimension.groupBy(*NATURAL_KEYS[table]).agg(F.min(table.key).alias(table.key))
-        lines = join_null_safe(lines, keys, NATURAL_KEYS[table], "left")
+        lines = lookups.join(lines, keys, *NATURAL_KEYS[table], how="left", null_safe=True)
     return lines
 
 

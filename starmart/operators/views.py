@@ -1,8 +1,7 @@
 """The two analysis views over the star schema.
 
-No join carries a broadcast hint. Spark broadcasts a dimension whose measured size is small and
-otherwise shuffles, and adaptive execution then splits the partitions of a very frequent product
-or order. Dates and places, which stay small, are joined first so that filters on them thin out
+A dimension is broadcast if its measured size is small, and otherwise shuffled with its frequent
+keys salted. Dates and places, which stay small, are joined first so that filters on them thin out
 the facts before any shuffle.
 """
 
@@ -11,6 +10,7 @@ from pyspark.sql import functions as F
 
 from starmart.functions.measures import line_margin
 from starmart.operators import totals
+from starmart.operators.lookups import Lookups
 from starmart.schema import Star
 
 LINE_VIEW = "v_sales_summary"
@@ -45,16 +45,16 @@ def described_facts(star: Star) -> DataFrame:
     """The facts that match a date, a place and a product, with those. No order is needed."""
     # Facts stored by year bring their own copy of it, and a filter on that one skips folders.
     dates = star.dates.drop("year") if "year" in star.facts.columns else star.dates
-    return (
-        star.facts.join(dates, "date_id")
-        .join(star.locations, "location_id")
-        .join(star.products, "product_id")
-    )
+    lookups = Lookups(star.facts, "row_id")
+    dated = lookups.join(star.facts, dates, "date_id")
+    placed = lookups.join(dated, star.locations, "location_id")
+    return lookups.join(placed, star.products, "product_id")
 
 
 def sales_lines(star: Star) -> DataFrame:
     """The rows of the line view with every dimension column, the month number among them."""
-    lines = described_facts(star).join(star.orders.drop("order_date"), "order_id")
+    orders = star.orders.drop("order_date")
+    lines = Lookups(star.facts, "row_id").join(described_facts(star), orders, "order_id")
     return lines.withColumn("profit_margin_pct", line_margin())
 
 

@@ -29,7 +29,7 @@ def refresh_panels(star: Star, filters: DataFrame, output_dir: str) -> TableStor
 
 def panels_for(star: Star, selection: Selection) -> DataFrame | None:
     """The panels of one selection, or None if it matches no line. Only its lines are read."""
-    lines = selection.apply(views.sales_lines(star))
+    lines = views.sales_lines(selection.narrow(star))
     entries = materialize(panels.all_panels(lines, selection.as_filter(lines.sparkSession)))
     return None if entries.isEmpty() else reports.in_reading_order(entries.drop("filter_id"))
 
@@ -37,7 +37,7 @@ def panels_for(star: Star, selection: Selection) -> DataFrame | None:
 def export_lines(star: Star, selection: Selection, output_dir: str) -> TableStore:
     """Publish the selected rows of the line view as CSV, in place of an earlier export."""
     store = TableStore(star.facts.sparkSession, output_dir)
-    store.replace_csv(EXPORTED_LINES, selection.apply(views.line_view(star)))
+    store.replace_csv(EXPORTED_LINES, views.line_view(selection.narrow(star)))
     store.publish()
     log.info("exported the lines to %s", *store.paths(EXPORTED_LINES))
     return store

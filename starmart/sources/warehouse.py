@@ -11,6 +11,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.operators.lookups import Lookups
 from starmart.operators.shaping import highest_first, named, top_rows, union_all
 from starmart.runtime import concurrently
 from starmart.schema import DATES, FACTS, LOCATIONS, ORDERS, PRODUCTS, STAR_TABLES, Star, Table
@@ -89,8 +90,8 @@ class Warehouse(TableStore):
         partition_by = self.entries[FACTS.name].partition_by if keep else "year"
         if partition_by:
             years = self.table(DATES).select("date_id", "year")
-            df = df.join(years, "date_id", "left").select(*FACTS.columns, "year")
-            order = ("year", *order)
+            dated = Lookups(df, FACTS.key).join(df, years, "date_id", how="left")
+            df, order = dated.select(*FACTS.columns, "year"), ("year", *order)
         clustered = df.repartitionByRange(*order).sortWithinPartitions(*order)
         self.replace(FACTS.name, clustered, keep, partition_by, FACT_BLOOM_FILTERS)
 

@@ -43,8 +43,8 @@ def summarize_facts(
 ) -> StreamingQuery:
     """Keep the monthly summary of the arriving facts, described by the star's dimensions.
 
-    Each batch is joined and summed as a batch query, in which Spark can split a hot product, and
-    is then added to the stored totals.
+    Each batch is joined and summed as a batch query, in which a hot product can be salted, and is
+    then added to the stored totals.
     """
     store = TableStore(spark, output_dir)
     write = partial(summary.add_facts, star=star, store=store)

@@ -6,6 +6,7 @@ import pytest
 
 from starmart.ml.features import CATEGORICAL, INPUTS, LABEL, FeatureSpace
 from starmart.ml.neighbours import EXACT_SHARE, SHORT_REACH, NeighbourIndex
+from starmart.runtime import session_settings
 from tests.comparing import assert_no_cross_join, assert_rows
 
 
@@ -62,6 +63,7 @@ def requests(train):
     rows.loc[50:69, "region"] = "West"
     rows.loc[60:79, "ship_mode"] = "Van"
     rows.loc[80:89, "category"] = "hats"
+    rows.loc[90:99, "discount"] = -0.0
     return rows
 
 
@@ -70,10 +72,12 @@ def index(spark, train):
     return fit(spark, train, leaf_size=8, fan_out=8)
 
 
-def test_the_search_is_exact_through_several_levels(spark, index, train, requests):
+@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
+def test_the_search_is_exact_through_several_levels(spark, index, train, requests, broadcast_limit):
     assert len(index.levels) == 3
-    found = index.nearest(spark.createDataFrame(requests))
-    assert_rows(found, brute_force(train, requests).itertuples(index=False))
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
+        found = index.nearest(spark.createDataFrame(requests))
+        assert_rows(found, brute_force(train, requests).itertuples(index=False))
     assert_no_cross_join(found)
 
 

@@ -1,6 +1,8 @@
 """Properties of the physical plans that matter on large inputs."""
 
 import re
+from collections import Counter
+from functools import partial
 
 import pytest
 from pyspark.sql import functions as F
@@ -9,17 +11,13 @@ from starmart.operators import conflicts, reports, staging, star, views
 from starmart.operators.cleaning import with_parsed_date
 from starmart.operators.slices import Selection
 from starmart.runtime import materialize, session_settings
-from starmart.schema import ORDER_LINES, STAR_TABLES
+from starmart.schema import ORDER_LINES, STAGED_FACTS
 from starmart.sources.parquet import read_star, read_table
-from tests.comparing import plan_of
+from tests.comparing import assert_rows, plan_of
 
-# Nothing is small enough to broadcast, and a few kilobytes already count as a large partition.
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.shuffle.partitions": "32",
-    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "1k",
-    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16k",
-    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "16k",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
 }
 
 
@@ -33,45 +31,53 @@ def lines(spark, larger_data_dir):
     return with_parsed_date(read_table(spark, larger_data_dir, ORDER_LINES))
 
 
-def with_hot_values(df, *columns):
-    """A third of the rows get the same values in the columns."""
+def with_copies(df, *kept):
+    """A third of the rows become copies of one row, but for the ``kept`` columns."""
     hot, chosen = df.dropna().first(), F.pmod(F.xxhash64(df.columns[0]), F.lit(3)) == 0
-    heated = {name: F.when(chosen, hot[name]).otherwise(F.col(name)) for name in columns}
-    return materialize(df.withColumns(heated).repartition(8))
+    copied = (name for name in df.columns if name not in kept)
+    changes = {name: F.when(chosen, hot[name]).otherwise(F.col(name)) for name in copied}
+    return materialize(df.withColumns(changes))
 
 
-def split_joins(spark, build) -> int:
+def as_if_large(spark, build):
+    """Check that salted joins give the rows of broadcast ones; return the fullest task's share."""
+    expected = build()
     with session_settings(spark, AS_IF_LARGE):
-        df = build()
-        df.collect()
-        return len(re.findall(r"Join\(skew=true\) [\w ]+ \(\d+\)", plan_of(df)))
+        rows = build().withColumn("task", F.spark_partition_id()).collect()
+    assert_rows(expected, (row[:-1] for row in rows))
+    return max(Counter(row.task for row in rows).values()) / len(rows)
 
 
-def test_a_hot_product_and_a_hot_order_are_split_among_tasks(spark, sample):
-    hot = sample._replace(facts=with_hot_values(sample.facts, "product_id", "order_id"))
-    assert split_joins(spark, lambda: views.line_view(hot)) >= 2
+@pytest.fixture(scope="module")
+def hot(sample):
+    return sample._replace(facts=with_copies(sample.facts, "row_id"))
+
+
+@pytest.mark.parametrize("view", [views.described_facts, views.line_view])
+def test_a_hot_product_or_order_is_spread_over_all_tasks(spark, hot, view):
+    assert as_if_large(spark, lambda: view(hot)) < 0.2
 
 
-def test_orders_are_rolled_up_without_gathering_a_hot_product(spark, sample):
-    hot = sample._replace(facts=with_hot_values(sample.facts, "product_id"))
-    assert split_joins(spark, lambda: reports.order_profitability(hot)) >= 1
+def test_copies_of_a_staged_row_are_spread_over_all_tasks(spark, sample, larger_data_dir):
+    staged = with_copies(read_table(spark, larger_data_dir, STAGED_FACTS))
+    assert as_if_large(spark, lambda: staging.verdicts_for_append(staged, sample)) < 0.2
+    assert as_if_large(spark, lambda: staging.verdicts_for_upsert(staged, sample)) < 0.2
 
 
-def test_every_join_of_a_much_repeated_staged_row_is_split(spark, sample):
-    staged = with_hot_values(sample.facts, *(table.key for table in STAR_TABLES))
-    assert split_joins(spark, lambda: staging.verdicts_for_append(staged, sample)) == 6
+def test_a_hot_place_is_spread_over_all_tasks(spark, sample, lines):
+    keyed = partial(star.with_warehouse_keys, with_copies(lines, "line_id"))
+    assert as_if_large(spark, lambda: keyed(sample.dates, sample.locations)) < 0.2
 
 
-def test_lookups_of_a_hot_date_place_or_id_are_split(spark, sample, lines):
-    hot = with_hot_values(lines, *ORDER_LINES.columns[1:10])
-    keyed = star.with_warehouse_keys(hot, sample.dates, sample.locations)
-    assert split_joins(spark, lambda: keyed) == 2
-    assert split_joins(spark, lambda: conflicts.reconcile(hot)) == 2
+def test_salting_changes_no_report(spark, hot, lines):
+    as_if_large(spark, lambda: reports.order_profitability(hot))
+    as_if_large(spark, lambda: reports.standard_reports(hot))
+    as_if_large(spark, lambda: conflicts.reconcile(lines))
 
 
 def test_filters_and_column_choices_reach_the_scans(sample):
     selection = Selection(years=[2022, 2023], categories=["Nursery"], regions=["Uplands"])
-    plan = plan_of(reports.sales_by_category(selection.apply(views.line_view(sample))))
+    plan = plan_of(reports.sales_by_category(views.line_view(selection.narrow(sample))))
     for pushed in ("In(year, [2022,2023])", "EqualTo(category,Nursery)", "EqualTo(region,Uplands)"):
         assert pushed in plan
     read = set(re.findall(r"(\w+):\w+[,>]", " ".join(re.findall(r"ReadSchema: (.*)", plan))))
