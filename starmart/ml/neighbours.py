@@ -41,6 +41,8 @@ SHORT_REACH = 0.5
 TASKS_PER_PARTITION = 2
 INDEX_FILE = "index.json"
 
+Search = Callable[[DataFrame], DataFrame]
+
 _QUERY = ("query", *(f"q_{name}" for name in COORDINATES), "home", "radius", "reach")
 
 
@@ -84,12 +86,7 @@ class NeighbourIndex:
 
         ``query`` is the first column of ``rows``, which must be unique.
         """
-
-        def search(queries: DataFrame) -> DataFrame:
-            leaves = self._leaves_in_reach(self._seed(queries))
-            return self._best(leaves, F.round("distance", DISTANCE_DECIMALS))
-
-        return self._search_each(rows, search)
+        return self._search_each(rows, 1.0, self._exact_search)
 
     def approximately_nearest(
         self, rows: DataFrame, exact_share: float = EXACT_SHARE, reach: float = SHORT_REACH
@@ -100,15 +97,7 @@ class NeighbourIndex:
         the widest radius explore only ``reach`` of it here, so each of their distances may exceed
         the true one by a factor of up to ``1 / reach``.
         """
-
-        def search(queries: DataFrame) -> DataFrame:
-            seeded = materialize(self._seed(queries))
-            widest_exact = seeded.agg(F.percentile_approx("radius", exact_share)).scalar()
-            shortened = F.when(F.col("radius") > widest_exact, reach).otherwise(1.0)
-            leaves = self._leaves_in_reach(_spread(seeded.withColumn("reach", shortened)))
-            return self._best(leaves, F.col("distance"))
-
-        return self._search_each(rows, search)
+        return self._search_each(rows, reach, partial(self._approximate_search, exact_share))
 
     def vote(self, rows: DataFrame) -> DataFrame:
         """Per key of ``rows``: the majority ``prediction``, and the neighbours behind it."""
@@ -146,20 +135,34 @@ class NeighbourIndex:
         points = spark.read.parquet(f"{folder}/points")
         return cls(FeatureSpace.load(spark, folder), points, tuple(levels), **shape)
 
-    def _search_each(self, rows: DataFrame, search: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    def _search_each(self, rows: DataFrame, reach: float, search: Search) -> DataFrame:
         """Where points are shuffled, equal rows would crowd one task, so they share a search."""
-        queries = rows.select(F.col(rows.columns[0]).alias("query"), *INPUTS)
+        key = F.col(rows.columns[0]).alias("query")
+        queries = rows.select(key, *INPUTS, F.lit(reach).alias("reach"))
         if fits_broadcast(self.points):
             return search(queries)
-        firsts = materialize(queries.groupBy(*INPUTS).agg(F.min("query").alias("query")))
-        found = firsts.join(search(firsts), "query").drop("query")
-        return Lookups(queries, "query").join(queries, found, *INPUTS).drop(*INPUTS)
+        # A search that stands for several rows is never shortened.
+        shared = {"query": F.min("query"), "reach": F.when(F.count("*") > 1, 1.0).otherwise(reach)}
+        firsts = materialize(queries.groupBy(*INPUTS).agg(*named(shared)))
+        found = firsts.join(search(firsts), "query").drop(*shared)
+        return Lookups(queries, "query").join(queries, found, *INPUTS).drop("reach", *INPUTS)
+
+    def _exact_search(self, queries: DataFrame) -> DataFrame:
+        leaves = self._leaves_in_reach(self._seed(queries))
+        return self._best(leaves, F.round("distance", DISTANCE_DECIMALS))
+
+    def _approximate_search(self, exact_share: float, queries: DataFrame) -> DataFrame:
+        seeded = materialize(self._seed(queries))
+        widest_exact = seeded.agg(F.percentile_approx("radius", exact_share)).scalar()
+        reach = F.when(F.col("radius") > widest_exact, F.col("reach")).otherwise(1.0)
+        leaves = self._leaves_in_reach(_spread(seeded.withColumn("reach", reach)))
+        return self._best(leaves, F.col("distance"))
 
     def _seed(self, rows: DataFrame) -> DataFrame:
         """The rows as points, with their ``home`` leaf and a ``radius`` that holds k points."""
         point = named(geometry.coordinates(self.space))
         queries = (
-            _spread(rows.select("query", *point))
+            _spread(rows.select("query", "reach", *point))
             .withColumns(geometry.sort_key())
             .withColumnsRenamed({name: f"q_{name}" for name in COORDINATES + SORT_KEY})
         )
@@ -168,7 +171,7 @@ class NeighbourIndex:
         for level in reversed(range(len(self.levels))):
             queries = self._open(queries, level).where(covers).select(*own_columns, "box")
         nearest = top_rows(self._measure(queries), [F.col("distance")], self.k, per=["query"])
-        search = {"home": F.col("leaf"), "radius": F.col("distance"), "reach": F.lit(1.0)}
+        search = {"home": F.col("leaf"), "radius": F.col("distance")}
         return nearest.where(F.col("position") == self.k).withColumns(search).select(*_QUERY)
 
     def _leaves_in_reach(self, queries: DataFrame) -> DataFrame:

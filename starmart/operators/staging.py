@@ -16,15 +16,12 @@ def verdicts_for_append(staged: DataFrame, star: Star) -> DataFrame:
 
     The reasons, in order: 'null_key', 'stored_key', 'repeated_key', 'too_long', 'orphan'.
     """
-    # Equal rows get stored numbers, by which the lookups can tell them apart and spread them.
-    numbered = materialize(staged.withColumn("_row", F.monotonically_increasing_id()))
-    return _verdicts(numbered, star, refuse_stored_keys=True)
+    return _verdicts(staged, star, refuse_stored_keys=True)
 
 
 def verdicts_for_upsert(staged: DataFrame, star: Star) -> DataFrame:
     """Like ``verdicts_for_append``, but equal rows count once and a stored key is welcome."""
-    distinct = staged.distinct().withColumn("_row", F.xxhash64(*FACTS.columns))
-    return _verdicts(distinct, star, refuse_stored_keys=False)
+    return _verdicts(staged.distinct(), star, refuse_stored_keys=False)
 
 
 def changed_rows(incoming: DataFrame, stored: DataFrame, table: Table) -> DataFrame:
@@ -44,7 +41,9 @@ def with_change(merged: DataFrame, changes: DataFrame, table: Table) -> DataFram
     return labelled.select(*table.columns, F.coalesce("change", F.lit("unchanged")).alias("change"))
 
 
-def _verdicts(staged: DataFrame, star: Star, refuse_stored_keys: bool) -> DataFrame:
+def _verdicts(rows: DataFrame, star: Star, refuse_stored_keys: bool) -> DataFrame:
+    # No column of a staged file is sure to differ between rows, so they get stored numbers.
+    staged = materialize(rows.withColumn("_row", F.monotonically_increasing_id()))
     lookups = Lookups(staged, "_row")
 
     def mark(rows: DataFrame, keyed: DataFrame, key: str, flag: str) -> DataFrame:

@@ -72,12 +72,16 @@ def index(spark, train):
     return fit(spark, train, leaf_size=8, fan_out=8)
 
 
-@pytest.mark.parametrize("broadcast_limit", ["10m", "-1"])
-def test_the_search_is_exact_through_several_levels(spark, index, train, requests, broadcast_limit):
+@pytest.fixture(params=["10m", "-1"], ids=["broadcast", "shuffled"])
+def either_join(spark, request):
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": request.param}):
+        yield
+
+
+def test_the_search_is_exact_through_several_levels(spark, index, train, requests, either_join):
     assert len(index.levels) == 3
-    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_limit}):
-        found = index.nearest(spark.createDataFrame(requests))
-        assert_rows(found, brute_force(train, requests).itertuples(index=False))
+    found = index.nearest(spark.createDataFrame(requests))
+    assert_rows(found, brute_force(train, requests).itertuples(index=False))
     assert_no_cross_join(found)
 
 
@@ -85,7 +89,7 @@ def test_only_five_of_many_equal_rows_are_stored(index, train):
     assert index.points.count() == train.groupby(list(INPUTS)).size().clip(upper=5).sum()
 
 
-def test_the_approximate_search_keeps_its_bounds(spark, index, train, requests):
+def test_the_approximate_search_keeps_its_bounds(spark, index, train, requests, either_join):
     found = index.approximately_nearest(spark.createDataFrame(requests)).toPandas()
     truth = brute_force(train, requests)
     both = found.merge(truth, on=["query", "position"], suffixes=("", "_true"))

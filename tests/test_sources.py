@@ -3,6 +3,7 @@ from datetime import date
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
+from pyspark.sql import DataFrameWriter
 
 from starmart.errors import InputError
 from starmart.operators import views
@@ -164,6 +165,20 @@ def test_a_database_copy_is_exact_and_replaces_the_earlier_one(spark, database):
     assert_rows(database.query(spark, "SELECT count(*) AS n FROM fact_sales"), [(2,)])
 
 
+def test_rows_inserted_twice_by_a_retried_task_do_not_stay(spark, database, monkeypatch):
+    save, repeated = DataFrameWriter.save, []
+
+    def save_and_repeat_once(writer, **options):
+        save(writer, **options)
+        if not repeated:
+            repeated.append(save(writer, mode="append"))
+
+    monkeypatch.setattr(DataFrameWriter, "save", save_and_repeat_once)
+    database.write_star(small_star(spark, fact("R1")))
+    assert repeated
+    assert [df.count() for df in database.read_star(spark)] == [3, 2, 2, 2, 1]
+
+
 def test_a_database_needs_an_address_and_hides_its_options(spark):
     with pytest.raises(InputError, match=jdbc.URL_SETTING):
         jdbc.Database.from_settings(spark)

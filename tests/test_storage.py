@@ -1,13 +1,14 @@
 import re
 import shutil
+from types import SimpleNamespace
 from urllib.parse import urlparse
 
 import duckdb
 import pytest
 
-from starmart.errors import ConcurrentPublish, InputError
+from starmart.errors import ConcurrentPublish, InputError, StarmartError
 from starmart.operators import views
-from starmart.runtime import CHECKPOINT_DIR, concurrently, materialize
+from starmart.runtime import CHECKPOINT_DIR, concurrently, materialize, scratch_folder
 from starmart.schema import FACTS, STAR_TABLES
 from starmart.sources import catalog
 from starmart.sources.store import TableStore
@@ -101,6 +102,12 @@ def test_intermediate_tables_go_to_the_shared_checkpoint_folder(spark):
     assert urlparse(shared).path in materialize(spark.range(1)).inputFiles()[0]
 
 
+def test_a_cluster_without_a_shared_folder_gets_no_local_one():
+    context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
+    with pytest.raises(StarmartError, match=CHECKPOINT_DIR):
+        scratch_folder(SimpleNamespace(conf={}, sparkContext=context), "table")
+
+
 def test_concurrent_actions_keep_their_order_and_pass_on_failures(spark):
     assert concurrently(spark, [spark.range(3).count, lambda: "done"]) == [3, "done"]
     with pytest.raises(ZeroDivisionError):
