@@ -2,32 +2,41 @@
 
 Adaptive execution splits a skewed join by the compressed size of its partitions. Copies of one row
 compress to almost nothing, so it overlooks them however many they are. Frequent keys are therefore
-found by counting, and salted.
+found by counting all rows per hash bucket, and salted in proportion to their count. A bucket's
+count is never below that of a key in it, so no frequent key is missed.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Every key outside the hundred most frequent holds less than a hundredth of the rows.
-SALTED_KEYS = 100
-SALTS = 1024
-SAMPLED_SHARE = 0.01
+from starmart.runtime import task_count
+
+BUCKETS_PER_TASK = 512
+# A bucket is salted if it would fill over a quarter of a task, into pieces of at most a 32nd.
+HOT_PER_TASK = 4
+PIECES_PER_TASK = 32
 
 
-@dataclass(frozen=True)
 class Lookups:
     """Joins for rows that stem from ``source`` and still carry its column ``row_key``.
 
     ``row_key`` should differ between rows. Salts derive from it, so a retried task repeats them.
     """
 
-    source: DataFrame
-    row_key: str
+    def __init__(self, source: DataFrame, row_key: str):
+        self._source, self._row_key = source, row_key
+        self._salts: dict[str, str] = {}
+
+    def expecting(self, tables: Mapping[str, DataFrame]) -> "Lookups":
+        """Count for several joins in one scan. ``tables`` maps each join column to its table."""
+        large = (key_hash(table, [on]) for on, table in tables.items() if not fits_broadcast(table))
+        self._count(large)
+        return self
 
     def join(
         self,
@@ -44,17 +53,39 @@ class Lookups:
         join = join_null_safe if null_safe else DataFrame.join
         if fits_broadcast(table):
             return join(rows, table, list(on), how)
-        key_hash = F.xxhash64(*(F.col(name).cast(table.schema[name].dataType) for name in on))
-        salts = F.when(key_hash.isin(self._most_frequent(key_hash)), SALTS).otherwise(1)
-        salted = rows.withColumn("_salt", F.pmod(F.hash(self.row_key), salts))
+        key = key_hash(table, on)
+        self._count([key])
+        salts = F.expr(self._salts[key])
+        salted = rows.withColumn("_salt", F.pmod(F.hash(self._row_key), salts))
         repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         return join(salted, repeated, [*on, "_salt"], how).drop("_salt")
 
-    def _most_frequent(self, key_hash: Column) -> list[int]:
-        """From a sample, which decides only how rows are spread and not which are returned."""
-        hashes = self.source.select(key_hash.alias("hash")).sample(SAMPLED_SHARE, seed=0)
-        counts = hashes.groupBy("hash").count().orderBy(F.desc("count"))
-        return [row.hash for row in counts.take(SALTED_KEYS)]
+    def _count(self, keys: Iterable[str]) -> None:
+        if uncounted := [key for key in keys if key not in self._salts]:
+            self._salts.update(zip(uncounted, salt_counts(self._source, uncounted)))
+
+
+def key_hash(table: DataFrame, on: Sequence[str]) -> str:
+    """SQL for the hash of the join columns, taken in the types that they have in ``table``."""
+    typed = (f"CAST(`{name}` AS {table.schema[name].dataType.simpleString()})" for name in on)
+    return f"xxhash64({', '.join(typed)})"
+
+
+def salt_counts(rows: DataFrame, key_hashes: Sequence[str]) -> list[str]:
+    """For each key, SQL for the number of salts that a value of it needs among ``rows``."""
+    tasks, n_rows = task_count(rows.sparkSession), rows.count()
+    buckets = [f"pmod({key}, {tasks * BUCKETS_PER_TASK})" for key in key_hashes]
+    counts = (
+        rows.select(F.posexplode(F.array(*map(F.expr, buckets))).alias("key", "bucket"))
+        .groupBy("key", "bucket")
+        .count()
+    )
+    hot = [defaultdict(list) for _ in buckets]
+    crowded = counts.where(F.col("count") > max(1, n_rows // (tasks * HOT_PER_TASK)))
+    for key, bucket, count in sorted(crowded.collect()):
+        pieces = count * tasks * PIECES_PER_TASK // n_rows
+        hot[key][1 << pieces.bit_length()].append(str(bucket))
+    return [_case(bucket, by_salts) for bucket, by_salts in zip(buckets, hot)]
 
 
 def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: str) -> DataFrame:
@@ -66,5 +97,13 @@ def join_null_safe(left: DataFrame, right: DataFrame, on: Sequence[str], how: st
 
 def fits_broadcast(table: DataFrame) -> bool:
     """The test by which Spark itself decides to broadcast a side of a join."""
-    size = table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return size <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+    return estimated_bytes(table) <= table.sparkSession._jconf.autoBroadcastJoinThreshold()
+
+
+def estimated_bytes(table: DataFrame) -> int:
+    return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+
+
+def _case(bucket: str, by_salts: Mapping[int, Sequence[str]]) -> str:
+    cases = (f"WHEN {bucket} IN ({', '.join(held)}) THEN {n}" for n, held in by_salts.items())
+    return f"CASE {' '.join(cases)} ELSE 1 END" if by_salts else "1"
