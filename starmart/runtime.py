@@ -1,9 +1,13 @@
 """Sessions, shared scratch space and running independent Spark actions side by side."""
 
+import io
 import tempfile
+import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from importlib import resources
+from importlib.resources.abc import Traversable
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -17,6 +21,7 @@ T = TypeVar("T")
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 MAX_CONCURRENT_ACTIONS = 8
+PACKAGE_ARCHIVE = "starmart-sources.zip"
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -89,3 +94,24 @@ def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> lis
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Let the executors' Python workers import this package without having it installed."""
+    context = spark.sparkContext
+    if any(path.endswith(f"/{PACKAGE_ARCHIVE}") for path in context.listFiles):
+        return
+    content = io.BytesIO()
+    with zipfile.ZipFile(content, "w") as archive:
+        _add_sources(archive, resources.files(__package__), __package__)
+    folder = Folder(spark, scratch_folder(spark, "package"))
+    folder.create_file(PACKAGE_ARCHIVE, content.getvalue())
+    context.addPyFile(f"{folder.path}/{PACKAGE_ARCHIVE}")
+
+
+def _add_sources(archive: zipfile.ZipFile, package: Traversable, path: str) -> None:
+    for entry in package.iterdir():
+        if entry.is_dir():
+            _add_sources(archive, entry, f"{path}/{entry.name}")
+        elif entry.name.endswith(".py"):
+            archive.writestr(f"{path}/{entry.name}", entry.read_bytes())
