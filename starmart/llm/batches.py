@@ -14,6 +14,8 @@ from starmart.runtime import ship_package
 
 SLICE_BYTES = 6 << 20
 
+Batches = Iterator[pa.RecordBatch]
+
 
 def text_slices(texts: pa.Array, max_bytes: int = SLICE_BYTES) -> Iterator[slice]:
     """Cut into even runs of texts. A run exceeds ``max_bytes`` by one text at most."""

@@ -1,5 +1,6 @@
 """Column expressions over whole texts that several operators share."""
 
+import string
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
@@ -33,6 +34,10 @@ def rows_with_text(wrapped: DataFrame, text: Column) -> DataFrame:
     return wrapped.select(row, text.alias("new_text")).select(changed.alias("row")).select("row.*")
 
 
+def ascii_lower(text: Column) -> Column:
+    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+
+
 def matches(text: Column, pattern: str) -> Column:
     return F.regexp_extract_all(text, F.lit(pattern), 0)
 

@@ -11,7 +11,7 @@ their true lengths, and packs the remainder around its longest pieces.
 """
 
 from collections import Counter
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 
 import numpy as np
 
@@ -31,32 +31,34 @@ def plan_sequences(demand: np.ndarray) -> Counter[Configuration]:
 
     ``demand[n]`` is the number of pieces of length n, from 1. The last index is the capacity.
     """
-    capacity, lengths = len(demand) - 1, np.flatnonzero(demand)
-    plan, left = Counter(), demand.copy()
-    if not lengths.size:
-        return plan
+    if not demand.any():
+        return Counter()
+    rounded = round_relaxation(demand)
+    # Gaps that rounding left may close if those sequences are packed anew with the remainder.
+    full = Counter({one: n for one, n in rounded.items() if filled(one) == len(demand) - 1})
+    return min((_completed(plan, demand) for plan in (rounded, full)), key=Counter.total)
+
+
+def filled(configuration: Configuration) -> int:
+    return sum(length * n for length, n in configuration)
 
-    def take(content: Counter[int], wanted: int) -> int:
-        copies = min(wanted, *(int(left[length]) // n for length, n in content.items()))
-        plan[tuple(sorted(content.items(), reverse=True))] += copies
-        for length, n in content.items():
-            left[length] -= copies * n
-        return copies
 
+def round_relaxation(demand: np.ndarray) -> Counter[Configuration]:
+    """The whole copies of the program's configurations, as far as the pieces suffice for them."""
+    lengths, plan, left = np.flatnonzero(demand), Counter(), demand.copy()
     rows = np.array_split(lengths, min(MAX_ROWS, len(lengths)))
     sizes = np.array([round(np.average(row, weights=demand[row])) for row in rows])
-    uses = solve_relaxation(sizes, np.array([demand[row].sum() for row in rows]), capacity)
+    uses = solve_relaxation(sizes, np.array([demand[row].sum() for row in rows]), len(demand) - 1)
     for counts, use in uses.most_common():
         wanted, slots = int(use), [row for row, n in zip(rows, counts) for _ in range(n)]
         while wanted:
             content = _fullest_choice(slots, left)
-            if sum(content.elements()) < sizes @ counts or not (copies := take(content, wanted)):
+            copies = min(wanted, _in_stock(content, left))
+            if not copies or sum(content.elements()) < sizes @ counts:
                 break
+            _take(plan, left, content, copies)
             wanted -= copies
-    global FROM_LP; FROM_LP = plan.total()
-    while left.any():
-        take(_fullest_around_longest(left), int(left.max()))
-    return +plan
+    return plan
 
 
 def solve_relaxation(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> Counter[tuple]:
@@ -77,6 +79,26 @@ def solve_relaxation(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> Co
     return uses
 
 
+def _completed(begun: Counter[Configuration], demand: np.ndarray) -> Counter[Configuration]:
+    plan, left = Counter(), demand.copy()
+    for configuration, copies in begun.items():
+        _take(plan, left, dict(configuration), copies)
+    while left.any():
+        content = _fullest_around_longest(left)
+        _take(plan, left, content, _in_stock(content, left))
+    return plan
+
+
+def _in_stock(content: Mapping[int, int], left: np.ndarray) -> int:
+    return min((int(left[length]) // n for length, n in content.items()), default=0)
+
+
+def _take(plan: Counter, left: np.ndarray, content: Mapping[int, int], copies: int) -> None:
+    plan[tuple(sorted(content.items(), reverse=True))] += copies
+    for length, n in content.items():
+        left[length] -= copies * n
+
+
 def _most_valuable(
     sizes: np.ndarray, prices: np.ndarray, demand: np.ndarray, capacity: int
 ) -> np.ndarray:

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmart.llm.columns import (
+    ascii_lower,
     computed_once,
     document_key,
     let,
@@ -24,7 +25,6 @@ from starmart.runtime import materialize
 
 # ASCII letters and digits, and everything beyond ASCII.
 WORD_CHARACTERS = r"0-9A-Za-z\x{80}-\x{10FFFF}"
-UPPER_CASE = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 MAX_BROADCAST_BYTES = 64 << 20
 ROW_OVERHEAD_BYTES = 128
 
@@ -121,8 +121,7 @@ class Benchmark:
 
 
 def _words() -> Column:
-    lowered = F.translate(whole_text(), UPPER_CASE, UPPER_CASE.lower())
-    return matches(lowered, f"[{WORD_CHARACTERS}]+")
+    return matches(ascii_lower(whole_text()), f"[{WORD_CHARACTERS}]+")
 
 
 def _window() -> Column:

@@ -7,7 +7,6 @@ apart. Candidates are verified cell against cell, and only a spanning forest of
 the task. Copies enter the search once, and a crowded cell is split over several tasks.
 """
 
-from collections.abc import Iterator
 from functools import partial
 from itertools import pairwise, repeat
 
@@ -17,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
-from starmart.llm.batches import from_texts
+from starmart.llm.batches import Batches, from_texts
 from starmart.llm.columns import document_key, whole_row
 from starmart.llm.components import smallest_reachable
 from starmart.operators.lookups import Lookups
@@ -144,7 +143,7 @@ def _chunks(fingerprints: DataFrame, n_segments: int, chunk_size: int) -> DataFr
     )
 
 
-def _verify(max_distance: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _verify(max_distance: int, batches: Batches) -> Batches:
     for batch in batches:
         sizes = [side.value_lengths().to_numpy().astype(np.int64) for side in batch.columns]
         _, starts = np.unique(np.cumsum(sizes[0] * sizes[1]) // PAIRS_AT_ONCE, return_index=True)

@@ -1,11 +1,12 @@
 """Token ids of whole texts, from a vocabulary file of the ``tokenizers`` library.
 
-Many tokenizers treat each run of characters between white space on its own. With such a one, the
-library encodes a word only when a worker first meets it, which is several times faster and gives
-the same ids.
+Many tokenizers treat each word on its own, whatever white space, comma or full stop follows it.
+With such a one, the library encodes a word only when a worker first meets it, which is several
+times faster and gives the same ids.
 """
 
 import os
+import re
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import lru_cache
@@ -18,8 +19,8 @@ from tokenizers import Tokenizer
 
 ID_TYPE = np.dtype("<u4")
 ID_LISTS = pa.list_(pa.uint32())
-MAX_REMEMBERED_WORDS = 2_000_000
-WORDS_PER_CALL = 128
+MAX_REMEMBERED_WORDS = 1_200_000
+WORDS_PER_CALL = 256
 
 
 @dataclass(frozen=True)
@@ -74,7 +75,7 @@ class WordEncoder(TextEncoder):
         self._words, self._word_ids = pa.array([], pa.string()), pa.array([], ID_LISTS)
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
-        split = pc.ascii_split_whitespace(texts.cast(pa.string()))
+        split = pc.ascii_split_whitespace(_detach_stops(texts.cast(pa.string())))
         words = split.flatten().dictionary_encode()
         by_word = self._look_up(words.dictionary).take(words.indices)
         return pa.ListArray.from_arrays(by_word.offsets.take(split.offsets), by_word.values)
@@ -104,6 +105,19 @@ class WordEncoder(TextEncoder):
         return pa.ListArray.from_arrays(offsets.astype(np.int32), ids[~between])
 
 
+def _detach_stops(texts: pa.StringArray) -> pa.StringArray:
+    """Put a space between a letter from a to z and a comma or full stop."""
+    _, offsets, content = texts.buffers()
+    offsets = np.frombuffer(offsets, np.int32)[texts.offset :][: len(texts) + 1]
+    data = np.frombuffer(content, np.uint8)[offsets[0] : offsets[-1]]
+    stops = np.flatnonzero((data == ord(",")) | (data == ord(".")))
+    stops = stops[(data[stops - 1] >= ord("a")) & (data[stops - 1] <= ord("z"))]
+    offsets = offsets - offsets[0]
+    offsets += np.searchsorted(stops, offsets)
+    spaced = np.insert(data, stops, ord(" "))
+    return pa.StringArray.from_buffers(len(texts), pa.py_buffer(offsets), pa.py_buffer(spaced))
+
+
 @lru_cache(maxsize=1)
 def _encoder(definition: str) -> TextEncoder:
     # Spark runs one task per core already.
@@ -115,7 +129,7 @@ def _encoder(definition: str) -> TextEncoder:
 
 
 def _works_word_by_word(tokenizer: Tokenizer) -> bool:
-    """Whether every kind of ASCII white space only separates words and leaves no trace in ids."""
+    """Whether ASCII white space leaves no trace in the ids, and a stop needs none before it."""
 
     def ids(text: str) -> list[int]:
         return tokenizer.encode(text, add_special_tokens=False).ids
@@ -123,4 +137,10 @@ def _works_word_by_word(tokenizer: Tokenizer) -> bool:
     words = ["The", "in", "side", "it", "'s", "1", "2", ".", ".", "é", WordEncoder.SEPARATOR]
     one_by_one = [token for word in words for token in ids(word)]
     spaced = (space.join(["", *words, ""]) for space in [*" \t\n\v\f\r", " \r\n\n "])
-    return len(ids(WordEncoder.SEPARATOR)) == 1 and all(ids(text) == one_by_one for text in spaced)
+    added = (token.content for token in tokenizer.get_added_tokens_decoder().values())
+    return (
+        len(ids(WordEncoder.SEPARATOR)) == 1
+        and all(ids(text) == one_by_one for text in spaced)
+        and ids("it's, e.g., etc...") == ids("it's , e .g ., etc ...")
+        and not any(re.search(r"[\s,.]", token) for token in added)
+    )
