@@ -3,13 +3,46 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmart.llm.compression_classifier import CompressionClassifier
 from starmart.llm.decontamination import Benchmark
+from starmart.llm.packing import cut_documents, pack_pieces
 from starmart.llm.quality_rules import judge_quality
 from starmart.llm.secret_scan import PATTERNS, find_secrets
 from starmart.llm.simhash import near_duplicates
-from starmart.llm.tables import BENCHMARK, read_documents
+from starmart.llm.tables import BENCHMARK, DOCUMENTS, LABELS, read_documents
+from starmart.llm.token_files import read_token_files, write_token_files
+from starmart.llm.tokenizing import Vocabulary
+from starmart.llm.toxicity import ToxicityClassifier
+from starmart.runtime import scratch_folder
 from starmart.sources.parquet import read_table
 
+VOCABULARY_FILE = "word_bpe_49k.json"
+END_ID = 1
+
+
+def token_file_index(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document, as read back from its token files: where its ids lie, and their checksum."""
+    folder, vocabulary = scratch_folder(spark, "tokens"), Vocabulary.load(VOCABULARY_FILE, END_ID)
+    write_token_files(read_table(spark, data_dir, DOCUMENTS), vocabulary, folder)
+    return read_token_files(spark, folder).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
+def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per piece of a document: the checksum of its ids, and its place in a training sequence."""
+    vocabulary = Vocabulary.load(VOCABULARY_FILE, END_ID)
+    pieces = cut_documents(read_documents(spark, data_dir), vocabulary)
+    return pack_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"))
+
+
+def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: how likely it is good. A third of the labels are held out from learning."""
+    return _scores(spark, data_dir, CompressionClassifier, "quality", _in_fold(1, of=3))
+
+
+def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per document: how likely it is toxic. A fifth of the labels are held out from learning."""
+    return _scores(spark, data_dir, ToxicityClassifier, "toxic", _in_fold(0, of=5))
+
 
 def secret_spans(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per document: its pattern matches counted and digested, and all its secrets listed."""
@@ -63,3 +96,20 @@ def benchmark_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
         F.sha2(listed, 256).alias("items_sha256"),
         (F.col("n_hit") > 0).alias("contaminated"),
     )
+
+
+def _in_fold(fold: int, of: int) -> Column:
+    return (F.crc32(F.col("doc_id").cast("string")) % of).eqNullSafe(fold)
+
+
+def _scores(
+    spark: SparkSession,
+    data_dir: str,
+    classifier: type[CompressionClassifier | ToxicityClassifier],
+    label: str,
+    held_out: Column,
+) -> DataFrame:
+    docs, labels = read_documents(spark, data_dir), read_table(spark, data_dir, LABELS)
+    fitted = classifier.fit(docs, labels.where(~held_out).withColumnRenamed(label, "label"))
+    predicted = (F.col("score") >= 0.5).cast("int").alias("predicted")
+    return fitted.score(docs).select("doc_id", held_out.alias("held_out"), "score", predicted)
