@@ -35,8 +35,10 @@ ARGUMENTS = {
     "warehouse": {"help": "the warehouse folder"},
     "models": {"help": "the model folder"},
     "output": {"help": "the folder in which results are published"},
-    "database": {"help": "a database in Spark's catalog"},
-    "table": {"help": "print rows of this table instead"},
+    "database": {"help": "the database of Spark's catalog that holds the SQL views"},
+    "save": {"help": "publish the results in this folder instead of printing them"},
+    "table": {"help": "preview this table instead"},
+    "rows": {"type": int, "help": "how many rows to preview"},
     "strict": {"action": "store_true", "help": "refuse the whole input on any finding"},
     "csv": {"action": "store_true", "help": "the lines are headered CSV"},
     "years": {"type": int, "nargs": "+", "help": "only these years"},

@@ -1,6 +1,8 @@
 """The commands of the command line: each opens its inputs, runs one job and prints the outcome."""
 
-from collections.abc import Sequence
+import sys
+from collections.abc import Mapping, Sequence
+from csv import writer as csv_writer
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,12 +13,17 @@ from starmart.operators import constraints, reports, views
 from starmart.operators.profile import overview
 from starmart.operators.slices import Selection
 from starmart.plans import incremental, modelling, summary
-from starmart.plans.dashboard import EMPTY_FILTERS, export_lines, panels_for, refresh_panels
+from starmart.plans.dashboard import (
+    EMPTY_FILTERS,
+    export_lines,
+    options_for,
+    panels_for,
+    refresh_panels,
+)
 from starmart.plans.load import load_star, load_uploaded_lines, read_star_csv, read_star_database
-from starmart.plans.prepare import DATA_REPORTS, LINE_REPORTS, prepare_star_files
+from starmart.plans.prepare import prepare_star_files
 from starmart.plans.rebuild import rebuild_warehouse
-from starmart.runtime import materialize
-from starmart.schema import FILTERS, ORDER_LINES, REQUESTS, STAGED_FACTS, UPLOADS
+from starmart.schema import FILTERS, ORDER_LINES, REQUESTS, STAGED_FACTS, STAR_TABLES, UPLOADS
 from starmart.sources import catalog
 from starmart.sources.csv_files import read_order_csv, read_unknown_csv
 from starmart.sources.jdbc import Database
@@ -26,20 +33,17 @@ from starmart.sources.warehouse import Warehouse
 from starmart.streaming import jobs
 from starmart.streaming.feed import Feed
 
-PRINTED_ROWS = 200
-
 
-def profile(spark: SparkSession, any_csv: str) -> None:
+def profile(spark: SparkSession, any_csv: str, save: str | None = None) -> None:
     """Print the shape, gaps, cardinalities, spread and outliers of a CSV of any layout."""
-    for name, df in overview(materialize(read_unknown_csv(spark, any_csv))).items():
-        _print(name, df)
+    _present(spark, overview(read_unknown_csv(spark, any_csv)), save)
 
 
 def prepare(spark: SparkSession, orders: str, output: str, strict: bool = False) -> None:
     """Profile an order CSV and turn it into five star-schema CSV outputs."""
-    store = prepare_star_files(spark, orders, output, strict)
-    for name in (*LINE_REPORTS, *DATA_REPORTS):
-        _print(name, store.read(name))
+    outputs = prepare_star_files(spark, orders, output, strict)
+    for name in sorted(outputs.tables.keys() - {table.name for table in STAR_TABLES}):
+        _print(name, outputs.read(name))
 
 
 def create(spark: SparkSession, warehouse: str) -> None:
@@ -52,15 +56,15 @@ def attach(spark: SparkSession, tables: str, warehouse: str) -> None:
     Warehouse.starting_from(spark, tables, warehouse)
 
 
-def load(spark: SparkSession, star_csv: str, warehouse: str) -> None:
+def load(spark: SparkSession, star_csv: str, warehouse: str, database: str | None = None) -> None:
     """Check five star CSV files, publish them as the warehouse and print its reports."""
-    load_star(read_star_csv(spark, star_csv), warehouse)
+    load_star(read_star_csv(spark, star_csv), warehouse, database)
     report(spark, warehouse)
 
 
-def load_database(spark: SparkSession, warehouse: str) -> None:
+def load_database(spark: SparkSession, warehouse: str, database: str | None = None) -> None:
     """Publish as the warehouse the five tables of the database in spark.starmart.jdbc.*."""
-    load_star(read_star_database(spark, Database.from_settings(spark)), warehouse)
+    load_star(read_star_database(spark, Database.from_settings(spark)), warehouse, database)
 
 
 def load_uploads(spark: SparkSession, uploads: str, warehouse: str, strict: bool = False) -> None:
@@ -68,9 +72,11 @@ def load_uploads(spark: SparkSession, uploads: str, warehouse: str, strict: bool
     load_uploaded_lines(read_parquet(spark, uploads, UPLOADS), warehouse, strict)
 
 
-def rebuild(spark: SparkSession, lines: str, warehouse: str, csv: bool = False) -> None:
+def rebuild(
+    spark: SparkSession, lines: str, warehouse: str, csv: bool = False, database: str | None = None
+) -> None:
     """Build, check and publish the warehouse from raw order lines. Resumes after a stop."""
-    rebuild_warehouse(_order_lines(spark, lines, csv), warehouse)
+    rebuild_warehouse(_order_lines(spark, lines, csv), warehouse, database)
 
 
 def append_star(spark: SparkSession, star_csv: str, warehouse: str) -> None:
@@ -112,11 +118,11 @@ def check(spark: SparkSession, warehouse: str) -> None:
     constraints.require_valid(Warehouse(spark, warehouse).star())
 
 
-def report(spark: SparkSession, warehouse: str) -> None:
+def report(spark: SparkSession, warehouse: str, save: str | None = None) -> None:
     """Print the standard reports and the size of each table."""
     source = Warehouse(spark, warehouse)
-    _print("reports", reports.in_reading_order(reports.standard_reports(source.star())))
-    _print("storage", source.storage_sizes())
+    entries = reports.in_reading_order(reports.standard_reports(source.star()))
+    _present(spark, {"reports": entries, "storage": source.storage_sizes()}, save)
 
 
 def summarize(spark: SparkSession, warehouse: str, output: str) -> None:
@@ -137,13 +143,14 @@ def dashboard(
     years: Sequence[int] = (),
     categories: Sequence[str] = (),
     regions: Sequence[str] = (),
+    save: str | None = None,
 ) -> None:
-    """Print every dashboard panel for one choice of filters."""
-    panels = panels_for(Warehouse(spark, warehouse).star(), Selection(years, categories, regions))
-    if panels is None:
+    """Print every dashboard panel for one choice of filters, and the options of its forms."""
+    star, selection = Warehouse(spark, warehouse).star(), Selection(years, categories, regions)
+    if (panels := panels_for(star, selection)) is None:
         print("No line matches these filters.")
     else:
-        _print("panels", panels)
+        _present(spark, {"panels": panels, **options_for(star, selection)}, save)
 
 
 def refresh_dashboard(spark: SparkSession, warehouse: str, filters: str, output: str) -> None:
@@ -166,8 +173,8 @@ def export(
 
 
 def publish_views(spark: SparkSession, warehouse: str, database: str) -> None:
-    """Point permanent SQL views at the current version of the warehouse."""
-    catalog.publish_views(Warehouse(spark, warehouse), database)
+    """Add permanent SQL views of all tables and analyses, which follow every later load."""
+    Warehouse(spark, warehouse).publish_with_views(database, catalog.ALL_VIEWS)
 
 
 def copy_to_database(spark: SparkSession, warehouse: str) -> None:
@@ -188,13 +195,13 @@ def score(
 ) -> None:
     """Tell for each planned line whether it will make a profit."""
     answers = modelling.score_requests(read_parquet(spark, requests, REQUESTS), models, model)
-    _publish(output, ANSWERS.name, answers)
+    _publish(spark, output, {ANSWERS.name: answers})
 
 
 def what_if(spark: SparkSession, models: str, requests: str, output: str) -> None:
     """Score each planned line at every discount from 0 to 90 percent."""
     swept = sweep_discounts(load_model(spark, models), read_parquet(spark, requests, REQUESTS))
-    _publish(output, "what_if", swept)
+    _publish(spark, output, {"what_if": swept})
 
 
 def stream_uploads(
@@ -234,13 +241,13 @@ def stream_answers(
     jobs.answer_requests(spark, Feed(feed, interval), models, output).awaitTermination()
 
 
-def show(spark: SparkSession, output: str, table: str | None = None) -> None:
+def show(spark: SparkSession, output: str, table: str | None = None, rows: int = 20) -> None:
     """List where the current tables of a published folder lie, and which folders are unused."""
     store = TableStore(spark, output)
     if not store.version:
         raise InputError(f"nothing is published in {output}")
     if table:
-        _print(table, store.read(table))
+        _print(table, store.read(table).limit(rows))
         return
     for name in store.entries:
         print(name, *store.paths(name), sep="\n  ")
@@ -287,12 +294,25 @@ def _order_lines(spark: SparkSession, path: str, csv: bool) -> DataFrame:
     return read_order_csv(spark, path) if csv else read_parquet(spark, path, ORDER_LINES)
 
 
-def _publish(output: str, name: str, df: DataFrame) -> None:
-    store = TableStore(df.sparkSession, output)
-    store.replace(name, df)
+def _publish(spark: SparkSession, output: str, results: Mapping[str, DataFrame]) -> None:
+    store = TableStore(spark, output)
+    for name, df in results.items():
+        store.replace(name, df)
     store.publish()
 
 
+def _present(spark: SparkSession, results: Mapping[str, DataFrame], save: str | None) -> None:
+    """Print the results, or else publish them in the folder ``save``."""
+    if save:
+        _publish(spark, save, results)
+    else:
+        for name, df in results.items():
+            _print(name, df)
+
+
 def _print(title: str, df: DataFrame) -> None:
-    print(title)
-    df.show(PRINTED_ROWS, truncate=60)
+    """Print all rows in full, fetching one partition at a time."""
+    print(f"\n{title}")
+    writer = csv_writer(sys.stdout, delimiter="|", lineterminator="\n")
+    writer.writerow(df.columns)
+    writer.writerows(df.toLocalIterator())

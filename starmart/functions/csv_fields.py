@@ -4,6 +4,8 @@ Spark's ``from_csv`` closes an open quote silently, so it cannot tell a cut-off
 whole one. These expressions can.
 """
 
+import math
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
@@ -11,9 +13,9 @@ from pyspark.sql.types import DataType
 from starmart.schema import DOUBLE, INT
 
 # The quantifiers are possessive so that matching needs no stack, however long a field is.
-_INSIDE_QUOTES = r'[^"]*+(?:""[^"]*+)*+'
-_FIELD = rf'(?:"{_INSIDE_QUOTES}"|(?!"))[^,]*+'
-_QUOTED_FIELD = rf'(?s)\A"({_INSIDE_QUOTES})"(.*)'
+INSIDE_QUOTES = r'[^"]*+(?:""[^"]*+)*+'
+_FIELD = rf'(?:"{INSIDE_QUOTES}"|(?!"))[^,]*+'
+_QUOTED_FIELD = rf'(?s)\A"({INSIDE_QUOTES})"(.*)'
 _NUMERALS = {
     DOUBLE: r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z",
     INT: r"\A[+-]?\d++\z",
@@ -30,10 +32,16 @@ def split_fields(line: Column, width: int) -> Column:
     return F.when(well_formed, F.transform(fields, _unquote))
 
 
+def ends_inside_quotes(line: Column) -> Column:
+    """Whether a line that starts a record leaves a quoted field open."""
+    return line.contains('"') & line.rlike(rf'\A(?:{_FIELD},)*+"{INSIDE_QUOTES}\z')
+
+
 def typed_field(text: Column, data_type: DataType) -> Column:
-    """A field as ``data_type``; null if it is empty or, for a number, not a decimal numeral."""
+    """A field as ``data_type``; null if it is empty or, for a number, no finite decimal numeral."""
     if data_type in _NUMERALS:
-        return F.regexp_extract(text, _NUMERALS[data_type], 0).try_cast(data_type)
+        number = F.regexp_extract(text, _NUMERALS[data_type], 0).try_cast(data_type)
+        return F.when(~number.isin(-math.inf, math.inf), number) if data_type == DOUBLE else number
     return F.when(text != "", text)
 
 

@@ -15,6 +15,9 @@ from starmart.functions.text import any_too_long, limited_columns, stored_length
 from starmart.operators.shaping import constant_rows, named, row_array, sum_by
 from starmart.schema import DIMENSIONS, NATURAL_KEYS, STAR_TABLES, TEXT_LIMITS, Star, Table
 
+# Values are shuffled with their key's place in this list. A date or place has no key name.
+_KEYS = [(t.name, t.key) for t in STAR_TABLES] + [(t.name, None) for t in NATURAL_KEYS]
+
 
 def key_violations(star: Star) -> DataFrame:
     """Per table and rule, how often a primary key or a uniqueness rule is broken, zeros included.
@@ -76,16 +79,16 @@ def violations(star: Star) -> DataFrame:
     Besides the key rules these are 'missing_key', the facts that point to an id which the table
     lacks, and 'too_long', its rows with over-long text.
     """
-    held = [_held_keys(table, df) for table, df in star.tables().items()]
-    tally = _tally([*held, _used_keys(star.facts, "used")])
-    rules = _key_rules() | {"missing_key": F.when(F.isnull("held"), F.col("used"))}
-    too_long = (
-        df.where(any_too_long(table.columns)).select(
-            *named({"table_name": table.name, "rule": "too_long", "n": 1})
-        )
+    held = (
+        _held_keys(table, df, too_long=F.when(any_too_long(table.columns), 1))
         for table, df in star.tables().items()
     )
-    return sum_by([_findings(tally, rules), *too_long], "table_name", "rule")
+    tally = _tally([*held, _used_keys(star.facts, "used")])
+    rules = _key_rules() | {
+        "missing_key": F.when(F.isnull("held"), F.col("used")),
+        "too_long": F.when(F.isnotnull("key"), F.col("too_long")),
+    }
+    return sum_by([_findings(tally, rules)], "table_name", "rule")
 
 
 def require_valid(star: Star) -> None:
@@ -94,14 +97,14 @@ def require_valid(star: Star) -> None:
         raise LoadRefused({f"{table}.{rule}": n for table, rule, n in broken})
 
 
-def _held_keys(table: Table, df: DataFrame) -> DataFrame:
-    """Each row's primary key and, under a null ``key`` name, its complete date or place."""
+def _held_keys(table: Table, df: DataFrame, **counters: Column) -> DataFrame:
+    """Each row's primary key and its complete date or place, counted as ``held``."""
     keys = [_primary_key(table)]
     if table in NATURAL_KEYS:
         parts = F.array(*NATURAL_KEYS[table])
         complete = F.when(F.forall(parts, F.isnotnull), F.to_json(parts))
-        keys.append({"table_name": table.name, "key": None, "value": complete})
-    return df.select(F.inline(row_array(keys)), F.lit(1).alias("held"))
+        keys.append({"tag": _KEYS.index((table.name, None)), "value": complete})
+    return df.select(F.inline(row_array(keys)), *named({"held": 1, **counters}))
 
 
 def _used_keys(facts: DataFrame, counter: str) -> DataFrame:
@@ -110,11 +113,13 @@ def _used_keys(facts: DataFrame, counter: str) -> DataFrame:
 
 
 def _primary_key(table: Table) -> dict[str, object]:
-    return {"table_name": table.name, "key": table.key, "value": F.col(table.key).cast("string")}
+    return {"tag": _KEYS.index((table.name, table.key)), "value": F.col(table.key).cast("string")}
 
 
 def _tally(keys: Iterable[DataFrame]) -> DataFrame:
-    return sum_by(keys, "table_name", "key", "value")
+    """The summed counters per ``value``, with the ``table_name`` and ``key`` that it is of."""
+    tables, names = (F.get(F.lit(list(listed)), "tag") for listed in zip(*_KEYS))
+    return sum_by(keys, "tag", "value").withColumns({"table_name": tables, "key": names})
 
 
 def _key_rules() -> dict[str, Column]:

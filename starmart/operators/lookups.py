@@ -30,7 +30,7 @@ class Lookups:
 
     def __init__(self, source: DataFrame, row_key: str):
         self._source, self._row_key = source, row_key
-        self._salts: dict[str, str] = {}
+        self._salts: dict[str, str | None] = {}
 
     def expecting(self, tables: Mapping[str, DataFrame]) -> "Lookups":
         """Count for several joins in one scan. ``tables`` maps each join column to its table."""
@@ -51,15 +51,21 @@ class Lookups:
         For one too large to broadcast, the key columns of ``source`` are scanned at once.
         """
         join = join_null_safe if null_safe else DataFrame.join
-        if fits_broadcast(table):
+        if not (n_salts := self.salts(table, *on)):
             return join(rows, table, list(on), how)
-        key = key_hash(table, on)
-        self._count([key])
-        salts = F.expr(self._salts[key])
+        salts = F.expr(n_salts)
         salted = rows.withColumn("_salt", F.pmod(F.hash(self._row_key), salts))
         repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
         return join(salted, repeated, [*on, "_salt"], how).drop("_salt")
 
+    def salts(self, table: DataFrame, *on: str) -> str | None:
+        """SQL for the number of salts that a key needs, or None if a plain join will do."""
+        if self._source.isStreaming or fits_broadcast(table):
+            return None
+        key = key_hash(table, on)
+        self._count([key])
+        return self._salts[key]
+
     def _count(self, keys: Iterable[str]) -> None:
         if uncounted := [key for key in keys if key not in self._salts]:
             self._salts.update(zip(uncounted, salt_counts(self._source, uncounted)))
@@ -71,8 +77,8 @@ def key_hash(table: DataFrame, on: Sequence[str]) -> str:
     return f"xxhash64({', '.join(typed)})"
 
 
-def salt_counts(rows: DataFrame, key_hashes: Sequence[str]) -> list[str]:
-    """For each key, SQL for the number of salts that a value of it needs among ``rows``."""
+def salt_counts(rows: DataFrame, key_hashes: Sequence[str]) -> list[str | None]:
+    """For each key, SQL for the number of salts that a value of it needs, if any needs some."""
     tasks, n_rows = task_count(rows.sparkSession), rows.count()
     buckets = [f"pmod({key}, {tasks * BUCKETS_PER_TASK})" for key in key_hashes]
     counts = (
@@ -104,6 +110,6 @@ def estimated_bytes(table: DataFrame) -> int:
     return table._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
 
 
-def _case(bucket: str, by_salts: Mapping[int, Sequence[str]]) -> str:
+def _case(bucket: str, by_salts: Mapping[int, Sequence[str]]) -> str | None:
     cases = (f"WHEN {bucket} IN ({', '.join(held)}) THEN {n}" for n, held in by_salts.items())
-    return f"CASE {' '.join(cases)} ELSE 1 END" if by_salts else "1"
+    return f"CASE {' '.join(cases)} ELSE 1 END" if by_salts else None

@@ -7,15 +7,11 @@ numbers into global ones. Because the rows are stored first, a retried task cann
 
 from collections.abc import Sequence
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.runtime import materialize
 
-# Existing ids are reused as numbers if at most this many numbers per row go unused.
-MAX_UNUSED_PER_ROW = 100
-
 
 def with_position(
     df: DataFrame, order_by: Sequence[str], name: str = "position", start: int = 1
@@ -23,47 +19,30 @@ def with_position(
     """Number the rows from ``start`` in the order of ``order_by``, which must not have ties."""
     stored = _store_runs(df.orderBy(*order_by).withColumn("_run", F.spark_partition_id()))
     if len(stored.inputFiles()) <= 1:
-        position = F.col("_metadata.row_index") + start
-    else:
-        shifts = dict(_run_shifts(stored, ["_run"], start))
-        listed = ", ".join(f"{shifts.get(run, 0)}L" for run in range(max(shifts) + 1))
-        position = F.col("_local") + F.get(F.expr(f"array({listed})"), "_run")
-    return stored.withColumn(name, position).drop("_run", "_local")
+        return stored.withColumn(name, F.col("_metadata.row_index") + start).drop("_run", "_local")
+    return _shifted(stored, ["_run"], name, start)
 
 
 def with_file_position(scan: DataFrame, name: str = "position") -> DataFrame:
     """Number the records of a file scan from 1 by file name, then record order. No shuffle."""
-    run = ["_file", "_offset"]
-    path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
-    offset = F.col("_metadata.file_block_start")
+    path, offset = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
     stored = _store_runs(scan.select("*", path.alias("_file"), offset.alias("_offset")))
-    layout = pa.schema({"_file": pa.string(), "_offset": pa.int64(), "_shift": pa.int64()})
-    rows = [dict(zip(layout.names, shift)) for shift in _run_shifts(stored, run, start=1)]
-    shifts = scan.sparkSession.createDataFrame(pa.Table.from_pylist(rows, layout))
-    position = F.col("_local") + F.col("_shift")
-    return stored.join(shifts, run).select(position.alias(name), *scan.columns)
-
-
-def with_rising_number(df: DataFrame, unique_id: str, name: str, start: int = 1) -> DataFrame:
-    """Distinct numbers from ``start`` that rise with an integer id and may leave gaps.
-
-    Ids that lie close together are only shifted, which spares the sort of ``with_position``.
-    """
-    count, lowest, highest = df.agg(F.count("*"), F.min(unique_id), F.max(unique_id)).first()
-    if count and highest - lowest > MAX_UNUSED_PER_ROW * count:
-        return with_position(df, [unique_id], name, start)
-    return df.withColumn(name, F.col(unique_id) - (lowest or 0) + start)
+    file_name = F.url_decode(F.replace("_file", F.lit("+"), F.lit("%2B")))
+    numbered = _shifted(stored, ["_file", "_offset"], name, 1, order=[file_name, "_offset"])
+    return numbered.select(name, *scan.columns)
 
 
 def _store_runs(df: DataFrame) -> DataFrame:
     return materialize(df.withColumn("_local", F.monotonically_increasing_id()))
 
 
-def _run_shifts(stored: DataFrame, run: Sequence[str], start: int) -> list[tuple]:
-    """Each run's key followed by what must be added to its local numbers."""
-    shifts, position = [], start
-    lengths = stored.groupBy(*run).agg(F.min("_local"), F.count("*"))
-    for *key, first_local, length in sorted(lengths.collect()):
-        shifts.append((*key, position - first_local))
-        position += length
-    return shifts
+def _shifted(
+    stored: DataFrame, run: list[str], name: str, start: int, order: Sequence[Column | str] = ()
+) -> DataFrame:
+    """Join the rows to a table, one row per run, of what must be added to their local numbers."""
+    runs = stored.groupBy(*run).agg(F.min("_local").alias("first"), F.count("*").alias("length"))
+    before = F.sum("length").over(Window.orderBy(*(order or run))) - F.col("length")
+    shifts = materialize(runs.select(*run, (before + start - F.col("first")).alias("_shift")))
+    # As an outer join to distinct keys, Spark drops it from queries that do not use the numbers.
+    joined = stored.join(shifts.groupBy(*run).agg(F.max("_shift").alias("_shift")), run, "left")
+    return joined.withColumn(name, F.col("_local") + F.col("_shift")).drop(*run, "_local", "_shift")

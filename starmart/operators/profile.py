@@ -85,32 +85,23 @@ def estimated_cardinalities(df: DataFrame) -> DataFrame:
 
 def describe(df: DataFrame, columns: Sequence[str] = MEASURES) -> DataFrame:
     """Count, mean, sample standard deviation, extremes and exact quartiles of each column."""
-    quartiles = _quantile_columns(df, columns, QUARTILES)
-
-    def summary(name: str) -> dict[str, object]:
-        value = F.col(name).cast("double")
-        return {
-            "column_name": name,
-            "n": F.count(value),
-            "mean": F.avg(value),
-            "std": F.stddev_samp(value),
-            "min": F.min(value),
-            **dict(zip(("q1", "median", "q3"), quartiles[name])),
-            "max": F.max(value),
-        }
-
-    return aggregate_rows(df, map(summary, columns))
+    return _summaries(df, _quantile_columns(df, columns, QUARTILES))
 
 
 def outlier_counts(
     df: DataFrame, columns: Sequence[str] = MEASURES, iqrs: float = FENCE_IQRS
 ) -> DataFrame:
     """How many values lie more than ``iqrs`` interquartile ranges beyond the exact quartiles."""
-    rows = (
-        {"column_name": name, "q1": q1, "q3": q3, **_count_beyond(name, q1, q3, iqrs)}
-        for name, (q1, q3) in _quantile_columns(df, columns, (0.25, 0.75)).items()
-    )
-    return aggregate_rows(df, rows)
+    return _outlier_counts(df, _quantile_columns(df, columns, (0.25, 0.75)), iqrs)
+
+
+def spread_and_outliers(df: DataFrame, columns: Sequence[str] = MEASURES) -> dict[str, DataFrame]:
+    """``describe`` and ``outlier_counts`` by name, from one search for the quartiles."""
+    quartiles = _quantile_columns(df, columns, QUARTILES)
+    return {
+        "numeric_summary": _summaries(df, quartiles),
+        "outlier_counts": _outlier_counts(df, quartiles, FENCE_IQRS),
+    }
 
 
 def estimated_outlier_counts(
@@ -146,11 +137,34 @@ def overview(df: DataFrame) -> dict[str, DataFrame]:
     if _text_columns(df):
         profiles["cardinalities"] = cardinalities(df)
     if numbers := [field.name for field in df.schema if isinstance(field.dataType, NumericType)]:
-        profiles["numeric_summary"] = describe(df, numbers)
-        profiles["outlier_counts"] = outlier_counts(df, numbers)
+        profiles |= spread_and_outliers(df, numbers)
     return profiles
 
 
+def _summaries(df: DataFrame, quartiles: dict[str, list[Column]]) -> DataFrame:
+    def summary(name: str) -> dict[str, object]:
+        value = F.col(name).cast("double")
+        return {
+            "column_name": name,
+            "n": F.count(value),
+            "mean": F.avg(value),
+            "std": F.stddev_samp(value),
+            "min": F.min(value),
+            **dict(zip(("q1", "median", "q3"), quartiles[name])),
+            "max": F.max(value),
+        }
+
+    return aggregate_rows(df, map(summary, quartiles))
+
+
+def _outlier_counts(df: DataFrame, quartiles: dict[str, list[Column]], iqrs: float) -> DataFrame:
+    rows = (
+        {"column_name": name, "q1": q1, "q3": q3, **_count_beyond(name, q1, q3, iqrs)}
+        for name, (q1, *_, q3) in quartiles.items()
+    )
+    return aggregate_rows(df, rows)
+
+
 def _text_columns(df: DataFrame) -> list[str]:
     return [field.name for field in df.schema if field.dataType == TEXT]
 

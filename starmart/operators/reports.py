@@ -48,6 +48,21 @@ def weighted_margin_by_category(lines: DataFrame) -> DataFrame:
     return _ranking(lines, "category", "margin_pct", percentage(F.sum("profit"), F.sum("sales")))
 
 
+def first_insights(lines: DataFrame) -> dict[str, DataFrame]:
+    """The five reports above by name. They only add up, so they share one pass of subtotals."""
+    grains = {key: [key] for key in ("category", "region", "sub_category")}
+    sums = [F.sum(name).alias(name) for name in ("sales", "profit", "quantity")]
+    stored = materialize(aggregate_grains(lines, grains, sums))
+    categories, regions, subcategories = (at_grain(stored, grain) for grain in grains)
+    return {
+        "sales_by_category": sales_by_category(categories),
+        "profit_by_category": profit_by_category(categories),
+        "margin_by_category": weighted_margin_by_category(categories),
+        "sales_by_region": sales_by_region(regions),
+        "quantity_by_subcategory": quantity_by_subcategory(subcategories),
+    }
+
+
 def avg_margin_by_category(lines: DataFrame) -> DataFrame:
     """The mean of the lines' own margins, in which every line weighs the same."""
     return _ranking(lines, "category", "avg_profit_margin", F.avg(line_margin()))
@@ -127,8 +142,7 @@ def standard_reports(star: Star) -> DataFrame:
     also counts facts without one.
     """
     orders = star.orders.select("order_id", F.lit(True).alias("has_order"))
-    described = views.described_facts(star)
-    facts = Lookups(star.facts, "row_id").join(described, orders, "order_id", how="left")
+    facts = views.described_facts(star, orders, how="left")
     grains = {
         "category": ["has_order", "category"],
         "city": ["has_order", "city", "state"],

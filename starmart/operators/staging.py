@@ -1,12 +1,14 @@
 """Judging a file of staged facts against the warehouse, and comparing rows by key."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmart.functions.text import any_too_long
 from starmart.operators.lookups import Lookups
-from starmart.runtime import materialize
-from starmart.schema import FACTS, Star, Table
+from starmart.runtime import concurrently, materialize
+from starmart.schema import DIMENSIONS, FACTS, STAR_TABLES, Star, Table
 
 ACCEPTED = "accepted"
 
@@ -49,14 +51,23 @@ def _verdicts(rows: DataFrame, star: Star, refuse_stored_keys: bool) -> DataFram
     def mark(rows: DataFrame, keyed: DataFrame, key: str, flag: str) -> DataFrame:
         return lookups.join(rows, keyed.select(key, F.lit(True).alias(flag)), key, how="left")
 
+    def mentioned(table: Table) -> DataFrame:
+        """A small file meets only these stored keys, so the others are never shuffled."""
+        keys = star.tables()[table].select(table.key)
+        return materialize(keys.join(staged.select(table.key).distinct(), table.key, "left_semi"))
+
+    tables = STAR_TABLES if refuse_stored_keys else DIMENSIONS
+    found = concurrently(rows.sparkSession, (partial(mentioned, table) for table in tables))
+    known = {table.key: keys for table, keys in zip(tables, found)}
+    lookups.expecting(known)
     marked, orphan, stored = staged, F.lit(False), F.lit(False)
-    for table, dimension in star.dimensions().items():
-        marked = mark(marked, dimension, table.key, f"_known_{table.key}")
+    for table in DIMENSIONS:
+        marked = mark(marked, known[table.key], table.key, f"_known_{table.key}")
         orphan |= F.isnotnull(table.key) & F.isnull(f"_known_{table.key}")
     repeated = staged.groupBy(FACTS.key).count().where(F.col("count") > 1)
     marked = mark(marked, repeated, FACTS.key, "_repeated")
     if refuse_stored_keys:
-        marked, stored = mark(marked, star.facts, FACTS.key, "_stored"), F.col("_stored")
+        marked, stored = mark(marked, known[FACTS.key], FACTS.key, "_stored"), F.col("_stored")
     verdict = (
         F.when(F.isnull(FACTS.key), "null_key")
         .when(stored, "stored_key")

@@ -41,20 +41,22 @@ LINE_VIEW_COLUMNS = (
 MONTHLY_KEYS = ("year", "month", "month_name", "category", "region")
 
 
-def described_facts(star: Star) -> DataFrame:
-    """The facts that match a date, a place and a product, with those. No order is needed."""
+def described_facts(star: Star, orders: DataFrame | None = None, how: str = "inner") -> DataFrame:
+    """The facts that match a date, a place and a product, with those and any ``orders`` given."""
     # Facts stored by year bring their own copy of it, and a filter on that one skips folders.
     dates = star.dates.drop("year") if "year" in star.facts.columns else star.dates
-    lookups = Lookups(star.facts, "row_id")
-    dated = lookups.join(star.facts, dates, "date_id")
-    placed = lookups.join(dated, star.locations, "location_id")
-    return lookups.join(placed, star.products, "product_id")
+    tables = {"date_id": dates, "location_id": star.locations, "product_id": star.products}
+    if orders is not None:
+        tables["order_id"] = orders
+    described, lookups = star.facts, Lookups(star.facts, "row_id").expecting(tables)
+    for key, table in tables.items():
+        described = lookups.join(described, table, key, how=how if table is orders else "inner")
+    return described
 
 
 def sales_lines(star: Star) -> DataFrame:
     """The rows of the line view with every dimension column, the month number among them."""
-    orders = star.orders.drop("order_date")
-    lines = Lookups(star.facts, "row_id").join(described_facts(star), orders, "order_id")
+    lines = described_facts(star, star.orders.drop("order_date"))
     return lines.withColumn("profit_margin_pct", line_margin())
 
 
@@ -85,9 +87,3 @@ def monthly_figures(monthly: DataFrame, *also: str) -> DataFrame:
 def monthly_view(star: Star) -> DataFrame:
     """Counts, totals and means per month, category and region."""
     return monthly_figures(monthly_totals(star))
-
-
-def register_views(star: Star) -> None:
-    """Make both views available to SQL in this session."""
-    line_view(star).createOrReplaceTempView(LINE_VIEW)
-    monthly_view(star).createOrReplaceTempView(MONTHLY_VIEW)

@@ -4,10 +4,11 @@ import logging
 
 from pyspark.sql import DataFrame
 
-from starmart.operators import panels, reports, views
+from starmart.operators import panels, reports, slices, views
 from starmart.operators.slices import Selection
 from starmart.runtime import materialize
 from starmart.schema import Star
+from starmart.sources.csv_outputs import CsvOutputs
 from starmart.sources.store import TableStore
 
 log = logging.getLogger(__name__)
@@ -34,10 +35,22 @@ def panels_for(star: Star, selection: Selection) -> DataFrame | None:
     return None if entries.isEmpty() else reports.in_reading_order(entries.drop("filter_id"))
 
 
-def export_lines(star: Star, selection: Selection, output_dir: str) -> TableStore:
-    """Publish the selected rows of the line view as CSV, in place of an earlier export."""
-    store = TableStore(star.facts.sparkSession, output_dir)
-    store.replace_csv(EXPORTED_LINES, views.line_view(selection.narrow(star)))
-    store.publish()
-    log.info("exported the lines to %s", *store.paths(EXPORTED_LINES))
-    return store
+def options_for(star: Star, selection: Selection) -> dict[str, DataFrame]:
+    """What the filters offer, and what the prediction form offers within one selection."""
+    lines = views.sales_lines(selection.narrow(star))
+    chosen = selection.as_filter(lines.sparkSession)
+    sliced = materialize(slices.sliced_totals(lines, chosen, "sub_category", *panels.FORM_FIELDS))
+    return {
+        "filter_options": slices.filter_options(star),
+        "form_options": panels.form_options(sliced).drop("filter_id"),
+        "subcategories": panels.subcategories(sliced).drop("filter_id"),
+    }
+
+
+def export_lines(star: Star, selection: Selection, output_dir: str) -> CsvOutputs:
+    """Write the selected lines to ``<output_dir>/sales_data``, in place of an earlier export."""
+    outputs = CsvOutputs(star.facts.sparkSession, output_dir)
+    outputs.write(EXPORTED_LINES, views.line_view(selection.narrow(star)))
+    outputs.publish()
+    log.info("exported the lines to %s", outputs.path(EXPORTED_LINES))
+    return outputs

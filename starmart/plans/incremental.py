@@ -11,7 +11,7 @@ from starmart.functions.dates import parse_date
 from starmart.functions.text import any_too_long, row_id_number
 from starmart.operators import cleaning, reports, staging, star
 from starmart.operators.constraints import require_valid
-from starmart.operators.numbering import with_rising_number
+from starmart.operators.numbering import with_position
 from starmart.operators.shaping import fingerprint
 from starmart.plans.clean import QUARANTINED_LINES
 from starmart.runtime import concurrently, materialize
@@ -100,7 +100,7 @@ def append_lines(lines: DataFrame, warehouse_dir: str) -> DataFrame:
 
     def number_lines() -> DataFrame:
         highest = before.facts.agg(F.max(row_id_number(F.col("row_id")))).first()[0]
-        return _screened(with_rising_number(lines, "line_id", "line_id", (highest or 0) + 1))[0]
+        return with_position(loaded, ["line_id"], "line_id", (highest or 0) + 1)
 
     def extend_dimensions() -> None:
         members = star.all_members(loaded).items()

@@ -10,35 +10,17 @@ from starmart.operators import cleaning, profile, reports
 from starmart.operators.star import build_star
 from starmart.runtime import concurrently
 from starmart.sources.csv_files import read_order_csv
-from starmart.sources.store import TableStore
+from starmart.sources.csv_outputs import CsvOutputs
 
 log = logging.getLogger(__name__)
 
-Report = Callable[[DataFrame], DataFrame]
-
-# Reports on the data columns, and reports that also point to lines by their place in the file.
-DATA_REPORTS: dict[str, Report] = {
-    "shape": profile.shape,
-    "completeness": profile.completeness,
-    "numeric_summary": profile.describe,
-    "cardinalities": profile.cardinalities,
-    "outlier_counts": profile.outlier_counts,
-    "sales_by_category": reports.sales_by_category,
-    "profit_by_category": reports.profit_by_category,
-    "margin_by_category": reports.weighted_margin_by_category,
-    "sales_by_region": reports.sales_by_region,
-    "quantity_by_subcategory": reports.quantity_by_subcategory,
-}
-LINE_REPORTS: dict[str, Report] = {
-    "preview": profile.preview,
-    "unreadable_dates": cleaning.unreadable_dates,
-}
+Tables = dict[str, DataFrame]
 
 
 def prepare_star_files(
     spark: SparkSession, input_path: str, output_dir: str, strict: bool = False
-) -> TableStore:
-    """Publish the star tables and all reports as CSV, in place of those of an earlier run.
+) -> CsvOutputs:
+    """Write the star tables and all reports to ``<output_dir>/<name>``, replacing earlier ones.
 
     The CSV is parsed once. No line is dropped; with ``strict``, a date that cannot be read stops
     the job before it writes anything.
@@ -46,19 +28,29 @@ def prepare_star_files(
     lines = read_order_csv(spark, input_path)
     if strict:
         cleaning.require_readable_dates(lines)
-    store = TableStore(spark, output_dir)
+    outputs = CsvOutputs(spark, output_dir)
+
+    def write(compute: Callable[[DataFrame], Tables]) -> None:
+        concurrently(spark, (partial(outputs.write, *table) for table in compute(lines).items()))
+
+    steps = (_star_tables, profile.spread_and_outliers, reports.first_insights, _first_look)
+    concurrently(spark, (partial(write, step) for step in steps))
+    outputs.publish()
+    log.info("published the star files and reports of %s in %s", input_path, outputs.root)
+    return outputs
+
 
-    def write_star() -> None:
-        tables = build_star(cleaning.with_parsed_date(lines)).tables()
-        concurrently(spark, (partial(store.replace_csv, t.name, df) for t, df in tables.items()))
+def _star_tables(lines: DataFrame) -> Tables:
+    star = build_star(cleaning.with_parsed_date(lines))
+    return {table.name: df for table, df in star.tables().items()}
 
-    def write_report(source: DataFrame, name: str, report: Report) -> None:
-        store.replace_csv(name, report(source))
 
-    writes = [write_star]
-    writes += [partial(write_report, lines.drop("line_id"), *pair) for pair in DATA_REPORTS.items()]
-    writes += [partial(write_report, lines, *pair) for pair in LINE_REPORTS.items()]
-    concurrently(spark, writes)
-    store.publish()
-    log.info("published the star files and reports of %s in %s", input_path, store.root)
-    return store
+def _first_look(lines: DataFrame) -> Tables:
+    data = lines.drop("line_id")
+    return {
+        "preview": profile.preview(lines),
+        "shape": profile.shape(data),
+        "completeness": profile.completeness(data),
+        "cardinalities": profile.cardinalities(data),
+        "unreadable_dates": cleaning.unreadable_dates(lines),
+    }

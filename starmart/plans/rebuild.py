@@ -11,8 +11,7 @@ from starmart.operators import star
 from starmart.operators.cleaning import with_parsed_date
 from starmart.operators.conflicts import conflicting_descriptions
 from starmart.operators.constraints import require_valid
-from starmart.operators.numbering import with_rising_number
-from starmart.operators.views import register_views
+from starmart.operators.numbering import with_position
 from starmart.plans.incremental import order_file_mark
 from starmart.runtime import concurrently
 from starmart.schema import DATES, FACTS, LOCATIONS, NATURAL_KEYS, Table
@@ -24,8 +23,10 @@ OVER_LONG_LINES = "over_long_lines"
 CONFLICTS = "conflicting_descriptions"
 
 
-def rebuild_warehouse(lines: DataFrame, warehouse_dir: str) -> Warehouse:
-    """Replace the warehouse by one built from the lines, and register its views.
+def rebuild_warehouse(
+    lines: DataFrame, warehouse_dir: str, database: str | None = None
+) -> Warehouse:
+    """Replace the warehouse by one built from the lines, with its views in ``database``.
 
     Lines with over-long text are quarantined. A product or order keeps the description of its
     first line, and the competing ones are recorded.
@@ -41,12 +42,10 @@ def rebuild_warehouse(lines: DataFrame, warehouse_dir: str) -> Warehouse:
     if not draft.is_intact():
         draft.clear()
     too_long = any_too_long(lines.columns)
-
-    def kept(df: DataFrame) -> DataFrame:
-        return with_parsed_date(df.where(~too_long))
+    kept = with_parsed_date(lines.where(~too_long))
 
     def write_dimensions() -> None:
-        members = star.all_members(kept(lines))
+        members = star.all_members(kept)
 
         def write(table: Table) -> None:
             build = star.numbered if table in NATURAL_KEYS else star.first_descriptions
@@ -58,7 +57,7 @@ def rebuild_warehouse(lines: DataFrame, warehouse_dir: str) -> Warehouse:
         concurrently(spark, [write_conflicts, *(partial(write, table) for table in members)])
 
     def write_facts() -> None:
-        numbered = kept(with_rising_number(lines, "line_id", "line_id"))
+        numbered = with_position(kept, ["line_id"], "line_id")
         facts = star.facts_of(numbered, draft.table(DATES), draft.table(LOCATIONS))
         draft.write_table(FACTS, facts)
 
@@ -67,9 +66,9 @@ def rebuild_warehouse(lines: DataFrame, warehouse_dir: str) -> Warehouse:
     _run_stage(draft, "facts", write_facts)
     require_valid(draft.star())
 
-    warehouse.entries, warehouse.marks = draft.entries, {mark: warehouse.version + 1}
-    warehouse.publish()
-    register_views(warehouse.star())
+    warehouse.clear()
+    warehouse.entries, warehouse.marks[mark] = draft.entries, warehouse.version + 1
+    warehouse.publish_with_views(database)
     return warehouse
 
 

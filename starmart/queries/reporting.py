@@ -10,24 +10,23 @@ from starmart.queries.sql_fragments import (
     SALES_LINES,
     STORED_FACTS,
 )
-from starmart.schema import ORDER_LINES, STAR_TABLES
+from starmart.schema import ORDER_LINES, STAR_TABLES, Star
+from starmart.sources.catalog import publish_views
 from starmart.sources.parquet import read_star, read_table, table_path
 from starmart.sources.warehouse import storage_sizes
 
 
 def sales_summary_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Register and return ``v_sales_summary``: every fact described, with its profit margin."""
-    views.line_view(read_star(spark, data_dir)).createOrReplaceTempView(views.LINE_VIEW)
-    return spark.table(views.LINE_VIEW)
+    """Publish and return ``v_sales_summary``: every fact described, with its profit margin."""
+    return views.line_view(_star_with_view(spark, data_dir, views.LINE_VIEW))
 
 
 SALES_SUMMARY_VIEW_SQL = f"SELECT * EXCLUDE (month) FROM {SALES_LINES}"
 
 
 def monthly_summary_view(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Register and return ``v_monthly_summary``: figures per month, category and region."""
-    views.monthly_view(read_star(spark, data_dir)).createOrReplaceTempView(views.MONTHLY_VIEW)
-    return spark.table(views.MONTHLY_VIEW)
+    """Publish and return ``v_monthly_summary``: figures per month, category and region."""
+    return views.monthly_view(_star_with_view(spark, data_dir, views.MONTHLY_VIEW))
 
 
 MONTHLY_SUMMARY_VIEW_SQL = f"""
@@ -166,3 +165,10 @@ def weighted_margin_by_category(spark: SparkSession, data_dir: str) -> DataFrame
 WEIGHTED_MARGIN_BY_CATEGORY_SQL = f"""
 SELECT category, 100 * sum(profit) / nullif(sum(sales), 0) AS margin_pct FROM {RAW_LINES}
 GROUP BY category ORDER BY margin_pct DESC, category"""
+
+
+def _star_with_view(spark: SparkSession, data_dir: str, view: str) -> Star:
+    """The stored tables, after a view of them has been published in the current database."""
+    star, paths = read_star(spark, data_dir), {t: [table_path(data_dir, t)] for t in STAR_TABLES}
+    publish_views(star, paths, spark.catalog.currentDatabase(), [view])
+    return star

@@ -1,60 +1,118 @@
-"""Permanent views of a warehouse in Spark's catalog, for SQL users in other sessions."""
+"""Permanent views of the star schema in Spark's catalog, for SQL users in any session."""
 
+from collections import defaultdict
+from collections.abc import Mapping, Sequence
+from functools import partial
+
+from starmart.operators.lookups import Lookups
 from starmart.operators.views import LINE_VIEW, MONTHLY_VIEW
-from starmart.schema import DOUBLE, FACTS, STAR_TABLES, Table
-from starmart.sources.warehouse import Warehouse
+from starmart.runtime import concurrently
+from starmart.schema import (
+    DATES,
+    DOUBLE,
+    FACTS,
+    LOCATIONS,
+    ORDERS,
+    PRODUCTS,
+    STAR_TABLES,
+    Star,
+    Table,
+)
+
+ANALYSIS_VIEWS = (LINE_VIEW, MONTHLY_VIEW)
+ALL_VIEWS = (*ANALYSIS_VIEWS, *(table.name for table in STAR_TABLES))
 
 _MARGIN = "CASE WHEN sales > 0 THEN try_divide(profit, sales) * 100 ELSE 0 END"
-_DESCRIBED_FACTS = """fact_sales f
-    JOIN dimension_date d USING (date_id)
-    JOIN dimension_location USING (location_id)
-    JOIN dimension_product USING (product_id)"""
 
 # A catalog keeps a view as SQL text, so these restate the two views of ``operators.views``.
 _DEFINITIONS = {
     LINE_VIEW: f"""
         SELECT row_id, customer_id, order_id, ship_mode, product_id, category, sub_category,
-               d.order_date, {{year}}, month_name, quarter, country, city, state, region,
-               sales, quantity, discount, profit, {_MARGIN} AS profit_margin_pct
-        FROM {_DESCRIBED_FACTS} JOIN dimension_order USING (order_id)""",
+               dimension_date.order_date, {{year}}, month_name, quarter, country, city, state,
+               region, sales, quantity, discount, profit, {_MARGIN} AS profit_margin_pct
+        FROM {{tables}}""",
     MONTHLY_VIEW: f"""
         SELECT {{year}}, month, month_name, category, region, count(*) AS total_orders,
                sum(sales) AS total_sales, sum(quantity) AS total_quantity,
                sum(profit) AS total_profit, avg(profit) AS avg_profit,
                avg({_MARGIN}) AS avg_profit_margin
-        FROM {_DESCRIBED_FACTS} GROUP BY ALL""",
+        FROM {{tables}} GROUP BY ALL""",
+}
+_JOINED = {
+    LINE_VIEW: (DATES, LOCATIONS, PRODUCTS, ORDERS),
+    MONTHLY_VIEW: (DATES, LOCATIONS, PRODUCTS),
 }
 
 
-def publish_views(warehouse: Warehouse, database: str) -> None:
-    """Point the five table views and both analysis views of ``database`` at this version.
+def publish_views(
+    star: Star,
+    paths: Mapping[Table, Sequence[str]],
+    database: str,
+    names: Sequence[str] = ANALYSIS_VIEWS,
+) -> None:
+    """Point views of ``database`` at the Parquet ``paths`` from which ``star`` is read.
 
-    Each analysis view names the files of all its tables itself, so that it switches from one
-    version to the next in a single step.
+    A name is that of an analysis view or of a table. Each view names the files of all its tables
+    itself, so that it switches from one version to the next in a single step.
     """
-    tables = {table.name: _select_from_files(warehouse, table) for table in STAR_TABLES}
-    prelude = "WITH " + ", ".join(f"{name} AS ({query})" for name, query in tables.items())
-    year = "f.year" if "year" in warehouse.table(FACTS).columns else "d.year"
-    analyses = {name: prelude + query.format(year=year) for name, query in _DEFINITIONS.items()}
-    warehouse.spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)}")
-    for name, query in (tables | analyses).items():
-        warehouse.spark.sql(f"CREATE OR REPLACE VIEW {_quoted(database)}.{name} AS {query}")
-
-
-def _select_from_files(warehouse: Warehouse, table: Table) -> str:
-    schema, partition = warehouse.table(table).schema, warehouse.entries[table.name].partition_by
-    stored = [
+    spark, frames = star.facts.sparkSession, star.tables()
+    stored = {t: _select_from_files(t, paths[t], t is FACTS and _has_year(star)) for t in frames}
+    joined = {table.key: frames[table] for name in names for table in _JOINED.get(name, ())}
+    lookups = Lookups(star.facts, FACTS.key).expecting(joined)
+
+    def definition(name: str) -> str:
+        if name not in _DEFINITIONS:
+            return next(query for table, query in stored.items() if table.name == name)
+        salts = {table: lookups.salts(frames[table], table.key) for table in _JOINED[name]}
+        year = f"{(FACTS if _has_year(star) else DATES).name}.year"
+        return _DEFINITIONS[name].format(year=year, tables=_star_join(stored, salts))
+
+    def create(name: str) -> None:
+        spark.sql(f"CREATE OR REPLACE VIEW {_quoted(database)}.{name} AS {definition(name)}")
+
+    if not spark.catalog.databaseExists(_quoted(database)):
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS {_quoted(database)}")
+    concurrently(spark, (partial(create, name) for name in names))
+
+
+def _has_year(star: Star) -> bool:
+    return "year" in star.facts.columns
+
+
+def _star_join(stored: Mapping[Table, str], salts: Mapping[Table, str | None]) -> str:
+    """The facts joined to dimensions, with frequent keys salted where ``salts`` says how."""
+    fact_columns, joins = ["*"], []
+    for table, n_salts in salts.items():
+        rows, keys, salt = stored[table], table.key, f"{table.key}_salt"
+        if n_salts:
+            fact_columns.append(f"pmod(hash({FACTS.key}), {n_salts}) AS {salt}")
+            rows = f"SELECT *, explode(sequence(0, {n_salts} - 1)) AS {salt} FROM ({rows})"
+            keys = f"{keys}, {salt}"
+        joins.append(f"JOIN ({rows}) {table.name} USING ({keys})")
+    facts = f"(SELECT {', '.join(fact_columns)} FROM ({stored[FACTS]})) {FACTS.name}"
+    return " ".join([facts, *joins])
+
+
+def _select_from_files(table: Table, paths: Sequence[str], by_year: bool) -> str:
+    columns = [
         f"nanvl({field.name}, NULL) AS {field.name}" if field.dataType == DOUBLE else field.name
         for field in table.schema
     ]
+    # The files that a correction left in a folder are read together, through one pattern.
+    files = defaultdict(list)
+    for path in paths:
+        folder, _, name = path.rpartition("/")
+        files[folder if name.endswith(".parquet") else path].append(name)
 
-    def select(path: str) -> str:
+    def select(folder: str, names: list[str]) -> str:
+        pattern = folder if folder in paths else f"{folder}/{{{','.join(names)}}}"
         # As a constant, a folder's year lets Spark drop the folder from a query for other years.
-        year = [f"try_cast('{path.rpartition('=')[2]}' AS INT) AS {partition}"] if partition else []
-        return f"SELECT {', '.join(stored + year)} FROM parquet.{_quoted(path)}"
+        year = [f"try_cast('{folder.rpartition('=')[2]}' AS INT) AS year"] if by_year else []
+        return f"SELECT {', '.join(columns + year)} FROM parquet.{_quoted(pattern)}"
 
-    nulls = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in schema)
-    return " UNION ALL ".join(map(select, warehouse.paths(table.name))) or f"SELECT {nulls} LIMIT 0"
+    nulls = [f"CAST(NULL AS {f.dataType.simpleString()}) AS {f.name}" for f in table.schema]
+    nothing = f"SELECT {', '.join(nulls + ['CAST(NULL AS INT) AS year'] * by_year)} LIMIT 0"
+    return " UNION ALL ".join(select(*listed) for listed in files.items()) or nothing
 
 
 def _quoted(identifier: str) -> str:

@@ -1,27 +1,26 @@
 """Headered CSV files, read by column name and written so that every value survives."""
 
+import csv
 import re
 from collections.abc import Mapping
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
+from pyspark.sql.types import DataType, StructField
 
 from starmart.errors import InputError
 from starmart.operators.numbering import with_file_position, with_position
-from starmart.schema import CSV_HEADERS, ORDER_LINES, TEXT, Table
-from starmart.sources import csv_records
+from starmart.runtime import materialize
+from starmart.schema import CSV_HEADERS, DOUBLE, INT, LONG, ORDER_LINES, TEXT, Table
+from starmart.sources.csv_records import CsvText
 from starmart.sources.parquet import without_nan
 
 # A quote inside a field is doubled, a backslash is plain text, and spaces belong to the value.
 _DIALECT = {"escape": '"', "ignoreLeadingWhiteSpace": False, "ignoreTrailingWhiteSpace": False}
 _RECORD_OPTIONS = {**_DIALECT, "mode": "FAILFAST"}
-_FILE_OPTIONS = {"header": True, "encoding": "UTF-8"}
-READ_OPTIONS = {**_RECORD_OPTIONS, **_FILE_OPTIONS, "multiLine": True, "enforceSchema": False}
-WRITE_OPTIONS = {**_DIALECT, **_FILE_OPTIONS, "emptyValue": "", "maxRecordsPerFile": 1_000_000}
-# Reading each file in one task is cheapest. An input with a larger file is read in pieces.
-MAX_BYTES_PER_TASK = 256 * 2**20
+_FILE_OPTIONS = {"header": True, "encoding": "UTF-8", "maxRecordsPerFile": 1_000_000}
+WRITE_OPTIONS = {**_DIALECT, **_FILE_OPTIONS, "emptyValue": ""}
+GUESSED_TYPES = (INT, LONG, DOUBLE, TEXT)
 
 
 def read_csv(
@@ -40,23 +39,18 @@ def read_csv(
     A missing input or column raises ``InputError``; a record that does not fit fails the job.
     """
     headers = headers or {name: name for name in table.columns}
-    found = _open(spark, path, READ_OPTIONS).schema
-    if missing := [header for header in headers.values() if header not in found.names]:
+    text = CsvText.open(spark, path)
+    fields = dict(_fields(text))
+    if missing := [header for header in headers.values() if header not in fields]:
         raise InputError(f"the header of {path} lacks {', '.join(missing)}")
-    columns = [_typed(header, table.schema[name]) for name, header in headers.items()]
-
-    largest = spark.read.format("binaryFile").load(path).agg(F.max("length")).first()[0]
-    in_pieces = largest > MAX_BYTES_PER_TASK
-    if in_pieces and csv_records.any_record_spans_lines(spark, path):
-        fields = F.from_csv("value", found.toDDL(), _RECORD_OPTIONS).alias("fields")
-        parsed = csv_records.whole_records(spark, path).select("line_no", fields)
-        rows = parsed.select("line_no", "fields.*").select("line_no", *columns)
-        if position:
-            return with_position(rows, ["line_no"], position).select(position, *headers)
-        return rows.drop("line_no")
-    reader = spark.read.options(**READ_OPTIONS).option("multiLine", not in_pieces)
-    rows = reader.schema(found).csv(path).select(columns)
-    return with_file_position(rows, position) if position else rows
+    columns = [_typed(fields[title], title, table.schema[name]) for name, title in headers.items()]
+    records = _parsed(text)
+    if not position:
+        return records.select(columns)
+    if "line_no" not in records.columns:
+        return with_file_position(records.select(columns), position)
+    numbered = with_position(records.select("line_no", *columns), ["line_no"], position)
+    return numbered.select(position, *headers)
 
 
 def read_order_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -65,9 +59,12 @@ def read_order_csv(spark: SparkSession, path: str) -> DataFrame:
 
 
 def read_unknown_csv(spark: SparkSession, path: str) -> DataFrame:
-    """Any headered CSV, with snake_case names and types guessed in an extra pass."""
-    scan = _open(spark, path, {**READ_OPTIONS, "inferSchema": True})
-    return without_nan(scan.toDF(*(re.sub(r"\W+", "_", name).lower() for name in scan.columns)))
+    """Any headered CSV, parsed once, with snake_case names and the narrowest types that fit."""
+    text = CsvText.open(spark, path)
+    named = (field.alias(re.sub(r"\W+", "_", title).lower()) for title, field in _fields(text))
+    texts = materialize(_parsed(text).select(*named))
+    typed = (F.col(name).cast(to) for name, to in zip(texts.columns, _guess_types(texts)))
+    return without_nan(texts.select(*typed))
 
 
 def write_csv(df: DataFrame, path: str) -> None:
@@ -75,13 +72,12 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.options(**WRITE_OPTIONS).csv(path)
 
 
-def _typed(header: str, field: StructField) -> Column:
+def _typed(text: Column, header: str, field: StructField) -> Column:
     """The column in its declared type; text that does not fit fails the job.
 
     Unlike Spark's own CSV conversion, this takes what dataframe libraries write for a column with
     gaps: NaN in any case, and whole numbers such as ``2.0``.
     """
-    text = F.col(header)
     if field.dataType == TEXT:
         return text.alias(field.name)
     complaint = F.lit(f"{header} must be of type {field.dataType.simpleString()} but holds ")
@@ -93,8 +89,24 @@ def _typed(header: str, field: StructField) -> Column:
     return F.when(F.lower(F.btrim(text, F.lit(" +-"))) != "nan", value).alias(field.name)
 
 
-def _open(spark: SparkSession, path: str, options: Mapping[str, object]) -> DataFrame:
-    try:
-        return spark.read.options(**options).csv(path)
-    except AnalysisException as error:
-        raise InputError(f"no CSV input at {path}") from error
+def _fields(text: CsvText) -> list[tuple[str, Column]]:
+    """Each title with its field of ``_parsed``. An empty or repeated one gets its place added."""
+    titles = next(csv.reader([text.header]))
+    return [
+        (title if title and title not in titles[:at] else f"{title}_{at}", F.col(f"fields.f{at}"))
+        for at, title in enumerate(titles)
+    ]
+
+
+def _parsed(text: CsvText) -> DataFrame:
+    layout = ", ".join(f"f{at} string" for at in range(len(_fields(text))))
+    return text.records().withColumn("fields", F.from_csv("value", layout, _RECORD_OPTIONS))
+
+
+def _guess_types(texts: DataFrame) -> list[DataType]:
+    def narrowest(name: str) -> Column:
+        fits = (F.isnotnull(F.col(name).try_cast(to)) for to in GUESSED_TYPES)
+        return F.max(F.coalesce(*(F.when(fit, rank) for rank, fit in enumerate(fits))))
+
+    ranks = texts.agg(*map(narrowest, texts.columns)).first()
+    return [TEXT if rank is None else GUESSED_TYPES[rank] for rank in ranks]

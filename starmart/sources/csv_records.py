@@ -1,77 +1,160 @@
-"""The records of large CSV files in which quoted fields span lines, found by many tasks.
+"""The records of CSV files, found by many tasks even if quoted fields span lines.
 
 Spark reads such a file in one task, because a reader that starts in the middle cannot tell whether
-it is inside quotes. Plain lines can be read in pieces, though. A line with an odd number of quotes
-opens or closes a record that spans lines, so numbering just those lines pairs them up, and only
-the lines of such records have to be shuffled to be put together again.
+it is inside quotes. Plain lines can be read in pieces, though. Each line is worked out for both
+cases, and it either keeps the state, sets it or flips it. Running totals carry the state from line
+to line, and only the lines of records that span several are shuffled to be put together again.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession
+import re
+from dataclasses import dataclass
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from starmart.errors import InputError
+from starmart.functions.csv_fields import INSIDE_QUOTES, ends_inside_quotes
 from starmart.operators.numbering import with_file_position, with_position
-
-# A longer record is taken for a stray quote, which would otherwise swallow much of the file.
-MAX_LINES_PER_RECORD = 10_000
-
-_STRICT_FIELD = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^",\n]*+)'
-_STRICT_RECORD = rf"\A{_STRICT_FIELD}(?:,{_STRICT_FIELD})*+\r?\z"
-_STRAY_QUOTE = "a quote in a large CSV file must enclose a field or be doubled; see line "
-
-
-def any_record_spans_lines(spark: SparkSession, path: str) -> bool:
-    return not _lines(spark, path).where(_has_odd_quotes()).isEmpty()
-
-
-def whole_records(spark: SparkSession, path: str) -> DataFrame:
-    """The ``value`` of each record after the headers, and the ``line_no`` at which it starts."""
-    scan = _lines(spark, path).select("value", F.col("_metadata.file_path").alias("file"))
-    lines = with_file_position(scan, "line_no")
-    filled = lines.where(~F.col("value").isin("", "\r"))
-    continued = _continued_lines(lines)
-    set_apart = _header_lines(filled).unionByName(continued.select("line_no"))
-    single = filled.join(set_apart, "line_no", "left_anti").drop("file")
-    records = single.unionByName(_rejoined(lines.join(continued, "line_no")))
-    return records.withColumn("value", _without_line_end())
-
-
-def _lines(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.text(path, lineSep="\n")
-
-
-def _has_odd_quotes() -> Column:
-    return (F.octet_length("value") - F.octet_length(F.replace("value", F.lit('"')))) % 2 == 1
-
-
-def _without_line_end() -> Column:
-    return F.rtrim("value", F.lit("\r"))
-
-
-def _header_lines(filled: DataFrame) -> DataFrame:
-    firsts = filled.groupBy("file").agg(F.min("line_no").alias("line_no")).drop("file")
-    if filled.join(firsts, "line_no").select(_without_line_end()).distinct().count() > 1:
-        raise InputError("the files of one CSV input must have the same header")
-    return firsts
+from starmart.runtime import materialize
+from starmart.sources.files import read_start
+
+LINES_PER_BLOCK = 1 << 20
+
+_FIELD = rf'(?:"{INSIDE_QUOTES}"|(?!"))[^,\r\n]*+'
+_FIRST_RECORD = re.compile(rf"[\r\n]*+({_FIELD}(?:,{_FIELD})*+)(\r?\n|\r|\Z)")
+_OTHER_HEADER = "the files of one CSV input must have the same header"
+
+
+@dataclass(frozen=True)
+class CsvText:
+    """The ``lines`` of CSV files, and the ``header`` with which each file must begin.
+
+    Records end in LF or CRLF, or in CR if the first header does. Empty lines are skipped.
+    """
+
+    lines: DataFrame
+    header: str
+    line_end: str
+
+    @classmethod
+    def open(cls, spark: SparkSession, path: str) -> "CsvText":
+        try:
+            files = sorted(spark.read.text(path).inputFiles())
+        except AnalysisException:
+            files = []
+        for file in files:
+            header, line_end = _first_record(spark, file)
+            if header:
+                return cls(spark.read.text(path, lineSep=line_end), header, line_end)
+        raise InputError(f"no CSV input at {path}")
+
+    def records(self) -> DataFrame:
+        """The ``value`` of each record after the headers.
+
+        Where lines and records are the same, this is a scan in file order. Otherwise it has the
+        ``line_no`` at which each record starts.
+        """
+        if self._has_a_record_per_line():
+            return self.lines.select(_record()).where(~F.col("value").isin("", self.header))
+        scan = self.lines.select("value", F.col("_metadata.file_path").alias("file"))
+        lines = with_file_position(scan, "line_no")
+        continued = _continued_lines(lines)
+        single = lines.join(continued, "line_no", "left_anti")
+        records = single.unionByName(_rejoined(lines.join(continued, "line_no"), self.line_end))
+        headers = lines.where(_record() != "").groupBy("file").agg(F.min("line_no").alias("first"))
+        marked = records.join(headers.select("first"), F.expr("line_no = first"), "left")
+        is_data = (
+            F.when(F.isnull("first"), _record() != "")
+            .when(_record() == self.header, False)
+            .otherwise(F.raise_error(_OTHER_HEADER))
+        )
+        return marked.where(is_data).select("line_no", _record())
+
+    def _has_a_record_per_line(self) -> bool:
+        """Whether every line closes its quotes, and only the first of each file is the header."""
+        is_header, in_first_split = F.col("value") == self.header, F.col("split") == 0
+        lines = self.lines.select(
+            _record(),
+            F.col("_metadata.file_path").alias("file"),
+            F.col("_metadata.file_block_start").alias("split"),
+            F.monotonically_increasing_id().alias("order"),
+        )
+        opening = F.min(F.when(in_first_split, F.col("order")))
+        first_header = F.min(F.when(in_first_split & is_header, F.col("order")))
+        is_plain = (
+            F.coalesce(opening == first_header, F.lit(False))
+            & (F.count_if(is_header) == 1)
+            & ~F.bool_or(ends_inside_quotes(F.col("value")))
+        )
+        files = lines.where(F.col("value") != "").groupBy("file").agg(is_plain.alias("is_plain"))
+        return files.where("NOT is_plain").isEmpty()
+
+
+def _first_record(spark: SparkSession, file: str) -> tuple[str, str]:
+    """A file's first record, empty if it has none, and the last character of its line end."""
+    size = 1 << 14
+    while True:
+        start = read_start(spark, file, size)
+        text, is_all = start.decode("utf-8-sig", "replace"), len(start) < size
+        if (found := _FIRST_RECORD.match(text)) and (is_all or found.end() < len(text)):
+            return found[1], found[2][-1:] or "\n"
+        if is_all:
+            raise InputError(f"a quote in the header of {file} never closes")
+        size *= 4
+
+
+def _record() -> Column:
+    return F.rtrim("value", F.lit("\r")).alias("value")
 
 
 def _continued_lines(lines: DataFrame) -> DataFrame:
     """Every line of the records that span lines, with the ``first`` line of its record."""
-    edges = with_position(lines.where(_has_odd_quotes()).select("line_no"), ["line_no"], start=0)
+    edges = with_position(_lines_that_change_state(lines), ["line_no"], start=0)
+    is_closed = (F.count("*") == 2) & (F.min("file") == F.max("file"))
+    complaint = F.format_string("a quote in %s never closes", F.min("file"))
+    last = F.when(is_closed, F.max("line_no")).otherwise(F.raise_error(complaint))
     spans = edges.groupBy(F.shiftright("position", 1)).agg(
-        F.min("line_no").alias("first"), F.max("line_no").alias("last")
+        F.min("line_no").alias("first"), last.alias("last")
     )
-    plausible = F.col("last") - F.col("first") < MAX_LINES_PER_RECORD
-    numbers = _unless_stray(plausible, F.sequence("first", "last"))
-    return spans.select("first", F.explode(numbers).alias("line_no"))
-
-
-def _rejoined(pieces: DataFrame) -> DataFrame:
-    in_order = F.array_sort(F.collect_list(F.struct("line_no", "value")))["value"]
-    records = pieces.groupBy("first").agg(F.array_join(in_order, "\n").alias("value"))
-    checked = _unless_stray(F.col("value").rlike(_STRICT_RECORD), F.col("value"))
-    return records.select(F.col("first").alias("line_no"), checked.alias("value"))
-
-
-def _unless_stray(is_sound: Column, value: Column) -> Column:
-    return F.when(is_sound, value).otherwise(F.raise_error(F.concat(F.lit(_STRAY_QUOTE), "first")))
+    numbers = F.explode(F.sequence("first", "last")).alias("line_no")
+    return materialize(spans.select("first", numbers))
+
+
+def _lines_that_change_state(lines: DataFrame) -> DataFrame:
+    """The lines that begin outside quotes and end inside, or the other way round."""
+    from_outside = ends_inside_quotes(F.col("value"))
+    from_inside = ends_inside_quotes(F.concat(F.lit('"'), "value"))
+    effects = lines.where(F.col("value").contains('"')).select(
+        "line_no",
+        "file",
+        F.floor(F.col("line_no") / LINES_PER_BLOCK).alias("block"),
+        from_outside.cast("int").alias("flips"),
+        (from_outside == from_inside).alias("resets"),
+    )
+    # A run of lines has an effect of the same kind as one line, so blocks are folded like lines.
+    in_block, in_input = Window.partitionBy("block").orderBy("line_no"), Window.orderBy("block")
+    local = materialize(_folded(effects, in_block))
+    ends = (F.max_by(name, "line_no").alias(name) for name in ("flips", "resets"))
+    blocks = _folded(local.groupBy("block").agg(*ends), in_input)
+    entries = blocks.select("block", F.lag("flips", default=0).over(in_input).alias("entry"))
+    state = F.when(F.col("resets"), F.col("flips")).otherwise(F.expr("flips ^ entry"))
+    changes = state != F.coalesce(F.lag(state).over(in_block), "entry")
+    judged = local.join(entries, "block").select("line_no", "file", changes.alias("changes"))
+    return judged.where("changes")
+
+
+def _folded(effects: DataFrame, window: WindowSpec) -> DataFrame:
+    """The joint effect of the rows so far. Each ``resets`` the state or not, then ``flips`` it."""
+    total = F.col("total_flips")
+    before_reset = F.when(F.col("resets"), total - F.col("flips"))
+    forgotten = F.last(before_reset, ignorenulls=True).over(window)
+    flips = (total - F.coalesce(forgotten, F.lit(0))) % 2
+    counted = effects.withColumn("total_flips", F.sum("flips").over(window))
+    return counted.withColumns({"flips": flips, "resets": forgotten.isNotNull()}).drop(total)
+
+
+def _rejoined(pieces: DataFrame, line_end: str) -> DataFrame:
+    in_order = F.sort_array(F.collect_list(F.struct("line_no", "value")))["value"]
+    records = pieces.groupBy(F.col("first").alias("line_no"), "file")
+    return records.agg(F.array_join(in_order, line_end).alias("value"))

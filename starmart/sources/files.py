@@ -1,6 +1,8 @@
 """Small file operations on whichever file system Spark is configured to reach."""
 
 import uuid
+from contextlib import closing
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -49,6 +51,12 @@ class Folder:
         if self.has(name) or not self._fs.rename(draft, self._child(name)):
             raise FileExistsError(f"{self.path}/{name}")
 
+    def move_to(self, path: str) -> None:
+        """Give the folder another path, which must be free."""
+        target = self._hadoop_path(path)
+        if self._fs.exists(target) or not self._fs.rename(self._location, target):
+            raise OSError(f"{self.path} could not be moved to {path}")
+
     def create_temporary_folder(self, prefix: str) -> str:
         """Make a new subfolder, which is removed again when the Spark application ends."""
         created = self._child(f"{prefix}-{uuid.uuid4().hex}")
@@ -58,3 +66,12 @@ class Folder:
 
     def _child(self, name: str):
         return self._hadoop_path(self._location, name)
+
+
+def read_start(spark: SparkSession, uri: str, n_bytes: int) -> bytes:
+    """The first bytes of a file, decompressed if its name says so."""
+    hadoop, settings = spark._jvm.org.apache.hadoop, spark._jsc.hadoopConfiguration()
+    location = hadoop.fs.Path(unquote(uri))
+    codec = hadoop.io.compress.CompressionCodecFactory(settings).getCodec(location)
+    with closing(location.getFileSystem(settings).open(location)) as stream:
+        return bytes((codec.createInputStream(stream) if codec else stream).readNBytes(n_bytes))

@@ -7,14 +7,13 @@ halfway therefore leaves the previous version in place, and nothing is ever over
 
 import json
 import uuid
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import asdict, dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from starmart.errors import ConcurrentPublish, InputError
-from starmart.sources import csv_files
 from starmart.sources.files import Folder
 
 VERSIONS = "_versions"
@@ -28,7 +27,6 @@ class Entry:
 
     paths: list[str]
     schema: dict | None = None
-    format: str = "parquet"
     partition_by: str | None = None
 
 
@@ -49,7 +47,10 @@ class TableStore:
         if published := self._versions.names():
             state = json.loads(self._versions.read_text(published[-1]))
             self.version = state["version"]
-            self.entries = {name: Entry(**entry) for name, entry in state["entries"].items()}
+            self.entries = {
+                name: Entry(entry["paths"], entry["schema"], entry["partition_by"])
+                for name, entry in state["entries"].items()
+            }
             self.marks = state["marks"]
 
     def __contains__(self, name: str) -> bool:
@@ -61,14 +62,12 @@ class TableStore:
             raise InputError(f"{self.root} has no published {name}")
         return [self._absolute(path) for path in self.entries[name].paths]
 
-    def read(self, name: str, paths: Sequence[str] | None = None) -> DataFrame:
+    def read(self, name: str, paths: Iterable[str] | None = None) -> DataFrame:
         """A table, or only some of its ``paths``. Later writes do not change the result."""
         paths = self.paths(name) if paths is None else list(paths)
         entry = self.entries[name]
         schema = StructType.fromJson(entry.schema)
-        reader = self.spark.read.format(entry.format).schema(schema)
-        if entry.format == "csv":
-            reader = reader.options(**csv_files.READ_OPTIONS)
+        reader = self.spark.read.format("parquet").schema(schema)
         if entry.partition_by:
             reader = reader.option("basePath", f"{self.root}/{name}")
         return reader.load(paths).select(*schema.names)
@@ -109,12 +108,6 @@ class TableStore:
         """Add rows to an unpartitioned table, which need not exist yet."""
         self.replace(name, df, keep=self.paths(name) if name in self else ())
 
-    def replace_csv(self, name: str, df: DataFrame) -> None:
-        """Write the table as one folder of headered CSV files."""
-        folder = self.new_folder(name)
-        csv_files.write_csv(df, folder)
-        self.entries[name] = Entry([self._relative(folder)], df.schema.jsonValue(), format="csv")
-
     def publish(self) -> None:
         """Make all changes visible to readers in one step."""
         entries = {name: asdict(entry) for name, entry in sorted(self.entries.items())}

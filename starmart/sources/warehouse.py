@@ -7,6 +7,7 @@ products, customers and rows. Dimensions are sorted by the columns that reports
 
 from collections.abc import Mapping, Sequence
 from functools import partial
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -15,9 +16,12 @@ from starmart.operators.lookups import Lookups
 from starmart.operators.shaping import highest_first, named, top_rows, union_all
 from starmart.runtime import concurrently
 from starmart.schema import DATES, FACTS, LOCATIONS, ORDERS, PRODUCTS, STAR_TABLES, Star, Table
+from starmart.sources import catalog
+from starmart.sources.files import Folder
 from starmart.sources.parquet import table_path, without_nan
 from starmart.sources.store import Entry, TableStore
 
+VIEWS = "views"
 # Each order ends in the table's key, which lets Spark split even a very frequent value evenly.
 SORT_ORDERS = {
     DATES: ("year", "month", "date_id"),
@@ -65,6 +69,31 @@ class Warehouse(TableStore):
         warehouse.publish()
         return warehouse
 
+    def clear(self) -> None:
+        """Start the next version without tables. The views keep following it."""
+        self.entries = {}
+        self.marks = {name: mark for name, mark in self.marks.items() if name == VIEWS}
+
+    def publish(self) -> None:
+        """Make all changes visible, and point every view that was ever published at them."""
+        super().publish()
+        for database, names in self.marks.get(VIEWS, {}).items():
+            paths = {table: self.paths(table.name) for table in STAR_TABLES}
+            catalog.publish_views(self.star(), paths, database, names)
+
+    def publish_with_views(
+        self, database: str | None = None, names: Sequence[str] = catalog.ANALYSIS_VIEWS
+    ) -> None:
+        """Publish, and from now on keep the named views of ``database`` current.
+
+        Without a database, a warehouse that has no views yet takes the session's current one.
+        """
+        views = self.marks.setdefault(VIEWS, {})
+        if database or not views:
+            database = database or self.spark.catalog.currentDatabase()
+            views[database] = sorted({*views.get(database, ()), *names})
+        self.publish()
+
     def table(self, table: Table) -> DataFrame:
         return without_nan(self.read(table.name))
 
@@ -99,20 +128,13 @@ class Warehouse(TableStore):
         self.write_table(table, df, keep=self.paths(table.name))
 
     def put_rows(self, table: Table, df: DataFrame) -> None:
-        """Add rows in place of stored ones with the same key, rewriting only the paths affected."""
-        keys = df.select(table.key)
-        paths = self.paths(table.name)
-        affected: list[str] = []
-        if paths:
-            located = union_all(
-                self.read(table.name, [path]).select(table.key, F.lit(path).alias("path"))
-                for path in paths
-            )
-            hits = located.join(keys, table.key, "left_semi").select("path").distinct()
-            affected = [row.path for row in hits.collect()]
+        """Add rows in place of stored ones with the same key, rewriting only the files affected."""
+        keys, file = df.select(table.key), F.col("_metadata.file_path").alias("file")
+        hits = self.read(table.name).select(table.key, file).join(keys, table.key, "left_semi")
+        affected = {unquote(row.file) for row in hits.select("file").distinct().collect()}
         others = self.read(table.name, affected).join(keys, table.key, "left_anti")
         rows = others.select(*table.columns).unionByName(df.select(*table.columns))
-        self.write_table(table, rows, keep=[path for path in paths if path not in affected])
+        self.write_table(table, rows, keep=self._without(self.paths(table.name), affected))
 
     def compact(self) -> None:
         """Publish the same rows again, each table in one piece and in its proper layout."""
@@ -122,6 +144,17 @@ class Warehouse(TableStore):
     def storage_sizes(self) -> DataFrame:
         return storage_sizes(self.spark, {t.name: self.paths(t.name) for t in STAR_TABLES})
 
+    def _without(self, paths: Sequence[str], files: set[str]) -> list[str]:
+        """The paths less some files. A folder that holds one gives way to its other entries."""
+        holders = {file[:at] for file in files for at, mark in enumerate(file) if mark == "/"}
+        waiting, kept = list(paths), []
+        while waiting:
+            if (path := waiting.pop()) in holders:
+                waiting += (f"{path}/{name}" for name in Folder(self.spark, path).names())
+            elif path not in files:
+                kept.append(path)
+        return sorted(kept)
+
 
 def storage_sizes(spark: SparkSession, tables: Mapping[str, Sequence[str]]) -> DataFrame:
     """The number and total length of each table's data files, largest table first.

@@ -10,6 +10,10 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
 SPARK_TYPES = {"varchar": "string", "integer": "int"}
 
 

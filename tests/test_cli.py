@@ -2,9 +2,9 @@ import pytest
 
 from starmart import cli, commands
 from starmart.plans.dashboard import EXPORTED_LINES
-from starmart.schema import FACTS
+from starmart.schema import FACTS, REQUESTS
 from starmart.sources.store import TableStore
-from tests.building import column, fact, write_rows, write_star
+from tests.building import HEADER, column, fact, line, record, write_rows, write_star
 
 
 @pytest.mark.parametrize("command", commands.ALL, ids=lambda command: command.__name__)
@@ -18,8 +18,8 @@ def test_any_csv_can_be_profiled(spark, tmp_path, capsys):
     (tmp_path / "stock.csv").write_text("Shelf No.,Units\nA,1\nB,2\nB,3\n,10\n")
     assert cli.main(["profile", str(tmp_path / "stock.csv")]) == 0
     printed = capsys.readouterr().out.replace(" ", "")
-    assert "|shelf_no_|string|3|1|" in printed
-    assert "|units|1.75|4.75|-2.75|9.25|1|" in printed
+    assert "\nshelf_no_|string|3|1\n" in printed
+    assert "\nunits|1.75|4.75|-2.75|9.25|1\n" in printed
 
 
 def test_commands_work_on_one_warehouse_and_signal_failure(spark, tmp_path, folder, capsys):
@@ -34,6 +34,35 @@ def test_commands_work_on_one_warehouse_and_signal_failure(spark, tmp_path, fold
     assert cli.main(["report", warehouse]) == 0
     assert "top_cities" in capsys.readouterr().out
     assert cli.main(["export", warehouse, folder, "--years", "2023", "--categories", "Hats"]) == 0
-    assert column(TableStore(spark, folder).read(EXPORTED_LINES), "row_id") == ["R2"]
-    assert cli.main(["show", folder]) == 0
-    assert f"{folder}/{EXPORTED_LINES}/" in capsys.readouterr().out
+    assert column(spark.read.csv(f"{folder}/{EXPORTED_LINES}", header=True), "row_id") == ["R2"]
+    assert cli.main(["show", warehouse]) == 0
+    assert f"{warehouse}/{FACTS.name}/" in capsys.readouterr().out
+
+
+def test_an_order_file_goes_all_the_way_to_reports_and_answers(spark, tmp_path, capsys):
+    def run(command, *paths, options=()):
+        return cli.main([command, *(str(tmp_path / path) for path in paths), *options])
+
+    records = (
+        record(product_id=f"P{n}", category=f"Kind {n}", discount=n % 2 / 2, profit=1 - n % 2 * 2)
+        for n in range(240)
+    )
+    (tmp_path / "orders.csv").write_text("\n".join([HEADER, *records]))
+    assert run("prepare", "absent.csv", "star") == run("load", "star", "loaded") == cli.FAILED
+    assert run("prepare", "orders.csv", "star") == run("load", "star", "loaded") == 0
+    printed = capsys.readouterr().out
+    assert printed.count("sales_by_category|Kind") == 240 and "top_cities|Ashby" in printed
+
+    assert run("rebuild", "orders.csv", "rebuilt", options=["--csv", "--database", "cli"]) == 0
+    assert spark.newSession().table("cli.v_sales_summary").count() == 240
+    assert run("dashboard", "rebuilt", options=["--save", str(tmp_path / "panels")]) == 0
+    saved = TableStore(spark, str(tmp_path / "panels"))
+    assert saved.read("panels").where("panel = 'loss_by_category'").count() == 120
+    assert saved.read("form_options").count() == 240 + 2
+
+    planned = [line(0, request_id=n, discount=n / 2) for n in (0, 1)]
+    write_rows(tmp_path / "requests.parquet", REQUESTS, planned)
+    assert run("train", "rebuilt", "models") == 0
+    assert run("score", "models", "requests.parquet", "answers") == 0
+    answers = TableStore(spark, str(tmp_path / "answers")).read("answers")
+    assert column(answers, "verdict", "request_id") == ["PROFITABLE", "LOSS"]

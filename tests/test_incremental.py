@@ -88,7 +88,7 @@ def test_an_order_file_is_added_once_under_new_keys(spark, warehouse):
     current = reopened(warehouse)
     assert column(current.table(PRODUCTS), "category", "product_id") == ["Hats", "Shoes", "First"]
     added = current.table(FACTS).exceptAll(warehouse.table(FACTS))
-    assert column(added, "row_id") == ["ROW_100031", "ROW_100041", "ROW_100051"]
+    assert column(added, "row_id") == ["ROW_100001", "ROW_100002", "ROW_100003"]
     assert views.line_view(current.star()).count() == 6
     assert column(current.read(QUARANTINED_LINES), "reason") == ["date", "discount", "too_long"]
     constraints.require_valid(current.star())

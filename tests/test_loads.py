@@ -9,8 +9,6 @@ from starmart.errors import InputError, LoadRefused
 from starmart.operators import star, views
 from starmart.plans import incremental, load, prepare, rebuild
 from starmart.schema import DATES, FACTS, LOCATIONS, PRODUCTS, STAR_TABLES, UPLOADS
-from starmart.sources import catalog
-from starmart.sources.store import TableStore
 from starmart.sources.warehouse import Warehouse
 from tests.building import (
     HEADER,
@@ -19,6 +17,7 @@ from tests.building import (
     frame,
     lines_frame,
     record,
+    small_star,
     small_warehouse,
     star_rows,
 )
@@ -45,10 +44,11 @@ def test_prepared_files_load_into_a_warehouse(spark, tmp_path, folder):
         prepare.prepare_star_files(spark, str(orders), folder, strict=True)
     assert not (tmp_path / "out").exists()
 
-    prepare.prepare_star_files(spark, str(orders), folder)
-    prepared = TableStore(spark, folder)
-    tables = {table.name for table in STAR_TABLES}
-    assert set(prepared.entries) == {*tables, *prepare.DATA_REPORTS, *prepare.LINE_REPORTS}
+    for _ in range(2):
+        prepared = prepare.prepare_star_files(spark, str(orders), folder)
+    plain_reads = (spark.read.csv(f"{folder}/{table.name}", header=True) for table in STAR_TABLES)
+    assert [df.count() for df in plain_reads] == [1, 1, 2, 2, 3]
+    assert len(list((tmp_path / "out").glob("[!_]*"))) == len(STAR_TABLES) + 12
     assert_rows(prepared.read("shape"), [(3, 15, 1)])
     assert_rows(prepared.read("unreadable_dates"), [("soon", 1, 3)])
     assert_rows(prepared.read("margin_by_category"), [("Hats", 10.0)])
@@ -59,6 +59,23 @@ def test_prepared_files_load_into_a_warehouse(spark, tmp_path, folder):
     assert column(spark.table(views.LINE_VIEW), "row_id") == ["ROW_00001", "ROW_00002"]
 
 
+def test_other_sessions_see_the_views_of_a_load_and_every_later_change(spark, folder):
+    other = spark.newSession()
+
+    def seen():
+        lines, months = (other.table(f"shop.{v}") for v in (views.LINE_VIEW, views.MONTHLY_VIEW))
+        return column(lines, "sales", "row_id"), column(months, "total_sales")
+
+    load.load_star(small_star(spark, fact("R1")), folder, "shop")
+    assert seen() == ([100], [100])
+    incremental.append_facts(frame(spark, FACTS, [fact("R2", sales=5.0)]), folder)
+    assert seen() == ([100, 5], [105])
+    incremental.upsert_facts(frame(spark, FACTS, [fact("R1", sales=1.0)]), folder)
+    assert seen() == ([1, 5], [6])
+    load.load_star(small_star(spark), folder)
+    assert seen() == ([], [])
+
+
 def test_a_missing_input_or_a_broken_rule_leaves_the_warehouse_as_it_was(spark, tmp_path):
     root = small_warehouse(spark, tmp_path, fact("OLD")).root
     with pytest.raises(InputError):
@@ -111,6 +128,7 @@ def test_a_stopped_rebuild_is_invisible_and_resumes(spark, tmp_path, monkeypatch
 
     resumed = rebuild.rebuild_warehouse(lines, root)
     assert resumed.unused_folders() == []
+    assert column(resumed.table(FACTS), "row_id") == ["ROW_00001", "ROW_00002", "ROW_00003"]
     assert column(resumed.table(FACTS), "product_id", "row_id") == ["P1", "P1", None]
     assert_rows(resumed.table(PRODUCTS), [("P1", None, "Caps")])
     assert column(resumed.read(rebuild.OVER_LONG_LINES), "line_id") == [10]
@@ -125,5 +143,5 @@ def test_a_rebuild_reuses_no_stage_of_other_lines_and_none_that_was_cleaned_up(s
     assert emptied.table(FACTS).isEmpty() and emptied.table(DATES).isEmpty()
     for unused in emptied.unused_folders():
         shutil.rmtree(urlparse(unused).path)
-    catalog.publish_views(rebuild.rebuild_warehouse(lines_frame(spark, {}), folder), "rebuilt")
-    assert spark.table(f"rebuilt.{views.LINE_VIEW}").count() == 1
+    rebuild.rebuild_warehouse(lines_frame(spark, {}), folder, "rebuilt")
+    assert spark.newSession().table(f"rebuilt.{views.LINE_VIEW}").count() == 1

@@ -1,6 +1,6 @@
 import random
 
-from starmart.operators.numbering import with_position, with_rising_number
+from starmart.operators.numbering import with_position
 from starmart.operators.shaping import fingerprint
 from starmart.runtime import session_settings
 from starmart.schema import LONG, TEXT, Table
@@ -21,14 +21,12 @@ def test_positions_have_no_gaps_across_partitions(spark):
 
 def test_numbering_nothing_gives_nothing(spark):
     assert with_position(frame(spark, IDS, []), ["id"]).collect() == []
-    assert with_rising_number(frame(spark, IDS, []), "id", "n").collect() == []
 
 
-def test_close_ids_are_shifted_and_scattered_ones_renumbered(spark):
-    close = frame(spark, IDS, [(-5,), (-4,), (9,)])
-    scattered = frame(spark, IDS, [(-(2**63),), (0,), (2**63 - 1,)])
-    assert column(with_rising_number(close, "id", "n", start=100), "n", "id") == [100, 101, 114]
-    assert column(with_rising_number(scattered, "id", "n", start=100), "n", "id") == [100, 101, 102]
+def test_close_and_scattered_ids_are_numbered_alike(spark):
+    for ids in ([-5, -4, 9], [-(2**63), 0, 2**63 - 1]):
+        numbered = with_position(frame(spark, IDS, zip(ids)), ["id"], "id", start=100)
+        assert column(numbered, "id") == [100, 101, 102]
 
 
 def test_fingerprint_ignores_order_but_not_repeats_or_the_place_of_a_null(spark):

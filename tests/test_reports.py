@@ -22,10 +22,9 @@ def star(spark):
     )
 
 
-def test_a_fact_without_an_order_counts_by_month_but_is_no_line(spark, star):
-    views.register_views(star)
-    assert column(spark.table(views.LINE_VIEW), "row_id") == ["R1", "R2", "R3"]
-    assert spark.sql(f"SELECT sum(total_orders) FROM {views.MONTHLY_VIEW}").first()[0] == 4
+def test_a_fact_without_an_order_counts_by_month_but_is_no_line(star):
+    assert column(views.line_view(star), "row_id") == ["R1", "R2", "R3"]
+    assert sum(column(views.monthly_view(star), "total_orders")) == 4
     assert_rows(
         reports.monthly_sales(star),
         [(2023, 2, "February", 50.0), (2023, 11, "November", 10.0), (2024, 3, "March", 1007.0)],

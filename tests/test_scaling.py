@@ -9,16 +9,13 @@ from pyspark.sql import functions as F
 
 from starmart.operators import conflicts, reports, staging, star, views
 from starmart.operators.cleaning import with_parsed_date
+from starmart.operators.lookups import Lookups
 from starmart.operators.slices import Selection
-from starmart.runtime import materialize, session_settings
+from starmart.runtime import SHUFFLE_PARTITIONS, materialize, session_settings
 from starmart.schema import ORDER_LINES, STAGED_FACTS
 from starmart.sources.parquet import read_star, read_table
-from tests.comparing import assert_rows, plan_of
-
-AS_IF_LARGE = {
-    "spark.sql.autoBroadcastJoinThreshold": "-1",
-    "spark.sql.adaptive.coalescePartitions.enabled": "false",
-}
+from starmart.sources.warehouse import Warehouse
+from tests.comparing import AS_IF_LARGE, assert_rows, plan_of
 
 
 @pytest.fixture(scope="module")
@@ -58,6 +55,29 @@ def test_a_hot_product_or_order_is_spread_over_all_tasks(spark, hot, view):
     assert as_if_large(spark, lambda: view(hot)) < 0.2
 
 
+def test_every_frequent_key_is_salted_by_its_count_however_the_rows_lie(spark):
+    # One key has a third of the rows, 150 keys share another third, and the rest are unique.
+    key = F.expr("CASE id % 3 WHEN 0 THEN -1 WHEN 1 THEN id DIV 3 % 150 ELSE 1000 + id END")
+    rows = spark.range(90_000).withColumn("key", key)
+    with session_settings(spark, AS_IF_LARGE | {SHUFFLE_PARTITIONS: "200"}):
+        layouts = (rows, materialize(rows.repartition(7, "key")))
+        (salts,) = {Lookups(layout, "id").salts(rows, "key") for layout in layouts}
+    found = dict(rows.select("key", F.expr(salts)).distinct().collect())
+    assert found[-1] > 64 * min(found[key] for key in range(150)) > 64
+    assert Counter(found.values())[1] > 29_900
+
+
+def test_the_catalog_view_spreads_a_hot_product_or_order(spark, hot, folder):
+    warehouse = Warehouse(spark, folder)
+    warehouse.write_star(hot)
+
+    def published():
+        warehouse.publish_with_views("skewed", [views.LINE_VIEW])
+        return spark.table(f"skewed.{views.LINE_VIEW}")
+
+    assert as_if_large(spark, published) < 0.2
+
+
 def test_copies_of_a_staged_row_are_spread_over_all_tasks(spark, sample, larger_data_dir):
     staged = with_copies(read_table(spark, larger_data_dir, STAGED_FACTS))
     assert as_if_large(spark, lambda: staging.verdicts_for_append(staged, sample)) < 0.2

@@ -8,7 +8,13 @@ import pytest
 
 from starmart.errors import ConcurrentPublish, InputError, StarmartError
 from starmart.operators import views
-from starmart.runtime import CHECKPOINT_DIR, concurrently, materialize, scratch_folder
+from starmart.runtime import (
+    CHECKPOINT_DIR,
+    concurrently,
+    materialize,
+    scratch_folder,
+    session_settings,
+)
 from starmart.schema import FACTS, STAR_TABLES
 from starmart.sources import catalog
 from starmart.sources.store import TableStore
@@ -74,6 +80,18 @@ def test_a_correction_rewrites_only_the_years_that_it_touches(spark, by_year):
     assert column(by_year.table(FACTS), "year", "row_id") == [2024, 2024, None, None, 2024]
 
 
+def test_a_correction_leaves_the_other_files_of_its_year_alone(spark, tmp_path):
+    warehouse = small_warehouse(spark, tmp_path / "a b", *(fact(f"R{n}") for n in range(3)))
+    with session_settings(spark, {"spark.sql.files.maxRecordsPerFile": "1"}):
+        warehouse.compact()
+    before = set(warehouse.table(FACTS).inputFiles())
+    warehouse.put_rows(FACTS, frame(spark, FACTS, [fact("R1", sales=7.0)]))
+    assert len(before & set(warehouse.table(FACTS).inputFiles())) == len(before) - 1 == 2
+    warehouse.publish_with_views("corrected")
+    for lines in (views.line_view(warehouse.star()), spark.table(f"corrected.{views.LINE_VIEW}")):
+        assert column(lines.where("year = 2024"), "sales", "row_id") == [100, 7, 100]
+
+
 def test_storage_sizes_count_data_files_only(by_year, tmp_path):
     root = tmp_path / "warehouse"
     files = {table.name: list((root / table.name).rglob("*.parquet")) for table in STAR_TABLES}
@@ -84,7 +102,7 @@ def test_storage_sizes_count_data_files_only(by_year, tmp_path):
 
 
 def test_catalog_views_equal_the_dataframe_views_and_follow_a_new_version(spark, by_year):
-    catalog.publish_views(by_year, "sales")
+    by_year.publish_with_views("sales", catalog.ALL_VIEWS)
     other_session, star = spark.newSession(), by_year.star()
     definitions = {views.LINE_VIEW: views.line_view, views.MONTHLY_VIEW: views.monthly_view}
     for name, view in definitions.items():
@@ -93,7 +111,8 @@ def test_catalog_views_equal_the_dataframe_views_and_follow_a_new_version(spark,
         assert_rows(published, view(star).collect())
     one_year = other_session.table(f"sales.{views.LINE_VIEW}").where("year = 2023")
     assert not any("year=2024" in path for path in one_year.inputFiles())
-    catalog.publish_views(Warehouse.empty(spark, by_year.root), "sales")
+    assert other_session.table(f"sales.{FACTS.name}").count() == 4
+    Warehouse.empty(spark, by_year.root)
     assert other_session.table(f"sales.{views.LINE_VIEW}").isEmpty()
 
 
