@@ -1,6 +1,5 @@
 """Copies of the star schema in an outside SQL database."""
 
-import re
 from collections.abc import Mapping
 from dataclasses import dataclass, field
 from functools import partial
@@ -10,7 +9,7 @@ from pyspark.sql import functions as F
 
 from starmart.errors import InputError, StarmartError
 from starmart.runtime import concurrently
-from starmart.schema import FACTS, STAR_TABLES, Star, Table
+from starmart.schema import FACTS, STAR_TABLES, TEXT, Star, Table
 from starmart.sources.parquet import without_nan
 
 SETTINGS_PREFIX = "spark.starmart.jdbc."
@@ -18,24 +17,6 @@ URL_SETTING = f"{SETTINGS_PREFIX}url"
 DEFAULT_CONNECTIONS = 4
 WRITE_ATTEMPTS = 3
 
-# Spark splits a database read by ranges of a numeric column. The keys are text, and dates or
-# places may be skewed, so every table gets an evenly spread hash of its key for the purpose.
-SHARD = "shard"
-SHARDS = 4096
-SPLIT_COLUMNS = (SHARD, "date_id", "location_id", "order_date")
-
-
-def embedded_url(spark: SparkSession) -> str | None:
-    """The address of an in-memory database, or None where executors could not reach it.
-
-    Spark ships with Derby, which runs inside the session's own process and opens no port.
-    """
-    if not re.fullmatch(r"local(\[.*\])?", spark.sparkContext.master):
-        return None
-    # Derby would otherwise leave a log file in the working directory.
-    spark.sparkContext.setSystemProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
-    return "jdbc:derby:memory:starmart;create=true"
-
 
 @dataclass(frozen=True)
 class Database:
@@ -47,14 +28,14 @@ class Database:
     options: Mapping[str, str] = field(repr=False)
 
     @classmethod
-    def from_settings(cls, spark: SparkSession, default_url: str | None = None) -> "Database":
+    def from_settings(cls, spark: SparkSession) -> "Database":
         """Take every ``spark.starmart.jdbc.<option>`` of the session as a JDBC option."""
-        options = {"url": default_url} | {
+        options = {
             name.removeprefix(SETTINGS_PREFIX): value
             for name, value in spark.conf.getAll.items()
             if name.startswith(SETTINGS_PREFIX)
         }
-        if not options["url"]:
+        if not options.get("url"):
             raise InputError(f"set {URL_SETTING} to the address of the database")
         return cls(options)
 
@@ -81,8 +62,7 @@ class Database:
         Each task inserts in one transaction, so a failed one leaves nothing. But if an executor is
         lost just after it has committed, Spark's retry inserts its rows a second time.
         """
-        shard = F.pmod(F.hash(table.key), F.lit(SHARDS)).alias(SHARD)
-        rows = df.select(*table.columns, shard).repartition(self.connections, SHARD)
+        rows = df.select(*table.columns).repartition(self.connections, table.key)
         writer = rows.write.format("jdbc").options(**self.options, dbtable=table.name)
         expected, counting = df.count(), f"SELECT count(*) AS n FROM {table.name}"
         for _ in range(WRITE_ATTEMPTS):
@@ -92,13 +72,21 @@ class Database:
         raise StarmartError(f"the database's {table.name} does not have {expected} rows")
 
     def _read(self, spark: SparkSession, table: Table) -> DataFrame:
-        reader = spark.read.format("jdbc").options(**self.options, dbtable=table.name)
-        rows = reader.load()
-        # A table written by another tool has no shard, but most have a numeric or date column.
-        if by := next((name for name in SPLIT_COLUMNS if name in rows.columns), None):
-            extremes = f'SELECT min("{by}") AS low, max("{by}") AS high FROM {table.name}'
-            low, high = (0, SHARDS) if by == SHARD else self.query(spark, extremes).first()
-            if low is not None:
-                bounds = {"lowerBound": low, "upperBound": high, "numPartitions": self.connections}
-                rows = reader.load(partitionColumn=by, **bounds)
+        """Each connection reads a share of the keys, so a frequent date or place crowds none."""
+        url, key = self.options["url"], f'"{table.key}"'
+        read = partial(spark.read.jdbc, url, table.name, properties=dict(self.options))
+        if table.schema[table.key].dataType == TEXT:
+            rows = read(predicates=_shares_by_last_digits(key, self.connections))
+        else:
+            extremes = f"SELECT min({key}) AS low, max({key}) AS high FROM {table.name}"
+            low, high = self.query(spark, extremes).first()
+            rows = read(table.key, low or 0, high or 0, self.connections)
         return without_nan(rows.select(*(F.col(f.name).cast(f.dataType) for f in table.schema)))
+
+
+def _shares_by_last_digits(key: str, n_shares: int) -> list[str]:
+    """Conditions of which every text meets exactly one, under any collation."""
+    width = len(str(n_shares - 1))
+    endings = [f"{key} LIKE '%{number:0{width}d}'" for number in range(10**width)]
+    shares = [" OR ".join(endings[first::n_shares]) for first in range(n_shares - 1)]
+    return [*shares, f"{key} IS NULL OR NOT ({' OR '.join(shares) or '1 = 0'})"]

@@ -6,7 +6,7 @@ from pkgutil import iter_modules
 import pytest
 
 from starmart import queries
-from starmart.queries import dashboard, loading, profiling, reporting, streams
+from starmart.queries import dashboard, profiling, reporting, streams
 from tests.comparing import assert_matches_sql, assert_no_cross_join
 
 MODULES = [import_module(f"{queries.__name__}.{m.name}") for m in iter_modules(queries.__path__)]
@@ -15,10 +15,7 @@ STATED = {
     for module in MODULES
     for name, sql in vars(module).items()
     if name.endswith("_SQL")
-} | {
-    loading.sql_database_round_trip: reporting.SALES_SUMMARY_VIEW_SQL,
-    streams.stream_monthly_summary: reporting.MONTHLY_SUMMARY_VIEW_SQL,
-}
+} | {streams.stream_monthly_summary: reporting.MONTHLY_SUMMARY_VIEW_SQL}
 ORDERED = {
     profiling.preview_order_lines,
     reporting.sales_by_category,

@@ -1,7 +1,9 @@
-from datetime import date
+import csv
+import gzip
+import io
+import random
 
 import pytest
-from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
 from pyspark.sql import DataFrameWriter
 
@@ -9,19 +11,19 @@ from starmart.errors import InputError
 from starmart.operators import views
 from starmart.operators.slices import Selection
 from starmart.plans import dashboard
+from starmart.queries import loading, reporting
 from starmart.runtime import session_settings
 from starmart.schema import CSV_HEADERS, DOUBLE, ORDER_LINES, PRODUCTS, TEXT, UPLOADS, Table
-from starmart.sources import csv_files, jdbc
-from starmart.sources.store import TableStore
+from starmart.sources import csv_files, csv_records, jdbc
 from starmart.sources.uploads import parse_uploads, with_reason
 from tests.building import HEADER, column, fact, frame, record, small_star
-from tests.comparing import assert_rows
+from tests.comparing import assert_matches_sql, assert_rows
 
 
 @pytest.fixture
 def in_pieces(spark, monkeypatch):
-    """Every file counts as large and is cut up every few hundred bytes."""
-    monkeypatch.setattr(csv_files, "MAX_BYTES_PER_TASK", 0)
+    """Every file is cut up every few hundred bytes, and its lines are folded four at a time."""
+    monkeypatch.setattr(csv_records, "LINES_PER_BLOCK", 4)
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
         yield
 
@@ -53,13 +55,35 @@ def test_positions_follow_file_names_whatever_the_file_sizes(spark, tmp_path, ei
     assert_rows(lines.select("line_id", "quantity", "city"), [(n, n, city) for n in range(1, 18)])
 
 
-def test_stray_quotes_in_a_large_file_fail_and_swallow_no_records(spark, tmp_path, in_pieces):
-    records = [record(sub_category='10" wide'), record(), record(sub_category='12" wide')]
-    (tmp_path / "a.csv").write_text("\n".join([HEADER, *records]))
-    with pytest.raises(PySparkException, match="see line 2"):
-        csv_files.read_order_csv(spark, str(tmp_path))
-    (tmp_path / "b.csv").write_text(HEADER.replace("City,State", "State,City"))
-    with pytest.raises(InputError, match="same header"):
+@pytest.mark.parametrize("line_end", ["\n", "\r\n", "\r"], ids=["LF", "CRLF", "CR"])
+def test_inch_marks_and_quoted_line_breaks_read_as_in_python(spark, tmp_path, either_way, line_end):
+    # Awkward fields, made up for this test.
+    fields = ['10" wide', 'a""b', "plain", '"x"', '",\n,"', '"\r"', '"a""\r\n"",b"', '"\n\n"', '","']
+    draw = random.Random(line_end)
+    records = [",".join(draw.choices(fields, k=3)) for _ in range(120)]
+    text = line_end.join(["a,b,c", *records, "a,b,c", ""])
+    (tmp_path / "odd.csv").write_bytes(text.encode())
+    _, *expected = csv.reader(io.StringIO(text, newline=""))
+    table = Table.of("odd", a=TEXT, b=TEXT, c=TEXT)
+    found = csv_files.read_csv(spark, str(tmp_path), table, position="n")
+    assert_rows(found, [(n, *row) for n, row in enumerate(expected, start=1)])
+
+
+def test_an_unknown_csv_may_be_compressed_and_have_a_record_of_any_length(spark, tmp_path):
+    long = "line\n" * 20_000
+    text = f'"Shelf\nNo.",Units,,Units\n"{long}",1,,0.5\n10" wide,3000000000,,NaN\n'
+    (tmp_path / "stock.csv.gz").write_bytes(gzip.compress(text.encode()))
+    found = csv_files.read_unknown_csv(spark, str(tmp_path))
+    assert found.schema.simpleString() == (
+        "struct<shelf_no_:string,units:bigint,_2:string,units_3:double>"
+    )
+    assert_rows(found, [(long, 1, None, 0.5), ('10" wide', 3_000_000_000, None, None)])
+
+
+def test_an_open_quote_fails_and_swallows_no_records_of_the_next_file(spark, tmp_path):
+    (tmp_path / "a.csv").write_text("\n".join([HEADER, record(city='"cut off')]))
+    (tmp_path / "b.csv").write_text("\n".join([HEADER, record(city='10" wide')]))
+    with pytest.raises(PySparkException, match="a.csv never closes"):
         csv_files.read_order_csv(spark, str(tmp_path))
 
 
@@ -90,7 +114,7 @@ def test_a_missing_input_or_column_is_an_error(spark, tmp_path):
     with pytest.raises(InputError, match="lacks Profit"):
         csv_files.read_order_csv(spark, str(tmp_path))
     (tmp_path / "a.csv").write_text(f"{HEADER}\n{record()}\n{record()}")
-    with pytest.raises((InputError, Py4JJavaError), match="header"):
+    with pytest.raises(PySparkException, match="same header"):
         csv_files.read_order_csv(spark, str(tmp_path))
 
 
@@ -130,17 +154,25 @@ def test_uploads_are_parsed_once_each_by_their_own_header(spark):
 def test_a_second_export_replaces_the_first(spark, folder):
     star = small_star(spark, fact("R1"), fact("R2", date_id=2))
     dashboard.export_lines(star, Selection(), folder)
-    for years, expected in (([2023], [("R2", date(2023, 11, 30))]), ([1999], [])):
+    for years, expected in (([2023], [("R2", "2023-11-30")]), ([1999], [])):
         dashboard.export_lines(star, Selection(years=years), folder)
-        exported = TableStore(spark, folder).read(dashboard.EXPORTED_LINES)
+        exported = spark.read.csv(f"{folder}/{dashboard.EXPORTED_LINES}", header=True)
         assert exported.columns == list(views.LINE_VIEW_COLUMNS)
         assert_rows(exported.select("row_id", "order_date"), expected)
 
 
 @pytest.fixture
 def database(spark):
-    with session_settings(spark, {jdbc.URL_SETTING: jdbc.embedded_url(spark)}):
-        return jdbc.Database.from_settings(spark)
+    """Derby, which ships with Spark and runs inside this process."""
+    spark.sparkContext.setSystemProperty("derby.stream.error.method", "java.io.Writer.nullWriter")
+    with session_settings(spark, {jdbc.URL_SETTING: "jdbc:derby:memory:tests;create=true"}):
+        yield jdbc.Database.from_settings(spark)
+
+
+def test_the_line_view_survives_a_round_trip_through_the_database(spark, database, data_dir):
+    copied = loading.sql_database_round_trip(spark, data_dir)
+    assert_matches_sql(copied, reporting.SALES_SUMMARY_VIEW_SQL, data_dir)
+    assert database.query(spark, f"SELECT * FROM {PRODUCTS.name}").columns == PRODUCTS.columns
 
 
 def test_tables_written_by_another_tool_are_read_in_parallel_and_converted(spark, database):
