@@ -32,7 +32,7 @@ class Holdout:
     def of(cls, lines: DataFrame, seed: int = SEED) -> "Holdout":
         rows = with_test_flag(stored_model_rows(lines), seed=seed)
         space = FeatureSpace.fit(rows, ~F.col("is_test"))
-        if all(feature.mean is None for feature in space.features):
+        if all(mean is None for mean, _ in space.numbers.values()):
             raise InputError("training needs at least two lines that have all model inputs")
         return cls(rows, space)
 

@@ -1,20 +1,16 @@
 """The rows that the models learn from and the features that describe them."""
 
-import json
-from collections.abc import Sequence
-from dataclasses import asdict, dataclass
+from dataclasses import dataclass
 from functools import reduce
 from operator import and_
 
-from pyspark.ml.feature import OneHotEncoder, VectorAssembler
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.errors import InputError
+from starmart.operators.lookups import Lookups
 from starmart.operators.numbering import with_position
-from starmart.operators.shaping import constant_rows, row_array, sum_by
-from starmart.sources.files import Folder
+from starmart.operators.shaping import constant_rows, named, row_array, sum_by
+from starmart.runtime import materialize
 
 NUMERIC = ("discount", "quantity", "sales")
 CATEGORICAL = ("category", "sub_category", "ship_mode", "region")
@@ -23,9 +19,8 @@ LABEL = "is_profit"
 VECTOR = "features"
 
 FEATURE_ORDER = ("input_no", "level")
-# A fitted feature space travels with every task, so its size is checked against this bound.
-MAX_FEATURES = 10_000
-FEATURES_FILE = "features.json"
+FEATURES_TABLE = "features"
+POSITIONS = tuple(f"{name}_position" for name in CATEGORICAL)
 
 
 def has_all_inputs() -> Column:
@@ -62,7 +57,7 @@ def feature_statistics(rows: DataFrame, is_training: Column | None = None) -> Da
     )
     is_training = F.lit(True) if is_training is None else is_training
     trained = F.when(F.col("is_training"), F.col("value"))
-    moments = (
+    moments = materialize(
         rows.select(is_training.alias("is_training"), F.inline(entries))
         .groupBy(*FEATURE_ORDER)
         .agg(
@@ -73,7 +68,7 @@ def feature_statistics(rows: DataFrame, is_training: Column | None = None) -> Da
         )
     )
     is_number = F.isnull("level")
-    share = F.try_divide("n_trained", F.sum("n_trained").over(Window.partitionBy("input_no")))
+    share = F.try_divide("n_trained", moments.agg(F.max("n_trained")).scalar())
     deviation = F.when(is_number, F.col("deviation")).otherwise(F.sqrt(share * (1 - share)))
     constant = F.coalesce(deviation == 0, F.lit(True))
     column = F.get(F.lit(list(INPUTS)), "input_no")
@@ -102,90 +97,78 @@ def vocabulary(rows: DataFrame) -> DataFrame:
     )
 
 
-@dataclass(frozen=True)
-class Feature:
-    name: str
-    column: str
-    level: str | None
-    n_rows: int
-    mean: float
-    scale: float
-    constant: bool
-
-
 @dataclass(frozen=True)
 class FeatureSpace:
-    """The ordered features of a model together with the statistics that standardize them."""
+    """The features of a model and the statistics that standardize them.
 
-    features: tuple[Feature, ...]
+    ``table`` has a row per feature, with its ``position`` in the vector, and rows are joined to it,
+    so there may be any number of levels. ``numbers`` has the mean and scale of the three numbers.
+    """
+
+    table: DataFrame
+    size: int
+    n_varying: int
+    n_rows: int
+    numbers: dict[str, tuple[float | None, float]]
 
     @classmethod
     def fit(cls, rows: DataFrame, is_training: Column | None = None) -> "FeatureSpace":
         """Take the levels from all rows and the statistics from the training rows."""
-        return cls.from_statistics(feature_statistics(rows, is_training))
-
-    @classmethod
-    def from_statistics(cls, statistics: DataFrame) -> "FeatureSpace":
-        found = statistics.orderBy(*FEATURE_ORDER).drop("input_no").take(MAX_FEATURES + 1)
-        if len(found) > MAX_FEATURES:
-            raise InputError(f"the text inputs have too many levels for {MAX_FEATURES} features")
-        return cls(tuple(Feature(**row.asDict()) for row in found))
+        numbered = with_position(feature_statistics(rows, is_training), FEATURE_ORDER, start=0)
+        return cls._of(numbered.withColumn("position", F.col("position").cast("int")))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "FeatureSpace":
-        listed = json.loads(Folder(spark, folder).read_text(FEATURES_FILE))
-        return cls(tuple(Feature(**feature) for feature in listed))
-
-    def save(self, spark: SparkSession, folder: str) -> None:
-        Folder(spark, folder).create_text(FEATURES_FILE, self._json())
-
-    def places(self, column: str) -> range:
-        """The stretch of the vector that an input takes."""
-        places = [place for place, f in enumerate(self.features) if f.column == column]
-        return range(min(places, default=0), max(places, default=-1) + 1)
-
-    def position(self, column: str) -> Column:
-        """The place in the vector of the indicator for the row's level; null if it is unseen."""
-        places = {self.features[place].level: place for place in self.places(column)}
-        return F.try_element_at(F.from_json(F.lit(json.dumps(places)), "map<string,int>"), column)
-
-    def feature_at(self, position: Column) -> Column:
-        """The ``name``, ``mean`` and ``scale`` of the feature at a place in the vector."""
-        layout = "array<struct<name:string,mean:double,scale:double>>"
-        return F.get(F.from_json(F.lit(self._json()), layout), position)
-
-    def with_vector(self, rows: DataFrame, numbers: Sequence[str] = NUMERIC) -> DataFrame:
-        """Add the vector of the unscaled ``numbers`` and the indicators of known levels."""
-        codes = {f"_{name}_code": self._level_code(name) for name in CATEGORICAL}
-        indicators = [f"_{name}_indicators" for name in CATEGORICAL]
-        coded = rows.select(
-            "*", *(code.alias(name, metadata=nominal(n)) for name, (code, n) in codes.items())
-        )
-        encoder = OneHotEncoder(inputCols=list(codes), outputCols=indicators, dropLast=True)
-        assembler = VectorAssembler(inputCols=[*numbers, *indicators], outputCol=VECTOR)
-        return assembler.transform(encoder.fit(coded).transform(coded)).drop(*codes, *indicators)
+        return cls._of(spark.read.parquet(f"{folder}/{FEATURES_TABLE}"))
+
+    def save(self, folder: str) -> None:
+        self.table.write.parquet(f"{folder}/{FEATURES_TABLE}")
+
+    def with_levels(self, rows: DataFrame) -> DataFrame:
+        """Add each text's ``<name>_position`` and ``<name>_scale``, null for an unseen level.
+
+        The first column of ``rows`` should be a key.
+        """
+        tables = {
+            name: self.table.where(F.col("column") == name).select(
+                F.col("level").alias(name),
+                *(F.col(figure).alias(f"{name}_{figure}") for figure in ("position", "scale")),
+            )
+            for name in CATEGORICAL
+        }
+        joined, lookups = rows, Lookups(rows, rows.columns[0]).expecting(tables)
+        for name, table in tables.items():
+            joined = lookups.join(joined, table, name, how="left")
+        return joined.select(*dict.fromkeys(rows.columns + joined.columns))
+
+    def with_vector(self, rows: DataFrame) -> DataFrame:
+        """Add the unscaled, sparse vector: its ``size``, and its ``indices`` and ``values``."""
+        indicators = F.array_compact(F.array(*POSITIONS))
+        vector = {
+            "size": self.size,
+            "indices": F.concat(F.lit(list(range(len(NUMERIC)))), indicators),
+            "values": F.concat(F.array(*NUMERIC), F.array_repeat(F.lit(1.0), F.size(indicators))),
+        }
+        return self.with_levels(rows).select(*rows.columns, F.struct(*named(vector)).alias(VECTOR))
 
     def standardized(self, rows: DataFrame, key: str) -> DataFrame:
         """One row per input row and feature, with its plain ``value`` and its ``scaled`` one."""
-        entries = F.posexplode(vector_to_array(VECTOR)).alias("position", "value")
-        feature = self.feature_at(F.col("position"))
-        scaled = (F.col("value") - feature["mean"]) / feature["scale"]
+        entries = F.map_from_arrays(f"{VECTOR}.indices", f"{VECTOR}.values").alias("entries")
+        every_position = F.explode(F.sequence(F.lit(0), F.lit(self.size - 1))).alias("position")
+        value = F.coalesce(F.try_element_at("entries", "position"), F.lit(0.0)).alias("value")
+        scaled = (F.col("value") - F.col("mean")) / F.col("scale")
         return (
             self.with_vector(rows)
             .select(key, entries)
-            .select(key, feature["name"].alias("feature_name"), "value", scaled.alias("scaled"))
+            .select("*", every_position)
+            .select(key, "position", value)
+            .join(self.table, "position")
+            .select(key, F.col("name").alias("feature_name"), "value", scaled.alias("scaled"))
         )
 
-    def _level_code(self, column: str) -> tuple[Column, int]:
-        """The level's number within its column, the last being for unseen ones, and how many."""
-        places = self.places(column)
-        code = F.coalesce(self.position(column) - places.start, F.lit(len(places)))
-        return code, max(len(places), 1) + 1
-
-    def _json(self) -> str:
-        return json.dumps([asdict(feature) for feature in self.features])
-
-
-def nominal(n_values: int) -> dict:
-    """Column metadata that tells MLlib how many values there are, which saves it a pass."""
-    return {"ml_attr": {"type": "nominal", "num_vals": n_values}}
+    @classmethod
+    def _of(cls, table: DataFrame) -> "FeatureSpace":
+        number = F.when(F.isnull("level"), F.struct("name", "mean", "scale"))
+        counts = (F.count("*"), F.count_if(~F.col("constant")), F.zeroifnull(F.max("n_rows")))
+        *counted, numbers = table.agg(*counts, F.collect_list(number)).first()
+        return cls(table, *counted, {name: (mean, scale) for name, mean, scale in numbers})

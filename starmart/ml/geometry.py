@@ -9,15 +9,16 @@ Columns of the point that is searched for start with ``q_``; a box has ``lo_`` a
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmart.ml.features import CATEGORICAL, MAX_FEATURES, NUMERIC, FeatureSpace
+from starmart.ml.features import CATEGORICAL, NUMERIC, FeatureSpace
+from starmart.operators.shaping import named
 
 CODES = tuple(f"{name}_code" for name in CATEGORICAL)
 COSTS = tuple(f"{name}_cost" for name in CATEGORICAL)
 COORDINATES = NUMERIC + CODES + COSTS
-SORT_KEY = ("cell", "curve")
+SORT_KEY = ("product", "delivery", "curve")
 
 # The curve resolves each number into 2**20 steps across 32 standard deviations on either side.
 _CURVE_STEPS = 2**20
@@ -25,34 +26,44 @@ _CURVE_DEVIATIONS = 32
 
 
 def coordinates(space: FeatureSpace) -> dict[str, Column]:
-    """The point of a row. An unseen level has code 0, which no indicator has, and no cost."""
+    """The point of a row with levels. An unseen one has code 0, like no indicator, and no cost."""
     point = {name: F.col(name).cast("double") for name in NUMERIC}
-    for number in space.features[: len(NUMERIC)]:
-        point[number.column] = (point[number.column] - number.mean) / number.scale
+    for name, (mean, scale) in space.numbers.items():
+        point[name] = (point[name] - mean) / scale
     for name, code, cost in zip(CATEGORICAL, CODES, COSTS):
-        position = space.position(name)
-        point[code] = F.coalesce(position, F.lit(0))
-        point[cost] = F.coalesce(F.pow(space.feature_at(position)["scale"], -2), F.lit(0.0))
-    return point
+        point[code] = F.coalesce(f"{name}_position", F.lit(0))
+        point[cost] = F.coalesce(F.pow(f"{name}_scale", -2), F.lit(0.0))
+    return {name: point[name] for name in COORDINATES}
+
+
+def as_points(rows: DataFrame, space: FeatureSpace, *kept: str) -> DataFrame:
+    """The ``kept`` columns, the first of which is a key, and the coordinates."""
+    inputs = rows.select(*kept, *NUMERIC, *CATEGORICAL)
+    return space.with_levels(inputs).select(*kept, *named(coordinates(space)))
 
 
 def sort_key() -> dict[str, Column]:
     """An order in which near points tend to be adjacent: by levels, then along a Z-order curve."""
-    cell, curve = F.lit(0).cast("long"), F.lit(0).cast("long")
-    for code in CODES:
-        cell = cell * MAX_FEATURES + F.col(code)
+    curve = F.lit(0).cast("long")
     for name in NUMERIC:
         step = (F.col(name) / _CURVE_DEVIATIONS + 1) * (_CURVE_STEPS / 2)
         clipped = F.least(F.greatest(step, F.lit(0)), F.lit(_CURVE_STEPS - 1)).cast("long")
         # Read as octal, binary digits have two free bits between them for the other numbers.
         curve = curve * 2 + F.conv(F.bin(clipped), 8, 10).cast("long")
-    return {"cell": cell, "curve": curve}
+    pairs = zip(CODES[::2], CODES[1::2])
+    levels = (F.shiftleft(F.col(first).cast("long"), 32) + F.col(second) for first, second in pairs)
+    return dict(zip(SORT_KEY, [*levels, curve]))
 
 
 def box_edges(*columns: str) -> list[Column]:
-    """The aggregates that enclose a group of points in a box."""
+    """The aggregates that enclose a group of points in a box.
+
+    A box on the border of two categories spans most codes of the other texts but holds few of them,
+    so it also gets the set of its codes, modulo 64.
+    """
     lows = [F.min(name).alias(f"lo_{name}") for name in columns]
-    return lows + [F.max(name).alias(f"hi_{name}") for name in columns]
+    sets = [F.bit_or(F.expr(f"shiftleft(1L, {code} % 64)")).alias(f"set_{code}") for code in CODES]
+    return lows + [F.max(name).alias(f"hi_{name}") for name in columns] + sets
 
 
 def distance() -> Column:
@@ -64,10 +75,7 @@ def distance() -> Column:
 def least_distance() -> Column:
     """No point in the box is nearer than this."""
     gaps = (F.greatest(_lo(name) - _q(name), _q(name) - _hi(name), F.lit(0.0)) for name in NUMERIC)
-    levels = (
-        (_q(code).between(_lo(code), _hi(code)), _q(cost) + _lo(cost))
-        for code, cost in zip(CODES, COSTS)
-    )
+    levels = ((_may_hold(code), _q(cost) + _lo(cost)) for code, cost in zip(CODES, COSTS))
     return _length(gaps, levels)
 
 
@@ -81,6 +89,11 @@ def greatest_distance() -> Column:
     return _length(gaps, levels)
 
 
+def _may_hold(code: str) -> Column:
+    in_set = F.bit_get(f"set_{code}", _q(code) % 64) == 1
+    return in_set & _q(code).between(_lo(code), _hi(code))
+
+
 def _length(gaps: Iterable[Column], levels: Iterable[tuple[Column, Column]]) -> Column:
     squares = [gap * gap for gap in gaps]
     squares += [F.when(same, 0.0).otherwise(cost) for same, cost in levels]

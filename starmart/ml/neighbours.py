@@ -7,7 +7,8 @@ packed R-tree (Kamel and Faloutsos, 1993). Every level is an ordinary table.
 A search first joins each row to the one leaf in which it would be sorted; the k-th nearest point
 there gives a radius. It then descends the levels again, keeping only boxes that reach into the
 radius and shrinking the radius whenever a whole box lies inside it. Every join pairs a row with a
-bounded number of partners, and the number of levels grows with the logarithm of the data.
+bounded number of partners, and the number of levels grows with the logarithm of the data. Equal
+rows share one search, and a box that many searches open is spread over several tasks.
 """
 
 import json
@@ -25,6 +26,7 @@ from starmart.ml.features import INPUTS, LABEL, NUMERIC, FeatureSpace
 from starmart.ml.geometry import COORDINATES, SORT_KEY
 from starmart.operators.lookups import Lookups, fits_broadcast
 from starmart.operators.numbering import with_position
+from starmart.operators.quantiles import exact_quantiles
 from starmart.operators.shaping import named, row_array, top_rows
 from starmart.runtime import concurrently, materialize, scratch_folder, task_count
 from starmart.sources.files import Folder
@@ -43,7 +45,8 @@ INDEX_FILE = "index.json"
 
 Search = Callable[[DataFrame], DataFrame]
 
-_QUERY = ("query", *(f"q_{name}" for name in COORDINATES), "home", "radius", "reach")
+_POINT = ("query", *(f"q_{name}" for name in COORDINATES))
+_QUERY = (*_POINT, "home", "radius", "reach")
 
 
 @dataclass(frozen=True)
@@ -68,7 +71,7 @@ class NeighbourIndex:
         """Index the rows for searches of ``k`` neighbours, or of all rows if there are fewer."""
         # Equal rows always tie, so only their k lowest ids can ever be among the k nearest.
         eligible = top_rows(train, [F.col("row_id")], k, per=INPUTS)
-        located = eligible.select("row_id", LABEL, *named(geometry.coordinates(space)))
+        located = geometry.as_points(eligible, space, "row_id", LABEL)
         order = [*SORT_KEY, *NUMERIC, "row_id"]
         points = with_position(located.withColumns(geometry.sort_key()), order, start=0)
 
@@ -76,52 +79,45 @@ class NeighbourIndex:
         sizes = _level_sizes(max(1, n_points // leaf_size), fan_out)
         # The last leaf takes the remainder, so that every box holds at least k points.
         leaf = F.least(_quotient("position", leaf_size), F.lit(sizes[0] - 1))
-        points = points.withColumn("leaf", leaf)
+        points = materialize(points.withColumn("leaf", leaf))
         boxes = _boxes(points, len(sizes), leaf_size, fan_out)
         levels = _stored_by_level(boxes, len(sizes)) if n_points else (boxes,)
         return cls(space, points.drop("position", *SORT_KEY), levels, min(k, n_points), sizes[-1])
 
-    def nearest(self, rows: DataFrame) -> DataFrame:
+    def nearest(self, rows: DataFrame, exact_share: float = 1.0) -> DataFrame:
         """Each row's neighbours as (query, position, row_id, is_profit, distance).
 
-        ``query`` is the first column of ``rows``, which must be unique.
+        ``query`` is the first column of ``rows``, which must be unique. The result is exact for at
+        least ``exact_share`` of the rows. The few that lie far from all points cause most of the
+        work, so those with the widest radius explore only ``SHORT_REACH`` of it, and each of their
+        distances may exceed the true one by the inverse of that.
         """
-        return self._search_each(rows, 1.0, self._exact_search)
-
-    def approximately_nearest(
-        self, rows: DataFrame, exact_share: float = EXACT_SHARE, reach: float = SHORT_REACH
-    ) -> DataFrame:
-        """Like ``nearest``, and equal to it for at least ``exact_share`` of the rows.
-
-        The few rows that lie far from all points cause most of the work of a search. Those with
-        the widest radius explore only ``reach`` of it here, so each of their distances may exceed
-        the true one by a factor of up to ``1 / reach``.
-        """
-        return self._search_each(rows, reach, partial(self._approximate_search, exact_share))
+        asked = rows.select(F.col(rows.columns[0]).alias("key"), *INPUTS)
+        found = _answer_each(asked, partial(self._search, exact_share=exact_share))
+        return found.drop(*INPUTS).withColumnRenamed("key", "query")
 
     def vote(self, rows: DataFrame) -> DataFrame:
         """Per key of ``rows``: the majority ``prediction``, and the neighbours behind it."""
-        neighbours = self.nearest(rows)
-        if self.k == 0:
-            alone = rows.select(F.col(rows.columns[0]).alias("query"))
-            neighbours = neighbours.unionByName(alone, allowMissingColumns=True)
-        profit_votes = F.count_if(F.col(LABEL) == 1).cast("int")
-        votes = neighbours.groupBy("query").agg(
-            (profit_votes * 2 > self.k).cast("int").alias("prediction"),
-            profit_votes.alias("profit_votes"),
-            F.min_by("row_id", "position").alias("nearest_row_id"),
-            F.max_by("distance", "position").alias("last_distance"),
-        )
-        return votes.withColumnRenamed("query", rows.columns[0])
+        return _answer_each(rows.select(rows.columns[0], *INPUTS), self._votes).drop(*INPUTS)
 
     def predict(self, rows: DataFrame) -> DataFrame:
         """Add the ``prediction`` and, as ``probability``, the share of votes for a profit."""
-        key = rows.columns[0]
         share = F.try_divide("profit_votes", F.lit(self.k)).alias("probability")
-        return rows.join(self.vote(rows).select(key, "prediction", share), key)
+        return _answer_each(rows, self._votes).select(*rows.columns, "prediction", share)
+
+    def candidates(self, queries: DataFrame, exact_share: float = 1.0) -> DataFrame:
+        """The points that a search compares with each of ``distinct_queries``, and how far."""
+        seeded, reach = self._seed(queries), F.lit(1.0)
+        if exact_share < 1:
+            seeded = materialize(seeded)
+            (widest_exact,) = exact_quantiles(seeded, ["radius"], [exact_share])["radius"]
+            # A search that stands for several rows is never shortened.
+            is_far = (F.col("radius") > widest_exact) & (F.col("n_rows") == 1)
+            seeded, reach = _spread(seeded), F.when(is_far, SHORT_REACH).otherwise(reach)
+        return self._measure(self._leaves_in_reach(seeded.withColumn("reach", reach)))
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        self.space.save(spark, folder)
+        self.space.save(folder)
         tables = {"points": self.points} | {f"boxes-{n}": df for n, df in enumerate(self.levels)}
         writes = (partial(df.write.parquet, f"{folder}/{name}") for name, df in tables.items())
         concurrently(spark, writes)
@@ -135,34 +131,29 @@ class NeighbourIndex:
         points = spark.read.parquet(f"{folder}/points")
         return cls(FeatureSpace.load(spark, folder), points, tuple(levels), **shape)
 
-    def _search_each(self, rows: DataFrame, reach: float, search: Search) -> DataFrame:
-        """Where points are shuffled, equal rows would crowd one task, so they share a search."""
-        key = F.col(rows.columns[0]).alias("query")
-        queries = rows.select(key, *INPUTS, F.lit(reach).alias("reach"))
-        if fits_broadcast(self.points):
-            return search(queries)
-        # A search that stands for several rows is never shortened.
-        shared = {"query": F.min("query"), "reach": F.when(F.count("*") > 1, 1.0).otherwise(reach)}
-        firsts = materialize(queries.groupBy(*INPUTS).agg(*named(shared)))
-        found = firsts.join(search(firsts), "query").drop(*shared)
-        return Lookups(queries, "query").join(queries, found, *INPUTS).drop("reach", *INPUTS)
-
-    def _exact_search(self, queries: DataFrame) -> DataFrame:
-        leaves = self._leaves_in_reach(self._seed(queries))
-        return self._best(leaves, F.round("distance", DISTANCE_DECIMALS))
-
-    def _approximate_search(self, exact_share: float, queries: DataFrame) -> DataFrame:
-        seeded = materialize(self._seed(queries))
-        widest_exact = seeded.agg(F.percentile_approx("radius", exact_share)).scalar()
-        reach = F.when(F.col("radius") > widest_exact, F.col("reach")).otherwise(1.0)
-        leaves = self._leaves_in_reach(_spread(seeded.withColumn("reach", reach)))
-        return self._best(leaves, F.col("distance"))
+    def _search(self, queries: DataFrame, exact_share: float = 1.0) -> DataFrame:
+        distance = F.col("distance")
+        rank = F.round(distance, DISTANCE_DECIMALS) if exact_share == 1 else distance
+        near = self.candidates(queries, exact_share).where(_within(distance, F.col("radius")))
+        best = top_rows(near, [rank, F.col("row_id")], self.k, per=["query"])
+        return best.select("query", "position", "row_id", LABEL, "distance")
+
+    def _votes(self, queries: DataFrame) -> DataFrame:
+        neighbours = self._search(queries)
+        if self.k == 0:
+            neighbours = neighbours.unionByName(queries.select("query"), allowMissingColumns=True)
+        profit_votes = F.count_if(F.col(LABEL) == 1).cast("int")
+        return neighbours.groupBy("query").agg(
+            (profit_votes * 2 > self.k).cast("int").alias("prediction"),
+            profit_votes.alias("profit_votes"),
+            F.min_by("row_id", "position").alias("nearest_row_id"),
+            F.max_by("distance", "position").alias("last_distance"),
+        )
 
     def _seed(self, rows: DataFrame) -> DataFrame:
         """The rows as points, with their ``home`` leaf and a ``radius`` that holds k points."""
-        point = named(geometry.coordinates(self.space))
         queries = (
-            _spread(rows.select("query", "reach", *point))
+            _spread(geometry.as_points(rows, self.space, "query", "n_rows"))
             .withColumns(geometry.sort_key())
             .withColumnsRenamed({name: f"q_{name}" for name in COORDINATES + SORT_KEY})
         )
@@ -172,7 +163,7 @@ class NeighbourIndex:
             queries = self._open(queries, level).where(covers).select(*own_columns, "box")
         nearest = top_rows(self._measure(queries), [F.col("distance")], self.k, per=["query"])
         search = {"home": F.col("leaf"), "radius": F.col("distance")}
-        return nearest.where(F.col("position") == self.k).withColumns(search).select(*_QUERY)
+        return nearest.where(F.col("position") == self.k).select(*_POINT, "n_rows", *named(search))
 
     def _leaves_in_reach(self, queries: DataFrame) -> DataFrame:
         """One row per query and leaf that may hold one of its neighbours."""
@@ -196,22 +187,37 @@ class NeighbourIndex:
             )
         return queries
 
-    def _best(self, leaves: DataFrame, rank: Column) -> DataFrame:
-        candidates = self._measure(leaves).where(_within(F.col("distance"), F.col("radius")))
-        best = top_rows(candidates, [rank, F.col("row_id")], self.k, per=["query"])
-        return best.select("query", "position", "row_id", LABEL, "distance")
-
     def _open(self, queries: DataFrame, level: int) -> DataFrame:
         """Replace each row's ``box`` by the boxes of ``level`` inside it, or by the topmost."""
-        if level == len(self.levels) - 1:
-            every_box = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(self.top_boxes - 1)))
-            return queries.withColumn("box", every_box).join(self.levels[level], "box")
-        opened = queries.withColumnRenamed("box", "parent")
-        return opened.join(self.levels[level], "parent")
+        if level < len(self.levels) - 1:
+            return _join_boxes(queries, self.levels[level], "parent")
+        # The top level has no more boxes than the fan-out.
+        every_box = F.explode(F.sequence(F.lit(0).cast("long"), F.lit(self.top_boxes - 1)))
+        return queries.withColumn("box", every_box).join(F.broadcast(self.levels[level]), "box")
 
     def _measure(self, leaves: DataFrame) -> DataFrame:
-        paired = leaves.withColumnRenamed("box", "leaf").join(self.points, "leaf")
-        return paired.withColumn("distance", geometry.distance())
+        return _join_boxes(leaves, self.points, "leaf").withColumn("distance", geometry.distance())
+
+
+def distinct_queries(rows: DataFrame) -> DataFrame:
+    """The distinct inputs, each with a ``query`` number and the ``n_rows`` that have them."""
+    counted = rows.groupBy(*INPUTS).agg(F.count("*").alias("n_rows"))
+    return materialize(counted.withColumn("query", F.monotonically_increasing_id()))
+
+
+def _answer_each(rows: DataFrame, search: Search) -> DataFrame:
+    """Join each row to what ``search`` finds for its inputs."""
+    queries = distinct_queries(rows)
+    found = materialize(search(queries).join(queries, "query").drop("query", "n_rows"))
+    return Lookups(rows, rows.columns[0]).join(rows, found, *INPUTS)
+
+
+def _join_boxes(queries: DataFrame, contents: DataFrame, key: str) -> DataFrame:
+    """Pair each row with the contents of its ``box``. Rows to be counted are stored first."""
+    opened = queries.withColumnRenamed("box", key)
+    if not fits_broadcast(contents):
+        opened = materialize(opened)
+    return Lookups(opened, "query").join(opened, contents, key)
 
 
 def _spread(queries: DataFrame) -> DataFrame:
@@ -257,8 +263,10 @@ def _boxes(points: DataFrame, n_levels: int, leaf_size: int, fan_out: int) -> Da
 
 def _not_before(edge: str) -> Column:
     """Whether the query sorts at or after a box's ``edge`` key; false if there is no such key."""
-    cell, curve = F.col(f"{edge}_cell"), F.col(f"{edge}_curve")
-    reached = (F.col("q_cell") > cell) | ((F.col("q_cell") == cell) & (F.col("q_curve") >= curve))
+    reached = F.lit(True)
+    for name in reversed(SORT_KEY):
+        own, theirs = F.col(f"q_{name}"), F.col(f"{edge}_{name}")
+        reached = (own > theirs) | ((own == theirs) & reached)
     return F.coalesce(reached, F.lit(False))
 
 

@@ -10,6 +10,7 @@ take a hundred over a cached copy with one column per landmark.
 """
 
 import json
+import math
 from collections.abc import Callable, Iterator
 from dataclasses import asdict, dataclass, replace
 from typing import Self
@@ -20,9 +21,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.ml.calibration import Calibration, Sigmoid
-from starmart.ml.features import CATEGORICAL, LABEL, NUMERIC, FeatureSpace, with_balanced_weight
+from starmart.ml.features import LABEL, NUMERIC, FeatureSpace, with_balanced_weight
+from starmart.ml.geometry import CODES, COORDINATES, coordinates
 from starmart.ml.newton import Derivatives, minimize
 from starmart.ml.split import SEED
+from starmart.runtime import materialize, task_count
 from starmart.sources.files import Folder
 
 LANDMARKS = 256
@@ -60,17 +63,17 @@ class KernelSvm:
         seed: int = SEED,
     ) -> Self:
         """Train on the rows, with ``penalty`` as the constant C, and calibrate on them too."""
-        point = _point(space).alias("point")
-        drawn = train.orderBy(F.xxhash64("row_id", F.lit(seed)), "row_id").limit(n_landmarks)
-        landmarks = [row.point for row in drawn.select(point).collect()]
+        weighted = space.with_levels(with_balanced_weight(train))
+        examples = materialize(weighted.select("row_id", _point(space), LABEL, "weight"))
+        drawn = examples.orderBy(F.xxhash64("row_id", F.lit(seed)), "row_id").limit(n_landmarks)
+        landmarks = [row.point for row in drawn.collect()]
         kernel = _kernel(space, landmarks)
         basis = _orthonormal_basis(kernel(pa.array(landmarks)))
         # The last parameter is the intercept. It is not penalized beyond keeping steps finite.
         ridge = np.append(np.ones(basis.shape[1] - 1), 1e-6) / penalty
-        examples = with_balanced_weight(train).select(point, LABEL, "weight")
 
         def objective(parameters: np.ndarray) -> Derivatives:
-            n_rows, summed = _summed_loss(examples, kernel, basis @ parameters)
+            n_rows, summed = _summed_loss(examples.drop("row_id"), kernel, basis @ parameters)
             return Derivatives(
                 (summed.loss + ridge @ parameters**2 / 2) / n_rows,
                 (basis.T @ summed.gradient + ridge * parameters) / n_rows,
@@ -92,16 +95,18 @@ class KernelSvm:
         def weighted_similarity(points: pa.Array) -> pa.Array:
             return pa.array(kernel(points) @ weights)
 
+        margin = weighted_similarity(_point(self.space)) + self.intercept
         return (
-            rows.withColumn("margin", weighted_similarity(_point(self.space)) + self.intercept)
+            self.space.with_levels(rows)
+            .select(*rows.columns, margin.alias("margin"))
             .withColumn("prediction", (F.col("margin") > 0).cast("int"))
             .withColumn("probability", self.sigmoid.probability())
         )
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        self.space.save(spark, folder)
-        machine = {name: value for name, value in asdict(self).items() if name != "space"}
-        Folder(spark, folder).create_text(MACHINE_FILE, json.dumps(machine))
+        self.space.save(folder)
+        machine = {name: value for name, value in vars(self).items() if name != "space"}
+        Folder(spark, folder).create_text(MACHINE_FILE, json.dumps(machine, default=asdict))
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
@@ -111,36 +116,32 @@ class KernelSvm:
 
 
 def _point(space: FeatureSpace) -> Column:
-    """A row in short: its numbers, then the places of its indicators, -1 for an unseen level."""
-    places = (F.coalesce(space.position(name), F.lit(-1)) for name in CATEGORICAL)
-    return F.array(*NUMERIC, *places).cast("array<double>")
+    return F.array(*coordinates(space).values()).alias("point")
 
 
 def _kernel(space: FeatureSpace, landmarks: list[list[float]]) -> Kernel:
     """The function from a batch of points to their similarities to the landmarks."""
-    gamma = 1 / max(1, sum(not feature.constant for feature in space.features))
-    n_numbers, n_inputs = len(NUMERIC), len(NUMERIC) + len(CATEGORICAL)
-    mean = np.array([feature.mean for feature in space.features[:n_numbers]])
-    # The extra last feature stands for unseen levels and has no length.
-    unit = np.array([1 / feature.scale for feature in space.features] + [0.0])
-
-    def parts(points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        return (points[:, :n_numbers] - mean) * unit[:n_numbers], points[:, n_numbers:].astype(int)
-
-    numbers, places = parts(np.array(landmarks))
-    centres = np.pad(numbers, [(0, 0), (0, len(unit) - n_numbers)])
-    np.put_along_axis(centres, places, unit[places], axis=1)
-    # The terms of -gamma * |point - centre|^2 that one number, one level or nothing brings.
-    per_number = 2 * gamma * numbers.T
-    per_level = np.ascontiguousarray((gamma * unit * (2 * centres - unit)).T)
-    constant = -gamma * np.square(centres).sum(axis=1)
+    gamma, width = 1 / max(1, space.n_varying), len(COORDINATES)
+    cuts = [len(NUMERIC), len(NUMERIC) + len(CODES)]
+
+    def parts(points: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        numbers, codes, costs = np.hsplit(points, cuts)
+        return numbers, codes, np.square(numbers).sum(axis=1) + costs.sum(axis=1)
+
+    # Of the indicators, only those that some landmark has can add to a product with one.
+    centres, centre_codes, centre_lengths = parts(np.array(landmarks))
+    levels = np.append(np.unique(centre_codes), np.inf)
+    per_level = np.zeros((len(levels), len(landmarks)))
+    products = 2 * gamma * np.array(landmarks)[:, cuts[1] :]
+    np.put_along_axis(per_level, levels.searchsorted(centre_codes.T), products.T, axis=0)
 
     def similarities(points: pa.ListArray) -> np.ndarray:
-        numbers, places = parts(points.flatten().to_numpy().reshape(-1, n_inputs))
-        exponents = numbers @ per_number + constant
-        exponents -= gamma * np.square(numbers).sum(axis=1, keepdims=True)
-        for place in places.T:
-            exponents += per_level[place]
+        numbers, codes, lengths = parts(points.flatten().to_numpy().reshape(-1, width))
+        exponents = numbers @ (2 * gamma * centres.T) - gamma * centre_lengths
+        exponents -= gamma * lengths[:, np.newaxis]
+        for code in codes.T:
+            level = levels.searchsorted(code)
+            exponents += per_level[np.where(levels[level] == code, level, -1)]
         return np.exp(exponents.clip(LOWEST_EXPONENT, 0))
 
     return similarities
@@ -160,9 +161,10 @@ def _summed_loss(
 ) -> tuple[int, Derivatives]:
     """One pass: the number of examples, and their summed loss with its derivatives by weight."""
     size = len(weights)
+    n_sums = 2 + size + size * size
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros(2 + size + size * size)
+        sums = np.zeros(n_sums)
         blocks = (b[n : n + BLOCK_ROWS] for b in batches for n in range(0, len(b), BLOCK_ROWS))
         for batch in blocks:
             design = np.column_stack([kernel(batch["point"]), np.ones(len(batch))])
@@ -174,10 +176,16 @@ def _summed_loss(
             curved = (design * np.sqrt(weight / 2)[:, np.newaxis])[np.abs(shortfall) <= 1]
             gradient, hessian = -(weight * slope * sign) @ design, curved.T @ curved
             sums += np.concatenate([[len(batch), loss], gradient, hessian.ravel()])
-        yield pa.record_batch({"entry": np.arange(len(sums)), "value": sums})
+        yield pa.record_batch({"sums": [sums.tobytes()]})
+
+    def added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        arrays = (np.frombuffer(one.as_buffer()) for batch in batches for one in batch["sums"])
+        yield pa.record_batch({"sums": [sum(arrays, np.zeros(n_sums)).tobytes()]})
 
-    partials = examples.mapInArrow(partial_sums, "entry long, value double")
-    summed = partials.groupBy("entry").agg(F.sum("value").alias("value")).toArrow()
-    sums = summed.sort_by("entry")["value"].to_numpy()
+    # Every task yields one array. A few tasks add those up, and their few results are added here.
+    n_adders = math.isqrt(task_count(examples.sparkSession))
+    partials = examples.mapInArrow(partial_sums, "sums binary").repartition(n_adders)
+    subtotals = partials.mapInArrow(added, "sums binary").collect()
+    sums = sum(np.frombuffer(row.sums) for row in subtotals)
     (n_rows, loss), gradient, hessian = np.split(sums, [2, 2 + size])
     return int(n_rows), Derivatives(loss, gradient, hessian.reshape(size, size))

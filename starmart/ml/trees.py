@@ -3,12 +3,13 @@
 A tree splits a number only at one of a few quantiles, so it cannot tell apart rows that agree in
 their levels and lie between the same quantiles. Such rows are counted first, and MLlib learns from
 one weighted example per group. The number of groups levels off as the table grows, and with it the
-cost of the many passes that trees need. The forest draws its bootstrap samples from the groups.
+cost of the many passes that trees need. A large group is cut into light examples, so that no
+bootstrap sample misses it. Their layout follows from the data alone, and so does the seeded model.
 """
 
 import json
 import math
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from typing import ClassVar, Self
 
 from pyspark.ml import Estimator, Model
@@ -18,14 +19,15 @@ from pyspark.ml.classification import (
     RandomForestClassificationModel,
     RandomForestClassifier,
 )
-from pyspark.ml.feature import Bucketizer, QuantileDiscretizer
+from pyspark.ml.feature import Bucketizer, OneHotEncoder, VectorAssembler
 from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmart.ml.features import CATEGORICAL, LABEL, NUMERIC, VECTOR, FeatureSpace, nominal
+from starmart.ml.features import CATEGORICAL, LABEL, NUMERIC, VECTOR, FeatureSpace
 from starmart.ml.split import SEED
-from starmart.runtime import task_count
+from starmart.operators.quantiles import exact_quantiles
+from starmart.runtime import materialize
 from starmart.sources.files import Folder
 
 FOREST_TREES = 100
@@ -35,58 +37,100 @@ FOREST_DEPTH = 7
 FOREST_FEATURES_PER_SPLIT = "onethird"
 TREE_DEPTH = 3
 BINS = 32
-EDGES_FILE = "edges.json"
+# A leaf holds at least this share of the rows, so no split can use a level that is rarer.
+MIN_LEAF_SHARE = 0.0005
+MAX_EXAMPLE_SHARE = 0.001
+EXAMPLES_PER_TASK = 8192
+ENCODING_FILE = "encoding.json"
 
 _BIN_COLUMNS = [f"_{name}_bin" for name in NUMERIC]
+_CODE_COLUMNS = [f"_{name}_code" for name in CATEGORICAL]
+
+
+@dataclass(frozen=True)
+class TreeEncoding:
+    """What a split can ask about: the numbers' bin ``edges``, and the ``levels`` of each text."""
+
+    edges: list[list[float]]
+    levels: dict[str, list[str]]
+
+    @classmethod
+    def fit(cls, train: DataFrame, space: FeatureSpace) -> Self:
+        quantiles = exact_quantiles(train, NUMERIC, [n / BINS for n in range(1, BINS)])
+        frequent = space.table.where(F.col("mean") >= MIN_LEAF_SHARE).collect()
+        levels = {c: sorted(f.level for f in frequent if f.column == c) for c in CATEGORICAL}
+        return cls([sorted(set(quantiles[name])) for name in NUMERIC], levels)
+
+    def with_codes(self, rows: DataFrame) -> DataFrame:
+        """Add each number's bin and each level's number, the last being for all other levels."""
+        splits = [[-math.inf, *inner, math.inf] for inner in self.edges]
+        binning = Bucketizer(splitsArray=splits, inputCols=NUMERIC, outputCols=_BIN_COLUMNS)
+        # The cast sheds metadata that would make a tree treat the bins as unordered categories.
+        codes = [F.col(name).cast("int").alias(name) for name in _BIN_COLUMNS]
+        for (column, levels), name in zip(self.levels.items(), _CODE_COLUMNS):
+            numbers = F.lit(json.dumps({level: number for number, level in enumerate(levels)}))
+            code = F.try_element_at(F.from_json(numbers, "map<string,int>"), column)
+            other = max(len(levels), 1)
+            codes.append(F.coalesce(code, F.lit(other)).alias(name, metadata=_nominal(other + 1)))
+        return binning.transform(rows).select(*rows.columns, *codes)
+
+    @staticmethod
+    def with_vector(coded: DataFrame) -> DataFrame:
+        indicators = [f"_{name}_indicators" for name in CATEGORICAL]
+        encoder = OneHotEncoder(inputCols=_CODE_COLUMNS, outputCols=indicators, dropLast=True)
+        assembler = VectorAssembler(inputCols=[*_BIN_COLUMNS, *indicators], outputCol=VECTOR)
+        return assembler.transform(encoder.fit(coded).transform(coded))
 
 
 @dataclass(frozen=True)
 class _TreeClassifier:
-    """An MLlib ``model`` over the unscaled numbers, binned at ``edges``, and the indicators."""
+    """An MLlib ``model`` over the unscaled, binned numbers and the indicators."""
 
     MODEL_TYPE: ClassVar[type]
 
     space: FeatureSpace
-    edges: list[list[float]]
+    encoding: TreeEncoding
     model: Model
 
     def predict(self, rows: DataFrame) -> DataFrame:
-        """Add the ``probability`` of a profit and the ``prediction``, 1 if that exceeds a half."""
-        vectors = self.space.with_vector(_with_bins(rows, self.edges), _BIN_COLUMNS)
+        """Add the ``probability`` of a profit and the ``prediction``, 1 if that exceeds a half.
+
+        A single tree also adds the number of the ``leaf`` in which the row ends.
+        """
+        vectors = self.encoding.with_vector(self.encoding.with_codes(rows))
+        leaf = [F.col("leaf").cast("int")] if self.model.getLeafCol() else []
         return (
             self.model.transform(vectors)
-            .withColumn("probability", vector_to_array("_probabilities")[1])
+            .select(*rows.columns, *leaf, vector_to_array("_probabilities")[1].alias("probability"))
             .withColumn("prediction", (F.col("probability") > 0.5).cast("int"))
-            .drop(VECTOR, "_probabilities", *_BIN_COLUMNS)
         )
 
     def save(self, spark: SparkSession, folder: str) -> None:
-        self.space.save(spark, folder)
-        Folder(spark, folder).create_text(EDGES_FILE, json.dumps(self.edges))
+        self.space.save(folder)
+        Folder(spark, folder).create_text(ENCODING_FILE, json.dumps(asdict(self.encoding)))
         self.model.save(f"{folder}/trees")
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> Self:
-        edges = json.loads(Folder(spark, folder).read_text(EDGES_FILE))
-        return cls(FeatureSpace.load(spark, folder), edges, cls.MODEL_TYPE.load(f"{folder}/trees"))
+        encoding = TreeEncoding(**json.loads(Folder(spark, folder).read_text(ENCODING_FILE)))
+        model = cls.MODEL_TYPE.load(f"{folder}/trees")
+        return cls(FeatureSpace.load(spark, folder), encoding, model)
 
     @classmethod
     def _fit(cls, learner: Estimator, train: DataFrame, space: FeatureSpace) -> Self:
-        binning = QuantileDiscretizer(numBuckets=BINS, inputCols=NUMERIC, outputCols=_BIN_COLUMNS)
-        edges = [list(splits)[1:-1] for splits in binning.fit(train).getSplitsArray()]
-        groups = _with_bins(train, edges).groupBy(*_BIN_COLUMNS, *CATEGORICAL, LABEL).count()
-        spread = groups.repartition(task_count(train.sparkSession))
-        examples = space.with_vector(spread, _BIN_COLUMNS).withMetadata(LABEL, nominal(2))
+        encoding = TreeEncoding.fit(train, space)
+        examples = encoding.with_vector(_weighted_examples(encoding.with_codes(train)))
         learner.setParams(
             featuresCol=VECTOR,
             labelCol=LABEL,
-            weightCol="count",
+            weightCol="weight",
+            minWeightFractionPerNode=MIN_LEAF_SHARE,
             probabilityCol="_probabilities",
             rawPredictionCol="",
             predictionCol="",
             maxBins=2 * BINS,
         )
-        return cls(space, edges, learner.fit(examples))
+        return cls(space, encoding, learner.fit(examples.withMetadata(LABEL, _nominal(2))))
 
 
 class Forest(_TreeClassifier):
@@ -120,14 +164,21 @@ class DecisionTree(_TreeClassifier):
         learner = DecisionTreeClassifier(maxDepth=depth, seed=seed, leafCol="leaf")
         return cls._fit(learner, train, space)
 
-    def predict(self, rows: DataFrame) -> DataFrame:
-        """Also add the number of the ``leaf`` in which the row ends."""
-        return super().predict(rows).withColumn("leaf", F.col("leaf").cast("int"))
+
+def _weighted_examples(coded: DataFrame) -> DataFrame:
+    """The groups of rows in pieces of whole weights, dealt out and sorted by their own values."""
+    keys, count = [*_BIN_COLUMNS, *_CODE_COLUMNS, LABEL], F.col("count")
+    groups = materialize(coded.groupBy(*keys).count())
+    n_groups, n_rows = groups.agg(F.count("*"), F.sum(count)).first()
+    most = math.ceil(n_rows * MAX_EXAMPLE_SHARE)
+    return (
+        groups.withColumn("taken", F.explode(F.sequence(F.lit(0), count - 1, F.lit(most))))
+        .withColumn("weight", F.least(count - F.col("taken"), F.lit(most)))
+        .repartition(math.ceil(n_groups / EXAMPLES_PER_TASK), *keys, "taken")
+        .sortWithinPartitions(*keys, "taken")
+    )
 
 
-def _with_bins(rows: DataFrame, edges: list[list[float]]) -> DataFrame:
-    # The bucketizer insists on two bins, even for a constant number.
-    splits = [[-math.inf, *(inner or [0.0]), math.inf] for inner in edges]
-    binning = Bucketizer(splitsArray=splits, inputCols=NUMERIC, outputCols=_BIN_COLUMNS)
-    # The cast sheds metadata that would make a tree treat the bins as unordered categories.
-    return binning.transform(rows).withColumns({c: F.col(c).cast("int") for c in _BIN_COLUMNS})
+def _nominal(n_values: int) -> dict:
+    """Column metadata that tells MLlib how many values there are, which saves it a pass."""
+    return {"ml_attr": {"type": "nominal", "num_vals": n_values}}

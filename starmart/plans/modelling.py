@@ -52,7 +52,7 @@ def train_and_evaluate(
     counts = union_all(concurrently(store.spark, (partial(train_and_test, n) for n in names)))
     comparison = counts.select(
         "model",
-        F.lit(holdout.train.count()).cast("long").alias("n_train"),
+        (holdout.space.n_rows - metrics.n_predictions()).alias("n_train"),
         metrics.n_predictions().alias("n_test"),
         *metrics.OUTCOMES,
         "accuracy",

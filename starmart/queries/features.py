@@ -1,12 +1,11 @@
 """The steps between the warehouse and the models: rows, features, scaling, weights and split."""
 
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.ml import features
 from starmart.ml.dataset import stored_model_rows
-from starmart.ml.features import CATEGORICAL, LABEL, NUMERIC, VECTOR, FeatureSpace
+from starmart.ml.features import LABEL, NUMERIC, POSITIONS, VECTOR, FeatureSpace
 from starmart.ml.scoring import complete_requests
 from starmart.ml.split import with_test_flag
 from starmart.operators.views import sales_lines
@@ -47,21 +46,13 @@ FROM features"""
 def encode_training_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model row's feature vector: its length, its numbers and where its indicators are 1."""
     rows = stored_model_rows(sales_lines(read_star(spark, data_dir)))
-    space = FeatureSpace.fit(rows)
-    entries = F.col("entries")
-
-    def set_indicator(column: str) -> Column:
-        places = space.places(column)
-        own = F.slice(entries, places.start + 1, len(places))
-        return (F.array_position(own, 1.0) - 1 + places.start).cast("int")
-
-    encoded = space.with_vector(rows).withColumn("entries", vector_to_array(VECTOR))
+    encoded, vector = FeatureSpace.fit(rows).with_vector(rows), F.col(VECTOR)
     return encoded.select(
         "row_id",
         LABEL,
-        F.array_size(entries).alias("n_features"),
-        *(entries[place].alias(name) for place, name in enumerate(NUMERIC)),
-        *(set_indicator(name).alias(f"{name}_position") for name in CATEGORICAL),
+        vector["size"].alias("n_features"),
+        *(vector["values"][at].alias(name) for at, name in enumerate(NUMERIC)),
+        *(vector["indices"][at].alias(name) for at, name in enumerate(POSITIONS, len(NUMERIC))),
     )
 
 
@@ -80,9 +71,9 @@ JOIN vocabulary r ON r.feature_name = 'region_' || region"""
 
 def fit_feature_scaler(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean and scale of every feature over all model rows. The scaler is also saved."""
-    statistics = materialize(features.feature_statistics(training_rows(spark, data_dir)))
-    FeatureSpace.from_statistics(statistics).save(spark, scratch_folder(spark, "scaler"))
-    return statistics.select(F.col("name").alias("feature_name"), "mean", "scale")
+    space = FeatureSpace.fit(training_rows(spark, data_dir))
+    space.save(scratch_folder(spark, "scaler"))
+    return space.table.select(F.col("name").alias("feature_name"), "mean", "scale")
 
 
 _FEATURE_VALUE = """CASE feature_name

@@ -9,7 +9,7 @@ from starmart.ml import scoring
 from starmart.ml.dataset import Holdout, stored_model_rows
 from starmart.ml.features import LABEL, FeatureSpace
 from starmart.ml.models import FOREST, Classifier, load_model
-from starmart.ml.neighbours import NeighbourIndex
+from starmart.ml.neighbours import EXACT_SHARE, NeighbourIndex
 from starmart.ml.trees import Forest
 from starmart.operators.shaping import union_all
 from starmart.operators.views import line_view
@@ -94,7 +94,7 @@ FROM votes"""
 def approx_nearest_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five warehouse lines like each complete request, the truly nearest for 92% or more."""
     requests = _complete_requests(spark, data_dir)
-    neighbours = _neighbour_index(spark, data_dir).approximately_nearest(requests)
+    neighbours = _neighbour_index(spark, data_dir).nearest(requests, EXACT_SHARE)
     return neighbours.withColumnRenamed("query", "request_id")
 
 

@@ -1,4 +1,5 @@
 import math
+from dataclasses import replace
 from fractions import Fraction
 
 import numpy as np
@@ -38,7 +39,7 @@ def test_levels_come_from_all_rows_and_scaling_from_the_training_rows(spark, fol
         spark, {"sales": 1.0, "region": "b"}, {"sales": 5.0, "region": ""}, {"region": "Z"}
     )
     space = FeatureSpace.fit(lines, is_training=F.col("line_id") < 30)
-    assert [(f.name, f.mean, f.scale) for f in space.features] == [
+    assert [(f.name, f.mean, f.scale) for f in space.table.orderBy("position").collect()] == [
         ("discount", 0, 1),
         ("quantity", 1, 1),
         ("sales", 3, 2),
@@ -49,23 +50,23 @@ def test_levels_come_from_all_rows_and_scaling_from_the_training_rows(spark, fol
         ("region_Z", 0, 1),
         ("region_b", 0.5, 0.5),
     ]
-    space.save(spark, folder)
-    assert FeatureSpace.load(spark, folder) == space
+    space.save(folder)
+    loaded = FeatureSpace.load(spark, folder)
+    assert_rows(loaded.table, space.table.collect())
+    assert replace(loaded, table=None) == replace(space, table=None)
 
     unseen = {"region": "B", "category": "Hats "}
     encoded = space.with_vector(keyed_lines(spark, {"region": ""}, unseen))
-    assert [list(vector) for vector in column(encoded, VECTOR, "line_id")] == [
+    vectors = column(encoded, VECTOR, "line_id")
+    assert [np.bincount(indices, values, size).tolist() for size, indices, values in vectors] == [
         [0, 1, 100, 1, 1, 1, 1, 0, 0],
         [0, 1, 100, 0, 1, 1, 0, 0, 0],
     ]
 
 
-def test_too_many_levels_or_too_few_rows_are_errors(spark, monkeypatch):
+def test_too_few_rows_are_an_error(spark):
     with pytest.raises(InputError, match="at least two lines"):
         Holdout.of(keyed_lines(spark, {}))
-    monkeypatch.setattr(features, "MAX_FEATURES", 7)
-    with pytest.raises(InputError, match="too many levels"):
-        FeatureSpace.fit(keyed_lines(spark, {}, {"region": "South"}))
 
 
 def test_the_numbers_are_features_even_without_rows(spark):

@@ -8,17 +8,19 @@ from pyspark.sql import functions as F
 
 from starmart.ml import scoring
 from starmart.ml.dataset import Holdout
-from starmart.ml.features import LABEL, FeatureSpace, model_rows
+from starmart.ml.features import INPUTS, LABEL, FeatureSpace, model_rows
 from starmart.ml.models import CLASSIFIERS, FOREST, load_model
 from starmart.ml.svm import KernelSvm
+from starmart.ml.trees import Forest
 from starmart.operators.views import line_view
 from starmart.plans import modelling
+from starmart.runtime import SHUFFLE_PARTITIONS, session_settings
 from starmart.schema import REQUESTS
 from starmart.sources.parquet import read_star, read_table
 from starmart.sources.store import TableStore
 from starmart.streaming import jobs
 from starmart.streaming.feed import Feed
-from tests.building import NAN, frame, lines_frame, write_rows
+from tests.building import NAN, column, frame, lines_frame, write_rows
 from tests.comparing import assert_rows
 
 
@@ -148,3 +150,52 @@ def test_a_deep_discount_turns_profit_into_loss(spark, loaded, larger_data_dir):
     assert percents == tuple(range(0, 95, 5))
     assert set(counts) == {scoring.complete_requests(requests).count()}
     assert means[0] >= means[-1] + 0.3
+
+
+@pytest.mark.parametrize("name", CLASSIFIERS)
+def test_small_discounts_are_mostly_profitable_and_deep_ones_not(
+    spark, name, loaded, larger_data_dir
+):
+    requests = scoring.complete_requests(read_table(spark, larger_data_dir, REQUESTS))
+    rows = loaded[name].predict(requests).toPandas()
+    small, deep = (rows.query(f"discount {side}").prediction.mean() for side in ("<=.1", ">=.65"))
+    assert small >= deep + 0.3
+    assert name != FOREST or (small >= 0.85 and deep <= 0.15)
+
+
+def test_the_seeded_forest_does_not_depend_on_the_number_of_tasks(spark, lines, loaded, holdout):
+    with session_settings(spark, {SHUFFLE_PARTITIONS: "3"}):
+        other = Holdout.of(lines)
+        forest = Forest.fit(other.train, other.space)
+    assert_rows(forest.predict(holdout.test), loaded[FOREST].predict(holdout.test).collect())
+
+
+def test_every_tree_sees_a_group_that_holds_a_third_of_the_rows(lines):
+    # These rows lose money although they have no discount.
+    usual = lines.dropna().first().asDict() | {"discount": 0.0, "profit": -1.0}
+    chosen = F.pmod(F.hash("row_id"), F.lit(3)) == 0
+    copied = {c: F.when(chosen, usual[c]).otherwise(F.col(c)) for c in (*INPUTS, "profit")}
+    skewed = Holdout.of(lines.withColumns(copied))
+    predicted = Forest.fit(skewed.train, skewed.space).predict(skewed.test)
+    rows = predicted.withColumn("chosen", chosen).toPandas()
+    assert rows[rows.chosen].probability.max() < 0.05
+    assert accuracy(rows) >= accuracy(rows.assign(prediction=rows.discount <= 0.3)) + 0.02
+
+
+def test_twenty_thousand_levels_are_encoded_saved_and_scored(spark, folder):
+    n = F.col("id")
+    made_up = request(0) | {
+        "row_id": n.cast("string"),
+        "sub_category": F.concat(F.lit("kind "), n % 20_000),
+        "discount": n % 2 * 0.8,
+        "profit": 0.5 - n % 2,
+    }
+    many = Holdout.of(spark.range(24_000).withColumns({c: F.lit(v) for c, v in made_up.items()}))
+    asked = [request(1, sub_category="kind 2"), request(2, sub_category="kind 3", discount=0.8)]
+    requests = frame(spark, REQUESTS, asked)
+    assert many.space.standardized(requests, "request_id").count() == 2 * 20_006
+    modelling.publish_models(many, folder)
+    for name in CLASSIFIERS:
+        answers = modelling.score_requests(requests, folder, name)
+        assert column(answers, "scored") == [True, True]
+        assert name == "svm" or column(answers, "prediction", "request_id") == [1, 0]

@@ -3,11 +3,17 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from starmart.ml.features import CATEGORICAL, INPUTS, LABEL, FeatureSpace
-from starmart.ml.neighbours import EXACT_SHARE, SHORT_REACH, NeighbourIndex
+from starmart.ml.neighbours import EXACT_SHARE, SHORT_REACH, NeighbourIndex, distinct_queries
+from starmart.ml.scoring import complete_requests
+from starmart.queries.features import training_rows
+from starmart.queries.prediction import approx_nearest_lines
 from starmart.runtime import session_settings
-from tests.comparing import assert_no_cross_join, assert_rows
+from starmart.schema import REQUESTS
+from starmart.sources.parquet import read_table
+from tests.comparing import AS_IF_LARGE, assert_no_cross_join, assert_rows
 
 
 def random_rows(seed: int, n: int) -> pd.DataFrame:
@@ -90,7 +96,7 @@ def test_only_five_of_many_equal_rows_are_stored(index, train):
 
 
 def test_the_approximate_search_keeps_its_bounds(spark, index, train, requests, either_join):
-    found = index.approximately_nearest(spark.createDataFrame(requests)).toPandas()
+    found = index.nearest(spark.createDataFrame(requests), EXACT_SHARE).toPandas()
     truth = brute_force(train, requests)
     both = found.merge(truth, on=["query", "position"], suffixes=("", "_true"))
     assert len(both) == len(found.drop_duplicates(["query", "row_id"])) == 5 * len(requests)
@@ -98,6 +104,33 @@ def test_the_approximate_search_keeps_its_bounds(spark, index, train, requests,
     assert np.isclose(both.distance, both.distance_true).mean() >= EXACT_SHARE
 
 
+def test_the_approximate_search_compares_less_and_ignores_the_join_method(spark, index, requests):
+    again = requests[:40].assign(row_id="again " + requests.row_id)
+    twice = spark.createDataFrame(pd.concat([requests, again]))
+    with session_settings(spark, AS_IF_LARGE):
+        shuffled = index.nearest(twice, EXACT_SHARE).collect()
+    assert_rows(index.nearest(twice, EXACT_SHARE), shuffled)
+    queries = distinct_queries(twice)
+    assert index.candidates(queries, EXACT_SHARE).count() < index.candidates(queries).count()
+
+
+def test_a_leaf_that_distinct_requests_share_is_spread_over_all_tasks(spark, index, train):
+    crowd = train.loc[[0] * 1000].assign(sales=train.sales[0] + np.arange(1000) / 1e4)
+    with session_settings(spark, AS_IF_LARGE):
+        compared = index.candidates(distinct_queries(spark.createDataFrame(crowd)))
+        per_task = compared.select(F.spark_partition_id()).toPandas().value_counts(normalize=True)
+    assert per_task.max() < 0.2
+
+
+def test_nine_in_ten_approximate_neighbours_of_the_sample_requests_are_true(spark, data_dir):
+    asked = complete_requests(read_table(spark, data_dir, REQUESTS)).toPandas()
+    known = training_rows(spark, data_dir).toPandas()
+    truth = brute_force(known, asked.rename(columns={"request_id": "row_id"}))
+    found = approx_nearest_lines(spark, data_dir).toPandas()
+    fifth = found.request_id.map(truth.groupby("query").distance.max())
+    assert (found.distance <= fifth + 1e-6).mean() >= 0.9
+
+
 def test_with_fewer_than_five_rows_all_vote_and_a_tie_is_a_loss(spark, requests):
     few = random_rows(3, 4).assign(**{LABEL: [1, 1, 0, 0]})
     expected = brute_force(few, requests[:3]).groupby("query")
