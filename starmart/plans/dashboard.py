@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from starmart.operators import panels, reports, slices, views
 from starmart.operators.slices import Selection
-from starmart.runtime import materialize
+from starmart.runtime import materialize, releasing_scratch
 from starmart.schema import Star
 from starmart.sources.csv_outputs import CsvOutputs
 from starmart.sources.store import TableStore
@@ -18,6 +18,7 @@ EMPTY_FILTERS = "empty_filters"
 EXPORTED_LINES = "sales_data"
 
 
+@releasing_scratch()
 def refresh_panels(star: Star, filters: DataFrame, output_dir: str) -> TableStore:
     """Publish the panels of all saved filters, and the filters that match no line."""
     store = TableStore(filters.sparkSession, output_dir)

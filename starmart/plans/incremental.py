@@ -14,7 +14,7 @@ from starmart.operators.constraints import require_valid
 from starmart.operators.numbering import with_position
 from starmart.operators.shaping import fingerprint
 from starmart.plans.clean import QUARANTINED_LINES
-from starmart.runtime import concurrently, materialize
+from starmart.runtime import concurrently, materialize, releasing_scratch
 from starmart.schema import DATES, FACTS, LOCATIONS, NATURAL_KEYS, PRODUCTS, Star, Table
 from starmart.sources.warehouse import Warehouse
 
@@ -83,6 +83,7 @@ def extend_dimension(lines: DataFrame, warehouse_dir: str, table: Table) -> Data
     return warehouse.table(table).join(marks, table.key, "left").fillna({"is_new": False})
 
 
+@releasing_scratch()
 def append_lines(lines: DataFrame, warehouse_dir: str) -> DataFrame:
     """Add an order file, leaving stored rows and keys as they are; return how each table grew.
 

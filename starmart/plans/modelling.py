@@ -11,7 +11,7 @@ from starmart.ml import metrics, scoring
 from starmart.ml.dataset import Holdout
 from starmart.ml.models import CLASSIFIERS, FOREST, Classifier, fit_and_save, load_model
 from starmart.operators.shaping import union_all
-from starmart.runtime import concurrently, materialize
+from starmart.runtime import concurrently, materialize, releasing_scratch
 from starmart.sources.store import TableStore
 
 log = logging.getLogger(__name__)
@@ -33,6 +33,7 @@ def publish_models(
     return dict(zip(names, models))
 
 
+@releasing_scratch()
 def train_and_evaluate(
     lines: DataFrame, model_dir: str, names: Sequence[str] = tuple(CLASSIFIERS)
 ) -> DataFrame:

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmart.operators import cleaning, profile, reports
 from starmart.operators.star import build_star
-from starmart.runtime import concurrently
+from starmart.runtime import concurrently, releasing_scratch
 from starmart.sources.csv_files import read_order_csv
 from starmart.sources.csv_outputs import CsvOutputs
 
@@ -17,6 +17,7 @@ log = logging.getLogger(__name__)
 Tables = dict[str, DataFrame]
 
 
+@releasing_scratch()
 def prepare_star_files(
     spark: SparkSession, input_path: str, output_dir: str, strict: bool = False
 ) -> CsvOutputs:

@@ -13,7 +13,7 @@ from starmart.operators.conflicts import conflicting_descriptions
 from starmart.operators.constraints import require_valid
 from starmart.operators.numbering import with_position
 from starmart.plans.incremental import order_file_mark
-from starmart.runtime import concurrently
+from starmart.runtime import concurrently, releasing_scratch
 from starmart.schema import DATES, FACTS, LOCATIONS, NATURAL_KEYS, Table
 from starmart.sources.warehouse import Warehouse
 
@@ -23,6 +23,7 @@ OVER_LONG_LINES = "over_long_lines"
 CONFLICTS = "conflicting_descriptions"
 
 
+@releasing_scratch()
 def rebuild_warehouse(
     lines: DataFrame, warehouse_dir: str, database: str | None = None
 ) -> Warehouse:

@@ -6,15 +6,16 @@ import zipfile
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
+from contextvars import ContextVar, copy_context
 from importlib import resources
 from importlib.resources.abc import Traversable
-from typing import TypeVar
+from typing import ClassVar, TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
 from starmart.errors import StarmartError
-from starmart.sources.files import Folder
+from starmart.sources.files import TemporaryFolder
 
 T = TypeVar("T")
 
@@ -57,14 +58,43 @@ def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterat
                 spark.conf.set(name, value)
 
 
+class Scratch:
+    """The scratch folders that are made inside its ``with`` block, also by concurrent actions."""
+
+    current: ClassVar[ContextVar["Scratch | None"]] = ContextVar("scratch", default=None)
+
+    def __init__(self):
+        self.folders: list[TemporaryFolder] = []
+
+    def __enter__(self) -> "Scratch":
+        self._token = self.current.set(self)
+        return self
+
+    def __exit__(self, *failure: object) -> None:
+        self.current.reset(self._token)
+
+    def release(self) -> None:
+        """Remove the folders. No DataFrame that reads them may be used afterwards."""
+        while self.folders:
+            self.folders.pop().remove()
+
+
+@contextmanager
+def releasing_scratch() -> Iterator[None]:
+    """Free the scratch space of a block or function whose result does not depend on it."""
+    with Scratch() as scratch:
+        try:
+            yield
+        finally:
+            scratch.release()
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """A new folder under ``spark.checkpoint.dir`` that lasts until the application ends."""
-    shared = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
-    if shared is None:
-        if not spark.sparkContext.master.startswith("local"):
-            raise StarmartError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
-        shared = tempfile.gettempdir()
-    return Folder(spark, shared).create_temporary_folder(f"starmart-{label}")
+    """A new folder under ``spark.checkpoint.dir``, kept until released or the application ends."""
+    folder = _shared_folder(spark, label)
+    if scratch := Scratch.current.get():
+        scratch.folders.append(folder)
+    return folder.path
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -92,7 +122,8 @@ def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> lis
     Results come in the order given. A failure is raised after the other actions have ended.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        targets = (inheritable_thread_target(spark)(action) for action in actions)
+        running = [pool.submit(copy_context().run, target) for target in targets]
     return [action.result() for action in running]
 
 
@@ -104,11 +135,20 @@ def ship_package(spark: SparkSession) -> None:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
         _add_sources(archive, resources.files(__package__), __package__)
-    folder = Folder(spark, scratch_folder(spark, "package"))
+    folder = _shared_folder(spark, "package")
     folder.create_file(PACKAGE_ARCHIVE, content.getvalue())
     context.addPyFile(f"{folder.path}/{PACKAGE_ARCHIVE}")
 
 
+def _shared_folder(spark: SparkSession, label: str) -> TemporaryFolder:
+    shared = spark.conf.get(CHECKPOINT_DIR, None) or spark.sparkContext.getCheckpointDir()
+    if shared is None:
+        if not spark.sparkContext.master.startswith("local"):
+            raise StarmartError(f"set {CHECKPOINT_DIR} to a folder that all executors share")
+        shared = tempfile.gettempdir()
+    return TemporaryFolder(spark, shared, f"starmart-{label}")
+
+
 def _add_sources(archive: zipfile.ZipFile, package: Traversable, path: str) -> None:
     for entry in package.iterdir():
         if entry.is_dir():

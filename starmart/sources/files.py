@@ -31,11 +31,11 @@ class Folder:
         return sorted(name for name in names if not name.startswith((".", "_")))
 
     def read_text(self, name: str) -> str:
-        stream = self._fs.open(self._child(name))
-        try:
-            return bytes(stream.readAllBytes()).decode()
-        finally:
-            stream.close()
+        return self.read_file(name).decode()
+
+    def read_file(self, name: str) -> bytes:
+        with closing(self._fs.open(self._child(name))) as stream:
+            return bytes(stream.readAllBytes())
 
     def create_text(self, name: str, text: str) -> None:
         self.create_file(name, text.encode())
@@ -43,11 +43,8 @@ class Folder:
     def create_file(self, name: str, content: bytes) -> None:
         """Create a file that appears whole or not at all. An existing file is never replaced."""
         draft = self._child(f"_draft-{uuid.uuid4().hex}")
-        stream = self._fs.create(draft, False)
-        try:
+        with closing(self._fs.create(draft, False)) as stream:
             stream.write(content)
-        finally:
-            stream.close()
         if self.has(name) or not self._fs.rename(draft, self._child(name)):
             raise FileExistsError(f"{self.path}/{name}")
 
@@ -57,17 +54,23 @@ class Folder:
         if self._fs.exists(target) or not self._fs.rename(self._location, target):
             raise OSError(f"{self.path} could not be moved to {path}")
 
-    def create_temporary_folder(self, prefix: str) -> str:
-        """Make a new subfolder, which is removed again when the Spark application ends."""
-        created = self._child(f"{prefix}-{uuid.uuid4().hex}")
-        self._fs.mkdirs(created)
-        self._fs.deleteOnExit(created)
-        return created.toString()
-
     def _child(self, name: str):
         return self._hadoop_path(self._location, name)
 
 
+class TemporaryFolder(Folder):
+    """A newly made subfolder, which is removed when the Spark application ends at the latest."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        super().__init__(spark, f"{parent}/{prefix}-{uuid.uuid4().hex}")
+        self._fs.mkdirs(self._location)
+        self._fs.deleteOnExit(self._location)
+
+    def remove(self) -> None:
+        self._fs.delete(self._location, True)
+        self._fs.cancelDeleteOnExit(self._location)
+
+
 def read_start(spark: SparkSession, uri: str, n_bytes: int) -> bytes:
     """The first bytes of a file, decompressed if its name says so."""
     hadoop, settings = spark._jvm.org.apache.hadoop, spark._jsc.hadoopConfiguration()

@@ -85,7 +85,8 @@ def test_fields_split_as_python_splits_them_for_every_short_line(spark):
 
 def test_numbers_must_be_decimal_numerals(spark):
     amounts = {"12.50": 12.5, "-3": -3.0, ".5": 0.5, "1e3": 1000.0}
-    amounts |= dict.fromkeys(["12,50", "NaN", "Infinity", "two", "1d", "0x10", "", "1e999", "-1e999"])
+    amounts |= dict.fromkeys(["12,50", "NaN", "Infinity", "two", "1d", "0x10", ""])
+    amounts |= dict.fromkeys(["1e999", "-1e999"])
     assert evaluate(spark, typed_field(F.col("value"), DOUBLE), amounts) == amounts
     counts = {"3": 3, "-2147483648": -(2**31)} | dict.fromkeys(["2147483648", "2.5", "two"])
     assert evaluate(spark, typed_field(F.col("value"), INT), counts) == counts

@@ -58,7 +58,8 @@ def test_positions_follow_file_names_whatever_the_file_sizes(spark, tmp_path, ei
 @pytest.mark.parametrize("line_end", ["\n", "\r\n", "\r"], ids=["LF", "CRLF", "CR"])
 def test_inch_marks_and_quoted_line_breaks_read_as_in_python(spark, tmp_path, either_way, line_end):
     # Awkward fields, made up for this test.
-    fields = ['10" wide', 'a""b', "plain", '"x"', '",\n,"', '"\r"', '"a""\r\n"",b"', '"\n\n"', '","']
+    fields = ['10" wide', 'a""b', "plain", '"x"', '","']
+    fields += ['",\n,"', '"\r"', '"a""\r\n"",b"', '"\n\n"']
     draw = random.Random(line_end)
     records = [",".join(draw.choices(fields, k=3)) for _ in range(120)]
     text = line_end.join(["a,b,c", *records, "a,b,c", ""])

@@ -1,5 +1,6 @@
 import re
 import shutil
+from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
 
@@ -12,6 +13,7 @@ from starmart.runtime import (
     CHECKPOINT_DIR,
     concurrently,
     materialize,
+    releasing_scratch,
     scratch_folder,
     session_settings,
 )
@@ -121,6 +123,18 @@ def test_intermediate_tables_go_to_the_shared_checkpoint_folder(spark):
     assert urlparse(shared).path in materialize(spark.range(1)).inputFiles()[0]
 
 
+def test_a_job_frees_its_own_scratch_space_and_no_other(spark):
+    def new_folder():
+        return Path(urlparse(scratch_folder(spark, "table")).path)
+
+    before = new_folder()
+    with pytest.raises(InterruptedError), releasing_scratch():
+        inside = [new_folder(), *concurrently(spark, [new_folder])]
+        assert all(map(Path.exists, inside))
+        raise InterruptedError
+    assert [path.exists() for path in (before, *inside, new_folder())] == [True, False, False, True]
+
+
 def test_a_cluster_without_a_shared_folder_gets_no_local_one():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(StarmartError, match=CHECKPOINT_DIR):
