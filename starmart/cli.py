@@ -6,7 +6,7 @@ Exit status: 0 on success, 3 if a load is refused, 1 on any other failure.
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.errors import PySparkException
 
@@ -50,7 +50,12 @@ ARGUMENTS = {
 
 
 def main(argv: Sequence[str] | None = None) -> int:
-    arguments = vars(_parser().parse_args(argv))
+    return run(build_parser("starmart", __doc__, commands.ALL, ARGUMENTS), argv)
+
+
+def run(parser: argparse.ArgumentParser, argv: Sequence[str] | None) -> int:
+    """Run the chosen command in a new session and return the exit status."""
+    arguments = vars(parser.parse_args(argv))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("starmart").setLevel(logging.INFO)
     command = arguments.pop("command")
@@ -63,24 +68,30 @@ def main(argv: Sequence[str] | None = None) -> int:
     return 0
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="starmart", description=__doc__)
+def build_parser(
+    program: str, description: str, functions: Sequence[Callable], meanings: Mapping[str, dict]
+) -> argparse.ArgumentParser:
+    """One command per function of a session and of parameters that ``meanings`` describes."""
+    parser = argparse.ArgumentParser(prog=program, description=description)
     parser.add_argument(
         "--conf", action="append", default=[], metavar="NAME=VALUE", help="a Spark setting"
     )
     choices = parser.add_subparsers(required=True, metavar="command")
-    for command in commands.ALL:
+    for command in functions:
         name, summary = command.__name__.replace("_", "-"), command.__doc__
-        _add_arguments(choices.add_parser(name, help=summary, description=summary), command)
+        own = choices.add_parser(name, help=summary, description=summary)
+        _add_arguments(own, command, meanings)
     return parser
 
 
-def _add_arguments(parser: argparse.ArgumentParser, command: Callable) -> None:
+def _add_arguments(
+    parser: argparse.ArgumentParser, command: Callable, meanings: Mapping[str, dict]
+) -> None:
     parser.set_defaults(command=command)
     _, *parameters = inspect.signature(command).parameters.values()
     for parameter in parameters:
         if parameter.default is parameter.empty:
-            parser.add_argument(parameter.name, **ARGUMENTS[parameter.name])
+            parser.add_argument(parameter.name, **meanings[parameter.name])
         else:
             flag = f"--{parameter.name.replace('_', '-')}"
-            parser.add_argument(flag, default=parameter.default, **ARGUMENTS[parameter.name])
+            parser.add_argument(flag, default=parameter.default, **meanings[parameter.name])
