@@ -16,7 +16,7 @@ from starmart.llm.secret_scan import redact_secrets
 from starmart.llm.simhash import drop_near_duplicates
 from starmart.llm.tables import BENCHMARK, read_documents
 from starmart.llm.tokenizing import Vocabulary
-from starmart.runtime import materialize
+from starmart.runtime import Scratch, materialize
 from starmart.sources.parquet import read_table
 
 
@@ -58,8 +58,11 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the documents. Each one's output is stored as Parquet for the next."""
-    docs = read_documents(spark, sf_dir)
+    """Apply the stages to the documents. Each one's Parquet output stays until the next has run."""
+    docs, earlier = read_documents(spark, sf_dir), Scratch()
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        with Scratch() as scratch:
+            docs = materialize(stage(spark, docs, sf_dir))
+        earlier.release()
+        earlier = scratch
     return docs
