@@ -5,17 +5,19 @@ in short frames, so that a long text leans on the dictionary as much as a short
 the good dictionary saves, per byte of text, are calibrated into a probability.
 """
 
+import json
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import astuple, dataclass
 
 import numpy as np
 import pyarrow as pa
 import zstandard
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from starmart.llm.batches import from_texts
 from starmart.llm.examples import collect_examples, draw_examples, known_labels
 from starmart.llm.logistic import fit_dense, sigmoid
+from starmart.sources.files import Folder
 
 MAX_EXAMPLES = 4000
 MAX_EXAMPLE_BYTES = 16 << 20
@@ -26,6 +28,7 @@ FOLDS = 3
 # A text of this size is judged half by its saving, and half by the labels of very short texts.
 SHORT_BYTES = 100
 RIDGE = 0.1
+MODEL_FILES = ("bad.dictionary", "good.dictionary", "calibration.json")
 
 
 @dataclass(frozen=True)
@@ -85,6 +88,16 @@ class CompressionClassifier:
         score = from_texts(docs.sparkSession, self._scores, "double")
         return docs.select("doc_id", score.alias("score"))
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        contents = (*astuple(self.dictionaries), json.dumps(self.coefficients.tolist()).encode())
+        for name, content in zip(MODEL_FILES, contents):
+            Folder(spark, folder).create_file(name, content)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "CompressionClassifier":
+        bad, good, coefficients = map(Folder(spark, folder).read_file, MODEL_FILES)
+        return cls(Dictionaries(bad, good), np.array(json.loads(coefficients)))
+
     def _scores(self, texts: pa.Array) -> pa.Array:
         features = self.dictionaries.features(texts.cast(pa.binary()).to_pylist())
         return pa.array(sigmoid(features @ self.coefficients))

@@ -6,11 +6,12 @@ linear classifier over words and stems learns from these, and so picks up terms
 Hand labels are optional: they yield further lexicons, and anchor the label model.
 """
 
-from dataclasses import dataclass, replace
+import json
+from dataclasses import asdict, dataclass, replace
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmart.llm.batches import from_texts
@@ -21,6 +22,7 @@ from starmart.llm.logistic import fit_sparse, sigmoid
 from starmart.llm.terms import Terms, example_matrix, telling_terms
 from starmart.llm.voters import Voters
 from starmart.runtime import materialize
+from starmart.sources.files import Folder
 
 MAX_EXAMPLES = 16_000
 MAX_TERMS = 4096
@@ -28,6 +30,7 @@ MINED_LEXICONS = 8
 TERMS_PER_EXAMPLE = 2
 LASSO = 0.2
 RIDGE = 0.01
+MODEL_FILE = "toxicity.json"
 
 
 @dataclass(frozen=True)
@@ -78,6 +81,17 @@ class ToxicityClassifier:
         score = from_texts(docs.sparkSession, self._scores, "double")
         return docs.select("doc_id", score.alias("score"))
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        content = json.dumps(asdict(self), default=np.ndarray.tolist)
+        Folder(spark, folder).create_text(MODEL_FILE, content)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "ToxicityClassifier":
+        saved = json.loads(Folder(spark, folder).read_text(MODEL_FILE))
+        estimates = {name: np.array(value) for name, value in saved["label_model"].items()}
+        linear = saved["terms"], np.array(saved["coefficients"]), saved["intercept"]
+        return cls(Voters(**saved["voters"]), LabelModel(**estimates), *linear)
+
     def _scores(self, texts: pa.Array) -> pa.Array:
         found = Terms(texts).occurrences(self.terms)
         return pa.array(sigmoid(found.times(self.coefficients) + self.intercept))

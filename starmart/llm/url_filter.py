@@ -33,6 +33,11 @@ class Rule(NamedTuple):
     host: str
     path: str
 
+    @classmethod
+    def named(cls, verdict: str, name: str) -> "Rule":
+        host, slash, path = name.partition("/")
+        return cls(verdict, host.lower(), slash + path)
+
     @property
     def name(self) -> str:
         return self.host + self.path
@@ -64,6 +69,13 @@ class UrlFilter:
         features = examples.hint("rebalance").withColumn("ngrams", _ngrams())
         return cls(Pipeline(stages=stages).fit(features))
 
+    @classmethod
+    def load(cls, folder: str) -> "UrlFilter":
+        return cls(PipelineModel.load(folder))
+
+    def save(self, folder: str) -> None:
+        self.model.save(folder)
+
     def judge(self, pages: DataFrame, rules: Sequence[Rule] = ()) -> DataFrame:
         """Per row: ``page_id``, ``host``, ``path``, ``rule``, ``verdict`` and ``block_score``.
 
