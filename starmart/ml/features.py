@@ -68,7 +68,7 @@ def feature_statistics(rows: DataFrame, is_training: Column | None = None) -> Da
         )
     )
     is_number = F.isnull("level")
-    share = F.try_divide("n_trained", moments.agg(F.max("n_trained")).scalar())
+    share = F.try_divide("n_trained", moments.where("input_no = 0").select("n_trained").scalar())
     deviation = F.when(is_number, F.col("deviation")).otherwise(F.sqrt(share * (1 - share)))
     constant = F.coalesce(deviation == 0, F.lit(True))
     column = F.get(F.lit(list(INPUTS)), "input_no")

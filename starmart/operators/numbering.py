@@ -27,9 +27,13 @@ def with_file_position(scan: DataFrame, name: str = "position") -> DataFrame:
     """Number the records of a file scan from 1 by file name, then record order. No shuffle."""
     path, offset = F.col("_metadata.file_path"), F.col("_metadata.file_block_start")
     stored = _store_runs(scan.select("*", path.alias("_file"), offset.alias("_offset")))
-    file_name = F.url_decode(F.replace("_file", F.lit("+"), F.lit("%2B")))
-    numbered = _shifted(stored, ["_file", "_offset"], name, 1, order=[file_name, "_offset"])
-    return numbered.select(name, *scan.columns)
+    order = [decoded_path(F.col("_file")), "_offset"]
+    return _shifted(stored, ["_file", "_offset"], name, 1, order).select(name, *scan.columns)
+
+
+def decoded_path(uri: Column) -> Column:
+    """A file's path without percent escapes, which would change its place in the order."""
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
 
 
 def _store_runs(df: DataFrame) -> DataFrame:
@@ -42,7 +46,8 @@ def _shifted(
     """Join the rows to a table, one row per run, of what must be added to their local numbers."""
     runs = stored.groupBy(*run).agg(F.min("_local").alias("first"), F.count("*").alias("length"))
     before = F.sum("length").over(Window.orderBy(*(order or run))) - F.col("length")
-    shifts = materialize(runs.select(*run, (before + start - F.col("first")).alias("_shift")))
+    shift = (before + start - F.col("first")).alias("_shift")
+    shifts = materialize(runs.coalesce(1).select(*run, shift)).coalesce(1)
     # As an outer join to distinct keys, Spark drops it from queries that do not use the numbers.
     joined = stored.join(shifts.groupBy(*run).agg(F.max("_shift").alias("_shift")), run, "left")
     return joined.withColumn(name, F.col("_local") + F.col("_shift")).drop(*run, "_local", "_shift")

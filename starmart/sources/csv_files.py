@@ -21,6 +21,7 @@ _RECORD_OPTIONS = {**_DIALECT, "mode": "FAILFAST"}
 _FILE_OPTIONS = {"header": True, "encoding": "UTF-8", "maxRecordsPerFile": 1_000_000}
 WRITE_OPTIONS = {**_DIALECT, **_FILE_OPTIONS, "emptyValue": ""}
 GUESSED_TYPES = (INT, LONG, DOUBLE, TEXT)
+_NAN = r"(?i)\A[ +-]*nan *\z"
 
 
 def read_csv(
@@ -47,10 +48,9 @@ def read_csv(
     records = _parsed(text)
     if not position:
         return records.select(columns)
-    if "line_no" not in records.columns:
-        return with_file_position(records.select(columns), position)
-    numbered = with_position(records.select("line_no", *columns), ["line_no"], position)
-    return numbered.select(position, *headers)
+    if "position" in records.columns:
+        return materialize(records.select(F.col("position").alias(position), *columns))
+    return with_file_position(records.select(columns), position)
 
 
 def read_order_csv(spark: SparkSession, path: str) -> DataFrame:
@@ -81,12 +81,10 @@ def _typed(text: Column, header: str, field: StructField) -> Column:
     if field.dataType == TEXT:
         return text.alias(field.name)
     complaint = F.lit(f"{header} must be of type {field.dataType.simpleString()} but holds ")
-    value = F.coalesce(
-        text.try_cast(field.dataType),
-        F.regexp_replace(text, r"\.0+\z", "").try_cast(field.dataType),
-        F.raise_error(F.concat(complaint, text)),
-    )
-    return F.when(F.lower(F.btrim(text, F.lit(" +-"))) != "nan", value).alias(field.name)
+    whole = F.regexp_replace(text, r"\.0+\z", "").try_cast(field.dataType)
+    unusual = F.coalesce(whole, F.raise_error(F.concat(complaint, text)))
+    value = F.coalesce(text.try_cast(field.dataType), F.when(~text.rlike(_NAN), unusual))
+    return (F.nanvl(value, F.lit(None)) if field.dataType == DOUBLE else value).alias(field.name)
 
 
 def _fields(text: CsvText) -> list[tuple[str, Column]]:

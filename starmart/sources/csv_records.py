@@ -2,8 +2,8 @@
 
 Spark reads such a file in one task, because a reader that starts in the middle cannot tell whether
 it is inside quotes. Plain lines can be read in pieces, though. Each line is worked out for both
-cases, and it either keeps the state, sets it or flips it. Running totals carry the state from line
-to line, and only the lines of records that span several are shuffled to be put together again.
+cases, and it either keeps the state, sets it or flips it. So does a whole split. Each split numbers
+its records for both states in which it might begin, and a table of the splits tells which is true.
 """
 
 import re
@@ -15,12 +15,11 @@ from pyspark.sql import functions as F
 
 from starmart.errors import InputError
 from starmart.functions.csv_fields import INSIDE_QUOTES, ends_inside_quotes
-from starmart.operators.numbering import with_file_position, with_position
+from starmart.operators.numbering import decoded_path
+from starmart.operators.shaping import named
 from starmart.runtime import materialize
 from starmart.sources.files import read_start
 
-LINES_PER_BLOCK = 1 << 20
-
 _FIELD = rf'(?:"{INSIDE_QUOTES}"|(?!"))[^,\r\n]*+'
 _FIRST_RECORD = re.compile(rf"[\r\n]*+({_FIELD}(?:,{_FIELD})*+)(\r?\n|\r|\Z)")
 _OTHER_HEADER = "the files of one CSV input must have the same header"
@@ -52,34 +51,36 @@ class CsvText:
     def records(self) -> DataFrame:
         """The ``value`` of each record after the headers.
 
-        Where lines and records are the same, this is a scan in file order. Otherwise it has the
-        ``line_no`` at which each record starts.
+        Where lines and records are the same, this is a scan in file order. Otherwise each record
+        has its ``position``, from 1.
         """
         if self._has_a_record_per_line():
             return self.lines.select(_record()).where(~F.col("value").isin("", self.header))
-        scan = self.lines.select("value", F.col("_metadata.file_path").alias("file"))
-        lines = with_file_position(scan, "line_no")
-        continued = _continued_lines(lines)
-        single = lines.join(continued, "line_no", "left_anti")
-        records = single.unionByName(_rejoined(lines.join(continued, "line_no"), self.line_end))
-        headers = lines.where(_record() != "").groupBy("file").agg(F.min("line_no").alias("first"))
-        marked = records.join(headers.select("first"), F.expr("line_no = first"), "left")
+        lines = _numbered(self._placed(F.col("value")))
+        in_order = F.sort_array(F.collect_list(F.struct("order", "value")))["value"]
+        whole = {"value": F.array_join(in_order, self.line_end), "position": F.max("position")}
+        rejoined = lines.where("is_part").groupBy("file", "number").agg(*named(whole))
         is_data = (
-            F.when(F.isnull("first"), _record() != "")
+            F.when(F.col("is_part") | (_record() == ""), False)
+            .when(F.col("number") > 0, True)
             .when(_record() == self.header, False)
             .otherwise(F.raise_error(_OTHER_HEADER))
         )
-        return marked.where(is_data).select("line_no", _record())
+        records = lines.unionByName(rejoined, allowMissingColumns=True).where(is_data)
+        return records.select("position", _record())
 
-    def _has_a_record_per_line(self) -> bool:
-        """Whether every line closes its quotes, and only the first of each file is the header."""
-        is_header, in_first_split = F.col("value") == self.header, F.col("split") == 0
-        lines = self.lines.select(
-            _record(),
+    def _placed(self, value: Column) -> DataFrame:
+        return self.lines.select(
+            value,
             F.col("_metadata.file_path").alias("file"),
             F.col("_metadata.file_block_start").alias("split"),
             F.monotonically_increasing_id().alias("order"),
         )
+
+    def _has_a_record_per_line(self) -> bool:
+        """Whether every line closes its quotes, and only the first of each file is the header."""
+        is_header, in_first_split = F.col("value") == self.header, F.col("split") == 0
+        lines = self._placed(_record())
         opening = F.min(F.when(in_first_split, F.col("order")))
         first_header = F.min(F.when(in_first_split & is_header, F.col("order")))
         is_plain = (
@@ -108,40 +109,59 @@ def _record() -> Column:
     return F.rtrim("value", F.lit("\r")).alias("value")
 
 
-def _continued_lines(lines: DataFrame) -> DataFrame:
-    """Every line of the records that span lines, with the ``first`` line of its record."""
-    edges = with_position(_lines_that_change_state(lines), ["line_no"], start=0)
-    is_closed = (F.count("*") == 2) & (F.min("file") == F.max("file"))
-    complaint = F.format_string("a quote in %s never closes", F.min("file"))
-    last = F.when(is_closed, F.max("line_no")).otherwise(F.raise_error(complaint))
-    spans = edges.groupBy(F.shiftright("position", 1)).agg(
-        F.min("line_no").alias("first"), last.alias("last")
+def _numbered(lines: DataFrame) -> DataFrame:
+    """Tell each line its record's ``number`` in the file and ``position`` in the input.
+
+    A line ``is_part`` if its record has others too.
+    """
+    stored = materialize(_for_both_entries(lines))
+
+    def true(name: str) -> Column:
+        return F.when(F.col("entry") == 1, F.col(f"{name}_1")).otherwise(F.col(f"{name}_0"))
+
+    in_file = Window.partitionBy("file").orderBy("split")
+    in_input = Window.orderBy(decoded_path(F.col("file")), "split")
+    last = (F.max_by(name, "order").alias(name) for name in ("flips", "resets"))
+    counts = (F.sum(name).alias(name) for name in ("ends_0", "ends_1"))
+    left_open = (F.col("flips") == 1) & F.lead("split").over(in_file).isNull()
+    complaint = F.raise_error(F.format_string("a quote in %s never closes", "file"))
+    entry = F.when(left_open, complaint).otherwise(F.lag("flips", default=0).over(in_file))
+    has_header = (F.col("in_file") == 0) & (true("ends") > 0)
+    n_data = F.sum(true("ends") - has_header.cast("int")).over(in_input)
+    splits = (
+        _folded(stored.groupBy("file", "split").agg(*last, *counts).coalesce(1), in_file)
+        .withColumn("entry", entry)
+        .withColumn("in_file", F.sum(true("ends")).over(in_file) - true("ends"))
+        .select("file", "split", "entry", "in_file", (n_data - true("ends")).alias("in_input"))
     )
-    numbers = F.explode(F.sequence("first", "last")).alias("line_no")
-    return materialize(spans.select("first", numbers))
-
-
-def _lines_that_change_state(lines: DataFrame) -> DataFrame:
-    """The lines that begin outside quotes and end inside, or the other way round."""
-    from_outside = ends_inside_quotes(F.col("value"))
-    from_inside = ends_inside_quotes(F.concat(F.lit('"'), "value"))
-    effects = lines.where(F.col("value").contains('"')).select(
-        "line_no",
-        "file",
-        F.floor(F.col("line_no") / LINES_PER_BLOCK).alias("block"),
-        from_outside.cast("int").alias("flips"),
-        (from_outside == from_inside).alias("resets"),
+    return stored.join(materialize(splits), ["file", "split"]).withColumns(
+        {
+            "number": F.col("in_file") + true("ended"),
+            "position": F.col("in_input") + true("ended") + 1,
+            "is_part": true("is_part"),
+        }
     )
-    # A run of lines has an effect of the same kind as one line, so blocks are folded like lines.
-    in_block, in_input = Window.partitionBy("block").orderBy("line_no"), Window.orderBy("block")
-    local = materialize(_folded(effects, in_block))
-    ends = (F.max_by(name, "line_no").alias(name) for name in ("flips", "resets"))
-    blocks = _folded(local.groupBy("block").agg(*ends), in_input)
-    entries = blocks.select("block", F.lag("flips", default=0).over(in_input).alias("entry"))
-    state = F.when(F.col("resets"), F.col("flips")).otherwise(F.expr("flips ^ entry"))
-    changes = state != F.coalesce(F.lag(state).over(in_block), "entry")
-    judged = local.join(entries, "block").select("line_no", "file", changes.alias("changes"))
-    return judged.where("changes")
+
+
+def _for_both_entries(lines: DataFrame) -> DataFrame:
+    """Whether each line ``ends`` a record or ``is_part`` of one, and how many have ``ended``.
+
+    The names end in 0 for a split that begins outside quotes, and in 1 for one that begins inside.
+    """
+    in_split, value = Window.partitionBy("file", "split").orderBy("order"), F.col("value")
+    from_outside = ends_inside_quotes(value)
+    from_inside = ~value.contains('"') | ends_inside_quotes(F.concat(F.lit('"'), value))
+    effects = {"flips": from_outside.cast("int"), "resets": from_outside == from_inside}
+    outcomes = {}
+    for entry in (0, 1):
+        inside = F.col("flips") != F.when(F.col("resets"), 0).otherwise(entry)
+        ends = (~inside & (_record() != "")).cast("int")
+        outcomes |= {
+            f"ends_{entry}": ends,
+            f"ended_{entry}": F.sum(ends).over(in_split) - ends,
+            f"is_part_{entry}": inside | F.lag(inside, default=bool(entry)).over(in_split),
+        }
+    return _folded(lines.withColumns(effects), in_split).withColumns(outcomes)
 
 
 def _folded(effects: DataFrame, window: WindowSpec) -> DataFrame:
@@ -152,9 +172,3 @@ def _folded(effects: DataFrame, window: WindowSpec) -> DataFrame:
     flips = (total - F.coalesce(forgotten, F.lit(0))) % 2
     counted = effects.withColumn("total_flips", F.sum("flips").over(window))
     return counted.withColumns({"flips": flips, "resets": forgotten.isNotNull()}).drop(total)
-
-
-def _rejoined(pieces: DataFrame, line_end: str) -> DataFrame:
-    in_order = F.sort_array(F.collect_list(F.struct("line_no", "value")))["value"]
-    records = pieces.groupBy(F.col("first").alias("line_no"), "file")
-    return records.agg(F.array_join(in_order, line_end).alias("value"))

@@ -14,16 +14,15 @@ from starmart.plans import dashboard
 from starmart.queries import loading, reporting
 from starmart.runtime import session_settings
 from starmart.schema import CSV_HEADERS, DOUBLE, ORDER_LINES, PRODUCTS, TEXT, UPLOADS, Table
-from starmart.sources import csv_files, csv_records, jdbc
+from starmart.sources import csv_files, jdbc
 from starmart.sources.uploads import parse_uploads, with_reason
 from tests.building import HEADER, column, fact, frame, record, small_star
 from tests.comparing import assert_matches_sql, assert_rows
 
 
 @pytest.fixture
-def in_pieces(spark, monkeypatch):
-    """Every file is cut up every few hundred bytes, and its lines are folded four at a time."""
-    monkeypatch.setattr(csv_records, "LINES_PER_BLOCK", 4)
+def in_pieces(spark):
+    """Every file is cut up every few hundred bytes."""
     with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "300"}):
         yield
 
