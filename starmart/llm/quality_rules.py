@@ -4,6 +4,7 @@ Everything here is built-in Spark SQL. Only hashes are shuffled to count the lin
 then meets its host's set of frequent lines and is judged in place.
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -23,6 +24,7 @@ from starmart.runtime import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
 REPEAT_WINDOW = 5
+LOW_HALF = 2**32 - 1
 
 
 @dataclass(frozen=True)
@@ -161,24 +163,35 @@ def _count_copies(values: Column) -> Column:
 
 
 def _count_repeat_words(words: Column) -> Column:
-    """Windows are compared as text, which is needed only if two of their hashes are equal."""
-    starts = positions(F.size(words) - REPEAT_WINDOW + 1)
+    """Windows are compared as text, but only those that agree with another in half their hash."""
 
     def window(start: Column) -> list[Column]:
         return [words[start + step] for step in range(REPEAT_WINDOW)]
 
-    def placed(start: Column) -> Column:
+    def placed(tagged: Column) -> Column:
+        start = tagged.bitwiseAND(LOW_HALF).cast("int")
         return F.struct(F.concat_ws(" ", *window(start)).alias("text"), start.alias("start"))
 
-    def count_covered(ordered: Column) -> Column:
-        def has_twin(one: Column, at: Column) -> Column:
-            before, after = (F.get(ordered, at + step)["text"] for step in (-1, 1))
-            return (one["text"] == before) | (one["text"] == after)
-
-        repeated = F.filter(ordered, has_twin)["start"]
+    def count_covered(hashes: Column) -> Column:
+        tagged = F.transform(hashes, lambda value, start: value.bitwiseAND(~LOW_HALF) + start)
+        suspects = _with_twins(tagged, lambda one: F.shiftright(one, 32))
+        repeated = _with_twins(F.transform(suspects, placed), lambda one: one["text"])["start"]
         covered = F.transform(repeated, lambda start: F.sequence(start, start + REPEAT_WINDOW - 1))
-        return F.size(F.array_distinct(F.flatten(covered)))
+        return F.when(_count_copies(hashes) > 0, F.size(F.array_distinct(F.flatten(covered))))
 
+    starts = positions(F.size(words) - REPEAT_WINDOW + 1)
     hashes = F.transform(starts, lambda start: F.xxhash64(*window(start)))
-    exact = let(F.sort_array(F.transform(starts, placed)), count_covered)
-    return F.when(let(hashes, _count_copies) > 0, exact).otherwise(0)
+    return F.coalesce(let(hashes, count_covered), F.lit(0))
+
+
+def _with_twins(values: Column, key: Callable[[Column], Column]) -> Column:
+    """The values that share their ``key``, by which they sort first, with another."""
+
+    def among(ordered: Column) -> Column:
+        def has_twin(one: Column, at: Column) -> Column:
+            before, after = (key(F.get(ordered, at + step)) for step in (-1, 1))
+            return (key(one) == before) | (key(one) == after)
+
+        return F.filter(ordered, has_twin)
+
+    return let(F.sort_array(values), among)
