@@ -20,9 +20,9 @@ def format_conversations(
     """Turn rows of ``conv_id``, ``turn``, ``role`` and ``text`` into segments with loss flags.
 
     The result has ``conv_id``, ``position`` (the number of earlier turns), ``n_turns``,
-    ``segments`` and ``fault``. It has one row per conversation, or more if that goes beyond
-    ``stretch_turns`` turn numbers. Every turn is formatted; ``fault`` names the first that the
-    machine rejects: 'unnumbered', 'repeated', 'unknown_role', 'out_of_order' or 'unfinished'.
+    ``is_last``, ``segments`` and ``fault``. It has one row per conversation, or more if that goes
+    beyond ``stretch_turns`` turn numbers. Every turn is formatted; ``fault`` names the first that
+    the machine rejects: 'unnumbered', 'repeated', 'unknown_role', 'out_of_order' or 'unfinished'.
 
     A null text or role is empty, and null ids form one conversation. Null turns come last, and
     equal ones are ordered by role and text. Other columns are ignored; no rows give no rows.
@@ -45,11 +45,12 @@ def format_conversations(
     emitted = F.sort_array(F.collect_list(F.struct("position", segments, _fault(template))))
     return (
         stepped.groupBy("key", "overflow")
-        .agg(emitted.alias("turns"))
+        .agg(emitted.alias("turns"), F.bool_or("is_last").alias("is_last"))
         .select(
             "key.conv_id",
             F.col("turns")[0]["position"].alias("position"),
             F.size("turns").cast("long").alias("n_turns"),
+            "is_last",
             F.flatten("turns.segments").alias("segments"),
             F.get(F.array_compact("turns.fault"), 0).alias("fault"),
         )

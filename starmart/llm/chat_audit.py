@@ -29,14 +29,16 @@ DIGESTS = pa.schema(
     }
 )
 COUNTS = ("n_turns", "loss_chars", "formatted_chars")
+DIGESTED = {"turns": "turns_sha256", "learned": "loss_sha256"}
 ROWS_PER_BATCH = 10_000
 
 
 def audit_conversations(formatted: DataFrame, template: Template = INSTRUCT) -> DataFrame:
     """Per conversation: digests of the turns parsed from its text, and of the text under the loss.
 
-    A turn is digested as its role and its text, each followed by a line feed. The rows of a long
-    conversation pass through the digests one by one. ``fault`` is its first, if any.
+    A turn is digested as its role and its text, each followed by a line feed. Only a conversation
+    of several rows has its text shuffled, to pass through the digests row by row. ``fault`` is its
+    first, if any.
     """
     ship_package(formatted.sparkSession)
     learned = F.filter("segments", lambda segment: segment["loss"])["text"]
@@ -46,10 +48,13 @@ def audit_conversations(formatted: DataFrame, template: Template = INSTRUCT) ->
         formatted_chars=F.length(formatted_text()),
     )
     lines = F.transform("turns", lambda one: F.format_string("%s\n%s\n", one["role"], one["text"]))
+    texts = {"turns": F.array_join(lines, ""), "learned": F.col("learned")}
+    is_whole = F.col("is_last") & (F.col("position") == 0)
     return (
-        formatted.select(F.col("conv_id").cast("long"), "position", "fault", read_back)
+        formatted.select(F.col("conv_id").cast("long"), "position", "is_last", "fault", read_back)
         .withColumns({"n_turns": F.size("turns"), "loss_chars": F.length("learned")})
-        .withColumn("turns", F.array_join(lines, ""))
+        .withColumns({DIGESTED[name]: F.when(is_whole, F.sha2(texts[name], 256)) for name in texts})
+        .withColumns({name: F.when(is_whole, "").otherwise(texts[name]) for name in texts})
         .repartition("conv_id")
         .sortWithinPartitions("conv_id", "position")
         .mapInArrow(_digest_conversations, from_arrow_schema(DIGESTS))
@@ -64,11 +69,11 @@ def _digest_conversations(batches: Batches) -> Batches:
 
 
 def _digest(conv_id: int | None, rows: Iterable[dict]) -> dict:
-    turns, learned, counts, fault = hashlib.sha256(), hashlib.sha256(), Counter(), None
+    running, counts, fault = {name: hashlib.sha256() for name in DIGESTED}, Counter(), None
     for row in rows:
-        turns.update(row["turns"].encode())
-        learned.update(row["learned"].encode())
+        for name, digest in running.items():
+            digest.update(row[name].encode())
         counts.update({name: row[name] for name in COUNTS})
         fault = fault or row["fault"]
-    digests = {"turns_sha256": turns.hexdigest(), "loss_sha256": learned.hexdigest()}
+    digests = {known: row[known] or running[name].hexdigest() for name, known in DIGESTED.items()}
     return {"conv_id": conv_id, **counts, **digests, "fault": fault}
