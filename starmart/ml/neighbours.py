@@ -168,8 +168,10 @@ class NeighbourIndex:
     def _leaves_in_reach(self, queries: DataFrame) -> DataFrame:
         """One row per query and leaf that may hold one of its neighbours."""
         least, most, radius = F.col("least"), F.col("most"), F.col("radius")
+        # The added zero keeps Spark from copying the bound into the filter as well, which would
+        # make a generated method too large for the JVM to compile.
+        least_once = (geometry.least_distance() + F.spark_partition_id() * 0).alias("least")
         bounds = {
-            "least": geometry.least_distance(),
             "most": geometry.greatest_distance(),
             "has_home": F.col("home").between(F.col("lo_leaf"), F.col("hi_leaf")),
         }
@@ -179,8 +181,9 @@ class NeighbourIndex:
         for level in reversed(range(len(self.levels))):
             queries = (
                 self._open(queries, level)
-                .select(*_QUERY, "box", *named(bounds))
+                .select("*", least_once)
                 .where(_within(least, radius))
+                .select(*_QUERY, "box", least, *named(bounds))
                 .withColumn("radius", shrunk)
                 .where(kept)
                 .select(*_QUERY, "box")

@@ -40,7 +40,8 @@ BINS = 32
 # A leaf holds at least this share of the rows, so no split can use a level that is rarer.
 MIN_LEAF_SHARE = 0.0005
 MAX_EXAMPLE_SHARE = 0.001
-EXAMPLES_PER_TASK = 8192
+EXAMPLES_PER_TASK = 16_384
+MIN_TASKS = 8
 ENCODING_FILE = "encoding.json"
 
 _BIN_COLUMNS = [f"_{name}_bin" for name in NUMERIC]
@@ -174,7 +175,7 @@ def _weighted_examples(coded: DataFrame) -> DataFrame:
     return (
         groups.withColumn("taken", F.explode(F.sequence(F.lit(0), count - 1, F.lit(most))))
         .withColumn("weight", F.least(count - F.col("taken"), F.lit(most)))
-        .repartition(math.ceil(n_groups / EXAMPLES_PER_TASK), *keys, "taken")
+        .repartition(max(MIN_TASKS, n_groups // EXAMPLES_PER_TASK), *keys, "taken")
         .sortWithinPartitions(*keys, "taken")
     )
 
