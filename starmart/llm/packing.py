@@ -21,6 +21,7 @@ from starmart.operators.numbering import with_position
 from starmart.runtime import materialize, ship_package
 
 CAPACITY = 4096
+TOKENIZED_BYTES = 3 << 20
 PIECES = "doc_id long, piece int, start long, length long, ids binary"
 
 
@@ -63,7 +64,7 @@ def assemble_sequences(packed: DataFrame) -> DataFrame:
 
 def _cut(vocabulary: Vocabulary, capacity: int, batches: Batches) -> Batches:
     for batch in batches:
-        for run in text_slices(batch["text"]):
+        for run in text_slices(batch["text"], TOKENIZED_BYTES):
             ids, totals = vocabulary.encode(batch["text"][run])
             n_pieces = -(-totals // capacity)
             document = np.repeat(np.arange(len(totals)), n_pieces)
@@ -78,6 +79,7 @@ def _cut(vocabulary: Vocabulary, capacity: int, batches: Batches) -> Batches:
                     "ids": id_strings(ids, lengths),
                 }
             )
+            pa.default_memory_pool().release_unused()
 
 
 def _histogram(pieces: DataFrame, capacity: int) -> np.ndarray:
