@@ -53,8 +53,10 @@ def drop_near_duplicates(
     """One unchanged row of each component of ``near_duplicates``: that with the smallest id."""
     groups = _with_keeper(_fingerprinted(docs, shingle_words), max_distance)
     keepers = materialize(groups.where("fingerprint = root").select("key"))
-    keyed = docs.select(whole_row(), document_key().alias("key"))
-    return keyed.join(keepers, "key", "left_semi").dropDuplicates(["key"]).select("row.*")
+    # With the stored type the join needs no cast, so it shares one shuffle with the aggregation.
+    key = document_key().cast(keepers.schema["key"].dataType)
+    keyed = docs.select(whole_row(), key.alias("key"))
+    return keyed.dropDuplicates(["key"]).join(keepers, "key", "left_semi").select("row.*")
 
 
 def spanning_links(

@@ -1,4 +1,5 @@
 import random
+import re
 from itertools import combinations
 
 import pytest
@@ -8,7 +9,7 @@ from starmart.llm import queries
 from starmart.llm.components import smallest_reachable
 from starmart.llm.simhash import drop_near_duplicates, near_duplicates, spanning_links
 from starmart.runtime import session_settings
-from tests.comparing import AS_IF_LARGE, assert_no_cross_join, assert_rows
+from tests.comparing import AS_IF_LARGE, assert_no_cross_join, assert_rows, plan_of
 from tests.llm.corpus import ODD_ROWS, documents, prose, table
 
 
@@ -78,6 +79,12 @@ def test_one_unchanged_row_of_each_group_stays(spark):
     assert_rows(drop_near_duplicates(docs), documents(spark, kept).collect())
 
 
+def test_texts_are_shuffled_once(spark):
+    with session_settings(spark, AS_IF_LARGE):
+        plan = plan_of(drop_near_duplicates(documents(spark, [(1, "one"), (2, "two")])))
+    assert len(re.findall(r"\) Exchange\nInput .*\b(?:row|first)#", plan)) == 1
+
+
 @pytest.mark.parametrize("operator", [near_duplicates, drop_near_duplicates])
 def test_no_documents_give_no_rows(spark, operator):
     assert operator(documents(spark, [])).collect() == []
