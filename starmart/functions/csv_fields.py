@@ -10,7 +10,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
-from starmart.schema import DOUBLE, INT
+from starmart.schema import DOUBLE, INT, LONG
 
 # The quantifiers are possessive so that matching needs no stack, however long a field is.
 INSIDE_QUOTES = r'[^"]*+(?:""[^"]*+)*+'
@@ -19,15 +19,22 @@ _QUOTED_FIELD = rf'(?s)\A"({INSIDE_QUOTES})"(.*)'
 _NUMERALS = {
     DOUBLE: r"\A[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\z",
     INT: r"\A[+-]?\d++\z",
+    LONG: r"\A[+-]?\d++\z",
 }
 
 
-def split_fields(line: Column, width: int) -> Column:
-    """The line's unquoted fields; null unless its quotes close and it has ``width`` fields.
+def split_lines(text: Column) -> Column:
+    """The non-empty lines of a text whose lines end in LF or CRLF."""
+    return F.array_remove(F.split(text, r"\r?\n"), "")
+
+
+def split_fields(line: Column, width: int | None = None) -> Column:
+    """The line's unquoted fields; null unless its quotes close and it has any ``width`` given.
 
     A quote opens only at the start of a field. Anywhere else it is plain text, as are backslashes.
     """
-    well_formed = line.rlike(rf"\A{_FIELD}(?:,{_FIELD}){{{width - 1}}}\z")
+    repeats = "*+" if width is None else f"{{{width - 1}}}"
+    well_formed = line.rlike(rf"\A{_FIELD}(?:,{_FIELD}){repeats}\z")
     fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(f"({_FIELD}),"), 1)
     return F.when(well_formed, F.transform(fields, _unquote))
 
@@ -37,6 +44,11 @@ def ends_inside_quotes(line: Column) -> Column:
     return line.contains('"') & line.rlike(rf'\A(?:{_FIELD},)*+"{INSIDE_QUOTES}\z')
 
 
+def is_numeral(text: Column) -> Column:
+    """Whether a field is a decimal numeral, with or without sign, point and exponent."""
+    return text.rlike(_NUMERALS[DOUBLE])
+
+
 def typed_field(text: Column, data_type: DataType) -> Column:
     """A field as ``data_type``; null if it is empty or, for a number, no finite decimal numeral."""
     if data_type in _NUMERALS:

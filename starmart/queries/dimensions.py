@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.operators import cleaning, staging, star
+from starmart.operators import cleaning, history, staging, star
 from starmart.operators.numbering import with_position
 from starmart.plans import clean, incremental
 from starmart.queries.sql_fragments import CALENDAR, DATED_LINES, PARSED_DATE
@@ -151,6 +151,29 @@ UNION ALL
 SELECT *, 'unchanged' FROM dimension_product ANTI JOIN latest USING (product_id)"""
 
 
+def product_description_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every description that each product of the order file has had, and for which period."""
+    lines = cleaning.with_parsed_date(read_table(spark, data_dir, ORDER_LINES))
+    return history.product_versions(lines)
+
+
+PRODUCT_DESCRIPTION_HISTORY_SQL = f"""
+WITH lines AS (FROM {DATED_LINES} WHERE product_id IS NOT NULL AND order_date IS NOT NULL),
+days AS (FROM lines QUALIFY line_id = max(line_id) OVER (PARTITION BY product_id, order_date)),
+starts AS (
+    FROM days WINDOW w AS (PARTITION BY product_id ORDER BY order_date)
+    QUALIFY row_number() OVER w = 1 OR category IS DISTINCT FROM lag(category) OVER w
+         OR sub_category IS DISTINCT FROM lag(sub_category) OVER w),
+versions AS (
+    SELECT product_id, row_number() OVER w::INT AS version, category, sub_category,
+           order_date AS valid_from, lead(order_date) OVER w AS valid_to
+    FROM starts WINDOW w AS (PARTITION BY product_id ORDER BY order_date))
+SELECT v.*, count(*) AS n_lines
+FROM versions v JOIN lines l ON l.product_id = v.product_id AND l.order_date >= valid_from
+                            AND (valid_to IS NULL OR l.order_date < valid_to)
+GROUP BY ALL"""
+
+
 def _members(spark: SparkSession, data_dir: str, table: Table) -> DataFrame:
     lines = cleaning.with_parsed_date(read_table(spark, data_dir, ORDER_LINES))
     return star.members_of(lines, table)

@@ -1,10 +1,10 @@
-"""A first look at the raw order file."""
+"""A first look at the raw order file and at uploaded CSV texts."""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.operators import profile
-from starmart.queries.sql_fragments import RAW_LINES
-from starmart.schema import ORDER_LINES
+from starmart.operators import inference, profile
+from starmart.queries.sql_fragments import RAW_LINES, UPLOAD_LINES
+from starmart.schema import ORDER_LINES, UPLOADS
 from starmart.sources.parquet import read_table
 
 _MEASURE_VALUES = f"""(
@@ -120,5 +120,31 @@ FROM {_MEASURE_VALUES} JOIN {_FENCES} USING (column_name)
 WHERE value < lower OR value > upper"""
 
 
+def infer_upload_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The type that each column of each upload has by its values, and what keeps it text."""
+    return inference.column_types(read_table(spark, data_dir, UPLOADS))
+
+
+INFER_UPLOAD_COLUMNS_SQL = rf"""
+WITH lines AS {UPLOAD_LINES},
+cells AS (
+    SELECT upload_id, record_no, len(fields) AS width,
+           generate_subscripts(fields, 1)::INT AS position, unnest(fields) AS text
+    FROM lines),
+judged AS (
+    SELECT *, nullif(text, 'NaN') AS v,
+           NOT regexp_full_match(v, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *') AS is_text,
+           regexp_full_match(v, ' *[+-]?\d+ *') AND try_cast(v AS BIGINT) IS NOT NULL AS is_integer
+    FROM cells WHERE record_no > 0)
+SELECT upload_id, position, coalesce(h.text, '') AS column_name,
+       CASE WHEN count(r.record_no) = 0 OR bool_or(is_text) THEN 'string'
+            WHEN count(*) FILTER (is_integer) = count(*) THEN 'int' ELSE 'double' END AS dtype,
+       count(v) AS non_null, count(r.record_no) - count(v) AS n_missing,
+       count(*) FILTER (is_text) AS n_non_numeric,
+       arg_min(v, r.record_no) FILTER (is_text) AS first_non_numeric
+FROM cells h LEFT JOIN judged r USING (upload_id, width, position)
+WHERE h.record_no = 0 GROUP BY upload_id, position, h.text"""
+
+
 def _data_columns(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, ORDER_LINES).drop(ORDER_LINES.key)

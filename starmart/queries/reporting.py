@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starmart.operators import reports, views
+from starmart.operators import cohorts, drilldown, reports, views
 from starmart.queries.sql_fragments import (
     MONTHLY_FIGURES,
     MONTHLY_JOINS,
@@ -167,6 +167,43 @@ SELECT category, 100 * sum(profit) / nullif(sum(sales), 0) AS margin_pct FROM {R
 GROUP BY category ORDER BY margin_pct DESC, category"""
 
 
+def sales_drilldown_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Totals and subtotals at every level of time, product, place and ship mode."""
+    return drilldown.sales_cube(views.sales_lines(read_star(spark, data_dir)))
+
+
+SALES_DRILLDOWN_CUBE_SQL = f"""
+SELECT (3 - bit_count(grouping(year, quarter, month)))::INT AS time_depth,
+       (2 - bit_count(grouping(category, sub_category)))::INT AS product_depth,
+       (2 - bit_count(grouping(region, state)))::INT AS place_depth,
+       (1 - grouping(ship_mode))::INT AS ship_depth,
+       year, quarter, month, category, sub_category, region, state, ship_mode,
+       count(*) AS n_lines, count(*) FILTER (profit < 0) AS loss_lines, sum(sales) AS total_sales,
+       sum(quantity)::BIGINT AS total_quantity, sum(profit) AS total_profit,
+       avg(profit_margin_pct) AS avg_profit_margin
+FROM {SALES_LINES}
+GROUP BY ROLLUP (year, quarter, month), ROLLUP (category, sub_category), ROLLUP (region, state),
+         ROLLUP (ship_mode)
+HAVING count(*) > 0"""
+
+
+def customer_cohorts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many customers return in each month after their first, and what they bring."""
+    return cohorts.retention(views.sales_lines(read_star(spark, data_dir)))
+
+
+CUSTOMER_COHORTS_SQL = f"""
+WITH lines AS (
+    SELECT *, date_trunc('month', min(order_date) OVER (PARTITION BY customer_id))::DATE
+                  AS cohort_month
+    FROM {SALES_LINES} WHERE customer_id IS NOT NULL AND order_date IS NOT NULL),
+sizes AS (SELECT cohort_month, count(DISTINCT customer_id) AS cohort_size FROM lines GROUP BY ALL)
+SELECT cohort_month, date_diff('month', cohort_month, order_date)::INT AS months_since, cohort_size,
+       count(DISTINCT customer_id) AS n_customers, 100 * n_customers / cohort_size AS retention_pct,
+       sum(sales) AS total_sales, sum(profit) AS total_profit
+FROM lines JOIN sizes USING (cohort_month) GROUP BY cohort_month, months_since, cohort_size"""
+
+
 def _star_with_view(spark: SparkSession, data_dir: str, view: str) -> Star:
     """The stored tables, after a view of them has been published in the current database."""
     star, paths = read_star(spark, data_dir), {t: [table_path(data_dir, t)] for t in STAR_TABLES}

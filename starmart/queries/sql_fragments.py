@@ -56,21 +56,23 @@ MODEL_ROWS = f"""(
 
 _CSV_FIELD = """("(?:[^"]|"")*"|[^",][^,]*|)"""
 _DECIMAL = r"'^[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?$'"
-UPLOAD_RECORDS = rf"""(
+UPLOAD_LINES = rf"""(
     WITH texts AS (
         SELECT DISTINCT upload_id,
                [line FOR line IN regexp_split_to_array(csv_data, '\r?\n') IF line <> ''] AS lines
         FROM csv_uploads),
     lines AS (
         SELECT upload_id, generate_subscripts(lines, 1) - 1 AS record_no, unnest(lines) AS line
-        FROM texts),
-    split AS (
-        SELECT upload_id, record_no,
-               CASE WHEN regexp_full_match(line || ',', '({_CSV_FIELD},){{15}}') THEN [
-                   nullif(if(f LIKE '"%', replace(f[2:-2], '""', '"'), f), '')
-                   FOR f IN regexp_extract_all(line || ',', '{_CSV_FIELD},', 1)]
-               END AS fields
-        FROM lines),
+        FROM texts)
+    SELECT upload_id, record_no,
+           CASE WHEN regexp_full_match(line || ',', '({_CSV_FIELD},)+') THEN [
+               nullif(if(f LIKE '"%', replace(f[2:-2], '""', '"'), f), '')
+               FOR f IN regexp_extract_all(line || ',', '{_CSV_FIELD},', 1)]
+           END AS fields
+    FROM lines)"""
+UPLOAD_RECORDS = rf"""(
+    WITH split AS (
+        SELECT * REPLACE (if(len(fields) = 15, fields, NULL) AS fields) FROM {UPLOAD_LINES}),
     bound AS (
         SELECT upload_id, r.record_no, h.fields AS header,
                CASE WHEN NOT coalesce(list_has_all(h.fields, [

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.functions.csv_fields import split_fields, typed_field
+from starmart.functions.csv_fields import split_fields, split_lines, typed_field
 from starmart.operators.cleaning import failed_rule
 from starmart.schema import CSV_HEADERS, ORDER_LINES
 
@@ -21,10 +21,9 @@ def parse_uploads(uploads: DataFrame) -> DataFrame:
 
 def split_records(uploads: DataFrame) -> DataFrame:
     """The non-empty lines after each header, with the ``places`` that it gives the columns."""
-    texts = F.array_remove(F.split("csv_data", r"\r?\n"), "")
     places = F.array(*(F.array_position("header", name) for name in CSV_HEADERS.values()))
     return (
-        uploads.select("upload_id", texts.alias("texts"))
+        uploads.select("upload_id", split_lines(F.col("csv_data")).alias("texts"))
         .withColumn("header", split_fields(F.get("texts", 0), len(CSV_HEADERS)))
         .withColumn("places", places.cast("array<tinyint>"))
         .select("upload_id", "places", F.posexplode("texts").alias("record_no", "text"))
