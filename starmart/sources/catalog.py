@@ -4,6 +4,8 @@ from collections import defaultdict
 from collections.abc import Mapping, Sequence
 from functools import partial
 
+from pyspark.sql import DataFrame, SparkSession
+
 from starmart.operators.lookups import Lookups
 from starmart.operators.views import LINE_VIEW, MONTHLY_VIEW
 from starmart.runtime import concurrently
@@ -75,6 +77,18 @@ def publish_views(
     concurrently(spark, (partial(create, name) for name in names))
 
 
+def view_totals(spark: SparkSession, database: str) -> DataFrame:
+    """The lines, sales and profit that a SQL user finds in each analysis view of ``database``."""
+    return spark.sql(f"""
+        SELECT '{LINE_VIEW}' AS view_name, year, category, region,
+               count(*) AS n_lines, sum(sales) AS total_sales, sum(profit) AS total_profit
+        FROM {_quoted(database)}.{LINE_VIEW} GROUP BY year, category, region
+        UNION ALL
+        SELECT '{MONTHLY_VIEW}', year, category, region,
+               sum(total_orders), sum(total_sales), sum(total_profit)
+        FROM {_quoted(database)}.{MONTHLY_VIEW} GROUP BY year, category, region""")
+
+
 def _has_year(star: Star) -> bool:
     return "year" in star.facts.columns
 

@@ -72,6 +72,16 @@ def write_csv(df: DataFrame, path: str) -> None:
     df.write.options(**WRITE_OPTIONS).csv(path)
 
 
+def read_written_csv(spark: SparkSession, path: str, table: Table) -> DataFrame:
+    """All CSV under ``path`` as Spark's own reader gets it, one task per file.
+
+    That suits the output of ``write_csv``, whose files hold a bounded number of records.
+    """
+    reader = spark.read.options(**_RECORD_OPTIONS, header=True, enforceSchema=False)
+    rows = reader.csv(path, table.schema, multiLine=True, lineSep="\n", recursiveFileLookup=True)
+    return without_nan(rows)
+
+
 def _typed(text: Column, header: str, field: StructField) -> Column:
     """The column in its declared type; text that does not fit fails the job.
 
