@@ -27,10 +27,14 @@ def has_all_inputs() -> Column:
     return reduce(and_, map(F.isnotnull, INPUTS))
 
 
+def profit_label() -> Column:
+    """1 for a line that at least broke even, else 0."""
+    return F.when(F.col("profit") >= 0, 1).otherwise(0).alias(LABEL)
+
+
 def model_rows(lines: DataFrame) -> DataFrame:
-    """The lines that have all inputs, labelled 1 if they at least broke even and else 0."""
-    label = F.when(F.col("profit") >= 0, 1).otherwise(0).alias(LABEL)
-    return lines.dropna(subset=INPUTS).select("row_id", *INPUTS, label)
+    """The lines that have all inputs, with their label."""
+    return lines.dropna(subset=INPUTS).select("row_id", *INPUTS, profit_label())
 
 
 def with_balanced_weight(rows: DataFrame) -> DataFrame:

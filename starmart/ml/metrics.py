@@ -14,16 +14,20 @@ OUTCOMES = {"tn": (0, 0), "fp": (0, 1), "fn": (1, 0), "tp": (1, 1)}
 
 def outcome_counts(predictions: DataFrame, models: Sequence[str]) -> DataFrame:
     """Count (model, is_profit, prediction) rows into one row per model, with its ``accuracy``."""
+    rows = ({"model": name} | count_outcomes(F.col("model") == name) for name in models)
+    return with_accuracy(aggregate_rows(predictions, rows))
+
+
+def count_outcomes(among: Column | bool = True) -> dict[str, Column]:
+    """The aggregates that count each of the ``OUTCOMES``."""
+    return {
+        outcome: F.count_if((F.col(LABEL) == label) & (F.col("prediction") == prediction) & among)
+        for outcome, (label, prediction) in OUTCOMES.items()
+    }
 
-    def counts(model: str) -> dict[str, Column]:
-        own = F.col("model") == model
-        return {
-            outcome: F.count_if(own & (F.col(LABEL) == label) & (F.col("prediction") == prediction))
-            for outcome, (label, prediction) in OUTCOMES.items()
-        }
 
-    counted = aggregate_rows(predictions, ({"model": name} | counts(name) for name in models))
-    return counted.withColumn("accuracy", _ratio(F.col("tn") + F.col("tp"), n_predictions()))
+def with_accuracy(counts: DataFrame) -> DataFrame:
+    return counts.withColumn("accuracy", _ratio(F.col("tn") + F.col("tp"), n_predictions()))
 
 
 def n_predictions() -> Column:

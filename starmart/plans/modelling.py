@@ -7,7 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmart.ml import metrics, scoring
+from starmart.ml import metrics, monitoring, scoring
 from starmart.ml.dataset import Holdout
 from starmart.ml.models import CLASSIFIERS, FOREST, Classifier, fit_and_save, load_model
 from starmart.operators.shaping import union_all
@@ -68,3 +68,8 @@ def train_and_evaluate(
 def score_requests(requests: DataFrame, model_dir: str, name: str = FOREST) -> DataFrame:
     """Answer the requests with a published model."""
     return scoring.answer(load_model(requests.sparkSession, model_dir, name), requests)
+
+
+def monitor_model(lines: DataFrame, model_dir: str, name: str = FOREST) -> DataFrame:
+    """Compare a published model's predictions with the outcomes of an order file, by month."""
+    return monitoring.monthly_outcomes(load_model(lines.sparkSession, model_dir, name), lines)

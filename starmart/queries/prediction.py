@@ -16,7 +16,7 @@ from starmart.operators.views import line_view
 from starmart.plans import modelling
 from starmart.queries.sql_fragments import HAS_INPUTS, MODEL_ROWS
 from starmart.runtime import concurrently, materialize, scratch_folder
-from starmart.schema import REQUESTS
+from starmart.schema import ORDER_LINES, REQUESTS
 from starmart.sources.parquet import read_star, read_table
 
 
@@ -104,6 +104,12 @@ def score_prediction_requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return modelling.score_requests(requests, publish_forest(spark, data_dir))
 
 
+def monitor_profit_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How the saved forest does, month by month, on an order file that it has never seen."""
+    lines = read_table(spark, data_dir, ORDER_LINES)
+    return modelling.monitor_model(lines, publish_forest(spark, data_dir))
+
+
 def discount_what_if(spark: SparkSession, data_dir: str) -> DataFrame:
     """The forest's prediction for each complete request at every allowed discount."""
     holdout = Holdout.of(_lines(spark, data_dir))

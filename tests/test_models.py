@@ -15,7 +15,7 @@ from starmart.ml.trees import Forest
 from starmart.operators.views import line_view
 from starmart.plans import modelling
 from starmart.runtime import SHUFFLE_PARTITIONS, session_settings
-from starmart.schema import REQUESTS
+from starmart.schema import ORDER_LINES, REQUESTS
 from starmart.sources.parquet import read_star, read_table
 from starmart.sources.store import TableStore
 from starmart.streaming import jobs
@@ -199,3 +199,28 @@ def test_twenty_thousand_levels_are_encoded_saved_and_scored(spark, folder):
         answers = modelling.score_requests(requests, folder, name)
         assert column(answers, "scored") == [True, True]
         assert name == "svm" or column(answers, "prediction", "request_id") == [1, 0]
+
+
+def test_the_saved_forest_beats_the_rule_of_thumb_on_new_lines(spark, model_dir, larger_data_dir):
+    new = read_table(spark, larger_data_dir, ORDER_LINES)
+    totals = modelling.monitor_model(new, model_dir).toPandas().sum()
+    rows = new.toPandas().dropna(subset=list(INPUTS))
+    assert totals.n_lines == totals.tn + totals.fp + totals.fn + totals.tp == len(rows)
+    assert totals.n_loss == totals.tn + totals.fp == len(rows) - (rows.profit >= 0).sum()
+    by_rule = ((rows.discount <= 0.3) == (rows.profit >= 0)).mean()
+    assert (totals.tn + totals.tp) / totals.n_lines >= by_rule + 0.02
+
+
+@pytest.mark.parametrize("name", CLASSIFIERS)
+def test_monitoring_counts_outcomes_and_unseen_levels_by_month(spark, model_dir, holdout, name):
+    known = holdout.rows.where("discount = 0 AND is_profit = 1").select(*INPUTS).first().asDict()
+    new = lines_frame(
+        spark,
+        known,
+        known | {"profit": None},
+        known | {"order_date": "someday", "region": "Nowhere", "ship_mode": "Mule"},
+        known | {"order_date": "1/1/2020", "sales": NAN},
+    )
+    months = modelling.monitor_model(new, model_dir, name).collect()
+    assert {row[:5] for row in months} == {(2024, 3, 2, 1, 0), (None, None, 1, 0, 1)}
+    assert [row.accuracy for row in months if row.year] == [0.5]
