@@ -31,6 +31,7 @@ ARGUMENTS = {
     "staged": {"help": "Parquet rows with the columns of the fact table"},
     "requests": {"help": "Parquet rows of planned order lines"},
     "filters": {"help": "Parquet rows of filter_id, years, categories and regions"},
+    "choices": {"help": "the output of 'refresh-dashboard'"},
     "feed": {"help": "the folder in which Parquet files arrive"},
     "warehouse": {"help": "the warehouse folder"},
     "models": {"help": "the model folder"},

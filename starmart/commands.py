@@ -10,24 +10,36 @@ from starmart.errors import InputError
 from starmart.ml.models import FOREST, load_model
 from starmart.ml.scoring import ANSWERS, sweep_discounts
 from starmart.operators import constraints, reports, views
+from starmart.operators.cleaning import with_parsed_date
+from starmart.operators.cohorts import retention
+from starmart.operators.drilldown import sales_cube
+from starmart.operators.history import product_versions
+from starmart.operators.inference import column_types
 from starmart.operators.profile import overview
 from starmart.operators.slices import Selection
 from starmart.plans import incremental, modelling, summary
 from starmart.plans.dashboard import (
     EMPTY_FILTERS,
     export_lines,
-    options_for,
-    panels_for,
+    page_for,
     refresh_panels,
+    screen_requests,
+)
+from starmart.plans.load import (
+    load_star,
+    load_uploaded_lines,
+    read_star_csv,
+    read_star_database,
+    store_star,
 )
-from starmart.plans.load import load_star, load_uploaded_lines, read_star_csv, read_star_database
 from starmart.plans.prepare import prepare_star_files
 from starmart.plans.rebuild import rebuild_warehouse
+from starmart.plans.unload import control_totals, unload_star
 from starmart.schema import FILTERS, ORDER_LINES, REQUESTS, STAGED_FACTS, STAR_TABLES, UPLOADS
 from starmart.sources import catalog
 from starmart.sources.csv_files import read_order_csv, read_unknown_csv
 from starmart.sources.jdbc import Database
-from starmart.sources.parquet import read_parquet
+from starmart.sources.parquet import read_parquet, read_star
 from starmart.sources.store import TableStore
 from starmart.sources.warehouse import Warehouse
 from starmart.streaming import jobs
@@ -39,6 +51,11 @@ def profile(spark: SparkSession, any_csv: str, save: str | None = None) -> None:
     _present(spark, overview(read_unknown_csv(spark, any_csv)), save)
 
 
+def profile_uploads(spark: SparkSession, uploads: str, save: str | None = None) -> None:
+    """Print the type that each column of each uploaded CSV text has by its values."""
+    _present(spark, {"column_types": column_types(read_parquet(spark, uploads, UPLOADS))}, save)
+
+
 def prepare(spark: SparkSession, orders: str, output: str, strict: bool = False) -> None:
     """Profile an order CSV and turn it into five star-schema CSV outputs."""
     outputs = prepare_star_files(spark, orders, output, strict)
@@ -62,6 +79,18 @@ def load(spark: SparkSession, star_csv: str, warehouse: str, database: str | Non
     report(spark, warehouse)
 
 
+def load_tables(
+    spark: SparkSession,
+    tables: str,
+    warehouse: str,
+    database: str | None = None,
+    strict: bool = False,
+) -> None:
+    """Copy five Parquet tables, as they are, into the warehouse and publish its views."""
+    publish = load_star if strict else store_star
+    publish(read_star(spark, tables), warehouse, database)
+
+
 def load_database(spark: SparkSession, warehouse: str, database: str | None = None) -> None:
     """Publish as the warehouse the five tables of the database in spark.starmart.jdbc.*."""
     load_star(read_star_database(spark, Database.from_settings(spark)), warehouse, database)
@@ -108,6 +137,12 @@ def upsert_products(spark: SparkSession, lines: str, warehouse: str, csv: bool =
     _print("changes", changes.groupBy("change").count())
 
 
+def product_history(spark: SparkSession, lines: str, output: str, csv: bool = False) -> None:
+    """Publish every description that each product of an order file has had, with its period."""
+    versions = product_versions(with_parsed_date(_order_lines(spark, lines, csv)))
+    _publish(spark, output, {"product_history": versions})
+
+
 def compact(spark: SparkSession, warehouse: str) -> None:
     """Rewrite the files that loads have piled up into the layout for selective reads."""
     Warehouse(spark, warehouse).compact()
@@ -125,6 +160,18 @@ def report(spark: SparkSession, warehouse: str, save: str | None = None) -> None
     _present(spark, {"reports": entries, "storage": source.storage_sizes()}, save)
 
 
+def drilldown(spark: SparkSession, warehouse: str, output: str) -> None:
+    """Publish totals and subtotals at every level of time, product, place and ship mode."""
+    lines = views.sales_lines(Warehouse(spark, warehouse).star())
+    _publish(spark, output, {"sales_cube": sales_cube(lines)})
+
+
+def cohorts(spark: SparkSession, warehouse: str, save: str | None = None) -> None:
+    """Print how many customers return in each month after their first, and what they bring."""
+    months = retention(views.sales_lines(Warehouse(spark, warehouse).star()))
+    _present(spark, {"cohorts": months.orderBy("cohort_month", "months_since")}, save)
+
+
 def summarize(spark: SparkSession, warehouse: str, output: str) -> None:
     """Store the monthly summary of the warehouse, for late facts to be merged into."""
     summary.store_summary(Warehouse(spark, warehouse).star(), output)
@@ -147,19 +194,25 @@ def dashboard(
 ) -> None:
     """Print every dashboard panel for one choice of filters, and the options of its forms."""
     star, selection = Warehouse(spark, warehouse).star(), Selection(years, categories, regions)
-    if (panels := panels_for(star, selection)) is None:
+    if (page := page_for(star, selection)) is None:
         print("No line matches these filters.")
     else:
-        _present(spark, {"panels": panels, **options_for(star, selection)}, save)
+        _present(spark, page, save)
 
 
 def refresh_dashboard(spark: SparkSession, warehouse: str, filters: str, output: str) -> None:
-    """Publish every dashboard panel for every saved filter."""
+    """Publish the filter options, and the panels and form choices of every saved filter."""
     saved = read_parquet(spark, filters, FILTERS)
     store = refresh_panels(Warehouse(spark, warehouse).star(), saved, output)
     _print("filters that match no line", store.read(EMPTY_FILTERS))
 
 
+def screen(spark: SparkSession, choices: str, requests: str, output: str) -> None:
+    """Tell for each planned line whether the form of each saved filter accepts it."""
+    verdicts = screen_requests(read_parquet(spark, requests, REQUESTS), choices)
+    _publish(spark, output, {"verdicts": verdicts})
+
+
 def export(
     spark: SparkSession,
     warehouse: str,
@@ -172,6 +225,12 @@ def export(
     export_lines(Warehouse(spark, warehouse).star(), Selection(years, categories, regions), output)
 
 
+def unload(spark: SparkSession, warehouse: str, output: str) -> None:
+    """Write the five tables as CSV at fixed paths and print control totals of what they hold."""
+    unload_star(Warehouse(spark, warehouse).star(), output)
+    _print("control totals", control_totals(spark, output))
+
+
 def publish_views(spark: SparkSession, warehouse: str, database: str) -> None:
     """Add permanent SQL views of all tables and analyses, which follow every later load."""
     Warehouse(spark, warehouse).publish_with_views(database, catalog.ALL_VIEWS)
@@ -204,6 +263,19 @@ def what_if(spark: SparkSession, models: str, requests: str, output: str) -> Non
     _publish(spark, output, {"what_if": swept})
 
 
+def monitor(
+    spark: SparkSession,
+    models: str,
+    lines: str,
+    csv: bool = False,
+    model: str = FOREST,
+    save: str | None = None,
+) -> None:
+    """Print how well a published model predicts the outcomes of an order file, month by month."""
+    months = modelling.monitor_model(_order_lines(spark, lines, csv), models, model)
+    _present(spark, {"monthly_outcomes": months.orderBy("year", "month")}, save)
+
+
 def stream_uploads(
     spark: SparkSession, feed: str, output: str, interval: str | None = None
 ) -> None:
@@ -256,10 +328,12 @@ def show(spark: SparkSession, output: str, table: str | None = None, rows: int =
 
 ALL = (
     profile,
+    profile_uploads,
     prepare,
     create,
     attach,
     load,
+    load_tables,
     load_database,
     load_uploads,
     rebuild,
@@ -268,19 +342,25 @@ ALL = (
     append_facts,
     upsert_facts,
     upsert_products,
+    product_history,
     compact,
     check,
     report,
+    drilldown,
+    cohorts,
     summarize,
     merge_summary,
     dashboard,
     refresh_dashboard,
+    screen,
     export,
+    unload,
     publish_views,
     copy_to_database,
     train,
     score,
     what_if,
+    monitor,
     stream_uploads,
     stream_summary,
     stream_slices,

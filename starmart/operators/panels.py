@@ -13,6 +13,8 @@ from starmart.operators import reports, slices, totals
 from starmart.operators.shaping import aggregate_grains, at_grain, union_all
 from starmart.runtime import materialize
 
+FORM_OPTIONS = "form_options"
+SUBCATEGORIES = "subcategories"
 # The inputs of a prediction for which the form offers the values found in the slice.
 FORM_FIELDS = ("category", "ship_mode", "region")
 HEADLINES = (
@@ -94,19 +96,27 @@ def subcategories(sliced: DataFrame) -> DataFrame:
     return categorized.select("filter_id", "category", "sub_category").distinct()
 
 
-def all_panels(lines: DataFrame, filters: DataFrame) -> DataFrame:
-    """Every chart of every filter as (filter_id, panel, label, detail, discount, value).
-
-    All panels derive from one stored pass over the lines, so they show the same state.
-    """
+def stored_slices(lines: DataFrame, filters: DataFrame) -> DataFrame:
+    """The totals behind all charts and forms. They stem from one pass, so all show one state."""
     grains = {
         "month": slices.cell_keys("month"),
         "city": slices.cell_keys("city", "state"),
         "discount": slices.cell_keys("discount"),
+        "form": slices.cell_keys("sub_category", *FORM_FIELDS),
     }
     cells = aggregate_grains(lines, grains, totals.line_totals())
-    sliced = materialize(slices.match_filters(cells, filters).drop("categories", "regions"))
-    months, cities, discounts = (at_grain(sliced, grain) for grain in grains)
+    return materialize(slices.match_filters(cells, filters).drop("categories", "regions"))
+
+
+def form_choices(stored: DataFrame) -> dict[str, DataFrame]:
+    """What each filter's prediction form offers, by name, from ``stored_slices``."""
+    sliced = at_grain(stored, "form")
+    return {FORM_OPTIONS: form_options(sliced), SUBCATEGORIES: subcategories(sliced)}
+
+
+def all_panels(stored: DataFrame) -> DataFrame:
+    """Every chart of ``stored_slices`` as (filter_id, panel, label, detail, discount, value)."""
+    months, cities, discounts = (at_grain(stored, name) for name in ("month", "city", "discount"))
     figures = headlines(months).unpivot("filter_id", list(HEADLINES), "figure", "amount")
     categories = by_category(months)
     trend = monthly_trend(months).withColumns(

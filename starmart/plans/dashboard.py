@@ -1,12 +1,13 @@
-"""The data behind the sales dashboard: its panels and its CSV export."""
+"""The data behind the sales dashboard: its panels, its forms and its CSV export."""
 
 import logging
+from functools import partial
 
 from pyspark.sql import DataFrame
 
-from starmart.operators import panels, reports, slices, views
+from starmart.operators import panels, reports, screening, slices, views
 from starmart.operators.slices import Selection
-from starmart.runtime import materialize, releasing_scratch
+from starmart.runtime import concurrently, releasing_scratch
 from starmart.schema import Star
 from starmart.sources.csv_outputs import CsvOutputs
 from starmart.sources.store import TableStore
@@ -15,36 +16,57 @@ log = logging.getLogger(__name__)
 
 PANELS = "panels"
 EMPTY_FILTERS = "empty_filters"
+FILTER_OPTIONS = "filter_options"
 EXPORTED_LINES = "sales_data"
 
 
 @releasing_scratch()
 def refresh_panels(star: Star, filters: DataFrame, output_dir: str) -> TableStore:
-    """Publish the panels of all saved filters, and the filters that match no line."""
+    """Publish the whole dashboard in one step.
+
+    That is the values on offer as filters, the panels and form choices of all saved filters, and
+    the filters that match no line.
+    """
     store = TableStore(filters.sparkSession, output_dir)
-    store.replace(PANELS, panels.all_panels(views.sales_lines(star), filters))
-    store.replace(EMPTY_FILTERS, filters.join(store.read(PANELS), "filter_id", "left_anti"))
+
+    def write_slices() -> None:
+        stored = panels.stored_slices(views.sales_lines(star), filters)
+        tables = {
+            PANELS: panels.all_panels(stored),
+            EMPTY_FILTERS: filters.join(stored, "filter_id", "left_anti"),
+            **panels.form_choices(stored),
+        }
+        concurrently(store.spark, (partial(store.replace, *table) for table in tables.items()))
+
+    def write_filter_options() -> None:
+        store.replace(FILTER_OPTIONS, slices.filter_options(star))
+
+    concurrently(store.spark, [write_slices, write_filter_options])
     store.publish()
     log.info("published the dashboard in %s", store.root)
     return store
 
 
-def panels_for(star: Star, selection: Selection) -> DataFrame | None:
-    """The panels of one selection, or None if it matches no line. Only its lines are read."""
-    lines = views.sales_lines(selection.narrow(star))
-    entries = materialize(panels.all_panels(lines, selection.as_filter(lines.sparkSession)))
-    return None if entries.isEmpty() else reports.in_reading_order(entries.drop("filter_id"))
+def screen_requests(requests: DataFrame, dashboard_dir: str) -> DataFrame:
+    """Tell for each request whether the published form of each saved filter accepts it."""
+    store = TableStore(requests.sparkSession, dashboard_dir)
+    choices = map(store.read, (panels.FORM_OPTIONS, panels.SUBCATEGORIES))
+    return screening.verdicts(requests, *choices)
+
 
+def page_for(star: Star, selection: Selection) -> dict[str, DataFrame] | None:
+    """The panels and choices of one selection by name, or None if it matches no line.
 
-def options_for(star: Star, selection: Selection) -> dict[str, DataFrame]:
-    """What the filters offer, and what the prediction form offers within one selection."""
+    Only the selected lines are read.
+    """
     lines = views.sales_lines(selection.narrow(star))
-    chosen = selection.as_filter(lines.sparkSession)
-    sliced = materialize(slices.sliced_totals(lines, chosen, "sub_category", *panels.FORM_FIELDS))
+    stored = panels.stored_slices(lines, selection.as_filter(lines.sparkSession))
+    if stored.isEmpty():
+        return None
     return {
-        "filter_options": slices.filter_options(star),
-        "form_options": panels.form_options(sliced).drop("filter_id"),
-        "subcategories": panels.subcategories(sliced).drop("filter_id"),
+        PANELS: reports.in_reading_order(panels.all_panels(stored).drop("filter_id")),
+        FILTER_OPTIONS: slices.filter_options(star),
+        **{name: df.drop("filter_id") for name, df in panels.form_choices(stored).items()},
     }
 
 

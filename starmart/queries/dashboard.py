@@ -6,10 +6,11 @@ from pyspark.sql import functions as F
 from starmart.operators import panels, slices, views
 from starmart.operators.shaping import ascending, highest_first
 from starmart.plans import dashboard
-from starmart.queries.sql_fragments import IN_SLICE, SALES_LINES
+from starmart.queries.sql_fragments import HAS_INPUTS, IN_SLICE, SALES_LINES
 from starmart.runtime import scratch_folder
-from starmart.schema import FILTERS
+from starmart.schema import FILTERS, REQUESTS
 from starmart.sources.parquet import read_star, read_table
+from starmart.sources.store import TableStore
 
 DEFAULT_EXPORT = slices.Selection(years=(2022, 2023), categories=("Homeware", "Trinkets"))
 
@@ -161,9 +162,7 @@ SELECT DISTINCT filter_id, category, sub_category FROM {_SLICES} WHERE category
 
 def refresh_dashboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every panel of every filter, computed from one pass over the warehouse."""
-    star, filters = read_star(spark, data_dir), read_table(spark, data_dir, FILTERS)
-    published = dashboard.refresh_panels(star, filters, scratch_folder(spark, "dashboard"))
-    return published.read(dashboard.PANELS)
+    return _published(spark, data_dir).read(dashboard.PANELS)
 
 
 REFRESH_DASHBOARD_SQL = f"""
@@ -192,6 +191,30 @@ UNION ALL SELECT filter_id, 'profit_by_discount', NULL, NULL, discount, avg(prof
           FROM lines GROUP BY filter_id, discount"""
 
 
+def screen_prediction_requests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether the form that the dashboard publishes for each filter accepts each request."""
+    requests = read_table(spark, data_dir, REQUESTS)
+    return dashboard.screen_requests(requests, _published(spark, data_dir).root)
+
+
+SCREEN_PREDICTION_REQUESTS_SQL = f"""
+WITH forms AS (
+    SELECT filter_id, list(DISTINCT category) AS categories, list(DISTINCT ship_mode) AS ship_modes,
+           list(DISTINCT [category, sub_category]) AS pairs, list(DISTINCT region) AS regions
+    FROM {_SLICES} GROUP BY filter_id)
+SELECT filter_id, request_id,
+       CASE WHEN NOT coalesce({HAS_INPUTS}, false) THEN 'incomplete'
+            WHEN list_min([abs(discount - n / 20) FOR n IN range(19)]) > 1e-9 THEN 'discount'
+            WHEN quantity NOT BETWEEN 1 AND 20 THEN 'quantity'
+            WHEN sales < 1 THEN 'sales'
+            WHEN NOT list_contains(categories, category) THEN 'category'
+            WHEN NOT list_contains(pairs, [category, sub_category]) THEN 'sub_category'
+            WHEN NOT list_contains(ship_modes, ship_mode) THEN 'ship_mode'
+            WHEN NOT list_contains(regions, region) THEN 'region'
+            ELSE 'accepted' END AS verdict
+FROM forms, (SELECT DISTINCT * FROM prediction_requests)"""
+
+
 def export_filtered_lines(
     spark: SparkSession, data_dir: str, selection: slices.Selection = DEFAULT_EXPORT
 ) -> DataFrame:
@@ -209,6 +232,11 @@ SELECT nullif(COLUMNS('^(row_id|customer_id|order_id|ship_mode|product_id|.*cate
 FROM {SALES_LINES} WHERE year IN (2022, 2023) AND category IN ('Homeware', 'Trinkets')"""
 
 
+def _published(spark: SparkSession, data_dir: str) -> TableStore:
+    star, filters = read_star(spark, data_dir), read_table(spark, data_dir, FILTERS)
+    return dashboard.refresh_panels(star, filters, scratch_folder(spark, "dashboard"))
+
+
 def _sliced(spark: SparkSession, data_dir: str, *by: str) -> DataFrame:
     lines = views.sales_lines(read_star(spark, data_dir))
     return slices.sliced_totals(lines, read_table(spark, data_dir, FILTERS), *by)

@@ -2,11 +2,21 @@ import pytest
 
 from starmart import cli, commands
 from starmart.plans.dashboard import EXPORTED_LINES
-from starmart.schema import FACTS, REQUESTS
+from starmart.schema import FACTS, FILTERS, ORDER_LINES, REQUESTS, UPLOADS
 from starmart.sources.store import TableStore
 from tests.building import HEADER, column, fact, line, record, write_rows, write_star
 
 
+@pytest.fixture
+def run(tmp_path):
+    """Run a command on paths inside the test's folder and return its exit status."""
+
+    def run_command(command, *paths, options=()):
+        return cli.main([command, *(str(tmp_path / path) for path in paths), *options])
+
+    return run_command
+
+
 @pytest.mark.parametrize("command", commands.ALL, ids=lambda command: command.__name__)
 def test_every_command_explains_itself(command, capsys):
     with pytest.raises(SystemExit, match="0"):
@@ -39,10 +49,7 @@ def test_commands_work_on_one_warehouse_and_signal_failure(spark, tmp_path, fold
     assert f"{warehouse}/{FACTS.name}/" in capsys.readouterr().out
 
 
-def test_an_order_file_goes_all_the_way_to_reports_and_answers(spark, tmp_path, capsys):
-    def run(command, *paths, options=()):
-        return cli.main([command, *(str(tmp_path / path) for path in paths), *options])
-
+def test_an_order_file_goes_all_the_way_to_reports_and_answers(spark, run, tmp_path, capsys):
     records = (
         record(product_id=f"P{n}", category=f"Kind {n}", discount=n % 2 / 2, profit=1 - n % 2 * 2)
         for n in range(240)
@@ -66,3 +73,42 @@ def test_an_order_file_goes_all_the_way_to_reports_and_answers(spark, tmp_path,
     assert run("score", "models", "requests.parquet", "answers") == 0
     answers = TableStore(spark, str(tmp_path / "answers")).read("answers")
     assert column(answers, "verdict", "request_id") == ["PROFITABLE", "LOSS"]
+    assert run("monitor", "models", "orders.csv", options=["--csv"]) == 0
+    assert "\n2024|3|240|120|0|120|0|0|120|1.0\n" in capsys.readouterr().out
+
+
+def test_stored_tables_are_published_analysed_and_unloaded(spark, run, tmp_path, capsys):
+    def published(output, name):
+        return TableStore(spark, str(tmp_path / output)).read(name)
+
+    write_star(tmp_path / "tables", fact("R1"), fact("R2", product_id="unknown"))
+    write_rows(tmp_path / "staged.parquet", FACTS, [fact("R1", sales=7.0)])
+    assert run("load-tables", "tables", "warehouse", options=["--strict"]) == cli.REFUSED
+    assert run("load-tables", "tables", "warehouse", options=["--database", "stored"]) == 0
+    assert run("upsert-facts", "staged.parquet", "warehouse") == 0
+    assert column(spark.newSession().table("stored.v_monthly_summary"), "total_sales") == [7.0]
+
+    assert run("cohorts", "warehouse") == run("unload", "warehouse", "csv") == 0
+    printed = capsys.readouterr().out
+    assert "\n2024-03-01|0|1|1|100.0|7.0|10.0\n" in printed
+    assert "\nfact_sales|row_id|2|2|2|4\n" in printed
+    assert run("drilldown", "warehouse", "cube") == 0
+    assert published("cube", "sales_cube").count() == 72
+
+    write_rows(tmp_path / "filters.parquet", FILTERS, [(1, [2024])])
+    write_rows(tmp_path / "requests.parquet", REQUESTS, [line(0, request_id=1, region="South")])
+    assert run("refresh-dashboard", "warehouse", "filters.parquet", "dashboard") == 0
+    assert run("screen", "dashboard", "requests.parquet", "screened") == 0
+    assert column(published("screened", "verdicts"), "verdict") == ["region"]
+
+
+def test_raw_inputs_are_analysed_without_a_warehouse(spark, run, tmp_path, capsys):
+    write_rows(tmp_path / "uploads.parquet", UPLOADS, [{"upload_id": 1, "csv_data": "n\n1\ntwo"}])
+    assert run("profile-uploads", "uploads.parquet") == 0
+    assert "\n1|1|n|string|2|0|1|two\n" in capsys.readouterr().out
+
+    renamed = line(2, order_date="3/5/2024", category="Headwear")
+    write_rows(tmp_path / "lines.parquet", ORDER_LINES, [line(1), renamed])
+    assert run("product-history", "lines.parquet", "history") == 0
+    versions = TableStore(spark, str(tmp_path / "history")).read("product_history")
+    assert column(versions, "category", "version") == ["Hats", "Headwear"]

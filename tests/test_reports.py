@@ -98,7 +98,7 @@ def test_years_are_offered_in_numeric_order_with_null_last(spark, star):
 
 
 def test_one_selection_gets_all_panels_or_none(star):
-    shown = dashboard.panels_for(star, Selection(regions=["North"])).collect()
+    shown = dashboard.page_for(star, Selection(regions=["North"]))[dashboard.PANELS].collect()
     assert len({row.panel for row in shown}) == 8
     assert {row.label: row.value for row in shown if row.panel == "kpi"} == {
         "total_sales": 1050,
@@ -110,7 +110,7 @@ def test_one_selection_gets_all_panels_or_none(star):
     }
     months = [row.detail for row in shown if row.panel == "monthly_sales"]
     assert months == [str(month) for month in range(1, 13)]
-    assert dashboard.panels_for(star, Selection(years=[1999])) is None
+    assert dashboard.page_for(star, Selection(years=[1999])) is None
 
 
 def test_a_refresh_reports_the_filters_that_match_nothing(spark, star, folder):
