@@ -7,12 +7,12 @@ from functools import partial
 import pytest
 from pyspark.sql import functions as F
 
-from starmart.operators import conflicts, reports, staging, star, views
+from starmart.operators import conflicts, panels, reports, screening, staging, star, views
 from starmart.operators.cleaning import with_parsed_date
 from starmart.operators.lookups import Lookups
 from starmart.operators.slices import Selection
 from starmart.runtime import SHUFFLE_PARTITIONS, materialize, session_settings
-from starmart.schema import ORDER_LINES, STAGED_FACTS
+from starmart.schema import ORDER_LINES, REQUESTS, STAGED_FACTS
 from starmart.sources.parquet import read_star, read_table
 from starmart.sources.warehouse import Warehouse
 from tests.comparing import AS_IF_LARGE, assert_rows, plan_of
@@ -89,6 +89,13 @@ def test_a_hot_place_is_spread_over_all_tasks(spark, sample, lines):
     assert as_if_large(spark, lambda: keyed(sample.dates, sample.locations)) < 0.2
 
 
+def test_equal_requests_under_one_filter_are_spread_over_all_tasks(spark, sample, larger_data_dir):
+    requests = with_copies(read_table(spark, larger_data_dir, REQUESTS), "request_id")
+    stored = panels.stored_slices(views.sales_lines(sample), Selection().as_filter(spark))
+    choices = panels.form_choices(stored).values()
+    assert as_if_large(spark, lambda: screening.verdicts(requests, *choices)) < 0.2
+
+
 def test_salting_changes_no_report(spark, hot, lines):
     as_if_large(spark, lambda: reports.order_profitability(hot))
     as_if_large(spark, lambda: reports.standard_reports(hot))
