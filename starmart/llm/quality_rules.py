@@ -1,13 +1,13 @@
 """Quality rules: measures of each text, and removal of lines that a host repeats across documents.
 
-Everything here is built-in Spark SQL. Only hashes are shuffled to count the lines; each document
-then meets its host's set of frequent lines and is judged in place.
+Everything here is built-in Spark SQL. Only hashes are shuffled to count and match the lines; each
+document is measured in place and then meets the positions of its own boilerplate.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmart.llm.columns import (
@@ -25,19 +25,20 @@ from starmart.runtime import materialize
 WORD = r"[^\x20\x09-\x0D]+"
 REPEAT_WINDOW = 5
 LOW_HALF = 2**32 - 1
+TEXT_KEY = ["host_hash", "text_hash"]
+LINE_KEY = ["host_hash", "line"]
 
 
 @dataclass(frozen=True)
 class QualityLimits:
     """When a line is boilerplate, and when a document is rejected.
 
-    A line goes if over ``line_documents`` documents of a host have it, and also over
-    ``line_share`` of them. A document goes if it has, or is left with, under ``min_words`` words,
-    or if too many of its words are repeats or boilerplate.
+    A line goes if over ``line_documents`` documents of a host have it, however large the host is.
+    A document goes if it has, or is left with, under ``min_words`` words, or if too many of its
+    words are repeats or boilerplate.
     """
 
     line_documents: int = 4
-    line_share: float = 0.01
     min_words: int = 10
     max_repeat_percent: int = 20
     max_removed_percent: int = 75
@@ -55,7 +56,7 @@ def judge_quality(
     A null text is empty and so rejected. Null is a host of its own. Repeated rows are judged alike,
     other columns are ignored and an empty table gives no rows.
     """
-    return _judged(docs, limits, host).select("row.doc_id", "*").drop("row")
+    return _judged(docs, limits, host).drop("row")
 
 
 def keep_quality(
@@ -69,71 +70,177 @@ def keep_quality(
 def boilerplate_lines(
     docs: DataFrame, limits: QualityLimits = QualityLimits(), host: str = "source"
 ) -> DataFrame:
-    """Per ``host_hash``, the hashes of its lines above the limits, as the array ``boilerplate``.
+    """Per ``host_hash`` and ``text_hash``, the ``boilerplate`` positions and ``n_removed_words``.
 
-    Equal texts count as one document, so that a much-copied page survives until deduplication
-    keeps one. A host's array is at most its mean number of lines divided by ``line_share``.
+    A much-copied page survives until deduplication: equal texts count as one document, and of near
+    copies that would deplete each other, the one with the smallest id keeps the lines they share.
     """
-    # The null hash joins every document, so its count is the number of documents of the host.
-    hashes = F.array_append(F.transform(_lines(), _line_hash), F.lit(None).cast("long"))
-    hashed = computed_once(host_hash=F.xxhash64(host), text_hash=F.xxhash64("text"), lines=hashes)
-    counts = materialize(
-        docs.select(hashed)
-        .select("host_hash", "text_hash", F.explode("lines").alias("line"))
-        .groupBy("host_hash", "line")
-        .agg(F.count_distinct("text_hash").alias("n_documents"))
-        .where(F.col("n_documents") > limits.line_documents)
+    texts = docs.select("doc_id", "text", *_text_key(host))
+    frequent = _frequent_lines(texts, limits)
+    spared = _spared_lines(texts, frequent, limits)
+    return materialize(
+        frequent.join(spared, [*TEXT_KEY, "line"], "left_anti")
+        .groupBy(*TEXT_KEY)
+        .agg(
+            F.flatten(F.collect_list("positions")).alias("boilerplate"),
+            F.sum("line_words").alias("n_removed_words"),
+        )
+    )
+
+
+def _frequent_lines(texts: DataFrame, limits: QualityLimits) -> DataFrame:
+    """Per distinct text and frequent line in it: its ``positions``, and the ``line_words`` there.
+
+    ``n_words`` and ``n_frequent`` count the words of the whole text and of all its frequent lines.
+    """
+
+    def described(line: Column) -> Column:
+        line_words = F.regexp_count(line, F.lit(WORD))
+        return F.struct(_line_hash(line).alias("line"), line_words.alias("line_words"))
+
+    hashed = materialize(
+        texts.select(*TEXT_KEY, computed_once(lines=F.transform(_lines(), described)))
+        .distinct()
+        .withColumn("n_words", F.aggregate("lines.line_words", F.lit(0), lambda a, b: a + b))
+    )
+    over_limit = materialize(
+        hashed.select("host_hash", F.explode(F.array_distinct("lines.line")).alias("line"))
+        .dropna(subset="line")
+        .groupBy(*LINE_KEY)
+        .count()
+        .where(F.col("count") > limits.line_documents)
+        .select(*LINE_KEY)
     )
-    lines, n_documents = counts.dropna(subset="line"), F.col("n_documents")
-    hosts = counts.where(F.isnull("line")).select("host_hash", n_documents.alias("n_of_host"))
+    lines = (
+        hashed.select(*TEXT_KEY, "n_words", F.posexplode("lines").alias("position", "described"))
+        .select(*TEXT_KEY, "n_words", "position", "described.*")
+        .dropna(subset="line")
+    )
+    return materialize(
+        Lookups(lines, "text_hash")
+        .join(lines, over_limit, *LINE_KEY, how="left_semi")
+        .groupBy(*TEXT_KEY, "n_words", "line")
+        .agg(F.collect_list("position").alias("positions"), F.sum("line_words").alias("line_words"))
+        .withColumn("n_frequent", _words_per_text())
+    )
+
+
+def _spared_lines(texts: DataFrame, frequent: DataFrame, limits: QualityLimits) -> DataFrame:
+    """The lines that one text keeps for its group of near copies. No line stays in two texts.
+
+    A line falls to the text with the smallest id that it can save. A later member of the group
+    gets only lines that the first one lacks, and keeps them if they make a document by themselves.
+    """
+    copied = _copied_lines(frequent, limits)
+    members = materialize(copied.select(*TEXT_KEY).distinct())
+    words, n_words, n_spared = map(F.col, ("words", "n_words", "n_spared"))
+    eligible = (
+        Lookups(texts, "doc_id")
+        .join(texts, members, *TEXT_KEY, how="left_semi")
+        .select(*TEXT_KEY, "doc_id", computed_once(words=matches(whole_text(), WORD)))
+        .where(~_base_failed(F.size(words), _count_repeat_words(words), limits))
+        .groupBy(*TEXT_KEY)
+        .agg(F.min("doc_id").alias("doc_id"))
+    )
+    lacks_id = F.isnull("doc_id").alias("lacks_id")
+    ranked = F.struct(lacks_id, "doc_id", "text_hash", "n_words", "n_copied", "line_words")
     return materialize(
-        Lookups(lines, "line")
-        .join(lines, hosts, "host_hash")
-        .where(n_documents > limits.line_share * F.col("n_of_host"))
-        .groupBy("host_hash")
-        .agg(F.collect_list("line").alias("boilerplate"))
+        copied.join(eligible, TEXT_KEY)
+        .groupBy(*LINE_KEY)
+        .agg(F.min(ranked).alias("first"))
+        .select(*LINE_KEY, "first.*")
+        .withColumn("n_spared", _words_per_text())
+        .where((n_spared == F.col("n_copied")) | ~_depleted(n_words, n_words - n_spared, limits))
+        .select(*TEXT_KEY, "line")
+    )
+
+
+def _copied_lines(frequent: DataFrame, limits: QualityLimits) -> DataFrame:
+    """The lines that only near copies make frequent, in the depleted texts that they can save.
+
+    A text that is mostly frequent lines counts as a near copy, and all those with a line as one
+    document. ``n_copied`` counts a text's words in the lines that are then within the limit.
+    """
+    n_words, n_frequent, n_copied = map(F.col, ("n_words", "n_frequent", "n_copied"))
+    within_limit = materialize(
+        frequent.groupBy(*LINE_KEY)
+        .agg((F.count_if(n_frequent * 2 <= n_words) + 1).alias("n_documents"))
+        .where(F.col("n_documents") <= limits.line_documents)
+        .select(*LINE_KEY)
+    )
+    depleted = frequent.where(_depleted(n_words, n_frequent, limits)).drop("positions")
+    return materialize(
+        Lookups(depleted, "text_hash")
+        .join(depleted, within_limit, *LINE_KEY, how="left_semi")
+        .withColumn("n_copied", _words_per_text())
+        .where(~_depleted(n_words, n_frequent - n_copied, limits))
     )
 
 
 def _judged(docs: DataFrame, limits: QualityLimits, host: str) -> DataFrame:
-    hosted = docs.select(whole_row(), "doc_id", F.xxhash64(host).alias("host_hash"))
+    """Measures come before the join, so that texts pass through it only if they are asked for."""
+    hosted = docs.select(whole_row(), "doc_id", *_text_key(host))
+    measures = _measures()
+    measured = (
+        hosted.withColumn("text", F.col("row.text"))
+        .select(*hosted.columns, computed_once(words=matches(whole_text(), WORD), lines=_lines()))
+        .select(*hosted.columns, computed_once(**measures))
+    )
     boilerplate = boilerplate_lines(docs, limits, host)
-    joined = Lookups(hosted, "doc_id").join(hosted, boilerplate, "host_hash", how="left")
-    text, words, lines, clean = F.col("row.text"), F.col("words"), F.col("lines"), F.col("clean")
-    split = joined.withColumn("text", text).select(
+    joined = Lookups(hosted, "doc_id").join(measured, boilerplate, *TEXT_KEY, how="left")
+    cleaned = joined.withColumn("text", F.col("row.text")).select(
         "row",
-        computed_once(
-            words=matches(whole_text(), WORD),
-            lines=_lines(),
-            clean=let(_lines(), lambda lines: _without(lines, F.col("boilerplate"))),
-        ),
+        "doc_id",
+        *measures,
+        F.coalesce(F.array_size("boilerplate"), F.lit(0)).cast("long").alias("n_removed_lines"),
+        F.coalesce("n_removed_words", F.lit(0)).alias("n_removed_words"),
+        _text_without(F.col("boilerplate")).alias("text"),
     )
+    return _with_verdict(cleaned, limits)
+
+
+def _measures() -> dict[str, Column]:
+    text, words, lines = F.col("row.text"), F.col("words"), F.col("lines")
     worded_lines = F.filter(lines, lambda line: line.rlike(WORD))
-    clean_text = F.array_join(clean, "\n")
-    n_removed_lines = F.size(lines) - F.size(clean)
-    n_removed_words = F.size(words) - F.regexp_count(clean_text, F.lit(WORD))
     counts = {
         "n_words": F.size(words),
         "word_chars": F.length(F.concat_ws("", words)),
         "n_symbols": F.coalesce(F.regexp_count(text, F.lit("[#*$%&|<>]")), F.lit(0)),
         "n_dup_lines": let(worded_lines, _count_copies),
         "n_repeat_words": _count_repeat_words(words),
-        "n_removed_lines": n_removed_lines,
-        "n_removed_words": F.when(n_removed_lines > 0, n_removed_words).otherwise(0),
     }
-    counts = {name: count.cast("long") for name, count in counts.items()}
-    return _with_verdict(split.select("row", computed_once(**counts, text=clean_text)), limits)
+    return {name: count.cast("long") for name, count in counts.items()}
 
 
 def _with_verdict(measured: DataFrame, limits: QualityLimits) -> DataFrame:
     n_words, n_repeated, n_removed = map(F.col, ("n_words", "n_repeat_words", "n_removed_words"))
-    repetitive = 100 * n_repeated > limits.max_repeat_percent * n_words
-    base_failed = (n_words < limits.min_words) | repetitive
-    mostly_removed = 100 * n_removed > limits.max_removed_percent * n_words
-    depleted = (n_words - n_removed < limits.min_words) | mostly_removed
+    base_failed = _base_failed(n_words, n_repeated, limits)
+    depleted = _depleted(n_words, n_removed, limits)
     return measured.withColumns({"base_failed": base_failed, "kept": ~(base_failed | depleted)})
 
 
+def _base_failed(n_words: Column, n_repeated: Column, limits: QualityLimits) -> Column:
+    repetitive = _over_percent(n_repeated, n_words, limits.max_repeat_percent)
+    return (n_words < limits.min_words) | repetitive
+
+
+def _depleted(n_words: Column, n_removed: Column, limits: QualityLimits) -> Column:
+    mostly_removed = _over_percent(n_removed, n_words, limits.max_removed_percent)
+    return (n_words - n_removed < limits.min_words) | mostly_removed
+
+
+def _over_percent(part: Column, whole: Column, percent: int) -> Column:
+    return 100 * part.cast("long") > percent * whole.cast("long")
+
+
+def _text_key(host: str) -> list[Column]:
+    return [F.xxhash64(host).alias("host_hash"), F.xxhash64(whole_text()).alias("text_hash")]
+
+
+def _words_per_text() -> Column:
+    return F.sum("line_words").over(Window.partitionBy(*TEXT_KEY))
+
+
 def _lines() -> Column:
     return F.split(whole_text(), "\n")
 
@@ -145,17 +252,12 @@ def _line_hash(line: Column) -> Column:
     return let(hashed, lambda value: F.when(value != F.xxhash64(F.lit("")), value))
 
 
-def _without(lines: Column, boilerplate: Column) -> Column:
-    def drop_found(hashes: Column) -> Column:
-        return let(
-            F.array_intersect(boilerplate, hashes),
-            lambda found: F.filter(
-                lines, lambda _, at: ~F.array_contains(found, hashes[at]).eqNullSafe(True)
-            ),
-        )
+def _text_without(boilerplate: Column) -> Column:
+    def remaining(lines: Column) -> Column:
+        others = F.array_except(positions(F.size(lines)), boilerplate)
+        return F.array_join(F.transform(others, lambda at: lines[at]), "\n")
 
-    cleaned = let(F.transform(lines, _line_hash), drop_found)
-    return F.when(boilerplate.isNull(), lines).otherwise(cleaned)
+    return F.when(boilerplate.isNull(), whole_text()).otherwise(let(_lines(), remaining))
 
 
 def _count_copies(values: Column) -> Column:

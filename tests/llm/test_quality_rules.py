@@ -59,6 +59,36 @@ def test_a_hosts_frequent_lines_go_and_so_do_depleted_documents(spark, settings,
         assert_rows(kept, documents(spark, cleaned + elsewhere + copies).collect())
 
 
+@pytest.mark.parametrize("settings", [{}, AS_IF_LARGE], ids=["broadcast", "shuffled"])
+def test_a_large_host_loses_its_rarer_frequent_lines_too(spark, settings):
+    menu, passage, quote = prose("menu", 5), prose("passage", 50), prose("quote", 20)
+    own = {n: prose(n) for n in range(3000)} | {n: f"{prose(n)}\n{quote}" for n in range(4)}
+    extra = dict.fromkeys(range(10, 15), "\nRead on") | dict.fromkeys(range(20, 40), f"\n{passage}")
+    pages = [(n, f"{menu}\n{text}{extra.get(n, '') * (1 + (n == 10))}") for n, text in own.items()]
+    depleted = [(-n, f"{passage}\n{prose(f'stub {n}', 12)}") for n in range(1, 4)]
+    with session_settings(spark, settings):
+        kept = keep_quality(documents(spark, pages + depleted))
+        assert_rows(kept.select("doc_id", "text"), list(own.items()))
+
+
+@pytest.mark.parametrize("settings", [{}, AS_IF_LARGE], ids=["broadcast", "shuffled"])
+def test_the_first_sound_member_of_each_group_of_near_copies_stays_whole(spark, settings):
+    def near_copy(story: str, n: int) -> str:
+        lines = [prose(f"{story} {at}", 20) for at in range(6)]
+        lines[n % 6] += f" {prose(n, 2)}"
+        return "\n".join(lines)
+
+    pages = {n: prose(n) for n in range(1, 6)}
+    few = {n: near_copy("few", n) for n in range(10, 18)}
+    many = {n: near_copy("many", n) for n in range(100, 2100)}
+    footer = "\nand so it goes on"
+    repetitive, nameless = {9: near_copy("few", 9) + footer * 9}, {None: near_copy("few", 8)}
+    rows = [(n, text + footer) for n, text in (pages | few | many | repetitive | nameless).items()]
+    with session_settings(spark, settings):
+        kept = keep_quality(documents(spark, rows)).select("doc_id", "text")
+        assert_rows(kept, [*pages.items(), (10, few[10]), (100, many[100])])
+
+
 def test_odd_rows_stay_if_they_have_ten_words(spark):
     expected = [row for row in ODD_ROWS if plain_measures(row[1] or "")[0] >= 10]
     assert_rows(keep_quality(documents(spark, ODD_ROWS)), documents(spark, expected).collect())
