@@ -43,10 +43,11 @@ def from_base64(text: str) -> bytes:
         return b""
 
 
-def private_key(data: bytes) -> tuple[str, int] | None:
+def private_key(data: bytes | memoryview) -> tuple[str, int] | None:
     """The kind and byte length of the private key with which ``data`` begins, if it does."""
+    is_openssh = data[: len(OPENSSH_MAGIC)] == OPENSSH_MAGIC
     try:
-        return _openssh_key(data) if data.startswith(OPENSSH_MAGIC) else _der_key(data)
+        return _openssh_key(data) if is_openssh else _der_key(data)
     except (IndexError, ValueError):
         return None
 
@@ -71,7 +72,7 @@ def _der_key(data: bytes) -> tuple[str, int] | None:
     tags, first = bytes(tag for tag, _ in fields), fields[0][1]
     if tags == bytes([SEQUENCE, OCTET_STRING]):
         tag, scheme = _der_elements(first)[0]
-        encrypted = tag == OBJECT_ID and scheme.startswith(PASSWORD_SCHEMES)
+        encrypted = tag == OBJECT_ID and bytes(scheme).startswith(PASSWORD_SCHEMES)
         return ("encrypted_private_key", end) if encrypted else None
     versioned = tags[0] == INTEGER and len(first) == 1 and first[0] <= 3
     kinds = (kind for kind, layout in DER_LAYOUTS.items() if layout.fullmatch(tags))
