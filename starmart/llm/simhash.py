@@ -75,15 +75,17 @@ def spanning_links(
         (F.col("segment").bitwiseAND(bit) != 0).alias("bit_set"),
         "members",
     )
+    # Spark sizes the variants by the compressed chunks, though each chunk has one per bit of its
+    # segment. Without the hints it would gather millions of them in one process to broadcast them.
     neighbours = (
         variants.where("bit_set")
         .withColumnRenamed("members", "others")
-        .join(variants.where("NOT bit_set"), ["wildcard", "signature"])
+        .join(variants.where("NOT bit_set").hint("merge"), ["wildcard", "signature"])
     )
     shared = chunks.where("n_chunks > 1 OR size(members) > 1")
     same_cell = (
         shared.withColumnsRenamed({"members": "others", "chunk": "other_chunk"})
-        .join(shared, ["first_bit", "segment"])
+        .join(shared.hint("merge"), ["first_bit", "segment"])
         .where("chunk <= other_chunk")
     )
     pairs = neighbours.select("members", "others").union(same_cell.select("members", "others"))

@@ -62,6 +62,14 @@ def test_no_link_is_lost_at_the_limit_or_in_crowded_cells(spark, distance):
     assert_no_cross_join(links)
 
 
+def test_the_index_of_variants_is_never_broadcast(spark):
+    draw = random.Random(0)
+    fingerprints = [0, 1, *(draw.getrandbits(63) for _ in range(200))]
+    links = spanning_links(table(spark, "fingerprint long", zip(fingerprints)), 4)
+    assert set(links.collect()) == {(1, 0)}
+    assert "Broadcast" not in plan_of(links)
+
+
 def test_a_long_chain_and_a_wide_star_each_become_one_component(spark):
     chain = random.Random(0).sample(range(100), 100)
     links = [*zip(chain, chain[1:]), *((999, n) for n in range(500, 900)), (7, 7)]
