@@ -52,7 +52,8 @@ def drop_near_duplicates(
 ) -> DataFrame:
     """One unchanged row of each component of ``near_duplicates``: that with the smallest id."""
     groups = _with_keeper(_fingerprinted(docs, shingle_words), max_distance)
-    keepers = materialize(groups.where("fingerprint = root").select("key"))
+    # The rows are sorted by key anyway, so a broadcast of one key per document would save nothing.
+    keepers = materialize(groups.where("fingerprint = root").select("key")).hint("merge")
     # With the stored type the join needs no cast, so it shares one shuffle with the aggregation.
     key = document_key().cast(keepers.schema["key"].dataType)
     keyed = docs.select(whole_row(), key.alias("key"))

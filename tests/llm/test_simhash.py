@@ -87,6 +87,12 @@ def test_one_unchanged_row_of_each_group_stays(spark):
     assert_rows(drop_near_duplicates(docs), documents(spark, kept).collect())
 
 
+def test_the_keys_of_the_kept_documents_are_never_broadcast(spark):
+    kept = drop_near_duplicates(documents(spark, [(1, "one"), (2, "two"), (3, "ONE")]))
+    assert sorted(row.doc_id for row in kept.collect()) == [1, 2]
+    assert "Broadcast" not in plan_of(kept)
+
+
 def test_texts_are_shuffled_once(spark):
     with session_settings(spark, AS_IF_LARGE):
         plan = plan_of(drop_near_duplicates(documents(spark, [(1, "one"), (2, "two")])))
