@@ -19,7 +19,7 @@ from starmart.llm.columns import (
     whole_row,
     whole_text,
 )
-from starmart.operators.lookups import Lookups
+from starmart.operators.lookups import Lookups, fits_broadcast
 from starmart.runtime import materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -27,6 +27,8 @@ REPEAT_WINDOW = 5
 LOW_HALF = 2**32 - 1
 TEXT_KEY = ["host_hash", "text_hash"]
 LINE_KEY = ["host_hash", "line"]
+# The bitmap that marks the texts with boilerplate has at most this many blocks of 64 bits.
+BITMAP_BLOCKS = 1 << 17
 
 
 @dataclass(frozen=True)
@@ -180,18 +182,11 @@ def _copied_lines(frequent: DataFrame, limits: QualityLimits) -> DataFrame:
 def _judged(docs: DataFrame, limits: QualityLimits, host: str) -> DataFrame:
     """Measures come before the join, so that texts pass through it only if they are asked for."""
     hosted = docs.select(whole_row(), "doc_id", *_text_key(host))
-    measures = _measures()
-    measured = (
-        hosted.withColumn("text", F.col("row.text"))
-        .select(*hosted.columns, computed_once(words=matches(whole_text(), WORD), lines=_lines()))
-        .select(*hosted.columns, computed_once(**measures))
-    )
-    boilerplate = boilerplate_lines(docs, limits, host)
-    joined = Lookups(hosted, "doc_id").join(measured, boilerplate, *TEXT_KEY, how="left")
+    joined = _with_boilerplate(hosted, boilerplate_lines(docs, limits, host))
     cleaned = joined.withColumn("text", F.col("row.text")).select(
         "row",
         "doc_id",
-        *measures,
+        *_measures(),
         F.coalesce(F.array_size("boilerplate"), F.lit(0)).cast("long").alias("n_removed_lines"),
         F.coalesce("n_removed_words", F.lit(0)).alias("n_removed_words"),
         _text_without(F.col("boilerplate")).alias("text"),
@@ -199,6 +194,35 @@ def _judged(docs: DataFrame, limits: QualityLimits, host: str) -> DataFrame:
     return _with_verdict(cleaned, limits)
 
 
+def _with_boilerplate(hosted: DataFrame, boilerplate: DataFrame) -> DataFrame:
+    """The measured documents with their boilerplate. Those that surely have none stay in place."""
+    if fits_broadcast(boilerplate):
+        return _measured(hosted).join(boilerplate, TEXT_KEY, "left")
+    suspects, clean = _split_by_bitmap(hosted, boilerplate)
+    lookups = Lookups(suspects, "doc_id")
+    joined = lookups.join(_measured(suspects), boilerplate, *TEXT_KEY, how="left")
+    return joined.unionByName(_measured(clean), allowMissingColumns=True)
+
+
+def _split_by_bitmap(hosted: DataFrame, listed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The documents that may be ``listed``, by one bit for each key, and those that are not."""
+    key = F.xxhash64(*TEXT_KEY)
+    block, bit = F.pmod(F.shiftright(key, 6), BITMAP_BLOCKS), F.pmod(key, 64).cast("int")
+    mask = F.call_function("shiftleft", F.lit(1).cast("long"), bit)
+    bitmap = materialize(listed.groupBy(block.alias("block")).agg(F.bit_or(mask).alias("bits")))
+    marked = hosted.withColumn("block", block).join(F.broadcast(bitmap), "block", "left")
+    is_set = F.bit_get("bits", bit).eqNullSafe(1)
+    return marked.where(is_set).select(hosted.columns), marked.where(~is_set).select(hosted.columns)
+
+
+def _measured(hosted: DataFrame) -> DataFrame:
+    return (
+        hosted.withColumn("text", F.col("row.text"))
+        .select(*hosted.columns, computed_once(words=matches(whole_text(), WORD), lines=_lines()))
+        .select(*hosted.columns, computed_once(**_measures()))
+    )
+
+
 def _measures() -> dict[str, Column]:
     text, words, lines = F.col("row.text"), F.col("words"), F.col("lines")
     worded_lines = F.filter(lines, lambda line: line.rlike(WORD))

@@ -2,6 +2,7 @@ import re
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
 from starmart.llm import queries
 from starmart.llm.quality_rules import judge_quality, keep_quality
@@ -89,6 +90,15 @@ def test_the_first_sound_member_of_each_group_of_near_copies_stays_whole(spark,
         assert_rows(kept, [*pages.items(), (10, few[10]), (100, many[100])])
 
 
+def test_documents_without_boilerplate_are_not_shuffled(spark):
+    rows = [(n, prose(n) + "\nAll rights reserved" * (n < 10)) for n in range(100)]
+    with session_settings(spark, AS_IF_LARGE):
+        kept = keep_quality(documents(spark, rows).coalesce(1))
+        placed = kept.select("doc_id", "text", F.spark_partition_id().alias("task")).collect()
+    assert sorted(row[:2] for row in placed) == [(n, prose(n)) for n in range(100)]
+    assert len({row.task for row in placed if row.doc_id >= 10}) == 1
+
+
 def test_odd_rows_stay_if_they_have_ten_words(spark):
     expected = [row for row in ODD_ROWS if plain_measures(row[1] or "")[0] >= 10]
     assert_rows(keep_quality(documents(spark, ODD_ROWS)), documents(spark, expected).collect())
