@@ -13,7 +13,7 @@ import json
 import math
 from collections.abc import Callable, Iterator
 from dataclasses import asdict, dataclass, replace
-from typing import Self
+from typing import NamedTuple, Self
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +25,7 @@ from starmart.ml.features import LABEL, NUMERIC, FeatureSpace, with_balanced_wei
 from starmart.ml.geometry import CODES, COORDINATES, coordinates
 from starmart.ml.newton import Derivatives, minimize
 from starmart.ml.split import SEED
-from starmart.runtime import materialize, task_count
+from starmart.runtime import materialize, ship_package, task_count
 from starmart.sources.files import Folder
 
 LANDMARKS = 256
@@ -40,7 +40,7 @@ LOWEST_EXPONENT = -100.0
 BLOCK_ROWS = 256
 MACHINE_FILE = "machine.json"
 
-Kernel = Callable[[pa.ListArray], np.ndarray]
+Kernel = Callable[[pa.ListArray], Iterator[tuple[slice, np.ndarray]]]
 
 
 @dataclass(frozen=True)
@@ -68,12 +68,15 @@ class KernelSvm:
         drawn = examples.orderBy(F.xxhash64("row_id", F.lit(seed)), "row_id").limit(n_landmarks)
         landmarks = [row.point for row in drawn.collect()]
         kernel = _kernel(space, landmarks)
-        basis = _orthonormal_basis(kernel(pa.array(landmarks)))
+        basis = _orthonormal_basis(np.vstack([block for _, block in kernel(pa.array(landmarks))]))
         # The last parameter is the intercept. It is not penalized beyond keeping steps finite.
         ridge = np.append(np.ones(basis.shape[1] - 1), 1e-6) / penalty
+        last_pass = None
 
         def objective(parameters: np.ndarray) -> Derivatives:
-            n_rows, summed = _summed_loss(examples.drop("row_id"), kernel, basis @ parameters)
+            nonlocal last_pass
+            last_pass = _summed_loss(examples.drop("row_id"), kernel, basis @ parameters, last_pass)
+            _, n_rows, summed = last_pass
             return Derivatives(
                 (summed.loss + ridge @ parameters**2 / 2) / n_rows,
                 (basis.T @ summed.gradient + ridge * parameters) / n_rows,
@@ -93,7 +96,7 @@ class KernelSvm:
 
         @F.arrow_udf("double")
         def weighted_similarity(points: pa.Array) -> pa.Array:
-            return pa.array(kernel(points) @ weights)
+            return pa.array(np.concatenate([block @ weights for _, block in kernel(points)]))
 
         margin = weighted_similarity(_point(self.space)) + self.intercept
         return (
@@ -120,7 +123,7 @@ def _point(space: FeatureSpace) -> Column:
 
 
 def _kernel(space: FeatureSpace, landmarks: list[list[float]]) -> Kernel:
-    """The function from a batch of points to their similarities to the landmarks."""
+    """From a batch of points to its blocks of rows, each with its similarities to the landmarks."""
     gamma, width = 1 / max(1, space.n_varying), len(COORDINATES)
     cuts = [len(NUMERIC), len(NUMERIC) + len(CODES)]
 
@@ -134,15 +137,19 @@ def _kernel(space: FeatureSpace, landmarks: list[list[float]]) -> Kernel:
     per_level = np.zeros((len(levels), len(landmarks)))
     products = 2 * gamma * np.array(landmarks)[:, cuts[1] :]
     np.put_along_axis(per_level, levels.searchsorted(centre_codes.T), products.T, axis=0)
+    factors = gamma * np.vstack([2 * centres.T, -np.ones(len(landmarks)), -centre_lengths])
 
-    def similarities(points: pa.ListArray) -> np.ndarray:
+    def similarities(points: pa.ListArray) -> Iterator[tuple[slice, np.ndarray]]:
         numbers, codes, lengths = parts(points.flatten().to_numpy().reshape(-1, width))
-        exponents = numbers @ (2 * gamma * centres.T) - gamma * centre_lengths
-        exponents -= gamma * lengths[:, np.newaxis]
-        for code in codes.T:
-            level = levels.searchsorted(code)
-            exponents += per_level[np.where(levels[level] == code, level, -1)]
-        return np.exp(exponents.clip(LOWEST_EXPONENT, 0))
+        terms = np.column_stack([numbers, lengths, np.ones(len(points))])
+        found = levels.searchsorted(codes)
+        found[levels[found] != codes] = -1
+        for start in range(0, len(points), BLOCK_ROWS):
+            rows = slice(start, start + BLOCK_ROWS)
+            exponents = terms[rows] @ factors
+            for level in found[rows].T:
+                exponents += per_level[level]
+            yield rows, np.exp(exponents.clip(LOWEST_EXPONENT, 0, out=exponents), out=exponents)
 
     return similarities
 
@@ -156,36 +163,64 @@ def _orthonormal_basis(among_landmarks: np.ndarray) -> np.ndarray:
     return basis
 
 
+class _Pass(NamedTuple):
+    weights: np.ndarray
+    n_rows: int
+    summed: Derivatives
+
+
+def _batch_sums(
+    batch: pa.RecordBatch, kernel: Kernel, weights: np.ndarray, earlier: np.ndarray | None
+) -> np.ndarray:
+    """The count, loss and gradient, and what the Hessian has gained since ``earlier`` weights.
+
+    A row adds a fixed matrix to the Hessian while it lies on the curved part of the loss. That is
+    the costly term, and only the rows that have entered or left this part need it again.
+    """
+    signs, shares = batch[LABEL].to_numpy() * 2.0 - 1, batch["weight"].to_numpy()
+    loss, gradient, entered, left = 0.0, np.zeros_like(weights), [], []
+    for rows, block in kernel(batch["point"]):
+        sign, share = signs[rows], shares[rows]
+        shortfall = _shortfall(block, sign, weights)
+        # The hinge max(0, shortfall), with a parabola in place of its corner from -1 to 1.
+        slope = np.clip((shortfall + 1) / 2, 0, 1)
+        loss += share @ np.where(shortfall > 1, shortfall, slope**2)
+        pull = share * slope * sign
+        gradient -= np.append(pull @ block, pull.sum())
+        curved = np.abs(shortfall) <= 1
+        was_curved = earlier is not None and np.abs(_shortfall(block, sign, earlier)) <= 1
+        for moved, chosen in ((entered, curved > was_curved), (left, curved < was_curved)):
+            root = np.sqrt(share[chosen] / 2)[:, np.newaxis]
+            moved.append(np.hstack([block[chosen] * root, root]))
+    gained, lost = np.vstack(entered), np.vstack(left)
+    return np.concatenate([[len(batch), loss], gradient, (gained.T @ gained - lost.T @ lost).flat])
+
+
+def _shortfall(similarities: np.ndarray, sign: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    return 1 - sign * (similarities @ weights[:-1] + weights[-1])
+
+
 def _summed_loss(
-    examples: DataFrame, kernel: Kernel, weights: np.ndarray
-) -> tuple[int, Derivatives]:
+    examples: DataFrame, kernel: Kernel, weights: np.ndarray, last_pass: _Pass | None
+) -> _Pass:
     """One pass: the number of examples, and their summed loss with its derivatives by weight."""
-    size = len(weights)
+    size, earlier = len(weights), last_pass.weights if last_pass else None
     n_sums = 2 + size + size * size
 
     def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        sums = np.zeros(n_sums)
-        blocks = (b[n : n + BLOCK_ROWS] for b in batches for n in range(0, len(b), BLOCK_ROWS))
-        for batch in blocks:
-            design = np.column_stack([kernel(batch["point"]), np.ones(len(batch))])
-            sign, weight = batch[LABEL].to_numpy() * 2.0 - 1, batch["weight"].to_numpy()
-            shortfall = 1 - sign * (design @ weights)
-            # The hinge max(0, shortfall), with a parabola in place of its corner from -1 to 1.
-            slope = np.clip((shortfall + 1) / 2, 0, 1)
-            loss = weight @ np.where(shortfall > 1, shortfall, slope**2)
-            curved = (design * np.sqrt(weight / 2)[:, np.newaxis])[np.abs(shortfall) <= 1]
-            gradient, hessian = -(weight * slope * sign) @ design, curved.T @ curved
-            sums += np.concatenate([[len(batch), loss], gradient, hessian.ravel()])
-        yield pa.record_batch({"sums": [sums.tobytes()]})
+        arrays = (_batch_sums(batch, kernel, weights, earlier) for batch in batches)
+        yield pa.record_batch({"sums": [sum(arrays, np.zeros(n_sums)).tobytes()]})
 
     def added(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         arrays = (np.frombuffer(one.as_buffer()) for batch in batches for one in batch["sums"])
         yield pa.record_batch({"sums": [sum(arrays, np.zeros(n_sums)).tobytes()]})
 
+    ship_package(examples.sparkSession)
     # Every task yields one array. A few tasks add those up, and their few results are added here.
     n_adders = math.isqrt(task_count(examples.sparkSession))
     partials = examples.mapInArrow(partial_sums, "sums binary").repartition(n_adders)
     subtotals = partials.mapInArrow(added, "sums binary").collect()
     sums = sum(np.frombuffer(row.sums) for row in subtotals)
     (n_rows, loss), gradient, hessian = np.split(sums, [2, 2 + size])
-    return int(n_rows), Derivatives(loss, gradient, hessian.reshape(size, size))
+    hessian = hessian.reshape(size, size) + (last_pass.summed.hessian if last_pass else 0)
+    return _Pass(weights, int(n_rows), Derivatives(loss, gradient, hessian))
