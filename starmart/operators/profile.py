prepare_star_files: share passes between the profile reports

Symptom: Each profile report scanned all parsed lines on its own, even the five-line preview.
Evidence: On 1.5 million lines, 12 stages read the whole parsed table; five of them were shape, completeness, numeric summary, outlier counts and preview.
Fix: Shape and completeness come from one aggregation, summary and outlier counts from another, and the preview asks only for positions 1 to 5.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1382 -> 1380 s, shuffle 4.37 -> 4.36 GB, spill 0.00 -> 0.00 GB, read 12.75 -> 8.55 GB, longest task 18 -> 14 s, peak JVM execution memory of a task 738 -> 470 MB; at 6 GB of input CPU 5922 -> 6400 s, shuffle 25.78 -> 25.54 GB, spill 14.64 -> 13.51 GB, read 76.55 -> 50.84 GB, longest task 42 -> 41 s, peak JVM execution memory of a task 906 -> 940 MB; with hot keys, at 1 GB of input CPU 1254 -> 1345 s, shuffle 4.42 -> 4.40 GB, spill 0.01 -> 0.00 GB, read 12.67 -> 8.49 GB, longest task 13 -> 14 s, peak JVM execution memory of a task 470 -> 470 MB.

@@ -7,9 +7,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
 from starmart.operators.quantiles import exact_quantiles
-from starmart.operators.shaping import aggregate_rows, row_array
+from starmart.operators.shaping import aggregate_rows, collected, row_array
 from starmart.schema import MEASURES, TEXT
 
+PREVIEW_LINES = 5
 QUARTILES = (0.25, 0.5, 0.75)
 FENCE_IQRS = 1.5
 # 2**14 registers give distinct counts with a standard error of 0.8%.
@@ -18,19 +19,28 @@ SKETCH_REGISTER_BITS = 14
 QUANTILE_SKETCH_ACCURACY = 2000
 
 
-def preview(lines: DataFrame, n: int = 5) -> DataFrame:
+def preview(lines: DataFrame, n: int = PREVIEW_LINES) -> DataFrame:
     """The first lines in file order."""
     return lines.orderBy("line_id").limit(n)
 
 
-def shape(df: DataFrame) -> DataFrame:
-    """Rows, columns, and the rows that repeat an earlier one in every column."""
+def census(df: DataFrame) -> DataFrame:
+    """One row with the counts behind both ``shape`` and ``completeness``, from one pass."""
     copies = df.groupBy(*df.columns).agg(F.count("*").alias("_copies"))
-    n_rows = F.coalesce(F.sum("_copies"), F.lit(0))
-    return copies.agg(
-        n_rows.alias("n_rows"),
+    return copies.agg(F.count("*").alias("n_distinct"), *_fill_counts(df.columns, F.col("_copies")))
+
+
+def shape(df: DataFrame, counts: DataFrame | None = None) -> DataFrame:
+    """Rows, columns, and the rows that repeat an earlier one in every column.
+
+    Pass the table's ``census`` as ``counts`` if it is at hand already.
+    """
+    if counts is None:
+        counts = census(df)
+    return counts.select(
+        "n_rows",
         F.lit(len(df.columns)).alias("n_columns"),
-        (n_rows - F.count("*")).alias("n_duplicates"),
+        (F.col("n_rows") - F.col("n_distinct")).alias("n_duplicates"),
     )
 
 
@@ -46,18 +56,23 @@ def duplicate_groups(lines: DataFrame) -> DataFrame:
     )
 
 
-def completeness(df: DataFrame) -> DataFrame:
-    """The type of every column and how many rows have or lack a value in it."""
+def completeness(df: DataFrame, counts: DataFrame | None = None) -> DataFrame:
+    """The type of every column and how many rows have or lack a value in it.
+
+    Pass the table's ``census`` as ``counts`` if it is at hand already.
+    """
+    if counts is None:
+        counts = df.agg(*_fill_counts(df.columns, F.lit(1)))
     rows = (
         {
             "column_name": name,
             "dtype": dtype,
-            "non_null": F.count(name),
-            "n_missing": F.count("*") - F.count(name),
+            "non_null": F.col(f"filled_{at}"),
+            "n_missing": F.col("n_rows") - F.col(f"filled_{at}"),
         }
-        for name, dtype in df.dtypes
+        for at, (name, dtype) in enumerate(df.dtypes)
     )
-    return aggregate_rows(df, rows)
+    return counts.select(F.inline(row_array(rows)))
 
 
 def cardinalities(df: DataFrame) -> DataFrame:
@@ -85,22 +100,25 @@ def estimated_cardinalities(df: DataFrame) -> DataFrame:
 
 def describe(df: DataFrame, columns: Sequence[str] = MEASURES) -> DataFrame:
     """Count, mean, sample standard deviation, extremes and exact quartiles of each column."""
-    return _summaries(df, _quantile_columns(df, columns, QUARTILES))
+    return aggregate_rows(df, _summaries(_quantile_columns(df, columns, QUARTILES)))
 
 
 def outlier_counts(
     df: DataFrame, columns: Sequence[str] = MEASURES, iqrs: float = FENCE_IQRS
 ) -> DataFrame:
     """How many values lie more than ``iqrs`` interquartile ranges beyond the exact quartiles."""
-    return _outlier_counts(df, _quantile_columns(df, columns, (0.25, 0.75)), iqrs)
+    return aggregate_rows(df, _outlier_counts(_quantile_columns(df, columns, (0.25, 0.75)), iqrs))
 
 
 def spread_and_outliers(df: DataFrame, columns: Sequence[str] = MEASURES) -> dict[str, DataFrame]:
-    """``describe`` and ``outlier_counts`` by name, from one search for the quartiles."""
+    """``describe`` and ``outlier_counts`` by name, from one search for quartiles and one pass."""
     quartiles = _quantile_columns(df, columns, QUARTILES)
+    summaries, counts = _summaries(quartiles), _outlier_counts(quartiles, FENCE_IQRS)
+    rows = (summary | count for summary, count in zip(summaries, counts))
+    both = collected(aggregate_rows(df, rows))
     return {
-        "numeric_summary": _summaries(df, quartiles),
-        "outlier_counts": _outlier_counts(df, quartiles, FENCE_IQRS),
+        "numeric_summary": both.select(*summaries[0].keys()),
+        "outlier_counts": both.select(*counts[0].keys()),
     }
 
 
@@ -141,7 +159,13 @@ def overview(df: DataFrame) -> dict[str, DataFrame]:
     return profiles
 
 
-def _summaries(df: DataFrame, quartiles: dict[str, list[Column]]) -> DataFrame:
+def _fill_counts(columns: Sequence[str], copies: Column) -> list[Column]:
+    """All rows, and those with a value in each column, if every row stands for ``copies``."""
+    filled = {f"filled_{at}": F.when(F.isnotnull(name), copies) for at, name in enumerate(columns)}
+    return [F.zeroifnull(F.sum(n)).alias(name) for name, n in {"n_rows": copies, **filled}.items()]
+
+
+def _summaries(quartiles: dict[str, list[Column]]) -> list[dict[str, object]]:
     def summary(name: str) -> dict[str, object]:
         value = F.col(name).cast("double")
         return {
@@ -154,15 +178,14 @@ def _summaries(df: DataFrame, quartiles: dict[str, list[Column]]) -> DataFrame:
             "max": F.max(value),
         }
 
-    return aggregate_rows(df, map(summary, quartiles))
+    return [summary(name) for name in quartiles]
 
 
-def _outlier_counts(df: DataFrame, quartiles: dict[str, list[Column]], iqrs: float) -> DataFrame:
-    rows = (
+def _outlier_counts(quartiles: dict[str, list[Column]], iqrs: float) -> list[dict[str, object]]:
+    return [
         {"column_name": name, "q1": q1, "q3": q3, **_count_beyond(name, q1, q3, iqrs)}
         for name, (q1, *_, q3) in quartiles.items()
-    )
-    return aggregate_rows(df, rows)
+    ]
 
 
 def _text_columns(df: DataFrame) -> list[str]:

@@ -27,6 +27,11 @@ def constant_rows(spark: SparkSession, rows: Iterable[Mapping[str, object]]) ->
     return spark.createDataFrame(pa.Table.from_pylist(list(rows)))
 
 
+def collected(df: DataFrame) -> DataFrame:
+    """Compute a result of a fixed, small number of rows once, for several reports to draw on."""
+    return df.sparkSession.createDataFrame(df.toArrow()).coalesce(1)
+
+
 def sum_by(frames: Iterable[DataFrame], *keys: str) -> DataFrame:
     """Stack the frames and sum all their other columns per group. A frame may lack some."""
     stacked = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), frames)

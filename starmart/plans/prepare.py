@@ -5,8 +5,10 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starmart.operators import cleaning, profile, reports
+from starmart.operators.shaping import collected
 from starmart.operators.star import build_star
 from starmart.runtime import concurrently, releasing_scratch
 from starmart.sources.csv_files import read_order_csv
@@ -34,7 +36,13 @@ def prepare_star_files(
     def write(compute: Callable[[DataFrame], Tables]) -> None:
         concurrently(spark, (partial(outputs.write, *table) for table in compute(lines).items()))
 
-    steps = (_star_tables, profile.spread_and_outliers, reports.first_insights, _first_look)
+    steps = (
+        _star_tables,
+        profile.spread_and_outliers,
+        reports.first_insights,
+        _shape_and_gaps,
+        _first_look,
+    )
     concurrently(spark, (partial(write, step) for step in steps))
     outputs.publish()
     log.info("published the star files and reports of %s in %s", input_path, outputs.root)
@@ -46,12 +54,20 @@ def _star_tables(lines: DataFrame) -> Tables:
     return {table.name: df for table, df in star.tables().items()}
 
 
-def _first_look(lines: DataFrame) -> Tables:
+def _shape_and_gaps(lines: DataFrame) -> Tables:
     data = lines.drop("line_id")
+    counts = collected(profile.census(data))
+    return {
+        "shape": profile.shape(data, counts),
+        "completeness": profile.completeness(data, counts),
+    }
+
+
+def _first_look(lines: DataFrame) -> Tables:
+    # The CSV reader numbers lines from 1 without gaps, so the first ones need no search.
+    first = lines.where(F.col("line_id") <= profile.PREVIEW_LINES)
     return {
-        "preview": profile.preview(lines),
-        "shape": profile.shape(data),
-        "completeness": profile.completeness(data),
-        "cardinalities": profile.cardinalities(data),
+        "preview": profile.preview(first),
+        "cardinalities": profile.cardinalities(lines.drop("line_id")),
         "unreadable_dates": cleaning.unreadable_dates(lines),
     }

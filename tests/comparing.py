@@ -10,6 +10,8 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
+from starmart.runtime import session_settings
+
 AS_IF_LARGE = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
@@ -52,6 +54,17 @@ def plan_of(df: DataFrame) -> str:
     return printed.getvalue()
 
 
+def rows_scanned(df: DataFrame) -> int:
+    """Compute ``df`` and count the rows that its scans deliver, before any filter drops them."""
+    with session_settings(df.sparkSession, {"spark.sql.adaptive.enabled": "false"}):
+        fresh = df.select("*")
+        fresh.collect()
+    leaves = fresh._jdf.queryExecution().executedPlan().collectLeaves()
+    nodes = (leaves.apply(at) for at in range(leaves.size()))
+    scans = (node for node in nodes if "Scan" in node.nodeName())
+    return sum(scan.metrics().apply("numOutputRows").value() for scan in scans)
+
+
 def assert_no_cross_join(df: DataFrame) -> None:
     assert not re.search("CartesianProduct|NestedLoopJoin", plan_of(df))
 
