@@ -16,7 +16,7 @@ from starmart.functions.text import format_row_id
 from starmart.operators.lookups import Lookups, join_null_safe
 from starmart.operators.numbering import with_position
 from starmart.operators.shaping import aggregate_grains, at_grain
-from starmart.runtime import concurrently, materialize
+from starmart.runtime import concurrently, materialize_by
 from starmart.schema import (
     DATES,
     DIMENSIONS,
@@ -38,9 +38,9 @@ def members_of(lines: DataFrame, table: Table) -> DataFrame:
 
 
 def all_members(lines: DataFrame, tables: tuple[Table, ...] = DIMENSIONS) -> Members:
-    """``members_of`` for several dimensions, stored from one pass over the lines."""
+    """``members_of`` for several dimensions, from one pass over the lines and stored apart."""
     grains = {table.name: _member_columns(table) for table in tables}
-    stored = materialize(aggregate_grains(lines, grains, _sightings()))
+    stored = materialize_by(aggregate_grains(lines, grains, _sightings()), "grain")
     return {
         table: at_grain(stored, table.name).select(*grains[table.name], "n_lines", "first_line_id")
         for table in tables

@@ -14,7 +14,7 @@ from starmart.operators.constraints import require_valid
 from starmart.operators.numbering import with_position
 from starmart.plans.incremental import order_file_mark
 from starmart.runtime import concurrently, releasing_scratch
-from starmart.schema import DATES, FACTS, LOCATIONS, NATURAL_KEYS, Table
+from starmart.schema import DATES, FACTS, LOCATIONS, NATURAL_KEYS, PRODUCTS, Table
 from starmart.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -58,7 +58,9 @@ def rebuild_warehouse(
         concurrently(spark, [write_conflicts, *(partial(write, table) for table in members)])
 
     def write_facts() -> None:
-        numbered = with_position(kept, ["line_id"], "line_id")
+        # Numbering sorts and stores every column that it is given.
+        undescribed = kept.drop("ship_mode", *PRODUCTS.attributes)
+        numbered = with_position(undescribed, ["line_id"], "line_id")
         facts = star.facts_of(numbered, draft.table(DATES), draft.table(LOCATIONS))
         draft.write_table(FACTS, facts)
 

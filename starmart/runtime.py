@@ -9,6 +9,7 @@ from contextlib import contextmanager
 from contextvars import ContextVar, copy_context
 from importlib import resources
 from importlib.resources.abc import Traversable
+from threading import Lock
 from typing import ClassVar, TypeVar
 
 from pyspark import inheritable_thread_target
@@ -23,6 +24,9 @@ CHECKPOINT_DIR = "spark.checkpoint.dir"
 SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
 MAX_CONCURRENT_ACTIONS = 8
 PACKAGE_ARCHIVE = "starmart-sources.zip"
+# The files that a task writes side by side buffer no more together than one would by default.
+MAX_OPEN_FILES = 4
+ROW_GROUP_BYTES = 128 * 2**20 // MAX_OPEN_FILES
 
 SESSION_SETTINGS = {
     "spark.ui.enabled": "false",
@@ -34,6 +38,10 @@ SESSION_SETTINGS = {
     # Recording the Python call site of every column expression slows down building a plan.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
+# Spark sorts a task's rows by folder only once it has this many files open.
+_UNSORTED_WRITES = {"spark.sql.maxConcurrentOutputFileWriters": str(MAX_OPEN_FILES + 1)}
+# Concurrent actions share the session's settings, so they take turns at changing this one.
+_UNSORTED_WRITES_LOCK = Lock()
 
 
 def build_session(settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -109,6 +117,18 @@ def materialize(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def materialize_by(df: DataFrame, kind: str) -> DataFrame:
+    """Like ``materialize``, with a folder per value of ``kind``, so that filters on it skip rows.
+
+    With at most ``MAX_OPEN_FILES`` values, writing needs neither a shuffle nor a sort.
+    """
+    spark = df.sparkSession
+    path = f"{scratch_folder(spark, 'table')}/rows"
+    with _UNSORTED_WRITES_LOCK, session_settings(spark, _UNSORTED_WRITES):
+        df.write.option("parquet.block.size", ROW_GROUP_BYTES).parquet(path, partitionBy=kind)
+    return spark.read.schema(df.schema).parquet(path).select(*df.columns)
+
+
 def task_count(spark: SparkSession) -> int:
     """Tasks for work that Spark cannot size by its input: the shuffle partitions if they have
     been set, else one per core.

@@ -1,11 +1,15 @@
 """How often the jobs read their rows, and that sharing a pass changes no result."""
 
+from functools import partial
+
 import pytest
 
-from starmart.operators import profile
-from starmart.plans import prepare
-from starmart.runtime import materialize, session_settings
-from starmart.schema import CSV_HEADERS
+from starmart.operators import profile, star
+from starmart.operators.cleaning import with_parsed_date
+from starmart.operators.numbering import with_position
+from starmart.plans import prepare, rebuild
+from starmart.runtime import concurrently, materialize, materialize_by, session_settings
+from starmart.schema import CSV_HEADERS, FACTS
 from tests.building import lines_frame
 from tests.comparing import assert_rows, rows_scanned
 
@@ -55,3 +59,41 @@ def test_shared_profiles_equal_the_separate_ones(spark, changes):
     assert_rows(shared["shape"], [(7, 15, 3) if changes else (0, 15, 0)])
     category = shared["completeness"].where("column_name = 'category'")
     assert_rows(category.select("non_null", "n_missing"), [(4, 3) if changes else (0, 0)])
+
+
+def test_each_dimension_reads_only_its_own_members(lines):
+    members = star.all_members(with_parsed_date(lines))
+    assert [rows_scanned(df) for df in members.values()] == [1, 1, 1, 200]
+
+
+@odd_or_no_lines
+def test_members_stored_apart_equal_those_found_one_by_one(spark, changes):
+    lines = with_parsed_date(lines_frame(spark, *changes))
+    twice = lines.union(lines)
+    for table, members in star.all_members(twice).items():
+        expected = star.members_of(twice, table)
+        assert members.dtypes == expected.dtypes
+        assert_rows(members, expected.collect())
+
+
+def test_storing_by_kind_keeps_null_kinds_and_the_settings_of_the_session(spark):
+    rows = spark.range(9).selectExpr("nullif(id % 3, 0) = 1 AS kind", "id")
+    settings = spark.conf.getAll
+    for stored in concurrently(spark, [partial(materialize_by, rows, "kind")] * 3):
+        assert_rows(stored, rows.collect())
+    assert spark.conf.getAll == settings
+
+
+def test_a_rebuild_numbers_its_lines_without_their_descriptions(spark, folder, monkeypatch):
+    sorted_columns = set()
+
+    def noting_columns(df, *args):
+        sorted_columns.update(df.columns)
+        return with_position(df, *args)
+
+    monkeypatch.setattr(rebuild, "with_position", noting_columns)
+    facts = rebuild.rebuild_warehouse(lines_frame(spark, *ODD_LINES), folder).table(FACTS)
+    assert set(CSV_HEADERS) - sorted_columns == {"ship_mode", "category", "sub_category"}
+    keys = [(1, 1)] * 3 + [(None, 2)] * 2 + [(None, 3), (1, 1)]
+    expected = [(f"ROW_{n:05d}", *pair) for n, pair in enumerate(keys, start=1)]
+    assert_rows(facts.select("row_id", "date_id", "location_id"), expected)
