read_order_csv: read CSV with quoted line breaks in fewer passes

Symptom: One quoted line break made the reader go over all lines five times before its result could be used.
Evidence: On 1.5 million records, three full passes served only to learn that such a break exists, to total 23 splits and to find 148 broken records.
Fix: The search for breaks can end after the first file. Lines that end a split or may be part of a longer record are stored apart, by one task per reading task, and only they are read to total splits and rejoin records.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 751 -> 654 s, shuffle 2.29 -> 2.27 GB, spill 0.00 -> 0.00 GB, read 7.46 -> 4.45 GB, longest task 13 -> 11 s, peak JVM execution memory of a task 470 -> 470 MB; at 6 GB of input CPU 3130 -> 2928 s, shuffle 13.72 -> 13.61 GB, spill 8.63 -> 6.58 GB, read 44.75 -> 25.98 GB, longest task 40 -> 42 s, peak JVM execution memory of a task 906 -> 906 MB; with hot keys, at 1 GB of input CPU 658 -> 712 s, shuffle 2.34 -> 2.32 GB, spill 0.17 -> 0.00 GB, read 7.43 -> 4.43 GB, longest task 16 -> 14 s, peak JVM execution memory of a task 738 -> 470 MB.

@@ -17,12 +17,13 @@ from starmart.errors import InputError
 from starmart.functions.csv_fields import INSIDE_QUOTES, ends_inside_quotes
 from starmart.operators.numbering import decoded_path
 from starmart.operators.shaping import named
-from starmart.runtime import materialize
+from starmart.runtime import materialize, materialize_by
 from starmart.sources.files import read_start
 
 _FIELD = rf'(?:"{INSIDE_QUOTES}"|(?!"))[^,\r\n]*+'
 _FIRST_RECORD = re.compile(rf"[\r\n]*+({_FIELD}(?:,{_FIELD})*+)(\r?\n|\r|\Z)")
 _OTHER_HEADER = "the files of one CSV input must have the same header"
+_START_BYTES = 1 << 14
 
 
 @dataclass(frozen=True)
@@ -69,8 +70,8 @@ class CsvText:
         records = lines.unionByName(rejoined, allowMissingColumns=True).where(is_data)
         return records.select("position", _record())
 
-    def _placed(self, value: Column) -> DataFrame:
-        return self.lines.select(
+    def _placed(self, value: Column, in_files: Column | str = "true") -> DataFrame:
+        return self.lines.where(in_files).select(
             value,
             F.col("_metadata.file_path").alias("file"),
             F.col("_metadata.file_block_start").alias("split"),
@@ -79,8 +80,16 @@ class CsvText:
 
     def _has_a_record_per_line(self) -> bool:
         """Whether every line closes its quotes, and only the first of each file is the header."""
+        first, *others = sorted(self.lines.inputFiles())
+        if not others or b'"' not in read_start(self.lines.sparkSession, first, _START_BYTES):
+            return self._is_plain(F.lit(True))
+        # Quotes are in use, so the first file may well give the answer without the others.
+        in_first = F.col("_metadata.file_name") == first.rpartition("/")[2]
+        return self._is_plain(in_first) and self._is_plain(~in_first)
+
+    def _is_plain(self, in_files: Column) -> bool:
         is_header, in_first_split = F.col("value") == self.header, F.col("split") == 0
-        lines = self._placed(_record())
+        lines = self._placed(_record(), in_files)
         opening = F.min(F.when(in_first_split, F.col("order")))
         first_header = F.min(F.when(in_first_split & is_header, F.col("order")))
         is_plain = (
@@ -94,7 +103,7 @@ class CsvText:
 
 def _first_record(spark: SparkSession, file: str) -> tuple[str, str]:
     """A file's first record, empty if it has none, and the last character of its line end."""
-    size = 1 << 14
+    size = _START_BYTES
     while True:
         start = read_start(spark, file, size)
         text, is_all = start.decode("utf-8-sig", "replace"), len(start) < size
@@ -114,22 +123,22 @@ def _numbered(lines: DataFrame) -> DataFrame:
 
     A line ``is_part`` if its record has others too.
     """
-    stored = materialize(_for_both_entries(lines))
+    stored = materialize_by(_for_both_entries(lines), "at_seam")
 
     def true(name: str) -> Column:
         return F.when(F.col("entry") == 1, F.col(f"{name}_1")).otherwise(F.col(f"{name}_0"))
 
     in_file = Window.partitionBy("file").orderBy("split")
     in_input = Window.orderBy(decoded_path(F.col("file")), "split")
-    last = (F.max_by(name, "order").alias(name) for name in ("flips", "resets"))
-    counts = (F.sum(name).alias(name) for name in ("ends_0", "ends_1"))
+    counts = named({f"ends_{n}": F.col(f"ended_{n}") + F.col(f"ends_{n}") for n in (0, 1)})
+    last = stored.where("at_seam AND is_last").select("file", "split", "flips", "resets", *counts)
     left_open = (F.col("flips") == 1) & F.lead("split").over(in_file).isNull()
     complaint = F.raise_error(F.format_string("a quote in %s never closes", "file"))
     entry = F.when(left_open, complaint).otherwise(F.lag("flips", default=0).over(in_file))
     has_header = (F.col("in_file") == 0) & (true("ends") > 0)
     n_data = F.sum(true("ends") - has_header.cast("int")).over(in_input)
     splits = (
-        _folded(stored.groupBy("file", "split").agg(*last, *counts).coalesce(1), in_file)
+        _folded(last.repartition(1), in_file)
         .withColumn("entry", entry)
         .withColumn("in_file", F.sum(true("ends")).over(in_file) - true("ends"))
         .select("file", "split", "entry", "in_file", (n_data - true("ends")).alias("in_input"))
@@ -138,7 +147,7 @@ def _numbered(lines: DataFrame) -> DataFrame:
         {
             "number": F.col("in_file") + true("ended"),
             "position": F.col("in_input") + true("ended") + 1,
-            "is_part": true("is_part"),
+            "is_part": F.col("at_seam") & true("is_part"),
         }
     )
 
@@ -147,12 +156,17 @@ def _for_both_entries(lines: DataFrame) -> DataFrame:
     """Whether each line ``ends`` a record or ``is_part`` of one, and how many have ``ended``.
 
     The names end in 0 for a split that begins outside quotes, and in 1 for one that begins inside.
+    A line is ``at_seam`` if it may be a part or ``is_last`` in its split. Splits and records are
+    put together from those lines alone.
     """
-    in_split, value = Window.partitionBy("file", "split").orderBy("order"), F.col("value")
+    # Each task's lines go on to a task of their own. Hashing would give some tasks several splits.
+    n_tasks = lines.rdd.getNumPartitions()
+    lines = lines.withColumn("task", F.spark_partition_id()).repartitionById(n_tasks, "task")
+    in_split, value = Window.partitionBy("task", "file", "split").orderBy("order"), F.col("value")
     from_outside = ends_inside_quotes(value)
     from_inside = ~value.contains('"') | ends_inside_quotes(F.concat(F.lit('"'), value))
     effects = {"flips": from_outside.cast("int"), "resets": from_outside == from_inside}
-    outcomes = {}
+    outcomes = {"is_last": F.lead("order").over(in_split).isNull()}
     for entry in (0, 1):
         inside = F.col("flips") != F.when(F.col("resets"), 0).otherwise(entry)
         ends = (~inside & (_record() != "")).cast("int")
@@ -161,7 +175,8 @@ def _for_both_entries(lines: DataFrame) -> DataFrame:
             f"ended_{entry}": F.sum(ends).over(in_split) - ends,
             f"is_part_{entry}": inside | F.lag(inside, default=bool(entry)).over(in_split),
         }
-    return _folded(lines.withColumns(effects), in_split).withColumns(outcomes)
+    judged = _folded(lines.withColumns(effects), in_split).withColumns(outcomes)
+    return judged.withColumn("at_seam", F.col("is_last") | F.col("is_part_0") | F.col("is_part_1"))
 
 
 def _folded(effects: DataFrame, window: WindowSpec) -> DataFrame:

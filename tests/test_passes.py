@@ -3,6 +3,8 @@
 from functools import partial
 
 import pytest
+from pyspark.errors import PySparkException
+from pyspark.sql import functions as F
 
 from starmart.operators import profile, star
 from starmart.operators.cleaning import with_parsed_date
@@ -10,7 +12,10 @@ from starmart.operators.numbering import with_position
 from starmart.plans import prepare, rebuild
 from starmart.runtime import concurrently, materialize, materialize_by, session_settings
 from starmart.schema import CSV_HEADERS, FACTS
-from tests.building import lines_frame
+from starmart.sources import csv_records
+from starmart.sources.csv_files import read_order_csv
+from starmart.sources.csv_records import CsvText
+from tests.building import HEADER, lines_frame, record
 from tests.comparing import assert_rows, rows_scanned
 
 # Repeated, empty and unreadable lines, made up for these tests.
@@ -97,3 +102,73 @@ def test_a_rebuild_numbers_its_lines_without_their_descriptions(spark, folder, m
     keys = [(1, 1)] * 3 + [(None, 2)] * 2 + [(None, 3), (1, 1)]
     expected = [(f"ROW_{n:05d}", *pair) for n, pair in enumerate(keys, start=1)]
     assert_rows(facts.select("row_id", "date_id", "location_id"), expected)
+
+
+def write_orders(folder, broken_in):
+    """Three files of 40 made-up records. One record of the file ``broken_in`` has two lines."""
+    cities = []
+    for name in ("a b%", "b", "c"):
+        own = ["Ash, by"] * 40
+        own[20] = "Ash\nby" if name == broken_in else "Ashby"
+        records = (record(city=f'"{city}"') for city in own)
+        (folder / f"{name}.csv").write_text("\n".join([HEADER, *records]))
+        cities += own
+    return cities
+
+
+def test_only_lines_at_a_seam_are_read_again_to_rejoin_records(spark, tmp_path, monkeypatch):
+    write_orders(tmp_path, "b")
+    for_splits = []
+
+    def counting(df):
+        for_splits.append(rows_scanned(df))
+        return materialize(df)
+
+    monkeypatch.setattr(csv_records, "materialize", counting)
+    assert 120 < rows_scanned(CsvText.open(spark, str(tmp_path)).records()) < 150
+    assert 0 < sum(for_splits) < 15
+
+
+@pytest.mark.parametrize("broken_in, expected", [("a b%", [42]), ("c", [41, 83]), (None, [41, 82])])
+def test_the_search_for_line_breaks_reads_no_file_twice_and_may_end_early(
+    spark, tmp_path, monkeypatch, broken_in, expected
+):
+    cities, is_plain, searched = write_orders(tmp_path, broken_in), CsvText._is_plain, []
+
+    def counting(text, in_files):
+        searched.append(rows_scanned(text.lines.where(in_files)))
+        return is_plain(text, in_files)
+
+    monkeypatch.setattr(CsvText, "_is_plain", counting)
+    found = read_order_csv(spark, str(tmp_path)).select("line_id", "city")
+    assert_rows(found, enumerate(cities, start=1))
+    assert searched == expected
+
+
+def test_a_plain_first_file_does_not_hide_another_header_in_a_later_one(spark, tmp_path):
+    write_orders(tmp_path, None)
+    (tmp_path / "d.csv").write_text(f"{HEADER.replace('Profit', 'Gain')}\n{record()}")
+    with pytest.raises(PySparkException, match="same header"):
+        read_order_csv(spark, str(tmp_path))
+
+
+def test_no_task_numbers_more_lines_than_one_task_has_read(spark, tmp_path):
+    write_orders(tmp_path, "b")
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "1000"}):
+        read = CsvText.open(spark, str(tmp_path))._placed(F.col("value"))
+        openings = csv_records._for_both_entries(read).where("ended_0 = 0")
+        dealt = set(openings.select(F.spark_partition_id(), "file", "split").collect())
+    assert len({task for task, *_ in dealt}) == len(dealt) > 8
+
+
+@pytest.mark.parametrize("split_bytes", ["70", "1m"])
+def test_repeated_empty_and_broken_records_keep_their_positions(spark, tmp_path, split_bytes):
+    # Made-up records, one with a whole record inside its quotes.
+    nested = f"\n{record()}\n\n"
+    records = [record(), record(), "," * 14, "", record(city=f'"{nested}"')]
+    files = {"a": [], "b": [HEADER, *records], "c": [HEADER], "d": ["", HEADER, *records, "", ""]}
+    for name, texts in files.items():
+        (tmp_path / f"{name}.csv").write_text("\n".join(texts))
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": split_bytes}):
+        found = read_order_csv(spark, str(tmp_path)).select("line_id", "city")
+    assert_rows(found, enumerate(["Ashby", "Ashby", None, nested] * 2, start=1))
